@@ -1,0 +1,141 @@
+"""The form in which classifiers are fitted, and the passes that all of them start with.
+
+A fit is a sequence of passes over the training rows. In each, every block of rows is summarised
+into arrays that add up across blocks, and the model is updated from their totals. The rows of
+one model can therefore lie in one task or in many.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import wraps
+from typing import NamedTuple
+
+import numpy as np
+
+from barloom.functions.numbers import NEAR_ZERO
+
+Arrays = dict[str, np.ndarray]
+
+# The values that categorical inputs take: outlier flags and return classes.
+LEVELS = np.arange(-1.0, 11.0)
+
+
+@dataclass
+class Sample:
+    """A block of rows: ``x`` has one row per input, and ``y`` holds the class numbers."""
+
+    x: np.ndarray
+    y: np.ndarray
+    cache: dict = field(default_factory=dict)
+
+
+class Pass(NamedTuple):
+    """``update(model, totals)`` changes the model, and returns True to end the fit early."""
+
+    summarise: Callable[[Sample, Arrays], Arrays]
+    update: Callable[[Arrays, Arrays], bool | None]
+
+
+class Learner(NamedTuple):
+    """``scores`` gives one row per class of the model; the highest is the prediction.
+
+    Model entries whose names start with an underscore are dropped when the fit ends.
+    """
+
+    passes: Sequence[Pass]
+    scores: Callable[[Sample, Arrays], np.ndarray]
+
+    def with_scaling(self) -> "Learner":
+        """Also learn from the fitting rows how to fill and scale raw inputs."""
+        return self._replace(passes=[FILL_VALUES, SPREADS, *self.passes])
+
+
+def shared(compute: Callable) -> Callable:
+    """Keep a result with its sample, since all models fitted on the same rows agree on it."""
+
+    @wraps(compute)
+    def cached(sample: Sample, model: Arrays):
+        if compute.__name__ not in sample.cache:
+            sample.cache[compute.__name__] = compute(sample, model)
+        return sample.cache[compute.__name__]
+
+    return cached
+
+
+@shared
+def _deviations(sample: Sample, model: Arrays) -> np.ndarray:
+    deviations = sample.x - model["fill"][:, None]
+    deviations[~np.isfinite(deviations)] = 0.0
+    return deviations
+
+
+@shared
+def inputs(sample: Sample, model: Arrays) -> np.ndarray:
+    """The inputs as the model sees them; a model without any sees one that is always 0."""
+    if "scale" in model:
+        return _deviations(sample, model) * model["scale"][:, None]
+    return sample.x if len(sample.x) else np.zeros((1, len(sample.y)))
+
+
+@shared
+def memberships(sample: Sample, model: Arrays) -> np.ndarray:
+    """One row per class, which is 1 on that class's rows and 0 elsewhere."""
+    return (sample.y == model["classes"][:, None]).astype(float)
+
+
+def softmax(margins: np.ndarray) -> np.ndarray:
+    """Class probabilities from margins of any size."""
+    odds = np.exp(margins - margins.max(axis=0))
+    return odds / odds.sum(axis=0)
+
+
+def log_loss(probabilities: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """The summed negative logarithm of the true classes' probabilities."""
+    return -np.log(np.maximum((probabilities * members).sum(axis=0), np.finfo(float).tiny)).sum()
+
+
+@shared
+def _input_sums(sample: Sample, model: Arrays) -> Arrays:
+    present = np.isfinite(sample.x)
+    categories = sample.x[model["_categorical"] > 0]
+    return {
+        "count": present.sum(axis=1),
+        "sum": np.where(present, sample.x, 0).sum(axis=1, dtype=float),
+        "levels": np.array([(categories == level).sum(axis=1) for level in LEVELS]),
+    }
+
+
+def _set_fill(model: Arrays, totals: Arrays) -> None:
+    model["_present"] = np.maximum(totals["count"], 1)
+    model["fill"] = totals["sum"] / model["_present"]
+    model["fill"][model["_categorical"] > 0] = LEVELS[totals["levels"].argmax(axis=0)]
+
+
+@shared
+def _input_squares(sample: Sample, model: Arrays) -> Arrays:
+    deviations = _deviations(sample, model)
+    return {"squares": np.einsum("ij,ij->i", deviations, deviations)}
+
+
+def _set_scale(model: Arrays, totals: Arrays) -> None:
+    spread = np.sqrt(totals["squares"] / model["_present"])
+    model["scale"] = 1 / np.where(spread > NEAR_ZERO, spread, np.inf)
+
+
+@shared
+def _class_sums(sample: Sample, model: Arrays) -> Arrays:
+    members = (sample.y == np.arange(sample.y.max() + 1)[:, None]).astype(float)
+    return {"counts": members.sum(axis=1), "sums": members @ inputs(sample, model).T}
+
+
+def _set_classes(model: Arrays, totals: Arrays) -> None:
+    classes = np.flatnonzero(totals["counts"])
+    counts = totals["counts"][classes]
+    shares = counts / counts.sum()
+    model.update(classes=classes, counts=counts, means=totals["sums"][classes] / counts[:, None])
+    model.update(majority_share=shares.max(), prior_log_loss=-shares @ np.log(shares))
+
+
+FILL_VALUES = Pass(_input_sums, _set_fill)
+SPREADS = Pass(_input_squares, _set_scale)
+CLASS_MEANS = Pass(_class_sums, _set_classes)
