@@ -14,7 +14,7 @@ from barloom.models.evaluation import area_under_curve, confusion_counts, metric
 from barloom.models.passes import Arrays, Learner, Sample
 from barloom.operators.arrays import floats, lists, matrix
 from barloom.operators.columns import cogroup, union_all, with_columns
-from barloom.session import block_rows, materialize, task_count
+from barloom.session import block_rows, materialize, save_state, task_count
 
 MODEL_KEY = ("symbol", "horizon", "fold", "model_name")
 KEY_SCHEMA = "symbol string, horizon int, fold int, model_name string"
@@ -287,7 +287,7 @@ class ModelRows:
         while not models.isEmpty():
             parts = self._beside_rows(models, whole=False).applyInArrow(summarise, OUTCOME_SCHEMA)
             updated = cogroup(models, parts, MODEL_KEY).applyInArrow(update, OUTCOME_SCHEMA)
-            outcomes = materialize(union_all([updated, *finished]))
+            outcomes = save_state(union_all([updated, *finished]))
             finished = [outcomes.where("NOT running")]
             models = tasks.join(outcomes.where("running"), list(MODEL_KEY))
         return finished[0]

@@ -12,7 +12,7 @@ from barloom.operators.correlation import lagged_correlations
 from barloom.operators.pairs import PAIR
 from barloom.operators.panel import ANCHORS, Panel
 from barloom.operators.ranking import top_rows
-from barloom.session import materialize
+from barloom.session import materialize, save_state
 
 # Ten evenly spaced lags of up to two days of minute bars in either direction.
 LEAD_LAGS = tuple(np.linspace(-2880, 2880, 10).tolist())
@@ -98,14 +98,14 @@ def search_leaders(
     shuffled = with_columns(panel.symbols, {"market": "0", "lot": "xxhash64(symbol)"})
     seats = number_rows(shuffled, ["market"], ["lot", "symbol"]).select("symbol", "row_no")
     coins = seats.count()
-    tried = materialize(_ring_pairs(seats, coins, seed_partners))
-    edges = materialize(lead_lag_edges(panel, tried, period))
+    tried = save_state(_ring_pairs(seats, coins, seed_partners))
+    edges = save_state(lead_lag_edges(panel, tried, period))
     unsettled = coins > 2 * seed_partners + 1
     while unsettled:
-        proposed = materialize(_proposals(edges, tried))
+        proposed = save_state(_proposals(edges, tried))
         found = with_columns(lead_lag_edges(panel, proposed, period), {"fresh": "true"})
-        tried = materialize(tried.unionByName(proposed))
-        edges = materialize(union_all([edges.drop("fresh"), found]))
+        tried = save_state(tried.unionByName(proposed))
+        edges = save_state(union_all([edges.drop("fresh"), found]))
         improved = f"count(fresh) > {SETTLED_SHARE} * count(*)"
         unsettled = strongest(edges).selectExpr(improved).first()[0]
     return strongest(edges).select("follower", "leader", "lag", "corr", "place")

@@ -11,7 +11,7 @@ from barloom.operators.arrays import floats, in_order, nullable
 from barloom.operators.blocks import GROUP, OWN, ROW, cut
 from barloom.operators.columns import cogroup, with_columns
 from barloom.operators.steps import Recurrence
-from barloom.session import materialize, task_count
+from barloom.session import materialize, save_state, task_count
 
 # Two states that agree to this relative difference are the same up to floating-point noise.
 STATE_TOLERANCE = 1e-13
@@ -117,7 +117,7 @@ def _opening_states(rows: DataFrame, steps: Sequence[Recurrence]) -> DataFrame:
     pending = rows
     while True:
         closed = _by_block(pending, changed).applyInArrow(close, schema)
-        changed = materialize(
+        changed = save_state(
             with_columns(closed, {GROUP: next_block})
             .join(openings.withColumnRenamed("state", "known"), GROUP, "left")
             .where(f"known IS NULL OR array_contains({agree}, false)")
@@ -125,5 +125,5 @@ def _opening_states(rows: DataFrame, steps: Sequence[Recurrence]) -> DataFrame:
         )
         if changed.isEmpty():
             return openings
-        openings = materialize(openings.join(changed, GROUP, "left_anti").unionByName(changed))
+        openings = save_state(openings.join(changed, GROUP, "left_anti").unionByName(changed))
         pending = rows.join(changed.select(GROUP), GROUP, "left_semi")

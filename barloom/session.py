@@ -66,6 +66,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def save_state(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for the small tables that a loop feeds back into its own joins.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies until planning
+    itself stalls. A written table starts again from its true size.
+    """
+    folder = run_folder(frame.sparkSession, "state")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
     """Whether a table of this many narrow rows may be sent to every executor."""
     return rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, "1000000"))
