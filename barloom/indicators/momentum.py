@@ -2,12 +2,12 @@
 
 import numpy as np
 
-from barloom.functions.frames import lag, trailing
+from barloom.functions.frames import lag
 from barloom.functions.numbers import ratio_or_zero, when_present
 from barloom.indicators.averages import Average, moving_average
 from barloom.indicators.parameters import check_periods
-from barloom.indicators.smoothing import smoothed, wilder_mean, without_first
-from barloom.operators.steps import Calculation, Layer, Recurrence, previous_value, together
+from barloom.indicators.smoothing import pad, previous, seed_and_follow, smoothed, without_first
+from barloom.operators.steps import Calculation, Layer, Recurrence, together
 
 # Appel's original smoothing rates for the 12-row and the 26-row average.
 FIXED_MACD_RATES = (0.15, 0.075)
@@ -36,15 +36,10 @@ def rate_of_change(x: str = "close", period: int = 10, prefix: str = "") -> Calc
 def trix(x: str = "close", period: int = 30, name: str = "trix", seed: str = "mean") -> Calculation:
     """The one-row change, in percent, of a thrice-smoothed exponential average."""
     check_periods(period, least=1)
-
-    def delay(state: np.ndarray, levels: np.ndarray) -> list[np.ndarray]:
-        earlier, state[0] = np.append(state, levels[:-1]), levels[-1]
-        return [earlier]
-
     level, before = f"_{name}_level", f"_{name}_before"
     return [
         smoothed(x, period, 2 / (period + 1), level, (0, 0, 1), seed),
-        Recurrence([before], [level], delay, [np.nan]),
+        Recurrence([before], [level], lambda state, levels: [previous(state, levels)], [np.nan]),
         {name: ratio_or_zero(f"100 * ({level} - {before})", before, flat=f"{before} = 0")},
     ]
 
@@ -58,22 +53,20 @@ def relative_strength(
     row counts as no change.
     """
     check_periods(period)
-    before, gain, loss = (f"_{prefix}rsi_{part}" for part in ("before", "gain", "loss"))
-
-    def mean_of(move: str) -> Calculation:
-        mean = wilder_mean(f"{move}_now", period, move)
-        if not early:
-            return [mean]
-        first = trailing("sum", f"{move}_now", period - 1, f"{move}_first")
-        return [*first, mean, {move: f"coalesce({move}, {move}_first / {period})"}]
 
+    def advance(state: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+        changes, means = values - previous(state[:1], values), []
+        for side, sign in zip(state[1:].reshape(2, 2), (1, -1)):
+            moves, (seen, level) = np.maximum(sign * changes[~np.isnan(changes)], 0), side
+            mean = pad(seed_and_follow(side, moves, period, 1 / period), len(moves))
+            if early and 0 < (lacking := int(period - 1 - seen)) <= len(moves):
+                mean[lacking - 1] = (seen * level + moves[:lacking].sum()) / period
+            means.append(pad(mean, len(values)))
+        return means
+
+    gain, loss = f"_{prefix}rsi_gain", f"_{prefix}rsi_loss"
     return [
-        {before: previous_value(x)},
-        {
-            f"{gain}_now": f"IF({x} < {before}, 0, {x} - {before})",
-            f"{loss}_now": f"IF({x} > {before}, 0, {before} - {x})",
-        },
-        *together(mean_of(gain), mean_of(loss)),
+        Recurrence([gain, loss], [x], advance, [np.nan, 0, 0, 0, 0]),
         {
             f"{prefix}rsi": f"100 * {ratio_or_zero(gain, f'{gain} + {loss}')}",
             f"{prefix}cmo": f"100 * {ratio_or_zero(f'{gain} - {loss}', f'{gain} + {loss}')}",

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from barloom.operators.steps import Calculation, Recurrence, rows_so_far
 
@@ -44,6 +45,18 @@ def seed_and_follow(
     return np.append(level, levels) if len(head) and seen == period else levels
 
 
+def recent(history: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Row t is ``x[t], x[t-1], ...``, reaching into the state ``history``, which moves along."""
+    joined = np.append(history, x)
+    history[:] = joined[len(x) :]
+    return sliding_window_view(joined, len(history) + 1)[:, ::-1]
+
+
+def previous(history: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Each row's predecessor; the state ``history`` holds that of the first."""
+    return recent(history, x)[:, 1]
+
+
 def pad(values: np.ndarray, rows: int) -> np.ndarray:
     """Prefix NaN for the warm-up rows."""
     return np.append(np.full(rows - len(values), np.nan), values)

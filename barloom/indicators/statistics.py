@@ -1,9 +1,9 @@
 """Spread, regression and co-movement over full trailing frames."""
 
-from barloom.functions.frames import full_frame, lag, trailing
+from barloom.functions.frames import full_frame, lag
 from barloom.functions.numbers import NEAR_ZERO, ratio_or_zero
 from barloom.indicators.parameters import check_periods
-from barloom.operators.steps import Calculation, rows_so_far, together
+from barloom.operators.steps import Calculation, rows_so_far
 
 
 def variance(x: str = "close", period: int = 5, name: str = "variance") -> Calculation:
@@ -49,20 +49,15 @@ def linear_regression(x: str = "close", period: int = 14, prefix: str = "") -> C
 def beta(x: str, y: str, period: int = 5, name: str = "beta") -> Calculation:
     """The slope of ``y``'s one-row returns on ``x``'s; 0 when ``x``'s hardly vary."""
     check_periods(period, least=1)
-    rx, ry, xx, xy = (f"_{name}_{part}" for part in ("x", "y", "xx", "xy"))
-    sums = together(*(trailing("sum", term, period, f"{term}_sum") for term in (rx, ry, xx, xy)))
-    slope = ratio_or_zero(
-        f"{period} * {xy}_sum - {rx}_sum * {ry}_sum", f"{period} * {xx}_sum - {rx}_sum * {rx}_sum"
-    )
+    rx, ry, joint, spread = (f"_{name}_{part}" for part in ("x", "y", "joint", "spread"))
     return [
         {f"{rx}_base": lag(x), f"{ry}_base": lag(y)},
         {
             rx: ratio_or_zero(f"{x} - {rx}_base", f"{rx}_base"),
             ry: ratio_or_zero(f"{y} - {ry}_base", f"{ry}_base"),
         },
-        {xx: f"{rx} * {rx}", xy: f"{rx} * {ry}"},
-        *sums,
-        {name: slope},
+        {joint: full_frame("covar_pop", period, rx, ry), spread: full_frame("var_pop", period, rx)},
+        {name: ratio_or_zero(joint, spread, flat=f"{period**2} * {spread} < {NEAR_ZERO}")},
     ]
 
 

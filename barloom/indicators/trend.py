@@ -5,80 +5,64 @@ from typing import NamedTuple
 import numpy as np
 
 from barloom.functions.frames import lag
-from barloom.functions.numbers import NEAR_ZERO, ratio_or_zero, when_present
+from barloom.functions.numbers import NEAR_ZERO, ratio_or_zero
 from barloom.indicators.parameters import check_periods, check_range
-from barloom.indicators.smoothing import pad, seed_and_follow, smoothed
-from barloom.indicators.volatility import true_range
-from barloom.operators.steps import Calculation, Recurrence, previous_value, rows_so_far, together
-
-
-def _wilder_sum(x: str, period: int, name: str) -> Recurrence:
-    """A sum of ``period - 1`` values that then decays: a scaled mean whose first input is 0."""
-    return smoothed(x, period, 1 / period, name, weights=[period])
-
-
-def directional_movement(
-    period: int = 14, prefix: str = "", high: str = "high", low: str = "low"
-) -> Calculation:
-    """The smoothed moves beyond the previous bar's high and low: ``plus_dm`` and ``minus_dm``."""
-    check_periods(period, least=1)
-    seen, up, down, plus, minus = (
-        f"_{prefix}dm_{part}" for part in ("seen", "up", "down", "plus", "minus")
-    )
-    return [
-        {seen: rows_so_far(high), up: previous_value(high), down: previous_value(low)},
-        {up: f"{high} - {up}", down: f"{down} - {low}"},
-        {
-            f"{plus}_move": when_present(f"IF({up} > 0 AND {up} > {down}, {up}, 0)", high, low),
-            f"{minus}_move": when_present(
-                f"IF({down} > 0 AND {down} > {up}, {down}, 0)", high, low
-            ),
-        },
-        _wilder_sum(f"{plus}_move", period, plus),
-        _wilder_sum(f"{minus}_move", period, minus),
-        {
-            f"{prefix}plus_dm": f"IF({seen} > 1, {plus}, NULL)",
-            f"{prefix}minus_dm": f"IF({seen} > 1, {minus}, NULL)",
-        },
-    ]
+from barloom.indicators.smoothing import pad, previous, seed_and_follow
+from barloom.operators.steps import Calculation, Recurrence, previous_value
 
 
 def directional_system(
     period: int = 14, prefix: str = "", high: str = "high", low: str = "low", close: str = "close"
 ) -> Calculation:
-    """The movements, their shares of the true range and the strength of the trend.
+    """Moves beyond the previous bar, their shares of the true range and the trend's strength.
 
-    ``plus_di`` and ``minus_di`` are percentages, or plain shares with period 1. ``dx`` is their
-    imbalance and ``adx`` its Wilder mean; both stand still on rows without any movement.
+    ``plus_dm`` and ``minus_dm`` are the smoothed moves. ``plus_di`` and ``minus_di`` are their
+    shares in percent, or plain shares with period 1. ``dx`` is the imbalance between them and
+    ``adx`` its Wilder mean; both stand still on rows without any movement.
     """
-    seen, plus, minus, span = (f"_{prefix}dm_{part}" for part in ("seen", "plus", "minus", "span"))
+    check_periods(period, least=1)
 
-    def strength(state: np.ndarray, count, rises, falls, spans) -> list[np.ndarray]:
-        rises, falls, spans = (values[count > period] for values in (rises, falls, spans))
+    def wilder_sum(state: np.ndarray, moves: np.ndarray) -> np.ndarray:
+        """A sum of ``period - 1`` moves that then decays: a scaled mean whose first input is 0."""
+        means = seed_and_follow(state, np.nan_to_num(moves), period, 1 / period)
+        return np.where(np.isnan(moves), np.nan, period * pad(means, len(moves)))
+
+    def movements(state: np.ndarray, highs, lows, closes) -> list[np.ndarray]:
+        up, down = highs - previous(state[:1], highs), previous(state[1:2], lows) - lows
+        before = previous(state[2:3], closes)
+        ranges = np.maximum.reduce([highs - lows, np.abs(highs - before), np.abs(lows - before)])
+        moves = (up * (up > np.maximum(down, 0)), down * (down > np.maximum(up, 0)), ranges)
+        is_settled = state[3] + np.arange(len(highs)) >= period
+        rises, falls, spans = map(wilder_sum, state[3:].reshape(3, 2), moves)
+        return [rises, falls, np.where(is_settled, spans, np.nan)]
+
+    def strength(state: np.ndarray, rises, falls, spans) -> list[np.ndarray]:
         moving = (spans >= NEAR_ZERO) & (100 * (rises + falls) / spans >= NEAR_ZERO)
         imbalance = np.where(moving, 100 * np.abs(rises - falls) / (rises + falls), 0.0)
         held = np.append(state[0], imbalance[moving])
         state[0] = held[-1]
         mean = seed_and_follow(state[1:], imbalance, period, moving / period)
-        return [pad(held[np.cumsum(moving)], len(count)), pad(mean, len(count))]
+        return [held[np.cumsum(moving)], pad(mean, len(spans))]
 
-    def share(movement: str) -> str:
-        scaled = f"{100 if period > 1 else 1} * {movement}"
-        return f"IF({seen} > {period}, {ratio_or_zero(scaled, span)}, NULL)"
-
-    *movements, shown = directional_movement(period, prefix, high, low)
-    spans = [
-        *true_range(f"{span}_bar", high, low, close),
-        {f"{span}_bar": when_present(f"coalesce({span}_bar, 0)", high, low)},
-        _wilder_sum(f"{span}_bar", period, span),
-    ]
+    plus, minus, span = f"{prefix}plus_dm", f"{prefix}minus_dm", f"_{prefix}dm_span"
+    scale = 100 if period > 1 else 1
     return [
-        *together(movements, spans),
-        Recurrence([f"{prefix}dx", f"{prefix}adx"], [seen, plus, minus, span], strength, [0.0] * 3),
-        {**shown, f"{prefix}plus_di": share(plus), f"{prefix}minus_di": share(minus)},
+        Recurrence([plus, minus, span], [high, low, close], movements, [np.nan] * 3 + [0] * 6),
+        Recurrence([f"{prefix}dx", f"{prefix}adx"], [plus, minus, span], strength, [0] * 3),
+        {
+            f"{prefix}plus_di": ratio_or_zero(f"{scale} * {plus}", span),
+            f"{prefix}minus_di": ratio_or_zero(f"{scale} * {minus}", span),
+        },
     ]
 
 
+def directional_movement(
+    period: int = 14, prefix: str = "", high: str = "high", low: str = "low"
+) -> Calculation:
+    """Only ``plus_dm`` and ``minus_dm``, for which no close is needed."""
+    return directional_system(period, prefix, high, low, close=high)[:1]
+
+
 def directional_rating(period: int = 14, prefix: str = "", **bar_columns: str) -> Calculation:
     """The directional system and ``adxr``, the mean of ``adx`` now and ``period - 1`` rows ago."""
     check_periods(period)

@@ -1,0 +1,69 @@
+"""Compare any MLlib classifiers on one coin and horizon, with folds in time order.
+
+The sweep fits its six kinds of model for all coins at once. This is the way to try others, such
+as a random forest or a linear SVM, on a single experiment. MLlib's own ``CrossValidator`` does
+not serve, because it would fit on rows that come after those it validates on.
+"""
+
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+
+from barloom.functions.text import literal
+from barloom.functions.times import instant
+from barloom.models.evaluation import EXPERIMENT, fold_metrics, rank_candidates
+from barloom.models.splits import FOLDS, expanding_folds
+from barloom.models.tasks import UNSEEN_SCORE
+from barloom.operators.columns import union_all, with_columns
+from barloom.operators.ranges import time_slice
+from barloom.operators.series import Series
+from barloom.session import materialize
+
+
+class Comparison(NamedTuple):
+    """Every candidate's mean metrics and ``place``, and the winner refitted on train plus test."""
+
+    ranking: DataFrame
+    model: PipelineModel
+
+
+def compare_estimators(
+    rows: DataFrame, estimators: Mapping[str, Estimator], folds: int = FOLDS
+) -> Comparison:
+    """Rank classifiers by validation AUC.
+
+    ``rows`` holds one ``symbol`` and ``horizon`` with ``ts``, ``split``, ``target`` and the
+    ``inputs`` of ``prepare_inputs``. The model saves and loads like any ``PipelineModel``.
+    """
+    columns = {"features": array_to_vector("inputs"), "label": "double(target - 1)"}
+    known = materialize(with_columns(rows.where("split != 'holdout' AND target > 0"), columns))
+    train = Series.of(known.where("split = 'train'"), EXPERIMENT)
+    bounds = expanding_folds(train, folds).take(folds + 1)
+    if len(bounds) != folds:
+        raise ValueError(f"the rows must be one coin and horizon with over {folds} train rows")
+    classes = known.selectExpr("max(target)").first()[0]
+    padded = f"slice(concat(scores, array_repeat({UNSEEN_SCORE}, {classes})), 1, {classes})"
+
+    scored = []
+    for name, estimator in estimators.items():
+        for fold in bounds:
+            model = Pipeline(stages=[estimator]).fit(known.where(f"ts <= {instant(fold.fit_end)}"))
+            validated = predict(model, time_slice(known, fold.valid_start, fold.valid_end))
+            tags = {"model_name": literal(name), "fold": str(fold.fold), "scores": padded}
+            scored.append(with_columns(validated, tags))
+    ranking = materialize(rank_candidates(fold_metrics(union_all(scored), train.longest)))
+    winner = ranking.where("place = 1").first()
+    if winner is None:
+        raise ValueError("no validation fold has two classes")
+    return Comparison(ranking, Pipeline(stages=[estimators[winner.model_name]]).fit(known))
+
+
+def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the ``prediction``, a class from 1, and the ``scores`` of all classes."""
+    scored = model.transform(rows.withColumn("features", array_to_vector("inputs")))
+    scores = vector_to_array("probability" if "probability" in scored.columns else "rawPrediction")
+    shown = with_columns(scored, {"prediction": "int(prediction) + 1", "scores": scores})
+    return shown.select(*rows.columns, "prediction", "scores")

@@ -1,301 +1,127 @@
 """Fit and apply thousands of classifiers, one per coin, horizon, fold and kind, as a few jobs."""
 
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from typing import Self
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame
 
+from barloom.models import tasks
 from barloom.models.evaluation import area_under_curve, confusion_counts, metrics_from_counts
-from barloom.models.passes import Arrays, Learner, Sample
-from barloom.operators.arrays import floats, lists, matrix
+from barloom.models.parameters import as_parameters
+from barloom.models.tasks import MODEL_KEY, Learners
 from barloom.operators.columns import cogroup, union_all, with_columns
 from barloom.session import block_rows, materialize, save_state, task_count
 
-MODEL_KEY = ("symbol", "horizon", "fold", "model_name")
-KEY_SCHEMA = "symbol string, horizon int, fold int, model_name string"
-PARAMETERS_TYPE = "array<struct<name string, shape array<int>, cells array<double>>>"
-ARROW_PARAMETERS = pa.list_(
-    pa.struct({"name": pa.string(), "shape": pa.list_(pa.int32()), "cells": pa.list_(pa.float64())})
-)
-OUTCOME_SCHEMA = f"{KEY_SCHEMA}, parameters {PARAMETERS_TYPE}, error string, running boolean"
-NO_ROWS = (None, "no rows to fit on")
-CATEGORICAL_FEATURES = ("class_", "outlier")
-
 # Blocks of rows with more inputs than this are shortened in proportion.
-INPUTS_PER_FULL_BLOCK = 1024
-
-# The score of a class that a model never saw, below any that it can give.
-UNSEEN_SCORE = -1e300
-
-
-def parameter(name: str, position: int = 1) -> str:
-    """SQL for one number of a fitted model; a negative position counts from the end."""
-    entry = f"get(filter(parameters, entry -> entry.name = '{name}'), 0)"
-    return f"element_at({entry}.cells, {position})"
-
-
-def _pack(models: list[Arrays | None]) -> pa.Array:
-    entries = [
-        model and [(name, np.shape(a), np.ravel(a).astype(float)) for name, a in model.items()]
-        for model in models
-    ]
-    return pa.array(entries, ARROW_PARAMETERS)
-
-
-def _unpack(packed: pa.Scalar) -> Arrays:
-    return {
-        entry["name"].as_py(): floats(entry["cells"].values).reshape(entry["shape"].as_py())
-        for entry in packed
-    }
-
-
-def _samples(block: pa.Table, models: pa.Table, labelled: bool) -> Iterator[tuple]:
-    """Each model's position, task, row positions and rows; those fitted alike share the rows."""
-    if not block.num_rows:
-        return
-    order = np.argsort(block["ts"].to_numpy())
-    times, x = block["ts"].to_numpy()[order], matrix(block["inputs"])[order].T.copy()
-    tasks = models.select(["model_name", "horizon", "fold", "start", "end"]).to_pylist()
-    alike = itemgetter("horizon", "fold", "start", "end")
-    positions = sorted(range(len(tasks)), key=lambda position: alike(tasks[position]))
-    for (horizon, _, start, end), group in groupby(positions, lambda at: alike(tasks[at])):
-        y = np.nan_to_num(floats(block[f"target_{horizon}"])[order]).astype(int)
-        in_range = (times >= np.datetime64(start)) & (times <= np.datetime64(end))
-        chosen = in_range & (y > 0) if labelled else in_range
-        sample = Sample(np.compress(chosen, x, axis=1), y[chosen])
-        for position in group if chosen.any() else ():
-            yield position, tasks[position]["model_name"], order[chosen], sample
-
-
-def _untrained(features: pa.Scalar) -> Arrays:
-    names = (name.rpartition(".")[2] for name in features.as_py())
-    return {"_categorical": np.array([n.startswith(CATEGORICAL_FEATURES) for n in names]), "_pass": 0}
-
-
-def _take_pass(learner: Learner, model: Arrays, totals: Arrays) -> Arrays:
-    """Update a model from one pass's totals; a finished model has no ``_pass`` left."""
-    done = learner.passes[int(model["_pass"])].update(model, totals)
-    model["_pass"] = model["_pass"] + 1
-    if not done and model["_pass"] < len(learner.passes):
-        return model
-    fitted = {name: value for name, value in model.items() if name[0] != "_"}
-    if not all(np.isfinite(value).all() for value in fitted.values()):
-        raise FloatingPointError("the fitted parameters are not finite")
-    return fitted
-
-
-def _attempt(fit: Callable[..., Arrays], *arguments) -> tuple[Arrays | None, str | None]:
-    """A model or its error: one that cannot be fitted must not stop the others."""
-    try:
-        with np.errstate(all="ignore"):
-            return fit(*arguments), None
-    except (ArithmeticError, LookupError, ValueError) as error:
-        return None, f"{type(error).__name__}: {error}"
-
-
-def _outcomes(tasks: pa.Table, outcomes: list[tuple]) -> pa.Table:
-    models, errors = [model for model, _ in outcomes], [error for _, error in outcomes]
-    running = pa.array([bool(model) and "_pass" in model for model in models], pa.bool_())
-    results = {"parameters": _pack(models), "error": pa.array(errors, pa.string())}
-    return pa.table({**{name: tasks[name] for name in MODEL_KEY}, **results, "running": running})
-
-
-def _add_up(parts: list[Arrays]) -> Arrays:
-    """Sum summaries; one whose block lacked the highest classes is shorter and gets zeros."""
-    totals = {}
-    for name in parts[0]:
-        shape = np.max([part[name].shape for part in parts], axis=0).astype(int)
-        totals[name] = np.zeros(shape)
-        for part in parts:
-            totals[name][tuple(map(slice, part[name].shape))] += part[name]
-    return totals
-
-
-def _rank_auc(scores: np.ndarray, y: np.ndarray) -> float | None:
-    """The class-weighted AUC of one block; ``scores`` has a row for each class from 1."""
-    classes, total = np.unique(y), 0.0
-    for number in classes if len(classes) > 1 else ():
-        own, rest = (np.sort(scores[number - 1, rows]) for rows in (y == number, y != number))
-        beaten = np.searchsorted(rest, own, "left") + np.searchsorted(rest, own, "right")
-        total += beaten.sum() / (2 * len(rest))
-    return total / len(y) if len(classes) > 1 else None
+INPUTS_PER_FULL_BLOCK = 2048
 
 
 @dataclass(frozen=True)
 class ModelRows:
     """Rows with ``symbol``, ``ts``, ``row_no``, ``inputs`` and a ``target_<horizon>`` each.
 
-    A task or model is a row with the ``MODEL_KEY``, its ordered ``features``, and the inclusive
-    ``start`` and ``end`` of the rows to fit on or apply to. A coin whose rows fit in one block has
-    all its models fitted in one task. Larger coins are cut into blocks, and each pass of all their
-    models is one job. Both ways run the same passes.
+    A model is a row with the ``MODEL_KEY``, its ordered ``features``, and the inclusive ``start``
+    and ``end`` of the rows to fit on or apply to. A coin whose rows fit in one block has all its
+    models fitted in one task. Larger coins are cut into blocks, and each pass of all their models
+    is one job. Both ways run the same passes.
     """
 
     rows: DataFrame
-    learners: Mapping[str, Learner]
+    learners: Learners
     first_row: int
     span: int
+    widest: int
 
     @classmethod
-    def of(cls, rows: DataFrame, learners: Mapping[str, Learner]) -> Self:
-        """Measure the range of row numbers, which bounds the rows of every coin."""
-        first, last = rows.selectExpr("nvl(min(row_no), 0)", "nvl(max(row_no), 0)").first()
+    def of(cls, rows: DataFrame, learners: Learners) -> Self:
+        """Measure the range of row numbers and the most inputs, which bound every coin."""
+        measures = ("min(row_no)", "max(row_no)", "max(size(inputs))")
+        first, last, widest = rows.selectExpr(*(f"nvl({m}, 0)" for m in measures)).first()
         targets = [name for name in rows.columns if name.startswith("target_")]
         narrow = rows.select("symbol", "ts", "row_no", "inputs", *targets)
-        return cls(narrow, learners, first, last - first + 1)
+        return cls(narrow, learners, first, last - first + 1, widest)
 
-    def fit(self, tasks: DataFrame) -> DataFrame:
-        """The tasks with their fitted ``parameters``, or with an ``error``."""
-        tasks = materialize(tasks)
-        whole, cut = self._by_size(tasks)
-        outcomes = [self._fit_whole(whole), *([] if cut.isEmpty() else [self._fit_blocks(cut)])]
-        return materialize(tasks.join(union_all(outcomes), list(MODEL_KEY)).drop("running"))
+    def where(self, condition: str) -> Self:
+        """Fewer rows, so that those outside every model's range are not shuffled."""
+        return replace(self, rows=self.rows.where(condition))
 
-    def predict(self, models: DataFrame, classes: int = 0) -> DataFrame:
-        """Per model and row: ``target``, ``prediction`` and its ``score``.
+    def fit(self, models: DataFrame) -> DataFrame:
+        """The models with their fitted ``parameters``, or with an ``error``.
 
-        ``scores`` lists those of the first ``classes`` classes.
+        Any ``parameters`` that they bring, such as the scaling of their inputs, are kept.
         """
-        learners = self.learners
-
-        def apply(block: pa.Table, fitted: pa.Table) -> pa.Table:
-            results = []
-            for position, name, rows, sample in _samples(block, fitted, labelled=False):
-                model = _unpack(fitted["parameters"][position])
-                scores = _scores_by_class(learners[name], model, sample, classes)
-                key = fitted.select(MODEL_KEY).take(np.full(len(rows), position))
-                columns = {
-                    "ts": block["ts"].take(rows),
-                    "target": pa.array(sample.y, pa.int32(), mask=sample.y == 0),
-                    "prediction": pa.array(scores.argmax(axis=0) + 1, pa.int32()),
-                    "score": scores.max(axis=0),
-                    "scores": lists(scores[:classes].T),
-                }
-                results.append(pa.table({**dict(zip(MODEL_KEY, key.columns)), **columns}))
-            return pa.concat_tables(results) if results else pa.table({})
-
-        outputs = "ts timestamp_ntz, target int, prediction int, score double, scores array<double>"
-        groups = self._beside_rows(models.where("error IS NULL"))
-        return groups.applyInArrow(apply, f"{KEY_SCHEMA}, {outputs}")
+        if "parameters" not in models.columns:
+            models = with_columns(models, {"parameters": as_parameters()})
+        models = materialize(models)
+        outcomes = self._apply(tasks.fit_whole, tasks.OUTCOMES, models, whole=True)
+        if self._has_large_coins:
+            outcomes = union_all([outcomes, *self._fit_in_blocks(models)])
+        fitted = models.drop("parameters").join(outcomes.drop("running"), list(MODEL_KEY))
+        return materialize(fitted)
+
+    def predict(self, models: DataFrame) -> DataFrame:
+        """Per fitted model and row: ``target``, ``prediction`` and its ``score``."""
+        fitted = models.where("error IS NULL")
+        return self._apply(tasks.predict_block, tasks.PREDICTIONS, fitted, classes=0).drop("scores")
 
     def evaluate(self, models: DataFrame) -> DataFrame:
-        """The metrics of each model on its labelled rows.
+        """The metrics of each fitted model on its labelled rows.
 
         A coin in one block is ranked in its task, so its scores are never shuffled.
         """
-        learners = self.learners
-
-        def tally(block: pa.Table, fitted: pa.Table) -> pa.Table:
-            results = []
-            for position, name, _, sample in _samples(block, fitted, labelled=True):
-                model = _unpack(fitted["parameters"][position])
-                scores = _scores_by_class(learners[name], model, sample, sample.y.max())
-                counts = np.bincount((sample.y - 1) * len(scores) + scores.argmax(axis=0))
-                cells = np.flatnonzero(counts)
-                key = fitted.select(MODEL_KEY).take(np.full(len(cells), position))
-                columns = {
-                    "target": pa.array(cells // len(scores) + 1, pa.int32()),
-                    "prediction": pa.array(cells % len(scores) + 1, pa.int32()),
-                    "n_rows": counts[cells],
-                    "auc": pa.array([_rank_auc(scores, sample.y)] * len(cells), pa.float64()),
-                }
-                results.append(pa.table({**dict(zip(MODEL_KEY, key.columns)), **columns}))
-            return pa.concat_tables(results) if results else pa.table({})
-
-        whole, cut = self._by_size(models.where("error IS NULL"))
-        outputs = "target int, prediction int, n_rows bigint, auc double"
-        counts = self._beside_rows(whole, whole=True).applyInArrow(tally, f"{KEY_SCHEMA}, {outputs}")
-        if not cut.isEmpty():
+        fitted = models.where("error IS NULL")
+        counts = self._apply(tasks.tally_whole, tasks.TALLIES, fitted, whole=True)
+        if self._has_large_coins:
             targets = ", ".join(name for name in self.rows.columns if name.startswith("target_"))
-            classes = self.rows.selectExpr(f"max(greatest(1, {targets}))").first()[0]
-            scored = materialize(self.predict(cut, classes).where("target IS NOT NULL"))
+            classes = self.rows.selectExpr(f"int(max(greatest(1, {targets})))").first()[0]
+            rows = self._apply(tasks.predict_block, tasks.PREDICTIONS, fitted, False, classes=classes)
+            scored = materialize(rows.where("target IS NOT NULL"))
             areas = area_under_curve(scored, MODEL_KEY, self.span)
-            counts = counts.unionByName(
-                confusion_counts(scored, MODEL_KEY).join(areas, list(MODEL_KEY))
-            )
+            large = confusion_counts(scored, MODEL_KEY).join(areas, list(MODEL_KEY))
+            counts = counts.unionByName(large)
         return metrics_from_counts(counts, MODEL_KEY)
 
-    def _block_size(self, array: str) -> str:
-        most = block_rows(self.rows.sparkSession)
-        width = f"greatest(size({array}), {INPUTS_PER_FULL_BLOCK})"
-        return f"greatest({most * INPUTS_PER_FULL_BLOCK}L div {width}, 1)"
+    @property
+    def _block_cells(self) -> int:
+        return block_rows(self.rows.sparkSession) * INPUTS_PER_FULL_BLOCK
 
-    def _by_size(self, frame: DataFrame, array: str = "features") -> tuple[DataFrame, DataFrame]:
-        """The part that belongs to coins of one block, and the rest."""
-        fits = f"{self.span} <= {self._block_size(array)}"
-        return frame.where(fits), frame.where(f"NOT ({fits})")
+    @property
+    def _has_large_coins(self) -> bool:
+        return self.span * max(self.widest, INPUTS_PER_FULL_BLOCK) > self._block_cells
 
-    def _beside_rows(self, models: DataFrame, whole: bool | None = None) -> PandasCogroupedOps:
-        """Each block of rows beside the models of its coin; optionally only small or large coins."""
-        rows = self.rows if whole is None else self._by_size(self.rows, "inputs")[not whole]
-        block = f"(row_no - {self.first_row}) div {self._block_size('inputs')}"
+    def _block_size(self, array: str) -> str:
+        width = f"greatest(size({array}), {INPUTS_PER_FULL_BLOCK})"
+        return f"greatest({self._block_cells}L div {width}, 1)"
+
+    def _is_whole(self, array: str) -> str:
+        return f"({self.span} <= {self._block_size(array)})"
+
+    def _apply(
+        self, task: Callable, schema: str, models: DataFrame, whole: bool | None = None, **options
+    ) -> DataFrame:
+        """Run a task on each block beside its coin's models; ``whole`` picks coins by size."""
+        rows, learners = self.rows, self.learners
+        if whole is not None:
+            rows = rows.where(f"{self._is_whole('inputs')} = {whole}")
+            models = models.where(f"{self._is_whole('features')} = {whole}")
+        block = f"(row_no - {self.first_row}) div {self._block_size('inputs')} AS block"
         blocks = f"sequence(0L, {self.span - 1} div {self._block_size('features')})"
-        copies = models.selectExpr("*", f"explode({blocks}) AS block")
-        spread = with_columns(rows, {"block": block}).repartition(
-            2 * task_count(rows.sparkSession), "symbol", "block"
-        )
-        return cogroup(spread, copies, ["symbol", "block"])
-
-    def _fit_whole(self, tasks: DataFrame) -> DataFrame:
-        learners = self.learners
-
-        def run(learner: Learner, model: Arrays, sample: Sample) -> Arrays:
-            while "_pass" in model:
-                totals = learner.passes[model["_pass"]].summarise(sample, model)
-                model = _take_pass(learner, model, totals)
-            return model
-
-        def fit(block: pa.Table, wanted: pa.Table) -> pa.Table:
-            outcomes = [NO_ROWS] * wanted.num_rows
-            for position, name, _, sample in _samples(block, wanted, labelled=True):
-                model = _untrained(wanted["features"][position])
-                outcomes[position] = _attempt(run, learners[name], model, sample)
-            return _outcomes(wanted, outcomes)
-
-        return self._beside_rows(tasks, whole=True).applyInArrow(fit, OUTCOME_SCHEMA)
-
-    def _fit_blocks(self, tasks: DataFrame) -> DataFrame:
-        learners = self.learners
-
-        def current(models: pa.Table, position: int) -> Arrays:
-            packed = models["parameters"][position]
-            return _unpack(packed) if packed.is_valid else _untrained(models["features"][position])
-
-        def summarise(block: pa.Table, models: pa.Table) -> pa.Table:
-            outcomes = [(None, None)] * models.num_rows
-            for position, name, _, sample in _samples(block, models, labelled=True):
-                model = current(models, position)
-                step = learners[name].passes[int(model["_pass"])]
-                outcomes[position] = _attempt(step.summarise, sample, model)
-            return _outcomes(models, outcomes)
-
-        def update(model: pa.Table, summaries: pa.Table) -> pa.Table:
-            parts = [_unpack(part) for part in summaries["parameters"].drop_null()]
-            errors = summaries["error"].drop_null().to_pylist()
-            if errors or not parts:
-                return _outcomes(model, [(None, min(errors)) if errors else NO_ROWS])
-            learner = learners[model["model_name"][0].as_py()]
-            return _outcomes(model, [_attempt(_take_pass, learner, current(model, 0), _add_up(parts))])
-
-        models = with_columns(tasks, {"parameters": f"CAST(NULL AS {PARAMETERS_TYPE})"})
-        finished = []
-        while not models.isEmpty():
-            parts = self._beside_rows(models, whole=False).applyInArrow(summarise, OUTCOME_SCHEMA)
-            updated = cogroup(models, parts, MODEL_KEY).applyInArrow(update, OUTCOME_SCHEMA)
+        # Coins differ much in cost, so extra partitions even out the load.
+        keys, partitions = ["symbol", "block"], 2 * task_count(rows.sparkSession)
+        spread = rows.selectExpr("*", block).repartition(partitions, *keys)
+        groups = cogroup(spread, models.selectExpr("*", f"explode({blocks}) AS block"), keys)
+        return groups.applyInArrow(lambda left, right: task(learners, left, right, **options), schema)
+
+    def _fit_in_blocks(self, models: DataFrame) -> list[DataFrame]:
+        learners, finished = self.learners, []
+        running = models.where(f"NOT {self._is_whole('features')}")
+        while not running.isEmpty():
+            shares = self._apply(tasks.summarise_block, tasks.OUTCOMES, running, whole=False)
+            updated = cogroup(running, shares, MODEL_KEY).applyInArrow(
+                lambda model, parts: tasks.update_model(learners, model, parts), tasks.OUTCOMES
+            )
             outcomes = save_state(union_all([updated, *finished]))
             finished = [outcomes.where("NOT running")]
-            models = tasks.join(outcomes.where("running"), list(MODEL_KEY))
-        return finished[0]
-
-
-def _scores_by_class(learner: Learner, model: Arrays, sample: Sample, classes: int) -> np.ndarray:
-    """One row of scores for each class from 1, up to ``classes`` or the model's highest."""
-    known = model["classes"].astype(int)
-    scores = np.full((max(classes, known.max()), len(sample.y)), UNSEEN_SCORE)
-    scores[known - 1] = learner.scores(sample, model)
-    return scores
+            running = models.drop("parameters").join(outcomes.where("running"), list(MODEL_KEY))
+        return finished

@@ -1,14 +1,21 @@
 """Model inputs: filling, scaling and encoding, and gathering the features of other coins."""
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from barloom.functions.numbers import NEAR_ZERO
 from barloom.functions.text import literals
+from barloom.operators.arrays import in_order, lists
 from barloom.operators.columns import aggregate, union_all, with_columns
 from barloom.operators.joins import fan_out
-from barloom.session import broadcast_if_small, materialize
+from barloom.session import broadcast_if_small, materialize, task_count
+
+PARCEL_ROWS = 2048
 
 
 def _by_feature(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -80,18 +87,60 @@ def prepare_inputs(
 
 
 def gather_sources(
-    rows: DataFrame, links: DataFrame, cells: str, extras: Mapping[str, str] | None = None
+    rows: DataFrame,
+    links: DataFrame,
+    values: Sequence[str],
+    keep: Sequence[str] = (),
+    own_values: Sequence[str] = (),
+    precision: str = "double",
 ) -> DataFrame:
-    """Per coin and time, ``gathered``: each linked ``source`` with its ``cells``, by name.
-
-    ``links`` pairs each ``symbol`` with its sources. ``extras`` are further aggregates over them.
-    """
-    offered = with_columns(rows, {"cells": cells}).withColumnRenamed("symbol", "source")
-    delivered = fan_out(offered, links.select("symbol", "source"), "source")
-    gathered = {"gathered": "sort_array(collect_list(struct(source, cells)))", **(extras or {})}
-    return aggregate(delivered, ["symbol", "ts"], gathered)
+    """Give each coin's panel rows an ``inputs`` array, beside the columns ``keep``.
 
+    ``links`` pairs each ``symbol`` with its ``source`` coins, itself among them. The array holds
+    the ``values`` of each of the ``source_symbols`` in order of name, then the ``own_values``.
+    ``n_inputs`` counts those that are not NULL.
 
-def own(column: str) -> str:
-    """An extra for :func:`gather_sources`: the value on the coin's own row."""
-    return f"max(IF(source = symbol, {column}, NULL))"
+    Rows travel as Arrow parcels of one coin and stretch of the axis. A popular source is thus
+    copied a parcel at a time and not a row at a time, and no group exceeds one stretch.
+    """
+    kept, names = rows.select("symbol", "ts", "row_no", *keep).schema, [*values, *own_values]
+    cells = {f"_cell_{n}": f"CAST({name} AS {precision})" for n, name in enumerate(names)}
+    shared, private = list(cells)[: len(values)], list(cells)[len(values) :]
+
+    def assemble(delivered: pa.Table) -> pa.Table:
+        pieces = defaultdict(list)
+        for source, parcel in zip(delivered["source"].to_pylist(), delivered["parcel"]):
+            pieces[source].append(pa.ipc.open_stream(parcel.as_buffer()).read_all())
+        coins = {coin: in_order(pa.concat_tables(pieces[coin]), ["ts"]) for coin in sorted(pieces)}
+        own = coins[delivered["symbol"][0].as_py()]
+        columns = [coin[name] for coin in coins.values() for name in shared]
+        inputs = np.array([column.to_numpy() for column in columns + own.select(private).columns])
+        sources = pa.repeat(pa.scalar(list(coins)), own.num_rows)
+        described = own.select(kept.names).append_column("source_symbols", sources)
+        counts = pa.array((~np.isnan(inputs)).sum(axis=0), pa.int32())
+        return described.append_column("inputs", lists(inputs.T)).append_column("n_inputs", counts)
+
+    offered = with_columns(rows, {**cells, "stretch": f"row_no div {PARCEL_ROWS}"})
+    parcels = offered.select(*kept.names, *cells, "stretch").mapInArrow(
+        _parcels, "source string, stretch bigint, parcel binary"
+    )
+    delivered = fan_out(parcels, links.select("symbol", "source"), "source", spread="stretch")
+    added = f"source_symbols array<string>, inputs array<{precision}>, n_inputs int"
+    schema = StructType([*kept, *StructType.fromDDL(added)])
+    groups = delivered.repartition(task_count(rows.sparkSession), "symbol", "stretch")
+    return groups.groupBy("symbol", "stretch").applyInArrow(assemble, schema)
+
+
+def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = {"source": batch["symbol"], "stretch": batch["stretch"]}
+        indexed = pa.table({**places, "at": np.arange(batch.num_rows)})
+        groups = indexed.group_by(list(places)).aggregate([("at", "list")])
+        parcels = []
+        for positions in groups["at_list"]:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema) as writer:
+                writer.write_batch(batch.take(positions.values))
+            parcels.append(sink.getvalue().to_pybytes())
+        packed = groups.select(list(places)).append_column("parcel", pa.array(parcels, pa.binary()))
+        yield from packed.to_batches()

@@ -36,7 +36,7 @@ def classify_returns(returns: Series, centres: DataFrame) -> DataFrame:
     ranked = broadcast_if_small(with_columns(centres, {"centres": "sort_array(centres)"}))
     rows = returns_by_period(returns).join(ranked, ["symbol", "period"])
     classed = with_columns(rows, {"class_no": nearest_class("ret", "centres")})
-    centre = "element_at(centres, class_no) AS centre"
+    centre = "try_element_at(centres, class_no) AS centre"
     return classed.selectExpr("symbol", "ts", "period", "ret", "class_no", centre)
 
 

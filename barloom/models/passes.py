@@ -71,10 +71,8 @@ def _deviations(sample: Sample, model: Arrays) -> np.ndarray:
 
 @shared
 def inputs(sample: Sample, model: Arrays) -> np.ndarray:
-    """The inputs as the model sees them; a model without any sees one that is always 0."""
-    if "scale" in model:
-        return _deviations(sample, model) * model["scale"][:, None]
-    return sample.x if len(sample.x) else np.zeros((1, len(sample.y)))
+    """The inputs as the model sees them: less its ``fill``, times its ``scale``, 0 in gaps."""
+    return _deviations(sample, model) * model["scale"][:, None]
 
 
 @shared

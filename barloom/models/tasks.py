@@ -1,0 +1,200 @@
+"""What one task does with a block of a coin's rows and that coin's models."""
+
+from collections.abc import Callable, Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from barloom.models.parameters import PARAMETERS_TYPE, pack, unpack
+from barloom.models.passes import Arrays, Learner, Sample
+from barloom.operators.arrays import floats, lists, matrix
+
+MODEL_KEY = ("symbol", "horizon", "fold", "model_name")
+KEY_SCHEMA = "symbol string, horizon int, fold int, model_name string"
+OUTCOMES = f"{KEY_SCHEMA}, parameters {PARAMETERS_TYPE}, error string, running boolean"
+PREDICTIONS = (
+    f"{KEY_SCHEMA}, ts timestamp_ntz, target int, prediction int, score double,"
+    " scores array<double>"
+)
+TALLIES = f"{KEY_SCHEMA}, target int, prediction int, n_rows bigint, auc double"
+
+CATEGORICAL_FEATURES = ("class_", "outlier")
+NO_ROWS = (None, "no rows to fit on")
+
+# The score of a class that a model never saw, below any that it can give.
+UNSEEN_SCORE = -1e300
+
+Learners = Mapping[str, Learner]
+Outcome = tuple[Arrays | None, str | None]
+
+
+class Job(NamedTuple):
+    """One of the models, with the positions and the contents of the rows in its range."""
+
+    position: int
+    learner: Learner
+    model: Arrays
+    rows: np.ndarray
+    sample: Sample
+
+    def scores(self, classes: int) -> np.ndarray:
+        """One row of scores for each class from 1, up to ``classes`` or the model's highest."""
+        known = self.model["classes"].astype(int)
+        scores = np.full((max(classes, known.max()), len(self.rows)), UNSEEN_SCORE)
+        scores[known - 1] = self.learner.scores(self.sample, self.model)
+        return scores
+
+
+def fit_whole(learners: Learners, block: pa.Table, models: pa.Table) -> pa.Table:
+    """Run all passes of each model, for a coin whose rows are all in this block."""
+
+    def run(learner: Learner, model: Arrays, sample: Sample) -> Arrays:
+        while "_pass" in model:
+            model = _update(learner, model, _summarise(learner, model, sample))
+        return model
+
+    outcomes = [NO_ROWS] * models.num_rows
+    for job in _jobs(learners, block, models, labelled=True):
+        outcomes[job.position] = _attempt(run, job.learner, job.model, job.sample)
+    return _outcome_table(models, outcomes)
+
+
+def summarise_block(learners: Learners, block: pa.Table, models: pa.Table) -> pa.Table:
+    """This block's share of each model's next pass."""
+    outcomes = [(None, None)] * models.num_rows
+    for job in _jobs(learners, block, models, labelled=True):
+        outcomes[job.position] = _attempt(_summarise, job.learner, job.model, job.sample)
+    return _outcome_table(models, outcomes)
+
+
+def update_model(learners: Learners, model: pa.Table, shares: pa.Table) -> pa.Table:
+    """Finish one model's pass from the shares of all its blocks."""
+    parts = [unpack(part) for part in shares["parameters"].drop_null()]
+    errors = shares["error"].drop_null().to_pylist()
+    if errors or not parts:
+        return _outcome_table(model, [(None, min(errors)) if errors else NO_ROWS])
+    learner = learners[model["model_name"][0].as_py()]
+    return _outcome_table(model, [_attempt(_update, learner, _model_at(model, 0), _add_up(parts))])
+
+
+def predict_block(learners: Learners, block: pa.Table, models: pa.Table, classes: int) -> pa.Table:
+    """Each model's prediction for each row in its range."""
+    results = []
+    for job in _jobs(learners, block, models, labelled=False):
+        scores, targets = job.scores(classes), job.sample.y
+        columns = {
+            "ts": block["ts"].take(job.rows),
+            "target": pa.array(targets, pa.int32(), mask=targets == 0),
+            "prediction": pa.array(scores.argmax(axis=0) + 1, pa.int32()),
+            "score": scores.max(axis=0),
+            "scores": lists(scores[:classes].T),
+        }
+        results.append(_keyed(models, [job.position] * len(targets), columns))
+    return pa.concat_tables(results) if results else pa.table({})
+
+
+def tally_whole(learners: Learners, block: pa.Table, models: pa.Table) -> pa.Table:
+    """Each model's confusion counts and AUC, for a coin whose rows are all in this block."""
+    results = []
+    for job in _jobs(learners, block, models, labelled=True):
+        scores, targets = job.scores(job.sample.y.max()), job.sample.y
+        counts = np.bincount((targets - 1) * len(scores) + scores.argmax(axis=0))
+        cells = np.flatnonzero(counts)
+        columns = {
+            "target": pa.array(cells // len(scores) + 1, pa.int32()),
+            "prediction": pa.array(cells % len(scores) + 1, pa.int32()),
+            "n_rows": counts[cells],
+            "auc": pa.array([_rank_auc(scores, targets)] * len(cells), pa.float64()),
+        }
+        results.append(_keyed(models, [job.position] * len(cells), columns))
+    return pa.concat_tables(results) if results else pa.table({})
+
+
+def _jobs(learners: Learners, block: pa.Table, models: pa.Table, labelled: bool) -> Iterator[Job]:
+    """The models that have rows here. Those of one horizon and fold share their sample."""
+    if not block.num_rows:
+        return
+    order = np.argsort(block["ts"].to_numpy())
+    times, x = block["ts"].to_numpy()[order], matrix(block["inputs"])[order].T.copy()
+    scope = ["horizon", "fold", "start", "end"]
+    scopes = list(map(itemgetter(*scope), models.select(scope).to_pylist()))
+    positions = sorted(range(len(scopes)), key=scopes.__getitem__)
+    for (horizon, _, start, end), group in groupby(positions, scopes.__getitem__):
+        y = np.nan_to_num(floats(block[f"target_{horizon}"])[order]).astype(int)
+        in_range = (times >= np.datetime64(start)) & (times <= np.datetime64(end))
+        chosen = in_range & (y > 0) if labelled else in_range
+        sample = Sample(np.compress(chosen, x, axis=1), y[chosen])
+        for position in group if chosen.any() else ():
+            learner = learners[models["model_name"][position].as_py()]
+            yield Job(position, learner, _model_at(models, position), order[chosen], sample)
+
+
+def _model_at(models: pa.Table, position: int) -> Arrays:
+    """A model's parameters, with the working state of a first pass unless it has its own."""
+    names = (name.rpartition(".")[2] for name in models["features"][position].as_py())
+    categorical = np.array([name.startswith(CATEGORICAL_FEATURES) for name in names])
+    return {"_pass": 0, "_categorical": categorical} | unpack(models["parameters"][position])
+
+
+def _summarise(learner: Learner, model: Arrays, sample: Sample) -> Arrays:
+    return learner.passes[int(model["_pass"])].summarise(sample, model)
+
+
+def _update(learner: Learner, model: Arrays, totals: Arrays) -> Arrays:
+    """Update a model from one pass's totals; a finished model has no ``_pass`` left."""
+    done = learner.passes[int(model["_pass"])].update(model, totals)
+    model["_pass"] = model["_pass"] + 1
+    if not done and model["_pass"] < len(learner.passes):
+        return model
+    fitted = {name: value for name, value in model.items() if name[0] != "_"}
+    if not all(np.isfinite(value).all() for value in fitted.values()):
+        raise FloatingPointError("the fitted parameters are not finite")
+    return fitted
+
+
+def _attempt(step: Callable[..., Arrays], *arguments) -> Outcome:
+    """A result or its error: a model that cannot be fitted must not stop the others."""
+    try:
+        with np.errstate(all="ignore"):
+            return step(*arguments), None
+    except (ArithmeticError, LookupError, ValueError) as error:
+        return None, f"{type(error).__name__}: {error}"
+
+
+def _add_up(parts: list[Arrays]) -> Arrays:
+    """Sum summaries; one whose block lacked the highest classes is shorter and gets zeros."""
+    totals = {}
+    for name in parts[0]:
+        totals[name] = np.zeros(np.max([part[name].shape for part in parts], axis=0).astype(int))
+        for part in parts:
+            totals[name][tuple(map(slice, part[name].shape))] += part[name]
+    return totals
+
+
+def _rank_auc(scores: np.ndarray, y: np.ndarray) -> float | None:
+    """The AUC of each class against the rest, weighted by the classes' rows."""
+    classes, total = np.unique(y), 0.0
+    if len(classes) < 2:
+        return None
+    for number in classes:
+        own, rest = (np.sort(scores[number - 1, rows]) for rows in (y == number, y != number))
+        beaten = np.searchsorted(rest, own, "left") + np.searchsorted(rest, own, "right")
+        total += beaten.sum() / (2 * len(rest))
+    return total / len(y)
+
+
+def _keyed(models: pa.Table, positions: list[int], columns: dict) -> pa.Table:
+    keys = models.select(MODEL_KEY).take(pa.array(positions, pa.int64()))
+    return pa.table(dict(zip(MODEL_KEY, keys.columns)) | columns)
+
+
+def _outcome_table(models: pa.Table, outcomes: list[Outcome]) -> pa.Table:
+    columns = {
+        "parameters": pack([model for model, _ in outcomes]),
+        "error": pa.array([error for _, error in outcomes], pa.string()),
+        "running": pa.array(["_pass" in (model or {}) for model, _ in outcomes], pa.bool_()),
+    }
+    return _keyed(models, list(range(len(outcomes))), columns)

@@ -29,6 +29,6 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def lists(rows: np.ndarray) -> pa.Array:
-    """A matrix as a column with one list per row."""
+    """A matrix as a column with one list per row, with NULL for NaN."""
     offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
-    return pa.ListArray.from_arrays(offsets, rows.ravel())
+    return pa.ListArray.from_arrays(offsets, pa.array(rows.ravel(), from_pandas=True))

@@ -16,7 +16,13 @@ def _column(value: str | Column) -> Column:
 
 def with_columns(frame: DataFrame, columns: Mapping[str, str | Column]) -> DataFrame:
     """Add or replace columns, given as SQL text or ``Column``, in one projection."""
-    return frame.withColumns({name: _column(value) for name, value in columns.items()})
+    if not all(isinstance(value, str) for value in columns.values()):
+        return frame.withColumns({name: _column(value) for name, value in columns.items()})
+    # Text goes to the JVM in one call, while each Column takes several.
+    named = {name: f"{sql} AS {quoted(name)}" for name, sql in columns.items()}
+    if named.keys().isdisjoint(frame.columns):
+        return frame.selectExpr("*", *named.values())
+    return frame.selectExpr(*({name: quoted(name) for name in frame.columns} | named).values())
 
 
 def aggregate(

@@ -1,18 +1,19 @@
 """The 36 standard features that training, scoring and trading rules all read."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+
+import numpy as np
 
 from barloom.functions.frames import lag
-from barloom.functions.numbers import all_present, finite, when_present
+from barloom.functions.numbers import NEAR_ZERO, all_present, finite
 from barloom.indicators.averages import sma, t3
-from barloom.indicators.extremes import channel
 from barloom.indicators.momentum import relative_strength
-from barloom.indicators.statistics import beta, stddev
+from barloom.indicators.smoothing import recent
 from barloom.indicators.trend import directional_system
 from barloom.operators.panel import MEASURES, Panel
-from barloom.operators.rolling import PERIODS, differences, forward_fill, returns, rolling
+from barloom.operators.rolling import PERIODS, differences, forward_fill, returns
 from barloom.operators.series import Series
-from barloom.operators.steps import Calculation
+from barloom.operators.steps import Calculation, Recurrence
 
 RETURNS = tuple(f"ret_{n}" for n in PERIODS)
 DIFFERENCES = tuple(f"{x}_diff_{n}" for x in ("volume", "trades") for n in PERIODS)
@@ -26,51 +27,98 @@ BAND_PERIOD = 20
 TREND_PERIOD = 60
 
 
-def channel_direction(x: str = "price", period: int = TREND_PERIOD) -> Calculation:
-    """The directional system with a price's rolling extremes standing in for high and low.
+def _over_frames(
+    rows: int, inputs: Sequence[str], outputs: Sequence[str], summarise: Callable
+) -> Recurrence:
+    """Trailing frames as one matrix per input, newest value first and with NaN for gaps."""
+
+    def advance(state: np.ndarray, *columns: np.ndarray) -> Sequence[np.ndarray]:
+        return summarise(*map(recent, state.reshape(len(columns), -1), columns))
+
+    return Recurrence(outputs, inputs, advance, [np.nan] * (rows - 1) * len(inputs), sees_gaps=True)
+
+
+def _mean_price(period: int) -> Calculation:
+    """The mean of the prices present in the frame."""
+
+    def advance(state: np.ndarray, prices: np.ndarray) -> list[np.ndarray]:
+        sums, counts = map(recent, state.reshape(2, -1), (np.nan_to_num(prices), ~np.isnan(prices)))
+        return [sums.sum(axis=1) / counts.sum(axis=1)]
+
+    return [Recurrence([f"mean_{period}"], ["price"], advance, [0] * 2 * (period - 1), True)]
+
+
+def _basket_beta(period: int = TREND_PERIOD) -> Calculation:
+    """The slope of the coin's one-row returns on the basket's."""
+
+    def one_row_returns(*frames: np.ndarray) -> list[np.ndarray]:
+        pairs = (frame.T for frame in frames)
+        return [np.where(abs(base) < NEAR_ZERO, 0 * now, now / base - 1) for now, base in pairs]
+
+    def slope(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
+        x_sum, y_sum = x.sum(axis=1), y.sum(axis=1)
+        joint = period * np.einsum("ij,ij->i", x, y) - x_sum * y_sum
+        spread = period * np.einsum("ij,ij->i", x, x) - x_sum * x_sum
+        return [np.where(abs(spread) < NEAR_ZERO, abs(0 * joint), joint / spread)]
+
+    moves = ["_basket_return", "_own_return"]
+    return [
+        _over_frames(2, ["basket", "filled"], moves, one_row_returns),
+        _over_frames(period, moves, ["beta_avg"], slope),
+    ]
+
+
+def _channel_direction(period: int = TREND_PERIOD) -> Calculation:
+    """The directional system with the price's rolling extremes standing in for high and low.
 
     ``pdi`` and ``mdi`` are the smoothed movements themselves, not their shares of the true range.
     """
+    extremes = ["_channel_high", "_channel_low"]
     return [
-        *channel(x, x, period, "_channel_high", "_channel_low"),
-        {"_channel_close": when_present(x, "_channel_high")},
-        *directional_system(period, "_", "_channel_high", "_channel_low", "_channel_close"),
+        _over_frames(period, ["price"], extremes, lambda x: [x.max(axis=1), x.min(axis=1)]),
+        *directional_system(period, "_", *extremes, close="price"),
         {"dx": "_dx", "adx": "_adx", "mdi": "_minus_dm", "pdi": "_plus_dm"},
     ]
 
 
-def bands_around_mid(period: int = BAND_PERIOD) -> Calculation:
-    """Bands at one and two deviations of the filled price, and the price's place in each."""
+def _smooth_bands(period: int = BAND_PERIOD) -> Calculation:
+    """Bands at one and two deviations around a smooth average, and the price's place in each."""
     edges, places = {}, {}
     for k in (1, 2):
         edges |= {f"low_{k}": f"mid - {k} * _deviation", f"up_{k}": f"mid + {k} * _deviation"}
         places[f"bbp_{k}"] = f"try_divide(price - low_{k}, up_{k} - low_{k})"
-    return [*stddev("filled", period, "_deviation"), edges, places]
+    return [
+        *t3("filled", period, "mid"),
+        _over_frames(period, ["filled"], ["_variance"], lambda x: [x.var(axis=1)]),
+        {"_deviation": f"IF(_variance < {NEAR_ZERO}, 0, sqrt(_variance))"},
+        edges,
+        places,
+    ]
 
 
 def build_features(panel: Panel, columns: Collection[str] = FEATURES) -> Series:
     """The chosen features on every panel row, beside ``basket`` and the ``filled`` price.
 
-    The few recursive features come first, while rows are still narrow. The many window features
-    then never leave the JVM, and leave the table partitioned for whatever windows follow.
+    The recursive features need one Arrow pass. The long frames ride along in it, because Spark
+    would aggregate each of them afresh on every row. Returns and differences follow as window
+    functions, which leaves the table partitioned for whatever windows come next.
     """
     wanted = set(columns)
-    recursive = {
+    in_arrow = {
         ("rsi",): relative_strength("filled"),
-        BANDS: t3("filled", BAND_PERIOD, "mid"),
-        DIRECTIONAL: channel_direction(),
+        ("beta_avg",): _basket_beta(),
+        BANDS: _smooth_bands(),
+        DIRECTIONAL: _channel_direction(),
+        **{(name,): _mean_price(period) for period, name in zip(PERIODS, MEANS)},
     }
-    windowed = {
+    in_windows = {
         RETURNS: returns("filled"),
         DIFFERENCES[: len(PERIODS)]: differences("volume"),
         DIFFERENCES[len(PERIODS) :]: differences("trades"),
-        ("beta_avg",): beta("basket", "filled", TREND_PERIOD, "beta_avg"),
-        BANDS: bands_around_mid(),
-        **{(name,): rolling("price", n, {"mean": name}) for n, name in zip(PERIODS, MEANS)},
     }
     measures = [x for x in MEASURES if x == "price" or any(c.startswith(x) for c in wanted)]
     series = panel.series().select("basket", *measures).add(forward_fill("price", "filled"))
-    for group in (recursive, windowed):
+    for group in (in_arrow, in_windows):
         series = series.add(*(steps for names, steps in group.items() if wanted & set(names)))
     return series.select("basket", "filled", *(f"{finite(c)} AS {c}" for c in columns))
 

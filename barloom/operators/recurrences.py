@@ -27,7 +27,7 @@ def _advance(
     outputs = {}
     for step, share in zip(steps, shares):
         inputs = [outputs[x] if x in outputs else floats(rows[x]) for x in step.inputs]
-        present = np.isfinite(inputs).all(axis=0)
+        present = np.isfinite(inputs).all(axis=0) | step.sees_gaps
         results = np.full((len(step.outputs), rows.num_rows), np.nan)
         if present.any():
             with np.errstate(all="ignore"):

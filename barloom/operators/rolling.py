@@ -2,17 +2,24 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from barloom.functions.frames import lag, over_last, trailing
+from barloom.functions.frames import lag, trailing
 from barloom.functions.numbers import relative_change
 from barloom.functions.times import day_of
+from barloom.indicators.smoothing import recent
 from barloom.operators.columns import stack
 from barloom.operators.series import Series
-from barloom.operators.steps import Calculation, Overall, Running, rows_so_far, together
+from barloom.operators.steps import Calculation, Overall, Recurrence, Running, rows_so_far, together
 
 PERIODS = (1, 5, 10, 60, 180)
 DEFAULT_METRICS = ("std", "mean", "min", "max", "skew", "pct_change")
+WINDOW_METRICS = ("count", "sum", "mean", "min", "max")
+SHAPE_METRICS = ("median", "var", "std", "skew", "kurt")
+
+# Frames are summarised this many values at a time, which keeps them in the processor's cache.
+CELLS_AT_ONCE = 1 << 15
 
 
 def by_day(series: Series) -> Series:
@@ -67,45 +74,64 @@ def rolling(x: str, period: int, names: Mapping[str, str]) -> Calculation:
 
     The metrics are ``count``, ``sum``, ``mean``, ``min``, ``max``, ``median``, the sample ``var``
     and ``std``, the bias-corrected ``skew`` and ``kurt``, and ``pct_change`` and ``diff`` against
-    the row ``period`` back. Catalyst drops the aggregates that no chosen metric reads.
+    the row ``period`` back. Spark would recompute a moment or a median from scratch on every row,
+    so a frame that needs one is summarised in Arrow instead of by window functions.
     """
-    stem, filled, seen = f"_{x}_{period}_", f"_{x}_filled", f"_{x}_seen"
-    n, ordered, constant = f"{stem}count", f"{stem}ordered", f"{stem}var = 0"
-    skew = f"{stem}skew * sqrt({n} * ({n} - 1)) / ({n} - 2)"
-    kurt = f"(({n} + 1) * {stem}kurt + 6) * ({n} - 1) / (({n} - 2) * ({n} - 3))"
-    formulas = {
-        "count": f"int({n})",
-        "sum": f"IF({n} > 0, {stem}sum, NULL)",
-        "mean": f"try_divide({stem}sum, {n})",
-        "min": f"{stem}min",
-        "max": f"{stem}max",
-        "median": f"(get({ordered}, int(({n} - 1) div 2)) + get({ordered}, int({n} div 2))) / 2",
-        "var": f"{stem}var",
-        "std": f"sqrt({stem}var)",
-        "skew": f"CASE WHEN {n} < 3 THEN NULL WHEN {constant} THEN 0 ELSE {skew} END",
-        "kurt": f"CASE WHEN {n} < 4 THEN NULL WHEN {constant} THEN -3 ELSE {kurt} END",
-        "pct_change": relative_change(filled, f"{stem}base"),
-        "diff": f"{x} - {stem}earlier",
-    }
-    if unknown := names.keys() - formulas.keys():
+    if unknown := names.keys() - {*WINDOW_METRICS, *SHAPE_METRICS, "pct_change", "diff"}:
         raise ValueError(f"unknown rolling metrics {sorted(unknown)}")
-    frames = [
-        {
-            filled: Running("last", x),
-            seen: rows_so_far(x),
-            f"{stem}earlier": lag(x, period),
-        },
-        {
-            n: f"{seen} - {lag(seen, period, default='0L')}",
-            f"{stem}base": lag(filled, period),
-            f"{stem}var": over_last(f"var_samp({x})", period),
-            f"{stem}skew": over_last(f"skewness({x})", period),
-            f"{stem}kurt": over_last(f"kurtosis({x})", period),
-            ordered: f"sort_array({over_last(f'collect_list({x})', period)})",
-        },
-    ]
-    totals = (trailing(f, x, period, stem + f, partial=True) for f in ("sum", "min", "max"))
-    return [*together(frames, *totals), {name: formulas[metric] for metric, name in names.items()}]
+    stem, filled = f"_{x}_{period}_", f"_{x}_filled"
+    parts = []
+    if names.keys() & SHAPE_METRICS:
+        parts.append([_frame_shapes(x, period, stem)])
+    elif names.keys() & WINDOW_METRICS:
+        totals = (trailing(f, x, period, stem + f, partial=True) for f in ("sum", "min", "max"))
+        count = trailing("sum", f"int({x} IS NOT NULL)", period, f"{stem}count", partial=True)
+        mean = {f"{stem}mean": f"try_divide({stem}sum, {stem}count)"}
+        parts.append([*together(count, *totals), mean])
+    if "pct_change" in names:
+        change = {f"{stem}pct_change": relative_change(filled, lag(filled, period))}
+        parts.append([*forward_fill(x, filled), change])
+    if "diff" in names:
+        parts.append([{f"{stem}diff": f"{x} - {lag(x, period)}"}])
+    finished = {"count": f"int({stem}count)", "sum": f"IF({stem}count > 0, {stem}sum, NULL)"}
+    return [*together(*parts), {name: finished.get(m, stem + m) for m, name in names.items()}]
+
+
+def _frame_shapes(x: str, period: int, stem: str) -> Recurrence:
+    metrics = (*WINDOW_METRICS, *SHAPE_METRICS)
+
+    def summarise(frames: np.ndarray) -> list[np.ndarray]:
+        ordered = np.sort(frames, axis=1)
+        present, rows = ~np.isnan(ordered), np.arange(len(frames))
+        n, values = present.sum(axis=1).astype(float), np.where(present, ordered, 0.0)
+        last, total = n.astype(int) - 1, values.sum(axis=1)
+        low, high = ordered[:, 0], ordered[rows, last]
+        offsets = (values - np.clip(total / n, low, high)[:, None]) * present
+        squares = offsets * offsets
+        m2, m3, m4 = (np.einsum("ij,ij->i", squares, w) / n for w in (present, offsets, squares))
+        variance = np.where(n > 1, m2 * n / (n - 1), np.nan)
+        skew = m3 / m2**1.5 * np.sqrt(n * (n - 1)) / (n - 2)
+        kurt = ((n + 1) * (m4 / m2**2 - 3) + 6) * (n - 1) / ((n - 2) * (n - 3))
+        statistics = {
+            "count": n,
+            "sum": total,
+            "mean": total / n,
+            "min": low,
+            "max": high,
+            "median": (ordered[rows, last // 2] + ordered[rows, (last + 1) // 2]) / 2,
+            "var": variance,
+            "std": np.sqrt(variance),
+            "skew": np.where(n > 2, np.where(low == high, 0, skew), np.nan),
+            "kurt": np.where(n > 3, np.where(low == high, -3, kurt), np.nan),
+        }
+        return [statistics[metric] for metric in metrics]
+
+    def advance(state: np.ndarray, values: np.ndarray) -> np.ndarray:
+        frames, step = recent(state, values), max(CELLS_AT_ONCE // period, 1)
+        return np.hstack([summarise(frames[at : at + step]) for at in range(0, len(frames), step)])
+
+    outputs = [stem + metric for metric in metrics]
+    return Recurrence(outputs, [x], advance, [np.nan] * (period - 1), sees_gaps=True)
 
 
 def rolling_features(

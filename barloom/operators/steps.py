@@ -55,14 +55,15 @@ class Recurrence:
     """Outputs that depend on their own earlier values.
 
     ``advance(state, *inputs)`` takes consecutive rows as float arrays, updates ``state`` in place
-    and returns one array per output, with NaN for no value. Rows that lack an input are skipped:
-    they get NULL and leave the state alone.
+    and returns one array per output, with NaN for no value. Rows that lack an input get NULL and
+    leave the state alone, unless the recurrence ``sees_gaps``.
     """
 
     outputs: Sequence[str]
     inputs: Sequence[str]
     advance: Callable[..., Sequence[np.ndarray]] = field(repr=False)
     initial: Sequence[float] = field(default=(), repr=False)
+    sees_gaps: bool = False
 
 
 Layer = dict[str, str | Running | Overall]
@@ -107,9 +108,11 @@ def together(*calculations: Calculation) -> Calculation:
     zipped, queues = [], [deque(steps) for steps in calculations]
     while queues := [queue for queue in queues if queue]:
         now = min(turn(queue[0]) for queue in queues)
-        steps = [queue.popleft() for queue in queues if turn(queue[0]) == now]
-        if isinstance(steps[0], Recurrence):
-            zipped.extend(steps)
+        due = [queue for queue in queues if turn(queue[0]) == now]
+        if isinstance(due[0][0], Recurrence):
+            for queue in due:
+                while queue and isinstance(queue[0], Recurrence):
+                    zipped.append(queue.popleft())
         else:
-            zipped.append({name: value for layer in steps for name, value in layer.items()})
+            zipped.append({name: sql for queue in due for name, sql in queue.popleft().items()})
     return zipped

@@ -69,23 +69,21 @@ def _warp_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield kept.append_column("matches", matches).append_column("path_cost", costs)
 
 
-def warp_pairs(panel: Panel, pairs: DataFrame, daily: bool = True) -> DataFrame:
-    """Per pair and time, coin_b's ``matched_row`` and the ``path_cost`` of that day.
-
-    Each coin's days are scaled once, whatever the number of its pairs. Without ``daily`` the
-    whole history is warped as one stretch.
-    """
+def _day_shapes(panel: Panel, daily: bool = True) -> DataFrame:
+    """Per coin and ``day``, the ordered ``points`` of its shape."""
     stretch = day_of("ts") if daily else "0"
     if panel.length > LONGEST_WARP:
         rows = longest_group(with_columns(panel.axis, {"day": stretch}), ["day"])
         if rows > LONGEST_WARP:
             raise ValueError(f"cannot warp {rows} rows at once; resample to {LONGEST_WARP} or less")
-    shapes = price_shapes(panel.only(coins_of(pairs)).series().restart_by("day", stretch))
+    shapes = price_shapes(panel.series().restart_by("day", stretch))
     points = {"points": "sort_array(collect_list(struct(ts, zscore)))"}
-    days = materialize(aggregate(shapes.frame, ["symbol", "day"], points))
-    paired = pair_rows(days, pairs, ["points"], on="day")
+    return aggregate(shapes.frame, ["symbol", "day"], points)
+
+
+def _warp_days(paired: DataFrame) -> DataFrame:
     warped = (
-        paired.repartition(task_count(days.sparkSession), *PAIR, "day")
+        paired.repartition(task_count(paired.sparkSession), *PAIR, "day")
         .selectExpr(*PAIR, "points_a.ts AS times", "points_a.zscore AS a", "points_b.zscore AS b")
         .mapInArrow(
             _warp_batches,
@@ -97,11 +95,24 @@ def warp_pairs(panel: Panel, pairs: DataFrame, daily: bool = True) -> DataFrame:
     return rows.selectExpr(*PAIR, "ts", "matches[position] AS matched_row", "path_cost")
 
 
+def warp_pairs(panel: Panel, pairs: DataFrame, daily: bool = True) -> DataFrame:
+    """Per pair and time, coin_b's ``matched_row`` and the ``path_cost`` of that day.
+
+    Each coin's days are scaled once, whatever the number of its pairs. Without ``daily`` the
+    whole history is warped as one stretch.
+    """
+    days = materialize(_day_shapes(panel.only(coins_of(pairs)), daily))
+    return _warp_days(pair_rows(days, pairs, ["points"], on="day"))
+
+
 def with_anchor_warp(rows: DataFrame, panel: Panel, anchors: Sequence[str] = ANCHORS) -> DataFrame:
     """Add ``warp_row``, the daily match of the two anchors, on both anchors' rows."""
-    first, second = map(literal, anchors)
-    pair = rows.sparkSession.sql(f"SELECT {first} AS coin_a, {second} AS coin_b")
-    matches = warp_pairs(panel, pair).selectExpr(
+    sides = {}
+    for side, coin in zip("ab", map(literal, anchors), strict=True):
+        sides[f"coin_{side}"] = coin
+        sides[f"points_{side}"] = f"first(points) FILTER (WHERE symbol = {coin})"
+    paired = aggregate(_day_shapes(panel.only(anchors)), ["day"], sides).dropna()
+    matches = _warp_days(paired).selectExpr(
         "explode(array(coin_a, coin_b)) AS symbol", "ts", "matched_row AS warp_row"
     )
     return rows.join(broadcast_if_small(matches, 2 * panel.length), ["symbol", "ts"], "left")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from barloom.functions.text import literals
 from barloom.models import boosting, linear
 from barloom.models.evaluation import EXPERIMENT, rank_candidates
-from barloom.models.fitting import PARAMETERS_TYPE, ModelRows
+from barloom.models.fitting import ModelRows
 from barloom.models.labels import HORIZONS
+from barloom.models.parameters import PARAMETERS_TYPE
 from barloom.models.passes import Learner
 from barloom.models.splits import FOLDS, expanding_folds
 from barloom.operators.blocks import number_rows
@@ -57,10 +58,17 @@ def write_experiment_log(ranking: DataFrame, path: str) -> None:
     replace_coins(ranking, path, ["horizon"], "csv", header=True, **keep_spaces)
 
 
-def sweep_raw_bars(raw: DataFrame, watchlists: DataFrame, model_dir: str, **choices) -> DataFrame:
-    """Go from raw bars to saved models; ``choices`` are those of :func:`train_models`."""
+def sweep_raw_bars(
+    raw: DataFrame,
+    watchlists: DataFrame,
+    model_dir: str,
+    coins: Sequence[str] | None = None,
+    horizons: Sequence[int] = HORIZONS,
+    candidates: Mapping[str, Learner] = CANDIDATES,
+) -> DataFrame:
+    """Go from raw bars to the best model of each coin and horizon."""
     table = materialize(prepare_training_rows(raw, watchlists, model_dir))
-    return train_models(table, model_dir, **choices)
+    return train_models(table, model_dir, coins, horizons, candidates)
 
 
 def train_models(

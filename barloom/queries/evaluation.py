@@ -6,14 +6,14 @@ from barloom.models import evaluation
 from barloom.models.evaluation import CANDIDATE
 from barloom.operators.series import longest_group
 from barloom.plans.sweep import write_experiment_log
+from barloom.queries.inputs import read_input
 from barloom.session import materialize, run_folder
-from barloom.sources.tables import read_table
 
 KEPT_CANDIDATES = 5
 
 
 def _logged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "validation_scores")
+    return read_input(spark, data_dir, "validation_scores")
 
 
 def _most_rows(logged: DataFrame) -> int:

@@ -23,10 +23,9 @@ from barloom.operators.bars import TEXT_FIELDS, merge_raw_bars, trade_series
 from barloom.operators.series import add_row_wise
 from barloom.operators.steps import together
 from barloom.plans.refresh import refresh_indicator_table, write_indicator_table
-from barloom.queries.inputs import read_bars
+from barloom.queries.inputs import read_bars, read_input
 from barloom.session import run_folder
 from barloom.sources.storage import publish
-from barloom.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -186,13 +185,13 @@ def price_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         *together(*(apply(f, "x") for f in of_x), *(apply(f, "close") for f in of_close)),
     ]
-    bars = merge_raw_bars(read_table(spark, data_dir, "raw_bars")).where("complete")
+    bars = merge_raw_bars(read_input(spark, data_dir, "raw_bars")).where("complete")
     return add_row_wise(bars.select("symbol", "ts", *TEXT_FIELDS), steps).drop(*TEXT_FIELDS)
 
 
 def tick_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving, recursive and cumulative indicators trade by trade, however long a coin's series."""
-    trades = trade_series(read_table(spark, data_dir, "trade_ticks")).select("price", "quantity")
+    trades = trade_series(read_input(spark, data_dir, "trade_ticks")).select("price", "quantity")
     measured = trades.add(
         averages.sma("price"),
         averages.ema("price"),
@@ -204,7 +203,7 @@ def tick_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicators_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid request's indicator on every bar; invalid ones are stored with their reason."""
-    requests = read_table(spark, data_dir, "indicator_requests")
+    requests = read_input(spark, data_dir, "indicator_requests")
     invalid = check_requests(requests).where("reason IS NOT NULL")
     report = run_folder(spark, "invalid-requests")
     if refused := publish(invalid.select(*requests.columns, "reason"), report).count():
@@ -214,6 +213,6 @@ def indicators_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_range_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the indicators as known before June 2022, then refresh them with the later loads."""
-    raw, path = read_table(spark, data_dir, "raw_bars"), run_folder(spark, "indicators")
+    raw, path = read_input(spark, data_dir, "raw_bars"), run_folder(spark, "indicators")
     write_indicator_table(raw.where(f"loaded_at < {instant(REFRESH_DAY)}"), path)
     return refresh_indicator_table(raw, path, loaded_since=REFRESH_DAY).drop("close")

@@ -1,18 +1,24 @@
 """The starting points that many queries share."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.bars import bar_series
 from barloom.operators.panel import Panel
 from barloom.operators.series import Series
+from barloom.session import tune
 from barloom.sources.tables import read_table
 
 
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, read in a session that is tuned for these queries."""
+    return read_table(tune(spark), data_dir, name)
+
+
 def read_panel(spark: SparkSession, data_dir: str) -> Panel:
     """The dollar-quoted coins on their shared time axis."""
-    return Panel.from_raw(read_table(spark, data_dir, "raw_bars"))
+    return Panel.from_raw(read_input(spark, data_dir, "raw_bars"))
 
 
 def read_bars(spark: SparkSession, data_dir: str, *fields: str) -> Series:
     """Some fields of every coin's complete bars. Frames count bars, whatever time lies between."""
-    return bar_series(read_table(spark, data_dir, "raw_bars")).select(*fields)
+    return bar_series(read_input(spark, data_dir, "raw_bars")).select(*fields)

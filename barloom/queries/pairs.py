@@ -12,28 +12,27 @@ from barloom.operators.panel import Panel
 from barloom.operators.spectral import filter_series, synchrony
 from barloom.operators.warping import warp_pairs
 from barloom.plans.features import training_edges, write_lead_lag_graph
-from barloom.queries.inputs import read_panel
+from barloom.queries.inputs import read_input, read_panel
 from barloom.session import run_folder
-from barloom.sources.tables import read_table
 
 PROFILE_LAGS = range(-2880, 2881, 64)
 
 
 def _panel_and_pairs(spark: SparkSession, data_dir: str) -> tuple[Panel, DataFrame]:
     panel = read_panel(spark, data_dir)
-    return panel, listed_pairs(panel, read_table(spark, data_dir, "coin_pairs"))
+    return panel, listed_pairs(panel, read_input(spark, data_dir, "coin_pairs"))
 
 
 def lead_lag_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and store which coin of each watchlist leads which, and by how many rows."""
-    raw, watchlists = (read_table(spark, data_dir, name) for name in ("raw_bars", "watchlists"))
+    raw, watchlists = (read_input(spark, data_dir, name) for name in ("raw_bars", "watchlists"))
     return write_lead_lag_graph(raw, watchlists, run_folder(spark, "edges"))
 
 
 def leader_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coins whose features each coin's models use, and how many train rows they share."""
     panel = read_panel(spark, data_dir)
-    edges = training_edges(panel, read_table(spark, data_dir, "watchlists"))
+    edges = training_edges(panel, read_input(spark, data_dir, "watchlists"))
     sources = feature_sources(panel.symbols, edges)
     return with_shared_rows(sources, panel, Splits.ending(panel.last_ts).in_train)
 
@@ -69,5 +68,5 @@ def phase_synchrony(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's price split into slow, middle and fast components without phase shift."""
-    priced = bar_series(read_table(spark, data_dir, "raw_bars"), "open IS NOT NULL")
+    priced = bar_series(read_input(spark, data_dir, "raw_bars"), "open IS NOT NULL")
     return filter_series(priced.select("open AS price"), "price")

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 BLOCK_ROWS_SETTING = "spark.barloom.blockRows"
 BROADCAST_ROWS_SETTING = "spark.barloom.broadcastRows"
 
+# The JVM never compiles a method above 8000 bytes, which wide feature rows would reach if fused
+# into one. Raw bars cost far more to parse than to open, so small files are worth splitting too.
+TUNING = {"spark.sql.codegen.hugeMethodLimit": "8000", "spark.sql.files.openCostInBytes": "512k"}
+
 SESSION_DEFAULTS = {
+    **TUNING,
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -30,6 +36,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere the ``TUNING`` settings that it leaves unset."""
+    for key, value in TUNING.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
+
+
 def block_rows(spark: SparkSession) -> int:
     """The most rows of one series that a task works on; longer series are cut into blocks."""
     return int(spark.conf.get(BLOCK_ROWS_SETTING, "100000"))

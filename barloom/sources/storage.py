@@ -31,6 +31,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return empty_table(spark, schema)
 
 
+def _encodings(frame: DataFrame) -> dict[str, str]:
+    """Parquet dictionaries only for text and small integers; measures rarely repeat."""
+    repeating = (name for name, kind in frame.dtypes if kind in ("string", "int"))
+    chosen = {f"parquet.enable.dictionary#{name}": "true" for name in repeating}
+    return {"parquet.enable.dictionary": "false", **chosen}
+
+
 def next_version(spark: SparkSession, path: str) -> str:
     """The unused folder for the next snapshot under ``path``."""
     taken = [int(folder.rsplit("/v", 1)[1]) for folder in matching_paths(spark, f"{path}/v[0-9]*")]
@@ -49,7 +56,7 @@ def publish(frame: DataFrame, path: str) -> DataFrame:
     Earlier snapshots stay, so readers never meet a half-written table.
     """
     folder = next_version(frame.sparkSession, path)
-    frame.write.parquet(folder)
+    frame.write.options(**_encodings(frame)).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
@@ -74,7 +81,8 @@ def replace_partitions(
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
     writer = frame.hint("rebalance", *columns).write.partitionBy(*columns).format(file_format)
-    writer.options(partitionOverwriteMode="dynamic", **options).mode("overwrite").save(path)
+    writer = writer.options(partitionOverwriteMode="dynamic", **_encodings(frame), **options)
+    writer.mode("overwrite").save(path)
 
 
 def replace_coins(

@@ -5,6 +5,8 @@ from functools import cache, cached_property
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from barloom.queries.sql import restated
 from barloom.sources.tables import SCHEMAS, read_table, table_path
@@ -15,6 +17,12 @@ def collected(frame) -> pd.DataFrame:
     return frame if isinstance(frame, pd.DataFrame) else frame.toArrow().to_pandas()
 
 
+def as_frame(spark, rows: pd.DataFrame):
+    """A Spark table with zone-less times and NULL for NaN."""
+    table = pa.Table.from_pandas(rows, preserve_index=False)
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
 class Tables:
     def __init__(self, spark, folder):
         self.spark, self.folder, self.duck = spark, str(folder), duckdb.connect()
