@@ -42,6 +42,7 @@ OPTIONS = {
     "horizons": {"nargs": "+", "type": int, "choices": HORIZONS},
     "candidates": {"nargs": "+", "choices": list(sweep.CANDIDATES)},
 }
+QUERY_SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
 TABLES = {"raw": "raw_bars", **{name: name for name in SCHEMAS}}
 
 
@@ -50,10 +51,9 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     found = {}
     for entry in pkgutil.iter_modules(barloom.queries.__path__, "barloom.queries."):
         for name, function in inspect.getmembers(importlib.import_module(entry.name)):
-            if inspect.isfunction(function) and function.__module__ == entry.name and name[0] != "_":
-                hints = function.__annotations__
-                if hints == {"spark": SparkSession, "data_dir": str, "return": DataFrame}:
-                    found[name] = function
+            is_own = inspect.isfunction(function) and function.__module__ == entry.name
+            if is_own and name[0] != "_" and function.__annotations__ == QUERY_SIGNATURE:
+                found[name] = function
     return found
 
 

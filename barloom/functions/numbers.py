@@ -6,7 +6,7 @@ INFINITY = "double('Infinity')"
 # Divisors closer to zero than this count as zero in indicator formulas.
 NEAR_ZERO = 1e-8
 
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
+DECIMAL_CHARACTERS = r"^[0123456789.eE+ -]++\z"
 
 
 def finite(x: str) -> str:
@@ -17,15 +17,10 @@ def finite(x: str) -> str:
 def decimal(text: str) -> str:
     """Read decimal text with optional sign, exponent and padding; other text gives NULL.
 
-    A bare cast would also accept ``1d`` or ``0x1p3``. Text that starts and ends with a digit and
-    is not hexadecimal cannot be such a form, which spares nearly every value the pattern match.
-    A huge exponent reads as an infinity, so pass the result through :func:`finite`.
+    A bare cast would also accept ``1d`` or ``0x1p3``. A huge exponent reads as an infinity, so pass
+    the result through :func:`finite`.
     """
-    plain = (
-        f"{text} BETWEEN '0' AND ':' AND substring({text}, -1) BETWEEN '0' AND '9'"
-        f" AND NOT {text} BETWEEN '0X' AND '0y'"
-    )
-    return f"IF(({plain}) OR {text} RLIKE r'{DECIMAL_PATTERN}', try_cast({text} AS double), NULL)"
+    return f"IF({text} RLIKE r'{DECIMAL_CHARACTERS}', try_cast({text} AS double), NULL)"
 
 
 def relative_change(x: str, base: str) -> str:

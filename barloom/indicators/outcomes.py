@@ -22,7 +22,7 @@ def pattern_outcomes(bars: Series, horizons: Sequence[int] = (5, 10, 60, 180)) -
     scanned = bars.add(candle_patterns(), [later]).frame
     codes = f"posexplode(array({', '.join(names)})) AS (slot, code)"
     hits = scanned.selectExpr("symbol", *later, codes).where("code != 0")
-    sums = {}
+    counted, sums = ("hits", "total", "agreeing"), {}
     for h in horizons:
         sums[f"hits_{h}"] = f"count(after_{h})"
         sums[f"total_{h}"] = f"sum(after_{h})"
@@ -30,7 +30,7 @@ def pattern_outcomes(bars: Series, horizons: Sequence[int] = (5, 10, 60, 180)) -
     per_coin = stack(
         aggregate(hits, ["symbol", "slot", "code"], sums),
         [f"{literals(names)}[slot] AS pattern", "code"],
-        ({"horizon": h, **{c: f"{c}_{h}" for c in ("hits", "total", "agreeing")}} for h in horizons),
+        ({"horizon": h, **{c: f"{c}_{h}" for c in counted}} for h in horizons),
     )
     pooled = {
         "n_hits": "sum(hits)",

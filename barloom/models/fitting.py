@@ -75,7 +75,9 @@ class ModelRows:
         if self._has_large_coins:
             targets = ", ".join(name for name in self.rows.columns if name.startswith("target_"))
             classes = self.rows.selectExpr(f"int(max(greatest(1, {targets})))").first()[0]
-            rows = self._apply(tasks.predict_block, tasks.PREDICTIONS, fitted, False, classes=classes)
+            rows = self._apply(
+                tasks.predict_block, tasks.PREDICTIONS, fitted, whole=False, classes=classes
+            )
             scored = materialize(rows.where("target IS NOT NULL"))
             areas = area_under_curve(scored, MODEL_KEY, self.span)
             large = confusion_counts(scored, MODEL_KEY).join(areas, list(MODEL_KEY))
@@ -108,10 +110,12 @@ class ModelRows:
         block = f"(row_no - {self.first_row}) div {self._block_size('inputs')} AS block"
         blocks = f"sequence(0L, {self.span - 1} div {self._block_size('features')})"
         # Coins differ much in cost, so extra partitions even out the load.
-        keys, partitions = ["symbol", "block"], 2 * task_count(rows.sparkSession)
+        keys, partitions = ["symbol", "block"], 4 * task_count(rows.sparkSession)
         spread = rows.selectExpr("*", block).repartition(partitions, *keys)
         groups = cogroup(spread, models.selectExpr("*", f"explode({blocks}) AS block"), keys)
-        return groups.applyInArrow(lambda left, right: task(learners, left, right, **options), schema)
+        return groups.applyInArrow(
+            lambda block, its_models: task(learners, block, its_models, **options), schema
+        )
 
     def _fit_in_blocks(self, models: DataFrame) -> list[DataFrame]:
         learners, finished = self.learners, []

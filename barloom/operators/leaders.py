@@ -21,7 +21,7 @@ TIED_CORRELATION = 1e-9
 
 # The leader search: first partners per coin, edges followed per coin and new pairs per pass. It
 # stops when a pass contributes less than this share of the best edges.
-SEED_PARTNERS, GUIDE_EDGES, PROPOSALS, SETTLED_SHARE = 24, 12, 24, 0.01
+SEED_PARTNERS, GUIDE_EDGES, PROPOSALS, SETTLED_SHARE = 24, 16, 48, 0.01
 
 
 def lead_lag_edges(

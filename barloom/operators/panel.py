@@ -48,11 +48,14 @@ class Panel:
         """Align merged bars. A bar's price is its open."""
         bars = materialize(merged.selectExpr("symbol", "ts", "open AS price", "volume", "trades"))
         in_panel = f"endswith(symbol, {literal(quote)})"
-        priced = bars.where("price IS NOT NULL")
-        times = aggregate(priced, ["ts"], {"basket": f"avg(IF({in_panel}, price, NULL))"})
-        axis, length, last_ts = _number_axis(times)
+        # One scan finds both the times and the coins that have a price.
+        sets = bars.where("price IS NOT NULL").groupingSets([["ts"], ["symbol"]], "ts", "symbol")
+        found = sets.agg(F.expr(f"avg(IF({in_panel}, price, NULL)) AS basket"))
+        tags = {"part": "spark_partition_id()", "id": "monotonically_increasing_id()"}
+        ranked = materialize(with_columns(found.orderBy("ts", "symbol"), tags))
+        axis, length, last_ts = _number_axis(ranked.where("ts IS NOT NULL"))
         positions = broadcast_if_small(axis.select("ts", "row_no"), length)
-        symbols = priced.where(in_panel).select("symbol").distinct()
+        symbols = ranked.where(in_panel).selectExpr("symbol AS symbol")
         return cls(bars.where(in_panel).join(positions, "ts"), symbols, axis, length, last_ts)
 
     def only(self, symbols: DataFrame | Sequence[str]) -> Self:
@@ -114,16 +117,14 @@ class Panel:
         return entries.join(self.symbols, "symbol", "left_semi")
 
 
-def _number_axis(times: DataFrame) -> tuple[DataFrame, int, datetime | None]:
+def _number_axis(ranked: DataFrame) -> tuple[DataFrame, int, datetime | None]:
     """Number sorted times from 0. Only one count per partition is collected."""
-    tags = {"part": "spark_partition_id()", "id": "monotonically_increasing_id()"}
-    ranked = materialize(with_columns(times.orderBy("ts"), tags))
     summary = {"size": "count(*)", "first_id": "min(id)", "last_ts": "max(ts)"}
     parts = sorted(aggregate(ranked, ["part"], summary).collect())
     starts = list(accumulate((part.size for part in parts), initial=0))
     shifts = ", ".join(f"{p.part}, {start - p.first_id}L" for p, start in zip(parts, starts))
     position = f"id + map({shifts})[part]" if parts else "id"
-    axis = with_columns(ranked, {"row_no": position}).drop(*tags)
+    axis = ranked.selectExpr("ts", "basket", f"{position} AS row_no")
     return axis, starts[-1], parts[-1].last_ts if parts else None
 
 

@@ -113,7 +113,7 @@ def _opening_states(rows: DataFrame, steps: Sequence[Recurrence]) -> DataFrame:
     schema = StructType([rows.schema[GROUP], StructField("state", ArrayType(DoubleType()))])
     next_block = f"struct({GROUP}.series AS series, {GROUP}.block + 1 AS block)"
     agree = f"zip_with(state, known, (a, b) -> a = b OR abs(a - b) <= {STATE_TOLERANCE} * abs(a))"
-    openings = changed = rows.sparkSession.createDataFrame([], schema)
+    openings = changed = rows.sparkSession.createDataFrame([], schema).limit(0)
     pending = rows
     while True:
         closed = _by_block(pending, changed).applyInArrow(close, schema)

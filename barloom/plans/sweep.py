@@ -136,7 +136,9 @@ def _describe_experiments(table: DataFrame, horizons: Sequence[int]) -> DataFram
     return with_columns(described.fillna(0, ["n_train", "n_test"]), {"obstacle": obstacle})
 
 
-def _train_batch(data: ModelRows, labels: DataFrame, experiments: DataFrame, model_dir: str) -> None:
+def _train_batch(
+    data: ModelRows, labels: DataFrame, experiments: DataFrame, model_dir: str
+) -> None:
     keys, viable = list(EXPERIMENT), experiments.where("obstacle IS NULL")
     folds = expanding_folds(Series.of(labels, EXPERIMENT, longest=data.span))
     trials = folds.join(viable.select(*keys, "features"), keys).selectExpr(

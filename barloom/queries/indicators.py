@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.functions.text import literal
 from barloom.functions.times import instant
 from barloom.indicators import (
     averages,
@@ -20,11 +21,13 @@ from barloom.indicators import (
 )
 from barloom.indicators.requests import check_requests, requested_indicators
 from barloom.operators.bars import TEXT_FIELDS, merge_raw_bars, trade_series
+from barloom.operators.columns import stack
+from barloom.operators.ranges import calculate_range
 from barloom.operators.series import add_row_wise
 from barloom.operators.steps import together
 from barloom.plans.refresh import refresh_indicator_table, write_indicator_table
 from barloom.queries.inputs import read_bars, read_input
-from barloom.session import run_folder
+from barloom.session import materialize, run_folder
 from barloom.sources.storage import publish
 
 logger = logging.getLogger(__name__)
@@ -112,7 +115,10 @@ def cycle_phase_and_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def macd_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fast against a slow average, in exponential, fixed-rate, simple and percentage forms."""
     bars = read_bars(spark, data_dir, "close").add(
-        momentum.macd(), momentum.macd_fixed(), momentum.macd_by_kind(), momentum.price_oscillators()
+        momentum.macd(),
+        momentum.macd_fixed(),
+        momentum.macd_by_kind(),
+        momentum.price_oscillators(),
     )
     lines = (name + part for name in ("macd", "fix", "ext") for part in ("", "_signal", "_hist"))
     return bars.table(*lines, "apo", "ppo")
@@ -211,6 +217,25 @@ def indicators_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return requested_indicators(read_bars(spark, data_dir, *TEXT_FIELDS), requests)
 
 
+def bands_by_average_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty-bar bands at two deviations around each of the nine kinds of moving average."""
+    kinds = {kind.name: f"around_{kind.name}" for kind in averages.Average}
+    middles = (averages.moving_average("close", 20, kinds[k.name], k) for k in averages.Average)
+    width = statistics.stddev(period=20, name="width", deviations=2)
+    bars = read_bars(spark, data_dir, "close").add(*middles, width)
+    variants = ({"kind": literal(kind), "middle": column} for kind, column in kinds.items())
+    rows = stack(bars.frame, ["symbol", "ts", "width"], variants)
+    return rows.selectExpr("*", "middle + width AS upper", "middle - width AS lower").drop("width")
+
+
+def indicators_for_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frame indicators from June 2022 on, shuffling only those bars and their warm-up."""
+    merged = merge_raw_bars(read_input(spark, data_dir, "raw_bars")).where("complete")
+    bars = materialize(merged.select("symbol", "ts", "high", "low", "close"))
+    wanted = (averages.sma(period=180), averages.wma(), oscillators.williams_r())
+    return calculate_range(bars, REFRESH_DAY, None, *wanted).drop("high", "low", "close")
+
+
 def indicator_range_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the indicators as known before June 2022, then refresh them with the later loads."""
     raw, path = read_input(spark, data_dir, "raw_bars"), run_folder(spark, "indicators")

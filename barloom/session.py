@@ -50,7 +50,7 @@ def block_rows(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for steps whose cost lies in computing, which byte sizes understate."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return max(configured, 2 * spark.sparkContext.defaultParallelism)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.times import day_of
 from barloom.operators.columns import with_columns
-from barloom.session import materialize
+from barloom.session import materialize, task_count
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -73,24 +73,28 @@ def publish_once(spark: SparkSession, path: str, build: Callable[[], DataFrame])
     return read_latest(spark, path) if latest_version(spark, path) else publish(build(), path)
 
 
-def replace_partitions(
+def _overwrite(
     frame: DataFrame, path: str, columns: Sequence[str], file_format: str = "parquet", **options
 ) -> None:
+    writer = frame.write.partitionBy(*columns).format(file_format).mode("overwrite")
+    writer.options(partitionOverwriteMode="dynamic", **_encodings(frame), **options).save(path)
+
+
+def replace_partitions(frame: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Write the partitions that ``frame`` has rows for, and leave all others as they are.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
-    writer = frame.hint("rebalance", *columns).write.partitionBy(*columns).format(file_format)
-    writer = writer.options(partitionOverwriteMode="dynamic", **_encodings(frame), **options)
-    writer.mode("overwrite").save(path)
+    _overwrite(frame.hint("rebalance", *columns), path, columns)
 
 
 def replace_coins(
     frame: DataFrame, path: str, below: Sequence[str] = (), file_format: str = "parquet", **options
 ) -> None:
-    """Write one folder per coin. ``symbol`` stays in the files, so its text is kept exactly."""
-    filed = with_columns(frame, {"coin": "url_encode(symbol)"})
-    replace_partitions(filed, path, ["coin", *below], file_format, **options)
+    """The same with one small folder per coin. ``symbol`` stays in the files, exactly as it is."""
+    filed, folders = with_columns(frame, {"coin": "url_encode(symbol)"}), ["coin", *below]
+    spread = filed.repartition(task_count(frame.sparkSession), *folders)
+    _overwrite(spread, path, folders, file_format, **options)
 
 
 def days_in(frame: DataFrame) -> list[date]:

@@ -13,7 +13,7 @@ def save_strategies(strategies: DataFrame, path: str) -> None:
 
 
 def load_strategies(spark: SparkSession, path: str) -> DataFrame:
-    """The newest saved strategies. A missing exit becomes the entry's negation: ``exit_derived``."""
+    """The newest saved strategies. A missing exit becomes the negated entry: ``exit_derived``."""
     folder, schema = latest_version(spark, path), SCHEMAS["strategies"]
     saved = spark.read.schema(schema).json(folder) if folder else empty_table(spark, schema)
     missing = "nvl(trim(exit_expr), '') = ''"

@@ -30,7 +30,8 @@ class CrossoverAlerts(StreamedTable):
         self.bars.take(rows, batch)
         changes = earliest_changes(parse_bars(rows.where(HAS_KEY)))
         prices = self.bars.read().selectExpr(*KEY, "open AS price").where("price IS NOT NULL")
-        affected = union_all([warm_up_rows(prices, changes, self.slow), rows_since(prices, changes)])
+        warm_up = warm_up_rows(prices, changes, self.slow)
+        affected = union_all([warm_up, rows_since(prices, changes)])
         current = materialize(self._crossings(Series.of(materialize(affected))))
         raised = rows_since(self.table.read(), changes).drop("since")
         overturned = with_columns(raised.join(current, KEY, "left_anti"), {"withdrawn": "true"})

@@ -1,3 +1,8 @@
+import os
+
 import pytest
 
+# With threaded BLAS, the plain solvers have hung in a process that had started Spark.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
+
 pytest.register_assert_rewrite("tests.tables")

@@ -66,7 +66,8 @@ def raw_bars(random) -> list[dict]:
     revised = {"feed_id": 2, "volume": " +2.5e1 ", "loaded_at": pd.Timestamp("2022-06-03")}
     rows += some(40) + [row | revised for row in some(12)]
     rows += [row | {"open_price": row["close_price"], "feed_id": 0} for row in some(12)]
-    rows += [row | {"open_price": text, "feed_id": 3} for row, text in zip(some(11), BROKEN_NUMBERS)]
+    for row, text in zip(some(11), BROKEN_NUMBERS):
+        rows.append(row | {"open_price": text, "feed_id": 3})
     for row, text in zip(some(11), BROKEN_NUMBERS):
         row.update(close_price=text, number_of_trades=None, close_time=None)
     for row in some(4):
@@ -102,8 +103,8 @@ def _tree(random) -> list[dict]:
     inner = int(random.integers(0, 12))
     names = random.choice(list(typical), inner)
     splits = [
-        dict(feature=name, threshold=typical[name] + 0.0007, left_node=2 * n + 1, right_node=2 * n + 2)
-        for n, name in enumerate(names)
+        dict(feature=name, threshold=typical[name] + 0.0007, left_node=left, right_node=left + 1)
+        for left, name in zip(range(1, 2 * inner, 2), names)
     ]
     return splits + [{"leaf_size": int(size)} for size in random.integers(1, 40, inner + 1)]
 

@@ -54,4 +54,6 @@ def patterns(coin):
         name: [eval(rule, m) if t >= first else np.nan for t, m in enumerate(rows)]
         for name, (first, rule) in RULES.items()
     }
-    return found | {"hikkake": [*_hikkake(rows, False)], "hikkake_modified": [*_hikkake(rows, True)]}
+    found["hikkake"] = list(_hikkake(rows, modified=False))
+    found["hikkake_modified"] = list(_hikkake(rows, modified=True))
+    return found

@@ -123,9 +123,11 @@ def parabolic(high, low, long=(0.02, 0.02, 0.2), short=(0.02, 0.02, 0.2), start=
             extreme, rate = (high[1], long[0]) if is_long else (low[1], short[0])
         top, bottom = max(high[t], high[max(t - 1, 1)]), min(low[t], low[max(t - 1, 1)])
         if is_long and low[t] <= stop:
-            is_long, stop, extreme, rate = False, max(extreme, top) * (1 + offset), low[t], short[0]
+            stop = max(extreme, top) * (1 + offset)
+            is_long, extreme, rate = False, low[t], short[0]
         elif not is_long and high[t] >= stop:
-            is_long, stop, extreme, rate = True, min(extreme, bottom) * (1 - offset), high[t], long[0]
+            stop = min(extreme, bottom) * (1 - offset)
+            is_long, extreme, rate = True, high[t], long[0]
         elif is_long and high[t] > extreme:
             extreme, rate = high[t], min(rate + long[1], long[2])
         elif not is_long and low[t] < extreme:
@@ -162,13 +164,15 @@ def cycle(x, start):
     i2 = q2 = re = im = period = 0.0
 
     def turned(v, t):
-        return (0.0962 * (v[t] - v[t - 6]) + 0.5769 * (v[t - 2] - v[t - 4])) * (0.075 * period + 0.54)
+        gain = 0.075 * period + 0.54
+        return (0.0962 * (v[t] - v[t - 6]) + 0.5769 * (v[t - 2] - v[t - 4])) * gain
 
     for t in range(start, len(x)):
         s[t] = (4 * x[t] + 3 * x[t - 1] + 2 * x[t - 2] + x[t - 3]) / 10
         d[t] = turned(s, t)
         q[t], i[t] = turned(d, t), d[t - 3]
-        new_i2, new_q2 = 0.2 * (i[t] - turned(q, t)) + 0.8 * i2, 0.2 * (q[t] + turned(i, t)) + 0.8 * q2
+        new_i2 = 0.2 * (i[t] - turned(q, t)) + 0.8 * i2
+        new_q2 = 0.2 * (q[t] + turned(i, t)) + 0.8 * q2
         re = 0.2 * (new_i2 * i2 + new_q2 * q2) + 0.8 * re
         im = 0.2 * (new_i2 * q2 - new_q2 * i2) + 0.8 * im
         i2, q2 = new_i2, new_q2

@@ -64,8 +64,8 @@ def linear_predictions(tables):
     def value(term):
         return term["weight"] * coins.get(term["source_coin"], {}).get(term["feature"], np.nan)
 
-    results = []
-    for (coin, horizon), model in tables.sql("FROM stored_classifiers").groupby(["coin", "horizon"]):
+    results, classifiers = [], tables.sql("FROM stored_classifiers")
+    for (coin, horizon), model in classifiers.groupby(["coin", "horizon"]):
         if coin in coins:
             rows, model = coins[coin][["symbol", "ts", "ret_1"]], model.sort_values("class_no")
             sums = [sum(map(value, terms), np.zeros(len(rows))) for terms in model.terms]
@@ -78,7 +78,8 @@ def linear_predictions(tables):
 
 def experiments(tables):
     """Per coin and horizon with two train classes: train inputs and targets, and the later rows."""
-    for (symbol, _), labels in tables.expected("future_class_labels").groupby(["symbol", "horizon"]):
+    labelled = tables.expected("future_class_labels")
+    for (symbol, _), labels in labelled.groupby(["symbol", "horizon"]):
         coin = tables.features[tables.features.symbol == symbol].set_index("ts")
         train = coin.loc[coin.split == "train", list(FEATURES)]
         used = train.columns[train.std(ddof=0) > 1e-8]
@@ -137,10 +138,10 @@ def least_logistic_objective(x, y):
         p = softmax(design @ weights)
         slope = design.T @ (p - members) + penalty @ weights
         blocks = [
-            [(design.T * p[:, a] * ((a == b) - p[:, b])) @ design + (a == b) * penalty for b in classes]
-            for a in classes
+            [(design.T * p[:, a] * ((a == b) - p[:, b])) @ design for b in classes] for a in classes
         ]
-        curvature = np.block(blocks) + 1e-8 * np.eye(slope.size)
+        curvature = np.block(blocks) + np.kron(np.eye(len(classes)), penalty)
+        curvature += 1e-8 * np.eye(slope.size)
         step = np.linalg.solve(curvature, slope.T.ravel()).reshape(len(classes), -1).T
         weights = min((weights - step / 2**k for k in range(4)), key=objective)
         if np.vdot(step, slope) < 1e-7:

@@ -27,7 +27,8 @@ def _digital_filter(low, high, order):
         analog, zeros = np.append(half + root, half - root), [1, -1] * order
         passes = np.exp(2j * np.arctan(np.sqrt(low * high)))
     else:
-        analog, zeros, passes = (low + high) * prototype, [1 if low else -1] * order, -1 if low else 1
+        passes = -1 if low else 1
+        analog, zeros = (low + high) * prototype, [-passes] * order
     return zeros, sorted((1 + analog) / (1 - analog), key=abs), passes
 
 

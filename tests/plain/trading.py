@@ -5,6 +5,8 @@ import pandas as pd
 from barloom.operators.features import FEATURES
 from tests.plain.features import change
 
+BOTH_RULES = "SELECT ({}) IS TRUE, ({}) IS TRUE FROM features"
+
 
 def signal_series(tables):
     """Each valid strategy's rows for each coin; DuckDB evaluates the rules."""
@@ -17,7 +19,7 @@ def signal_series(tables):
                 r"(\w+) / (\w+)", r"quotient(\1, \2)", regex=True
             )
             try:
-                held = duck.sql("SELECT ({}) IS TRUE, ({}) IS TRUE FROM features".format(*rules)).df()
+                held = duck.sql(BOTH_RULES.format(*rules)).df()
             except duckdb.Error:
                 continue
             rows = tables.features.assign(enters=held.iloc[:, 0], leaves=held.iloc[:, 1])

@@ -50,8 +50,8 @@ WARM_UPS = {
 def bars():
     random = np.random.default_rng(5)
     close = 0.5 + np.cumsum(random.integers(-4, 5, 200)) / 512
-    rows = pd.DataFrame({"ts": pd.date_range("2022-01-01", periods=200, freq="min"), "close": close})
-    return rows.assign(
+    return pd.DataFrame({"close": close}).assign(
+        ts=pd.date_range("2022-01-01", periods=200, freq="min"),
         symbol="X",
         open=close + random.integers(-2, 3, 200) / 512,
         high=close + random.integers(2, 6, 200) / 512,
@@ -72,9 +72,11 @@ def test_defaults_start_after_their_warm_up(spark, bars, codes):
     warm_ups |= {name.upper(): pattern.warm_up for name, pattern in all_patterns().items()}
     prices = ["open", "high", "low", "close"]
     flat = [bars.assign(symbol=f"at {v}", **dict.fromkeys(prices, v)) for v in (0.0, -3.0, 1e-12)]
-    two_inputs = dict.fromkeys(["BETA", "CORREL", "ADD", "SUB", "MULT", "DIV"], dict(x="high", y="low"))
+    binary = ("BETA", "CORREL", "ADD", "SUB", "MULT", "DIV")
+    two_inputs = dict.fromkeys(binary, {"x": "high", "y": "low"})
     calculations = (indicator(code, f"of_{code}_", **two_inputs.get(code, {})) for code in codes)
-    result = computed(spark, pd.concat([bars, bars[:1].assign(symbol="short"), *flat]), *calculations)
+    rows = pd.concat([bars, bars[:1].assign(symbol="short"), *flat])
+    result = computed(spark, rows, *calculations)
     assert len(INDICATORS) == 158
     assert not np.isinf(result.select_dtypes("number")).any(axis=None)
     for code in codes:
@@ -106,7 +108,8 @@ def test_bad_parameters_are_rejected(code, parameters):
 @pytest.mark.parametrize("kind", Average, ids=lambda kind: kind.name)
 def test_each_kind_of_average(spark, bars, kind):
     def aligned(period, start):
-        return plain.average(bars.close.where(bars.index >= start - kind.warm_up(period)), period, kind)
+        seeded_late = bars.close.where(bars.index >= start - kind.warm_up(period))
+        return plain.average(seeded_late, period, kind)
 
     by_period = np.array([aligned(period, kind.warm_up(4)) for period in (3, 4)])
     line = aligned(3, kind.warm_up(7)) - aligned(7, 0)
@@ -166,7 +169,12 @@ def test_a_gap_blanks_frames_and_pauses_recurrences(spark, bars):
 
 
 @settings(deadline=None, database=None)
-@for_all(st.lists(st.floats(-1e6, 1e6), max_size=60), st.integers(1, 9), st.integers(0, 60), st.booleans())
+@for_all(
+    st.lists(st.floats(-1e6, 1e6), max_size=60),
+    st.integers(1, 9),
+    st.integers(0, 60),
+    st.booleans(),
+)
 def test_smoothing_can_stop_and_resume_anywhere(values, period, cut, from_first):
     state, x, seed = np.zeros(2), np.array(values), "first" if from_first else "mean"
     parts = [seed_and_follow(state, part, period, 0.3, seed) for part in (x[:cut], x[cut:])]

@@ -116,7 +116,7 @@ def test_any_mllib_classifier_can_be_compared_and_saved(spark, tmp_path):
     split = np.repeat(["train", "test", "holdout"], [400, 100, 100])
     table = pd.DataFrame({"ts": TIMES, "split": split, "target": y, "inputs": list(x[:2].T)})
     rows = as_frame(spark, table.assign(symbol="X", horizon=5))
-    trees = {"stump": DecisionTreeClassifier(maxDepth=1), "tree": DecisionTreeClassifier(maxDepth=2)}
+    trees = {name: DecisionTreeClassifier(maxDepth=n) for name, n in (("stump", 1), ("tree", 2))}
     ranking, model = compare_estimators(rows, trees, folds=2)
     assert [row.model_name for row in ranking.orderBy("place").collect()] == ["tree", "stump"]
     model.save(str(tmp_path / "model"))

@@ -39,8 +39,8 @@ def series_table(spark, **series):
 
 
 def panel_of(spark, **series):
-    merged = series_table(spark, **series).selectExpr("*", "x AS open", "1D AS volume", "1D AS trades")
-    return Panel.from_bars(merged, quote="")
+    fields = ("x AS open", "1D AS volume", "1D AS trades")
+    return Panel.from_bars(series_table(spark, **series).selectExpr("*", *fields), quote="")
 
 
 def pair_table(spark, *pairs):
@@ -54,7 +54,8 @@ def plan_of(frame, capsys):
 
 def test_only_finite_decimals_are_numbers(spark):
     good = {"1": 1, " -2.50 ": -2.5, "+.5": 0.5, "7.": 7, "1e-2": 0.01, "00012E+1": 120}
-    bad = ["", " ", "NaN", "-Infinity", "inf", "1f", "2D", "0x1p3", "1e999", "1,5", "1 2", "3\n", "٣"]
+    bad = ["", " ", "NaN", "-Infinity", "inf", "1f", "2D", "0x1p3", "1e999", "1,5", "3\n", "٣"]
+    bad += ["1 2", "1e", "e1", "--1", "- 1", "1.2.3", "1-", "."]
     texts = as_frame(spark, pd.DataFrame({"text": [*good, *bad]}))
     assert dict(columns.parse_numbers(texts, {"x": "text"}).collect()) == good | dict.fromkeys(bad)
 
@@ -87,7 +88,7 @@ def test_regroup_and_attach(spark):
 
 
 def test_watchlist_matrix_has_named_columns(market):
-    lists = market.spark.createDataFrame([(2, FIRST), (2, FOLLOWER), (2, None)], "list_id int, coin string")
+    lists = as_frame(market.spark, pd.DataFrame({"list_id": 2, "coin": [FIRST, FOLLOWER, None]}))
     panel = market.expected("aligned_panel").query("symbol in (@FIRST, @FOLLOWER)")
     wide = panel.pivot(index="ts", columns="symbol", values=["price", "volume", "trades"])
     wide.columns = [f"{symbol}_{measure}" for measure, symbol in wide.columns]
@@ -97,7 +98,8 @@ def test_watchlist_matrix_has_named_columns(market):
 
 @pytest.mark.parametrize("block_rows", [100_000, 7])
 def test_window_metrics_accept_partial_frames(spark, at_scale, block_rows):
-    x = pd.Series(np.random.default_rng(2).normal(size=150)).mask(lambda x: (x > 1) | (x.index > 100))
+    x = pd.Series(np.random.default_rng(2).normal(size=150))
+    x = x.mask((x > 1) | (x.index > 100))
     metrics = ["count", "sum", "mean", "min", "max"]
     with at_scale(block_rows):
         rows = Series.of(series_table(spark, A=x).selectExpr("string(NULL) AS symbol", "ts", "x"))
