@@ -4,25 +4,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.operators.bars import require_time_key
+from barloom.operators.columns import aggregate
 from barloom.session import fits_broadcast, materialize, task_count
 
-SLICES_PER_KEY = 256
+SLICES_PER_KEY = 64
+LINKS_PER_SHARE = 256
 
 
 def fan_out(rows: DataFrame, links: DataFrame, key: str, spread: str = "ts") -> DataFrame:
     """Join a large table to narrow ``links``, in which one key may occur very often.
 
     An anchor coin is in every watchlist and feeds every model, so a plain join would have one
-    task write all its copies. Here each key's rows are first scattered by the column ``spread``.
-    Few links are then broadcast; many are repeated once per slice and shuffled.
+    task write all its copies. Here each key's rows are scattered by the column ``spread``. The
+    links of a very popular key are also salted into shares, each of which gets its own copy.
     """
-    spark, links = rows.sparkSession, materialize(links)
+    links = materialize(links)
+    sizes = aggregate(links, [key], {"_links": "count(*)"})
+    n_links, most = sizes.selectExpr("nvl(sum(_links), 0)", "nvl(max(_links), 0)").first()
+    if most <= LINKS_PER_SHARE:
+        return _scattered_join(rows, links, [key], spread, n_links)
+    salt = f"pmod(xxhash64({', '.join(links.columns)}), ceil(_links / {LINKS_PER_SHARE}))"
+    salted = materialize(links.join(sizes, key).selectExpr(*links.columns, f"{salt} AS _share"))
+    copies = _scattered_join(rows, salted.select(key, "_share").distinct(), [key], spread, n_links)
+    return _scattered_join(copies, salted, [key, "_share"], spread, n_links).drop("_share")
+
+
+def _scattered_join(
+    rows: DataFrame, links: DataFrame, keys: list[str], spread: str, n_links: int
+) -> DataFrame:
+    """Few links are broadcast; many are repeated once per slice and shuffled."""
     sliced = rows.selectExpr("*", f"pmod(hash({spread}), {SLICES_PER_KEY}) AS _slice")
-    scattered = sliced.repartition(task_count(spark), key, "_slice")
-    if fits_broadcast(spark, links.count()):
-        return scattered.join(F.broadcast(links), key).drop("_slice")
+    scattered = sliced.repartition(task_count(rows.sparkSession), *keys, "_slice")
+    if fits_broadcast(rows.sparkSession, n_links):
+        return scattered.join(F.broadcast(links), keys).drop("_slice")
     repeated = links.selectExpr("*", f"explode(sequence(0, {SLICES_PER_KEY - 1})) AS _slice")
-    return scattered.join(repeated.hint("merge"), [key, "_slice"]).drop("_slice")
+    return scattered.join(repeated.hint("merge"), [*keys, "_slice"]).drop("_slice")
 
 
 def attach_by_time(

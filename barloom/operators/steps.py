@@ -114,5 +114,14 @@ def together(*calculations: Calculation) -> Calculation:
                 while queue and isinstance(queue[0], Recurrence):
                     zipped.append(queue.popleft())
         else:
-            zipped.append({name: sql for queue in due for name, sql in queue.popleft().items()})
+            zipped.append(_merged([queue.popleft() for queue in due]))
     return zipped
+
+
+def _merged(layers: Sequence[Layer]) -> Layer:
+    merged = {}
+    for layer in layers:
+        for name, value in layer.items():
+            if merged.setdefault(name, value) != value:
+                raise ValueError(f"two calculations define {name} differently; name them apart")
+    return merged

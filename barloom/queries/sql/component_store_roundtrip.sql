@@ -7,7 +7,8 @@ WITH parts AS (
 )
 SELECT coin AS symbol, count(centre) AS n_centres, count(DISTINCT tree_no) AS n_trees,
     count(tree_no) AS n_nodes, count(weight) AS n_terms,
-    coalesce(sum(abs(centre)), 0) AS centre_mass, coalesce(sum(abs(threshold)), 0) AS threshold_mass,
+    coalesce(sum(abs(centre)), 0) AS centre_mass,
+    coalesce(sum(abs(threshold)), 0) AS threshold_mass,
     coalesce(sum(abs(weight)), 0) AS weight_mass,
     list_sort(list_distinct(list(feature))) AS forest_features,
     list_sort(list_distinct(list(horizon))) AS horizons

@@ -8,7 +8,8 @@ WITH numbered AS (
     FROM (SELECT *, unnest([1, 2, 3]) AS fold FROM numbered WHERE n >= 4)
     WHERE row_no < n - (3 - fold) * (n // 4)
 )
-SELECT symbol, horizon, fold, count(*) FILTER (fits) AS n_fit, count(*) FILTER (NOT fits) AS n_valid,
+SELECT symbol, horizon, fold, count(*) FILTER (fits) AS n_fit,
+    count(*) FILTER (NOT fits) AS n_valid,
     min(ts) FILTER (fits) AS fit_start, max(ts) FILTER (fits) AS fit_end,
     min(ts) FILTER (NOT fits) AS valid_start, max(ts) FILTER (NOT fits) AS valid_end,
     (count(DISTINCT target) FILTER (fits))::INT AS fit_classes,

@@ -12,7 +12,7 @@ from barloom.models.labels import label_rows
 from barloom.models.splits import Splits
 from barloom.operators import bars, columns
 from barloom.operators.correlation import whole_lags
-from barloom.operators.joins import attach_by_time
+from barloom.operators.joins import attach_by_time, fan_out
 from barloom.operators.leaders import lead_lag_edges, search_leaders
 from barloom.operators.panel import Panel, watchlist_matrix
 from barloom.operators.ranges import calculate_range
@@ -79,6 +79,11 @@ def test_time_keys_are_checked(spark):
         Series.of(rows.union(rows)).checked().frame.collect()
 
 
+def test_calculations_cannot_share_a_name(spark):
+    with pytest.raises(ValueError, match="name them apart"):
+        Series.of(series_table(spark, A=[1]), longest=1).add(sma("x", 2), sma("x", 3))
+
+
 def test_regroup_and_attach(spark):
     rows = series_table(spark, A=[1, 2], B=[10, 20])
     totals = bars.regroup(rows, keys=[])
@@ -87,6 +92,14 @@ def test_regroup_and_attach(spark):
     assert attach_by_time(rows.select(), totals) is totals
 
 
+def test_a_popular_key_is_spread_over_the_tasks(spark):
+    rows = series_table(spark, HOT=[1, 2, 3, 4], COLD=[5])
+    links = spark.range(3000).selectExpr("id", "IF(id < 2, 'COLD', 'HOT') AS symbol")
+    joined = collected(fan_out(rows, links, "symbol").selectExpr("*", "spark_partition_id() AS at"))
+    assert_same(joined, rows.join(links, "symbol"), ["id", "ts"])
+    assert joined["at"].value_counts(normalize=True).max() < 0.5
+
+
 def test_watchlist_matrix_has_named_columns(market):
     lists = as_frame(market.spark, pd.DataFrame({"list_id": 2, "coin": [FIRST, FOLLOWER, None]}))
     panel = market.expected("aligned_panel").query("symbol in (@FIRST, @FOLLOWER)")
