@@ -55,6 +55,7 @@ def relative_strength(
     check_periods(period)
 
     def advance(state: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+        """The state is the previous value, then (seen, level) of the gains and of the losses."""
         changes, means = values - previous(state[:1], values), []
         for side, sign in zip(state[1:].reshape(2, 2), (1, -1)):
             moves, (seen, level) = np.maximum(sign * changes[~np.isnan(changes)], 0), side

@@ -28,6 +28,7 @@ def directional_system(
         return np.where(np.isnan(moves), np.nan, period * pad(means, len(moves)))
 
     def movements(state: np.ndarray, highs, lows, closes) -> list[np.ndarray]:
+        """The state is the previous high, low and close, then (seen, level) of each sum."""
         up, down = highs - previous(state[:1], highs), previous(state[1:2], lows) - lows
         before = previous(state[2:3], closes)
         ranges = np.maximum.reduce([highs - lows, np.abs(highs - before), np.abs(lows - before)])
@@ -37,6 +38,7 @@ def directional_system(
         return [rises, falls, np.where(is_settled, spans, np.nan)]
 
     def strength(state: np.ndarray, rises, falls, spans) -> list[np.ndarray]:
+        """The state is the last imbalance, then (seen, level) of its mean."""
         moving = (spans >= NEAR_ZERO) & (100 * (rises + falls) / spans >= NEAR_ZERO)
         imbalance = np.where(moving, 100 * np.abs(rises - falls) / (rises + falls), 0.0)
         held = np.append(state[0], imbalance[moving])

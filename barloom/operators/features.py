@@ -38,17 +38,18 @@ def _over_frames(
     return Recurrence(outputs, inputs, advance, [np.nan] * (rows - 1) * len(inputs), sees_gaps=True)
 
 
-def _mean_price(period: int) -> Calculation:
+def mean_price(period: int) -> Calculation:
     """The mean of the prices present in the frame."""
 
     def advance(state: np.ndarray, prices: np.ndarray) -> list[np.ndarray]:
         sums, counts = map(recent, state.reshape(2, -1), (np.nan_to_num(prices), ~np.isnan(prices)))
         return [sums.sum(axis=1) / counts.sum(axis=1)]
 
-    return [Recurrence([f"mean_{period}"], ["price"], advance, [0] * 2 * (period - 1), True)]
+    empty = [0] * 2 * (period - 1)
+    return [Recurrence([f"mean_{period}"], ["price"], advance, empty, sees_gaps=True)]
 
 
-def _basket_beta(period: int = TREND_PERIOD) -> Calculation:
+def basket_beta(period: int = TREND_PERIOD) -> Calculation:
     """The slope of the coin's one-row returns on the basket's."""
 
     def one_row_returns(*frames: np.ndarray) -> list[np.ndarray]:
@@ -68,20 +69,20 @@ def _basket_beta(period: int = TREND_PERIOD) -> Calculation:
     ]
 
 
-def _channel_direction(period: int = TREND_PERIOD) -> Calculation:
-    """The directional system with the price's rolling extremes standing in for high and low.
+def channel_direction(rows: int = TREND_PERIOD, period: int = TREND_PERIOD) -> Calculation:
+    """The directional system with the extremes of the last ``rows`` prices as high and low.
 
     ``pdi`` and ``mdi`` are the smoothed movements themselves, not their shares of the true range.
     """
     extremes = ["_channel_high", "_channel_low"]
     return [
-        _over_frames(period, ["price"], extremes, lambda x: [x.max(axis=1), x.min(axis=1)]),
+        _over_frames(rows, ["price"], extremes, lambda x: [x.max(axis=1), x.min(axis=1)]),
         *directional_system(period, "_", *extremes, close="price"),
         {"dx": "_dx", "adx": "_adx", "mdi": "_minus_dm", "pdi": "_plus_dm"},
     ]
 
 
-def _smooth_bands(period: int = BAND_PERIOD) -> Calculation:
+def smooth_bands(period: int = BAND_PERIOD) -> Calculation:
     """Bands at one and two deviations around a smooth average, and the price's place in each."""
     edges, places = {}, {}
     for k in (1, 2):
@@ -106,10 +107,10 @@ def build_features(panel: Panel, columns: Collection[str] = FEATURES) -> Series:
     wanted = set(columns)
     in_arrow = {
         ("rsi",): relative_strength("filled"),
-        ("beta_avg",): _basket_beta(),
-        BANDS: _smooth_bands(),
-        DIRECTIONAL: _channel_direction(),
-        **{(name,): _mean_price(period) for period, name in zip(PERIODS, MEANS)},
+        ("beta_avg",): basket_beta(),
+        BANDS: smooth_bands(),
+        DIRECTIONAL: channel_direction(),
+        **{(name,): mean_price(period) for period, name in zip(PERIODS, MEANS)},
     }
     in_windows = {
         RETURNS: returns("filled"),

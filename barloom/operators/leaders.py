@@ -19,9 +19,14 @@ LEAD_LAGS = tuple(np.linspace(-2880, 2880, 10).tolist())
 STRONG_CORRELATION = 0.5
 TIED_CORRELATION = 1e-9
 
-# The leader search: first partners per coin, edges followed per coin and new pairs per pass. It
-# stops when a pass contributes less than this share of the best edges.
-SEED_PARTNERS, GUIDE_EDGES, PROPOSALS, SETTLED_SHARE = 24, 16, 48, 0.01
+# Per coin, the leader search starts with this many partners, follows this many of the best edges,
+# and tries this many new pairs in a pass.
+SEED_PARTNERS = 24
+GUIDE_EDGES = 16
+PROPOSALS = 48
+
+# The search ends when a pass contributes at most this share of the best edges.
+SETTLED_SHARE = 0.01
 
 
 def lead_lag_edges(

@@ -55,7 +55,7 @@ class Panel:
         ranked = materialize(with_columns(found.orderBy("ts", "symbol"), tags))
         axis, length, last_ts = _number_axis(ranked.where("ts IS NOT NULL"))
         positions = broadcast_if_small(axis.select("ts", "row_no"), length)
-        symbols = ranked.where(in_panel).selectExpr("symbol AS symbol")
+        symbols = ranked.where(in_panel).select("symbol")
         return cls(bars.where(in_panel).join(positions, "ts"), symbols, axis, length, last_ts)
 
     def only(self, symbols: DataFrame | Sequence[str]) -> Self:

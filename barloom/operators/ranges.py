@@ -1,6 +1,6 @@
 """Calculations over a stretch of time that read only as much history as they need."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +19,11 @@ def time_slice(frame: DataFrame, start: date | None = None, end: date | None = N
     return frame.where(f"ts <= {instant(end)}") if end else frame
 
 
+def day_slice(frame: DataFrame, day: date) -> DataFrame:
+    """The rows of one UTC day, as a range that can reach the scan."""
+    return time_slice(frame, day).where(f"ts < {instant(day + timedelta(days=1))}")
+
+
 def calculate_range(
     bars: DataFrame, start: date, end: date | None, *calculations: Calculation
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from barloom.operators.correlation import whole_lags
 from barloom.operators.joins import attach_by_time, fan_out
 from barloom.operators.leaders import lead_lag_edges, search_leaders
 from barloom.operators.panel import Panel, watchlist_matrix
-from barloom.operators.ranges import calculate_range
+from barloom.operators.ranges import calculate_range, day_slice, time_slice
 from barloom.operators.rolling import rolling_features
 from barloom.operators.series import Series
 from barloom.operators.spectral import Butterworth, filter_series, synchrony
@@ -123,6 +123,12 @@ def test_window_metrics_accept_partial_frames(spark, at_scale, block_rows):
             np.testing.assert_allclose(actual[f"x_{metric}_{period}"], expected, atol=1e-12)
 
 
+def test_a_slice_includes_its_end_but_a_day_does_not(spark):
+    rows = series_table(spark, A=range(3000))
+    assert time_slice(rows, date(2022, 1, 2), date(2022, 1, 3)).count() == 1441
+    assert day_slice(rows, date(2022, 1, 2)).count() == 1440
+
+
 @pytest.mark.parametrize("average", [sma, wma, ema])
 def test_a_range_has_the_values_of_the_whole_history(spark, average):
     rows = series_table(spark, A=np.arange(200) ** 2 % 31)
