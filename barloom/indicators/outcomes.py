@@ -20,8 +20,11 @@ def pattern_outcomes(bars: Series, horizons: Sequence[int] = (5, 10, 60, 180)) -
     names = list(all_patterns())
     later = {f"after_{h}": relative_change(lead("close", h), "close") for h in horizons}
     scanned = bars.add(candle_patterns(), [later]).frame
-    codes = f"posexplode(array({', '.join(names)})) AS (slot, code)"
-    hits = scanned.selectExpr("symbol", *later, codes).where("code != 0")
+    coded = scanned.selectExpr("symbol", *later, f"array({', '.join(names)}) AS codes")
+    # Few patterns match on any bar, so only the positions of those become rows.
+    slots = ", ".join(f"IF(codes[{slot}] != 0, {slot}, -1)" for slot in range(len(names)))
+    matched = coded.selectExpr("*", f"explode(array_remove(array({slots}), -1)) AS slot")
+    hits = matched.selectExpr("symbol", *later, "slot", "codes[slot] AS code")
     counted, sums = ("hits", "total", "agreeing"), {}
     for h in horizons:
         sums[f"hits_{h}"] = f"count(after_{h})"
