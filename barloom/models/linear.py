@@ -23,7 +23,8 @@ REMEMBERED_STEPS = 10
 
 @shared
 def _residuals(sample: Sample, model: Arrays) -> np.ndarray:
-    return inputs(sample, model) - model["means"].T @ memberships(sample, model)
+    own_means = model["means"].T @ memberships(sample, model)
+    return np.subtract(inputs(sample, model), own_means, out=own_means)
 
 
 @shared

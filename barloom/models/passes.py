@@ -72,7 +72,11 @@ def _deviations(sample: Sample, model: Arrays) -> np.ndarray:
 @shared
 def inputs(sample: Sample, model: Arrays) -> np.ndarray:
     """The inputs as the model sees them: less its ``fill``, times its ``scale``, 0 in gaps."""
-    return _deviations(sample, model) * model["scale"][:, None]
+    scaled = _deviations(sample, model)
+    # The deviations are not needed again, and a second copy of a wide block would be large.
+    del sample.cache[_deviations.__name__]
+    scaled *= model["scale"][:, None]
+    return scaled
 
 
 @shared

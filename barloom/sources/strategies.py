@@ -1,5 +1,6 @@
 """A store of trading rules as JSON text files."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.sources.storage import empty_table, latest_version, next_version
@@ -30,8 +31,11 @@ def with_validity(strategies: DataFrame) -> DataFrame:
     spark = strategies.sparkSession
     given = strategies.selectExpr("strategy_id", "enter_expr", "IF(exit_derived, NULL, exit_expr)")
     problems = check_strategies(spark, given.toLocalIterator())
-    verdicts = spark.createDataFrame(
-        [(strategy.strategy_id, not problem, problem) for strategy, problem in problems.items()],
-        "strategy_id string, valid boolean, problem string",
+    verdicts = pa.table(
+        {
+            "strategy_id": pa.array([strategy.strategy_id for strategy in problems], pa.string()),
+            "valid": pa.array([not problem for problem in problems.values()], pa.bool_()),
+            "problem": pa.array(problems.values(), pa.string()),
+        }
     )
-    return strategies.join(verdicts, "strategy_id")
+    return strategies.join(spark.createDataFrame(verdicts), "strategy_id")

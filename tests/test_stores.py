@@ -8,10 +8,12 @@ from barloom.cli import main
 from barloom.functions.times import epoch_millis
 from barloom.plans.loading import load_bar_table
 from barloom.plans.refresh import refresh_indicator_table, write_indicator_table
+from barloom.queries.bars import time_key_audit
 from barloom.sources.components import Components, save_components
 from barloom.sources.market_csv import parse_market_csv, read_csv_lines
 from barloom.sources.storage import publish, publish_once, read_latest
-from barloom.sources.tables import read_source
+from barloom.sources.strategies import load_strategies, with_validity
+from barloom.sources.tables import read_source, table_path
 from tests.market import FIRST, SECOND, write_rows
 from tests.tables import assert_same, collected
 
@@ -89,6 +91,16 @@ def test_a_half_written_snapshot_is_ignored(spark, tmp_path):
     assert read_latest(spark, str(tmp_path)).count() == 3
 
 
+def test_an_empty_strategy_store_loads_as_no_strategies(spark, tmp_path):
+    assert with_validity(load_strategies(spark, str(tmp_path))).isEmpty()
+
+
+def test_the_audit_rejects_files_without_a_time_column(spark, tmp_path):
+    spark.sql("SELECT 'A' AS coin").write.parquet(table_path(tmp_path, "raw_bars"))
+    with pytest.raises(ValueError, match="open_time"):
+        time_key_audit(spark, str(tmp_path))
+
+
 def test_csv_files_are_read_with_rejects(spark, tmp_path):
     (tmp_path / "feed.csv").write_text("time,a,b,c,d\n2022-09-11 00:00:00,1,x,3,\n1,2\n")
     records, rejected = parse_market_csv(read_csv_lines(spark, str(tmp_path)))
