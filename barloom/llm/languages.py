@@ -97,6 +97,16 @@ def identify_languages(
     return annotate(docs, PREDICTIONS, predict, keep)
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.35) -> DataFrame:
+    """The rows of :func:`identify_languages` that a learned language scores ``min_score`` on.
+
+    The default lets short and bilingual texts pass. It rejects texts without letters, texts that
+    are mostly like no learned language, and jumbles of three or more.
+    """
+    judged = identify_languages(docs, model)
+    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+
+
 def _has_letter(texts: pa.Array) -> pa.Array:
     return pc.match_substring_regex(texts, r"\pL")
 

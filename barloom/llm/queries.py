@@ -4,10 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm.credentials import scan_credentials
+from barloom.llm.decontamination import find_contamination
+from barloom.llm.grades import GRADE_WEIGHTS, fit_grade_classifier
 from barloom.llm.languages import fit_language_model, identify_languages
+from barloom.llm.lines import remove_similar_lines
+from barloom.llm.mixing import mix_domains
+from barloom.llm.near_duplicates import group_near_duplicates
 from barloom.llm.repetition import judge_repetition
+from barloom.llm.substrings import remove_repeated_substrings
+from barloom.llm.surrogates import replace_personal_data
 from barloom.llm.tables import read_corpus
 
+SURROGATE_KEY_SETTING = "spark.barloom.surrogates.secret"
+
 
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its plain counts, its repeats and whether it is worth keeping.
@@ -56,3 +65,64 @@ def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
         *("lang_pred", "score"),
         F.array_join(shares, ",").alias("mixture"),
     )
+
+
+def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is clean, noisy or toxic, and how often the mixture draws it."""
+    classifier = fit_grade_classifier(spark, data_dir)
+    docs = read_corpus(spark, data_dir)
+    mixture = mix_domains(docs, classifier, GRADE_WEIGHTS, keep=["doc_id", "source"])
+    shares = (F.col("posterior")[n].alias(f"p_{name}") for n, name in enumerate(classifier.domains))
+    return mixture.docs.select("doc_id", "source", "n_tokens", *shares, "rate", "copies")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds benchmark items, how many, and the best alignment."""
+    docs, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
+    best = F.get("matches", 0)
+    return find_contamination(docs, benchmark, keep=["doc_id"]).select(
+        *("doc_id", "contaminated"),
+        F.size("matches").cast("long").alias("n_items"),
+        *(best[name].alias(name) for name in ("item_id", "score", "coverage", "start", "end")),
+    )
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it earlier documents hold in 50-byte strings, and what is left."""
+    return remove_repeated_substrings(read_corpus(spark, data_dir), keep=["doc_id"]).selectExpr(
+        *("doc_id", "n_bytes"),
+        "n_bytes - length(kept_bytes) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one, and their numbers."""
+    return remove_similar_lines(read_corpus(spark, data_dir)).selectExpr(
+        *("doc_id", "n_lines"),
+        "bigint(size(removed_lines)) AS n_removed",
+        "array_join(cast(removed_lines AS array<string>), ',') AS removed_lines",
+        "text",
+    )
+
+
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data, and where the originals stood.
+
+    The key is the setting ``SURROGATE_KEY_SETTING``. Without it a public one is used, which suits
+    trials only: anyone could undo those surrogates.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "public trial key").encode()
+    spans = F.transform("entities", lambda e: F.concat_ws(":", e["kind"], e["start"], e["end"]))
+    return replace_personal_data(read_corpus(spark, data_dir), key, keep=["doc_id"]).select(
+        *("doc_id", "text"),
+        F.size("entities").cast("long").alias("n_entities"),
+        "n_collisions",
+        F.array_join(spans, ",").alias("spans"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by pairs of words, and whether it is the one kept."""
+    return group_near_duplicates(read_corpus(spark, data_dir), shingle_words=2)
