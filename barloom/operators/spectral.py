@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from barloom.operators.arrays import floats, in_order, nullable
-from barloom.operators.blocks import OWN
+from barloom.operators.blocks import OWN, ROW
+from barloom.operators.hilbert import analytic_phase, analytic_phase_in_blocks
 from barloom.operators.pairs import PAIR, coins_of, pair_rows
 from barloom.operators.panel import Panel
 from barloom.operators.rolling import interpolate
@@ -84,7 +85,7 @@ def _transform(
 ) -> DataFrame:
     """Apply array functions to the values of each block, with ``context`` rows on both sides."""
     series = series.select(x)
-    kept, order = series.table(x).schema, series.order
+    kept, order = series.frame.schema, series.order
 
     def transform(block: pa.Table) -> pa.Table:
         block = in_order(block, order)
@@ -108,24 +109,21 @@ def filter_series(series: Series, x: str, filters: Mapping[str, Butterworth] = B
     """
     shortest = 1 + max(band.padding for band in filters.values())
     context = shortest + max(band.memory for band in filters.values())
-    return _transform(series, x, filters, context, shortest)
-
-
-def analytic_phase(x: np.ndarray) -> np.ndarray:
-    """The angle of the analytic signal, which keeps only the positive frequencies."""
-    spectrum = np.fft.rfft(x)
-    spectrum[1 : (len(x) + 1) // 2] *= 2
-    return np.angle(np.fft.ifft(spectrum, len(x)))
+    return _transform(series, x, filters, context, shortest).drop(ROW)
 
 
 def synchrony(panel: Panel, pairs: DataFrame, band: Butterworth = BANDS["middle"]) -> DataFrame:
     """Per pair and time, ``synchrony``: 1 when the coins' cycles are in phase, 0 when opposed.
 
-    Each coin's phase is computed once. On a series longer than a block it comes from overlapping
-    blocks, which differs slightly from one transform of the whole, mostly near the series' ends.
+    Each coin's phase is computed once, from the analytic signal of its whole filtered series.
     """
     prices = panel.only(coins_of(pairs)).series().add(interpolate("price", "x"))
-    outputs = {"phase": lambda x: analytic_phase(band(x))}
-    phases = materialize(_transform(prices, "x", outputs, 2 * band.memory, band.padding + 1))
+    shortest = band.padding + 1
+    if prices.is_split:
+        waves = _transform(prices, "x", {"wave": band}, shortest + band.memory, shortest)
+        phases = analytic_phase_in_blocks(waves, "wave")
+    else:
+        phases = _transform(prices, "x", {"phase": lambda x: analytic_phase(band(x))}, 0, shortest)
+    phases = materialize(phases.select("symbol", "ts", "phase"))
     closeness = "1 - sin(abs(phase_a - phase_b) / 2) AS synchrony"
     return pair_rows(phases, pairs, ["phase"]).selectExpr(*PAIR, "ts", closeness)

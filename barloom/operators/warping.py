@@ -4,6 +4,8 @@ A row's match depends on the whole day, so these outputs look ahead and must not
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +14,15 @@ from pyspark.sql import DataFrame
 from barloom.functions.text import literal
 from barloom.functions.times import day_of
 from barloom.operators.arrays import floats
-from barloom.operators.columns import aggregate, with_columns
+from barloom.operators.columns import aggregate
 from barloom.operators.pairs import PAIR, coins_of, pair_rows
 from barloom.operators.panel import ANCHORS, Panel
 from barloom.operators.rolling import interpolate, zscore
-from barloom.operators.series import Series, longest_group
+from barloom.operators.series import Series
 from barloom.session import broadcast_if_small, materialize, task_count
 
-# Warping n rows takes an n by n grid of doubles: 17 MB for a day of minutes, 288 MB at this bound.
-LONGEST_WARP = 6000
+# The most path costs held at once: 32 MB, which is enough for a day of minutes in one piece.
+GRID_CELLS = 1 << 22
 
 
 def price_shapes(series: Series) -> Series:
@@ -31,30 +33,43 @@ def price_shapes(series: Series) -> Series:
 def warp(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, float]:
     """For each row of ``a`` the last row of ``b`` on one cheapest path, and that path's cost.
 
-    A step costs the distance of the values it reaches, twice if both series advance. Along a grid
-    row the recurrence is a running minimum, so each row is a handful of array operations.
+    A step costs the distance of the values it reaches, twice if both series advance. The path is
+    traced back through the grid of least costs. A grid beyond ``GRID_CELLS`` is halved again and
+    again, keeping only each half's first row, which finds the same path in little memory.
     """
-    least = np.empty((len(a), len(b)))
-    least[0] = np.cumsum(np.abs(b - a[0]))
-    for i in range(1, len(a)):
-        cost = np.abs(b - a[i])
-        entered = least[i - 1] + cost
-        np.minimum(entered[1:], least[i - 1, :-1] + 2 * cost[1:], out=entered[1:])
-        walked = np.cumsum(cost)
-        least[i] = walked + np.minimum.accumulate(entered - walked)
-
     matched = np.full(len(a), len(b) - 1, dtype=np.int32)
-    i, j = len(a) - 1, len(b) - 1
-    while i:
-        above = least[i - 1, j]
-        left = least[i, j - 1] if j else np.inf
-        diagonal = least[i - 1, j - 1] + abs(a[i] - b[j]) if j else np.inf
-        if left < min(diagonal, above):
-            j -= 1
-        else:
-            i, j = i - 1, j - int(diagonal <= above)
-            matched[i] = j
-    return matched, least[-1, -1]
+
+    def trace(first_row: np.ndarray, top: int, bottom: int) -> tuple[int, float]:
+        """From the last column of row ``bottom``, the column reached in ``top``, and the cost."""
+        rows = accumulate(a[top + 1 : bottom + 1], partial(_next_row, b), initial=first_row)
+        if bottom - top > max(GRID_CELLS // len(first_row), 1):
+            middle = (top + bottom) // 2
+            j, cost = trace(next(islice(rows, middle - top, None)), middle, bottom)
+            return trace(first_row[: j + 1], top, middle)[0], cost
+        least = list(rows)
+        i, j = bottom - top, len(first_row) - 1
+        while i:
+            above = least[i - 1][j]
+            left = least[i][j - 1] if j else np.inf
+            diagonal = least[i - 1][j - 1] + abs(a[top + i] - b[j]) if j else np.inf
+            if left < min(diagonal, above):
+                j -= 1
+            else:
+                i, j = i - 1, j - int(diagonal <= above)
+                matched[top + i] = j
+        return j, least[-1][-1]
+
+    _, cost = trace(np.cumsum(np.abs(b - a[0])), 0, len(a) - 1)
+    return matched, cost
+
+
+def _next_row(b: np.ndarray, least: np.ndarray, value: float) -> np.ndarray:
+    """Along a grid row the recurrence is a running minimum, so a row is a few array operations."""
+    cost = np.abs(b[: len(least)] - value)
+    entered = least + cost
+    np.minimum(entered[1:], least[:-1] + 2 * cost[1:], out=entered[1:])
+    walked = np.cumsum(cost)
+    return walked + np.minimum.accumulate(entered - walked)
 
 
 def _warp_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,10 +87,6 @@ def _warp_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _day_shapes(panel: Panel, daily: bool = True) -> DataFrame:
     """Per coin and ``day``, the ordered ``points`` of its shape."""
     stretch = day_of("ts") if daily else "0"
-    if panel.length > LONGEST_WARP:
-        rows = longest_group(with_columns(panel.axis, {"day": stretch}), ["day"])
-        if rows > LONGEST_WARP:
-            raise ValueError(f"cannot warp {rows} rows at once; resample to {LONGEST_WARP} or less")
     shapes = price_shapes(panel.series().restart_by("day", stretch))
     points = {"points": "sort_array(collect_list(struct(ts, zscore)))"}
     return aggregate(shapes.frame, ["symbol", "day"], points)
