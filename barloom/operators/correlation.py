@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from barloom.operators.arrays import floats, in_order
 from barloom.operators.blocks import OWN
 from barloom.operators.columns import aggregate, cogroup, union_all, with_columns
+from barloom.operators.joins import relay
 from barloom.operators.pairs import PAIR, pair_series
 from barloom.operators.panel import Panel
 from barloom.session import block_rows, materialize, task_count
@@ -93,7 +94,7 @@ def _moments_by_bundle(prices: DataFrame, pairs: DataFrame, lags: Sequence[int])
     bundles = with_columns(pairs, {"bundle": f"xxhash64({tile}, {place} div {PAIRS_PER_BUNDLE})"})
     needs = bundles.selectExpr("bundle", "explode(array(coin_a, coin_b)) AS symbol").distinct()
     packed = aggregate(prices, ["symbol"], {"points": "collect_list(struct(row_no, price))"})
-    coins = packed.join(needs.hint("shuffle_hash"), "symbol")
+    coins = relay(packed, needs, "symbol")
     both = cogroup(bundles, coins.repartition(tasks, "bundle"), ["bundle"])
     return both.applyInArrow(correlate, MOMENTS_SCHEMA)
 

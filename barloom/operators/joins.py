@@ -29,6 +29,21 @@ def fan_out(rows: DataFrame, links: DataFrame, key: str, spread: str = "ts") ->
     return _scattered_join(copies, salted, [key, "_share"], spread, n_links).drop("_share")
 
 
+def relay(rows: DataFrame, links: DataFrame, key: str) -> DataFrame:
+    """Like :func:`fan_out`, for a table with one heavy row per key, which cannot be scattered.
+
+    The row of a key with n links is first copied to the square root of n shares, which land in
+    different tasks and make the remaining copies there.
+    """
+    sizes = aggregate(links, [key], {"_shares": "ceil(sqrt(count(*)))"})
+    salt = f"pmod(xxhash64({', '.join(links.columns)}), _shares) AS _share"
+    salted = links.join(sizes, key).selectExpr(*links.columns, salt)
+    counted = rows.join(sizes.hint("shuffle_hash"), key)
+    shares = counted.selectExpr(*rows.columns, "explode(sequence(0, _shares - 1)) AS _share")
+    spread = shares.repartition(task_count(rows.sparkSession), key, "_share")
+    return spread.join(salted.hint("shuffle_hash"), [key, "_share"]).drop("_share")
+
+
 def _scattered_join(
     rows: DataFrame, links: DataFrame, keys: list[str], spread: str, n_links: int
 ) -> DataFrame:

@@ -87,8 +87,8 @@ class Panel:
         size = block_rows(spark)
         starts = f"explode(sequence(0L, {max(self.length - 1, 0)}L, {size}L)) AS row_no"
         markers = self.symbols.selectExpr("symbol", starts, "true AS marker")
-        known = self.bars.selectExpr("symbol", "row_no", *MEASURES, "false AS marker")
-        events = known.unionByName(markers, allowMissingColumns=True)
+        bars = self.bars.selectExpr("symbol", "row_no", *MEASURES, "false AS marker")
+        events = bars.unionByName(markers, allowMissingColumns=True)
 
         groups = ["symbol", "block"] if self.length > size else ["symbol"]
         events = with_columns(events, {"block": f"row_no div {size}"})
@@ -109,7 +109,8 @@ class Panel:
         )
         timed = rows.join(broadcast_if_small(self.axis, self.length), "row_no")
         frame = timed.select("symbol", "ts", "row_no", *MEASURES, "basket")
-        return Series(frame, ("symbol",), ("ts",), self.length, True, self.length <= size)
+        known = {"is_numbered": True, "is_clustered": self.length <= size, "is_even": True}
+        return Series(frame, ("symbol",), ("ts",), self.length, **known)
 
     def members(self, watchlists: DataFrame) -> DataFrame:
         """Each list's distinct coins that are in the panel: ``list_id`` and ``symbol``."""

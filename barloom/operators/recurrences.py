@@ -1,6 +1,7 @@
 """Run recurrences over whole series, or over the blocks of long series in parallel."""
 
 from collections.abc import Sequence
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -9,35 +10,41 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from barloom.operators.arrays import floats, in_order, nullable
 from barloom.operators.blocks import GROUP, OWN, ROW, cut
-from barloom.operators.columns import cogroup, with_columns
+from barloom.operators.columns import cogroup
 from barloom.operators.steps import Recurrence
 from barloom.session import materialize, save_state, task_count
 
-# Two states that agree to this relative difference are the same up to floating-point noise.
-STATE_TOLERANCE = 1e-13
+# Two states that agree to this relative difference are the same up to floating-point noise. So are
+# two that have both decayed to nearly nothing.
+STATE_TOLERANCE, DECAYED = 1e-13, 1e-30
+
+States = Sequence[np.ndarray | None]
 
 
 def _advance(
-    steps: Sequence[Recurrence], rows: pa.Table, state: np.ndarray | None
-) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """The outputs of all steps on ordered rows, and the steps' joint state after them."""
-    initial = np.concatenate([np.asarray(step.initial, dtype=float) for step in steps])
-    state = initial if state is None else state.copy()
-    shares = np.split(state, np.cumsum([len(step.initial) for step in steps]))
-    outputs = {}
-    for step, share in zip(steps, shares):
+    steps: Sequence[Recurrence], rows: pa.Table, openings: States = ()
+) -> tuple[dict[str, np.ndarray], States]:
+    """The outputs of all steps on ordered rows, and each step's state after them.
+
+    A step without an opening state starts afresh. One that meets no row gives no closing state.
+    """
+    outputs, closings = {}, []
+    for step, opening in zip_longest(steps, openings):
+        state = np.array(step.initial if opening is None else opening, dtype=float)
         inputs = [outputs[x] if x in outputs else floats(rows[x]) for x in step.inputs]
         present = np.isfinite(inputs).all(axis=0) | step.sees_gaps
         results = np.full((len(step.outputs), rows.num_rows), np.nan)
         if present.any():
             with np.errstate(all="ignore"):
-                results[:, present] = step.advance(share, *(x[present] for x in inputs))
+                results[:, present] = step.advance(state, *(x[present] for x in inputs))
         outputs.update(zip(step.outputs, results))
-    return outputs, state
+        closings.append(state if present.any() else None)
+    return outputs, closings
 
 
-def _handed_state(handed: pa.Table) -> np.ndarray | None:
-    return floats(handed["state"][0].values) if handed.num_rows else None
+def _handed_state(handed: pa.Table) -> States:
+    states = handed["state"][0] if handed.num_rows else ()
+    return [floats(state.values) if state.is_valid else None for state in states]
 
 
 def _result_schema(frame: DataFrame, keep: Sequence[str], added: Sequence[str]) -> StructType:
@@ -66,7 +73,7 @@ def run_whole(
 
     def extend(rows: pa.Table) -> pa.Table:
         rows = in_order(rows, order)
-        return _result(rows, _advance(steps, rows, None)[0], keep, added)
+        return _result(rows, _advance(steps, rows)[0], keep, added)
 
     narrow = frame.select(*dict.fromkeys([*keep, *_input_columns(frame, steps)]))
     return narrow.groupBy(*keys).applyInArrow(extend, _result_schema(frame, keep, added))
@@ -96,34 +103,45 @@ def _by_block(rows: DataFrame, states: DataFrame) -> PandasCogroupedOps:
 
 
 def _opening_states(rows: DataFrame, steps: Sequence[Recurrence]) -> DataFrame:
-    """The state with which each block after the first must start.
+    """The states with which each block must start, one per step.
 
-    All blocks first run from the initial state and hand their closing state to the next block.
-    Every block whose opening state changed runs again, until none does. After k passes the first
-    k blocks are right, so the fixed point is the sequential result. Indicators forget their
+    All blocks first run from the initial state. A step then opens a block with its latest closing
+    state before it, however many blocks without input lie between, as after a coin's delisting.
+    Every block whose opening changed runs again, until none does. After k passes the first k
+    blocks are right, so the fixed point is the sequential result. Indicators forget their
     starting point well within a block, so the second pass normally confirms it.
     """
 
     def close(block: pa.Table, handed: pa.Table) -> pa.Table:
-        _, state = _advance(steps, in_order(block, [ROW]), _handed_state(handed))
-        group = block[GROUP][:1]
-        states = pa.array([state] * len(group), pa.list_(pa.float64()))
-        return pa.table({GROUP: group, "state": states})
-
-    schema = StructType([rows.schema[GROUP], StructField("state", ArrayType(DoubleType()))])
-    next_block = f"struct({GROUP}.series AS series, {GROUP}.block + 1 AS block)"
-    agree = f"zip_with(state, known, (a, b) -> a = b OR abs(a - b) <= {STATE_TOLERANCE} * abs(a))"
-    openings = changed = rows.sparkSession.createDataFrame([], schema).limit(0)
+        _, states = _advance(steps, in_order(block, [ROW]), _handed_state(handed))
+        closing = pa.array([states], pa.list_(pa.list_(pa.float64())))
+        return pa.table({GROUP: block[GROUP][:1], "closing": closing})
+
+    states_type = ArrayType(ArrayType(DoubleType()))
+    schema = StructType([rows.schema[GROUP], StructField("closing", states_type)])
+    earlier = (
+        f"PARTITION BY {GROUP}.series ORDER BY {GROUP}.block"
+        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    )
+    latest = ", ".join(f"last(closing[{n}], true) OVER ({earlier})" for n in range(len(steps)))
+    agree = f"a = b OR abs(a - b) <= {STATE_TOLERANCE} * abs(a) + {DECAYED} AND NOT isnan(a)"
+    stale = f"""array_contains(zip_with(state, known, (new, old) -> IF(
+        new IS NULL OR old IS NULL,
+        new <=> old,
+        NOT array_contains(zip_with(new, old, (a, b) -> {agree}), false)
+    )), false)"""
+
+    blocks = rows.sparkSession.createDataFrame([], schema).limit(0)
+    blocks = blocks.selectExpr("*", "closing AS state", "true AS stale")
     pending = rows
     while True:
-        closed = _by_block(pending, changed).applyInArrow(close, schema)
-        changed = save_state(
-            with_columns(closed, {GROUP: next_block})
-            .join(openings.withColumnRenamed("state", "known"), GROUP, "left")
-            .where(f"known IS NULL OR array_contains({agree}, false)")
-            .drop("known")
+        handed = blocks.where("stale").select(GROUP, "state")
+        closed = _by_block(pending, handed).applyInArrow(close, schema).toDF(GROUP, "fresh")
+        merged = closed.join(blocks, GROUP, "full").selectExpr(
+            GROUP, "coalesce(fresh, closing) AS closing", "coalesce(state, array()) AS known"
         )
-        if changed.isEmpty():
-            return openings
-        openings = save_state(openings.join(changed, GROUP, "left_anti").unionByName(changed))
-        pending = rows.join(changed.select(GROUP), GROUP, "left_semi")
+        opened = merged.selectExpr("*", f"array({latest}) AS state")
+        blocks = save_state(opened.selectExpr(GROUP, "closing", "state", f"{stale} AS stale"))
+        if blocks.where("stale").isEmpty():
+            return blocks.select(GROUP, "state")
+        pending = rows.join(blocks.where("stale").select(GROUP), GROUP, "left_semi")

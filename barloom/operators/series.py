@@ -13,7 +13,7 @@ from barloom.functions.frames import WINDOW_MARKER, lag
 from barloom.functions.numbers import all_present
 from barloom.operators import blocks, recurrences
 from barloom.operators.blocks import GROUP, OWN, ROW
-from barloom.operators.columns import aggregate, cogroup, with_columns
+from barloom.operators.columns import aggregate, cogroup, union_all, with_columns
 from barloom.operators.steps import (
     Calculation,
     Layer,
@@ -24,7 +24,7 @@ from barloom.operators.steps import (
     reads_other_rows,
     together,
 )
-from barloom.session import block_rows, materialize, task_count
+from barloom.session import block_rows, broadcast_if_small, materialize, task_count
 
 
 def longest_group(frame: DataFrame, keys: Sequence[str]) -> int:
@@ -43,9 +43,10 @@ class Series:
     """A table in which ``keys`` name a series and ``order`` ranks its rows uniquely.
 
     ``longest`` bounds the rows of any one series. If that fits in a block, all calculations share
-    one shuffle by ``keys``. Otherwise every series is cut into blocks that run in parallel, and
-    the results are the same. ``is_numbered`` says that ``row_no`` counts each series' rows without
-    gaps, and ``is_clustered`` that the table is already partitioned by series.
+    one shuffle by ``keys``. Otherwise the long series are cut into blocks that run in parallel,
+    and the results are the same. ``is_numbered`` says that ``row_no`` counts each series' rows
+    without gaps, ``is_clustered`` that the table is already partitioned by series, and
+    ``is_even`` that no series is known to be much shorter than the longest.
     """
 
     frame: DataFrame
@@ -54,6 +55,7 @@ class Series:
     longest: int
     is_numbered: bool = False
     is_clustered: bool = False
+    is_even: bool = False
 
     @classmethod
     def of(
@@ -74,6 +76,9 @@ class Series:
 
     def add(self, *calculations: Calculation) -> Self:
         """Add the columns of independent calculations, sharing windows and Python passes."""
+        if self.is_split and not self.is_even:
+            parts = (part.numbered().add(*calculations).frame for part in self._by_length())
+            return replace(self, frame=union_all(parts), is_numbered=True, is_clustered=False)
         series = self.numbered() if self.is_split else self
         given = set(series.frame.columns)
         passes = [list(steps) for _, steps in groupby(together(*calculations), key=type)]
@@ -158,6 +163,21 @@ class Series:
             return self.frame
         return self.frame.repartition(task_count(self.frame.sparkSession), *self.keys)
 
+    def _by_length(self) -> list[Self]:
+        """The long series and the short ones apart, so that only the former pay for blocks."""
+        size, series = block_rows(self.frame.sparkSession), f"struct({', '.join(self.keys)})"
+        rows = with_columns(materialize(self.frame), {"_series": series})
+        kinds = materialize(aggregate(rows, ["_series"], {"is_long": f"count(*) > {size}"}))
+        n_long, n_all = kinds.selectExpr("count_if(is_long)", "count(*)").first()
+        long = broadcast_if_small(kinds.where("is_long"), n_long)
+
+        def part(how: str, longest: int) -> Self:
+            frame = rows.join(long, "_series", how).drop("_series")
+            return replace(self, frame=frame, longest=longest, is_clustered=False, is_even=True)
+
+        parts = [part("left_semi", self.longest)] if n_long else []
+        return parts if 0 < n_long == n_all else [*parts, part("left_anti", size)]
+
     def _cut(self, frame: DataFrame, before: int, after: int) -> DataFrame:
         copies = blocks.cut(frame, self.keys, before, after)
         return copies.repartition(task_count(frame.sparkSession), GROUP)
