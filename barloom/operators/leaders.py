@@ -1,5 +1,6 @@
 """Which coins lead which, and whose features each coin's models use."""
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,6 +15,8 @@ from barloom.operators.panel import ANCHORS, Panel
 from barloom.operators.ranking import top_rows
 from barloom.session import materialize, save_state
 
+logger = logging.getLogger(__name__)
+
 # Ten evenly spaced lags of up to two days of minute bars in either direction.
 LEAD_LAGS = tuple(np.linspace(-2880, 2880, 10).tolist())
 STRONG_CORRELATION = 0.5
@@ -25,8 +28,8 @@ SEED_PARTNERS = 24
 GUIDE_EDGES = 16
 PROPOSALS = 48
 
-# The search ends when a pass contributes at most this share of the best edges.
-SETTLED_SHARE = 0.01
+# So many coins have their leaders found exactly, to measure the search's recall on.
+AUDITED_COINS = 24
 
 
 def lead_lag_edges(
@@ -86,14 +89,20 @@ def with_shared_rows(sources: DataFrame, panel: Panel, period: str = "true") ->
 
 
 def search_leaders(
-    panel: Panel, period: str = "true", count: int = 5, seed_partners: int = SEED_PARTNERS
+    panel: Panel,
+    period: str = "true",
+    count: int = 5,
+    seed_partners: int = SEED_PARTNERS,
+    recall: float = 0.97,
 ) -> DataFrame:
     """Each coin's ``count`` strongest leaders in the whole market, without trying every pair.
 
     This is neighbour descent (Dong, Charikar and Li, 2011). Each coin starts with some arbitrary
-    partners. Coins that follow the same leader then try each other's best leaders, until that
-    stops improving the result. Every pair tried is measured exactly, so all returned edges are
-    true; a few may be missed. The work per pass is linear in the number of coins.
+    partners, and coins that follow the same leader then try each other's best leaders. The search
+    ends once it has found, unaided, the share ``recall`` of the true best edges of a few audited
+    coins; when a pass brings none of them, all coins get new arbitrary partners as well. Every
+    pair tried is measured exactly, so all returned edges are true. The audit and each pass are
+    linear in the number of coins.
     """
 
     def strongest(edges: DataFrame) -> DataFrame:
@@ -105,14 +114,24 @@ def search_leaders(
     coins = seats.count()
     tried = save_state(_ring_pairs(seats, coins, seed_partners))
     edges = save_state(lead_lag_edges(panel, tried, period))
-    unsettled = coins > 2 * seed_partners + 1
-    while unsettled:
-        proposed = save_state(_proposals(edges, tried))
-        found = with_columns(lead_lag_edges(panel, proposed, period), {"fresh": "true"})
-        tried = save_state(tried.unionByName(proposed))
-        edges = save_state(union_all([edges.drop("fresh"), found]))
-        improved = f"count(fresh) > {SETTLED_SHARE} * count(*)"
-        unsettled = strongest(edges).selectExpr(improved).first()[0]
+    if coins > 2 * seed_partners + 1:
+        audited = seats.where(f"row_no < {AUDITED_COINS}").select("symbol").collect()
+        names = literals(row.symbol for row in audited)
+        met = seats.selectExpr("symbol", f"explode(array_remove({names}, symbol)) AS visitor")
+        audit = with_columns(met, _as_pair("visitor", "symbol")).select(*PAIR).distinct()
+        known = lead_lag_edges(panel, audit, period).where(f"array_contains({names}, follower)")
+        truth = save_state(strongest(known))
+        allowed, missed_before, partners = (1 - recall) * truth.count(), None, seed_partners
+        while (missed := truth.join(edges, ["leader", "follower"], "left_anti").count()) > allowed:
+            proposed = _proposals(edges, tried)
+            if missed == missed_before:
+                partners += seed_partners
+                strangers = _ring_pairs(seats, coins, partners).join(tried, list(PAIR), "left_anti")
+                proposed = proposed.unionByName(strangers).distinct()
+            proposed, missed_before = save_state(proposed), missed
+            tried = save_state(tried.unionByName(proposed))
+            edges = save_state(edges.unionByName(lead_lag_edges(panel, proposed, period)))
+        logger.info("%d pairs of %d coins missed %d audited edges", tried.count(), coins, missed)
     return strongest(edges).select("follower", "leader", "lag", "corr", "place")
 
 
