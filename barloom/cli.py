@@ -11,22 +11,30 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 import barloom.queries
+from barloom.models.candidates import further_candidates
+from barloom.models.clustering import MOST_CLASSES
 from barloom.models.labels import HORIZONS
-from barloom.plans import backtests, features, loading, refresh, scoring, study, sweep
+from barloom.plans import backtests, comparison, features, loading, refresh, scoring, study, sweep
+from barloom.plans.market import Bars, FeatureStore, write_feature_store
+from barloom.plans.store_run import run_from_store
 from barloom.plans.training_table import write_training_table
 from barloom.session import build_session
-from barloom.sources.tables import SCHEMAS, read_table
+from barloom.sources.tables import SCHEMAS, read_source, read_table
 
 JOBS = {
     "load": loading.load_bar_table,
     "features": features.write_feature_table,
     "graph": features.write_lead_lag_graph,
+    "store": write_feature_store,
+    "store-run": run_from_store,
     "indicators": refresh.write_indicator_table,
     "refresh": refresh.refresh_indicator_table,
     "prepare": write_training_table,
     "train": sweep.sweep_raw_bars,
+    "compare": comparison.compare_candidates,
     "score": scoring.write_predictions,
     "backtest-rule": backtests.backtest_rule,
+    "backtest-model-rule": backtests.backtest_model_rule,
     "backtest-saved": backtests.backtest_strategies,
     "study": study.run_study,
 }
@@ -40,8 +48,11 @@ OPTIONS = {
     "units": {"type": float},
     "coins": {"nargs": "+"},
     "horizons": {"nargs": "+", "type": int, "choices": HORIZONS},
-    "candidates": {"nargs": "+", "choices": list(sweep.CANDIDATES)},
+    "candidates": {"nargs": "+", "choices": [*sweep.CANDIDATES, "dt", "rf", "svm"]},
+    "weeks": {"nargs": 3, "type": float, "metavar": ("TRAIN", "TEST", "HOLDOUT")},
+    "classes": {"type": int, "choices": range(2, MOST_CLASSES + 1)},
 }
+TEXT_OPTIONS = {"header": "true"}
 QUERY_SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
 TABLES = {"raw": "raw_bars", **{name: name for name in SCHEMAS}}
 
@@ -60,6 +71,8 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barloom", description=__doc__)
     parser.add_argument("--data", required=True, help="the folder that holds the input tables")
+    parser.add_argument("--source", help="where a job reads its raw bars instead")
+    parser.add_argument("--source-format", choices=["parquet", "csv", "json"], default="parquet")
     commands = parser.add_subparsers(dest="command", required=True)
     query = commands.add_parser("query", help="Run a ready-made query.")
     query.add_argument("name", choices=sorted(all_queries()))
@@ -67,7 +80,9 @@ def _parser() -> argparse.ArgumentParser:
     for command, job in JOBS.items():
         options = commands.add_parser(command, help=job.__doc__.splitlines()[0])
         for name, parameter in inspect.signature(job).parameters.items():
-            if name not in TABLES:
+            if parameter.annotation == Bars:
+                options.add_argument("--store", help="a feature store to read instead of raw bars")
+            elif name not in TABLES:
                 flag, required = f"--{name.replace('_', '-')}", parameter.default is parameter.empty
                 options.add_argument(flag, required=required, **OPTIONS.get(name, {}))
     return parser
@@ -78,6 +93,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     given = {k: v for k, v in vars(_parser().parse_args(arguments)).items() if v is not None}
     spark, data_dir, command = build_session(), given.pop("data"), given.pop("command")
+    source, source_format = given.pop("source", None), given.pop("source_format")
     if command == "query":
         result = all_queries()[given["name"]](spark, data_dir)
         if "output" in given:
@@ -85,8 +101,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result = spark.read.parquet(given["output"])
     else:
         needed = inspect.signature(JOBS[command]).parameters.keys() & TABLES.keys()
-        tables = {name: read_table(spark, data_dir, TABLES[name]) for name in needed}
+        if "store" in given:
+            given["raw"] = FeatureStore(spark, given.pop("store"))
+            given |= dict.fromkeys(needed & {"watchlists"})
+        elif source:
+            given["raw"] = read_source(spark, "raw_bars", source, source_format, TEXT_OPTIONS)
+        tables = {name: read_table(spark, data_dir, TABLES[name]) for name in needed - given.keys()}
         if "candidates" in given:
-            given["candidates"] = {name: sweep.CANDIDATES[name] for name in given["candidates"]}
+            known = sweep.CANDIDATES | further_candidates()
+            given["candidates"] = {name: known[name] for name in given["candidates"]}
         result = JOBS[command](**tables, **given)
     (result.bars if isinstance(result, loading.Load) else result).show()

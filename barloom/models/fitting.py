@@ -1,5 +1,6 @@
 """Fit and apply thousands of classifiers, one per coin, horizon, fold and kind, as a few jobs."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
@@ -8,11 +9,15 @@ from pyspark.sql import DataFrame
 
 from barloom.models import tasks
 from barloom.models.evaluation import area_under_curve, confusion_counts, metrics_from_counts
-from barloom.models.parameters import as_parameters
+from barloom.models.parameters import as_parameters, parameter
 from barloom.models.tasks import MODEL_KEY, Learners
 from barloom.operators.columns import cogroup, union_all, with_columns
 from barloom.session import block_rows, materialize, save_state, task_count
 
+logger = logging.getLogger(__name__)
+
+BLOCK_KEY = ("symbol", "block")
+
 # Blocks of rows with more inputs than this are shortened in proportion.
 INPUTS_PER_FULL_BLOCK = 2048
 
@@ -49,7 +54,8 @@ class ModelRows:
     def fit(self, models: DataFrame) -> DataFrame:
         """The models with their fitted ``parameters``, or with an ``error``.
 
-        Any ``parameters`` that they bring, such as the scaling of their inputs, are kept.
+        Any ``parameters`` that they bring, such as the scaling of their inputs, are kept. Fits that
+        ran out of passes before they converged are kept too, and logged.
         """
         if "parameters" not in models.columns:
             models = with_columns(models, {"parameters": as_parameters()})
@@ -57,14 +63,33 @@ class ModelRows:
         outcomes = self._apply(tasks.fit_whole, tasks.OUTCOMES, models, whole=True)
         if self._has_large_coins:
             outcomes = union_all([outcomes, *self._fit_in_blocks(models)])
-        fitted = models.drop("parameters").join(outcomes.drop("running"), list(MODEL_KEY))
-        return materialize(fitted)
+        outcomes = outcomes.drop("running")
+        fitted = materialize(models.drop("parameters").join(outcomes, list(MODEL_KEY)))
+        if unconverged := fitted.where(f"{parameter('converged')} = 0").count():
+            logger.warning("%d fits ran out of passes before they converged", unconverged)
+        return fitted
 
     def predict(self, models: DataFrame) -> DataFrame:
         """Per fitted model and row: ``target``, ``prediction`` and its ``score``."""
         fitted = models.where("error IS NULL")
         return self._apply(tasks.predict_block, tasks.PREDICTIONS, fitted, classes=0).drop("scores")
 
+    def scores(self, models: DataFrame, whole: bool | None = None) -> DataFrame:
+        """Like :meth:`predict`, with ``scores`` for every class from 1 to the highest in use."""
+        fitted, classes = models.where("error IS NULL"), self.highest_class(models)
+        return self._apply(tasks.predict_block, tasks.PREDICTIONS, fitted, whole, classes=classes)
+
+    def prepared(self, models: DataFrame) -> DataFrame:
+        """Per fitted model and row: ``target`` and the filled, scaled and encoded ``inputs``."""
+        return self._apply(tasks.prepare_block, tasks.PREPARED, models.where("error IS NULL"))
+
+    def highest_class(self, models: DataFrame) -> int:
+        """The highest class that any row has or any of the fitted models knows."""
+        targets = ", ".join(name for name in self.rows.columns if name.startswith("target_"))
+        seen = self.rows.selectExpr(f"greatest(1, {targets}) AS highest")
+        known = models.selectExpr(parameter("classes", -1))
+        return seen.union(known).selectExpr("int(nvl(max(highest), 1))").first()[0]
+
     def evaluate(self, models: DataFrame) -> DataFrame:
         """The metrics of each fitted model on its labelled rows.
 
@@ -73,12 +98,7 @@ class ModelRows:
         fitted = models.where("error IS NULL")
         counts = self._apply(tasks.tally_whole, tasks.TALLIES, fitted, whole=True)
         if self._has_large_coins:
-            targets = ", ".join(name for name in self.rows.columns if name.startswith("target_"))
-            classes = self.rows.selectExpr(f"int(max(greatest(1, {targets})))").first()[0]
-            rows = self._apply(
-                tasks.predict_block, tasks.PREDICTIONS, fitted, whole=False, classes=classes
-            )
-            scored = materialize(rows.where("target IS NOT NULL"))
+            scored = materialize(self.scores(fitted, whole=False).where("target IS NOT NULL"))
             areas = area_under_curve(scored, MODEL_KEY, self.span)
             large = confusion_counts(scored, MODEL_KEY).join(areas, list(MODEL_KEY))
             counts = counts.unionByName(large)
@@ -103,29 +123,41 @@ class ModelRows:
         self, task: Callable, schema: str, models: DataFrame, whole: bool | None = None, **options
     ) -> DataFrame:
         """Run a task on each block beside its coin's models; ``whole`` picks coins by size."""
-        rows, learners = self.rows, self.learners
         if whole is not None:
-            rows = rows.where(f"{self._is_whole('inputs')} = {whole}")
             models = models.where(f"{self._is_whole('features')} = {whole}")
+        return self._beside(self._blocks(whole), task, schema, models, **options)
+
+    def _blocks(self, whole: bool | None) -> DataFrame:
+        rows = self.rows
+        if whole is not None:
+            rows = rows.where(f"{self._is_whole('inputs')} = {whole}")
         block = f"(row_no - {self.first_row}) div {self._block_size('inputs')} AS block"
-        blocks = f"sequence(0L, {self.span - 1} div {self._block_size('features')})"
         # Coins differ much in cost, so extra partitions even out the load.
-        keys, partitions = ["symbol", "block"], 4 * task_count(rows.sparkSession)
-        spread = rows.selectExpr("*", block).repartition(partitions, *keys)
-        groups = cogroup(spread, models.selectExpr("*", f"explode({blocks}) AS block"), keys)
-        return groups.applyInArrow(
+        return rows.selectExpr("*", block).repartition(4 * task_count(rows.sparkSession), *BLOCK_KEY)
+
+    def _beside(
+        self, blocks: DataFrame, task: Callable, schema: str, models: DataFrame, **options
+    ) -> DataFrame:
+        learners, last = self.learners, f"{self.span - 1} div {self._block_size('features')}"
+        per_block = models.selectExpr("*", f"explode(sequence(0L, {last})) AS block")
+        return cogroup(blocks, per_block, BLOCK_KEY).applyInArrow(
             lambda block, its_models: task(learners, block, its_models, **options), schema
         )
 
     def _fit_in_blocks(self, models: DataFrame) -> list[DataFrame]:
+        """The rows are dealt out once and cached, so a pass shuffles only models and summaries."""
         learners, finished = self.learners, []
         running = models.where(f"NOT {self._is_whole('features')}")
-        while not running.isEmpty():
-            shares = self._apply(tasks.summarise_block, tasks.OUTCOMES, running, whole=False)
-            updated = cogroup(running, shares, MODEL_KEY).applyInArrow(
-                lambda model, parts: tasks.update_model(learners, model, parts), tasks.OUTCOMES
-            )
-            outcomes = save_state(union_all([updated, *finished]))
-            finished = [outcomes.where("NOT running")]
-            running = models.drop("parameters").join(outcomes.where("running"), list(MODEL_KEY))
+        blocks = self._blocks(whole=False).sortWithinPartitions(*BLOCK_KEY).persist()
+        try:
+            while not running.isEmpty():
+                shares = self._beside(blocks, tasks.summarise_block, tasks.OUTCOMES, running)
+                updated = cogroup(running, shares, MODEL_KEY).applyInArrow(
+                    lambda model, parts: tasks.update_model(learners, model, parts), tasks.OUTCOMES
+                )
+                outcomes = save_state(union_all([updated, *finished]))
+                finished = [outcomes.where("NOT running")]
+                running = models.drop("parameters").join(outcomes.where("running"), list(MODEL_KEY))
+        finally:
+            blocks.unpersist()
         return finished

@@ -92,7 +92,6 @@ def gather_sources(
     values: Sequence[str],
     keep: Sequence[str] = (),
     own_values: Sequence[str] = (),
-    precision: str = "double",
 ) -> DataFrame:
     """Give each coin's panel rows an ``inputs`` array, beside the columns ``keep``.
 
@@ -104,7 +103,7 @@ def gather_sources(
     copied a parcel at a time and not a row at a time, and no group exceeds one stretch.
     """
     kept, names = rows.select("symbol", "ts", "row_no", *keep).schema, [*values, *own_values]
-    cells = {f"_cell_{n}": f"CAST({name} AS {precision})" for n, name in enumerate(names)}
+    cells = {f"_cell_{n}": f"CAST({name} AS double)" for n, name in enumerate(names)}
     shared, private = list(cells)[: len(values)], list(cells)[len(values) :]
 
     def assemble(delivered: pa.Table) -> pa.Table:
@@ -125,7 +124,7 @@ def gather_sources(
         _parcels, "source string, stretch bigint, parcel binary"
     )
     delivered = fan_out(parcels, links.select("symbol", "source"), "source", spread="stretch")
-    added = f"source_symbols array<string>, inputs array<{precision}>, n_inputs int"
+    added = "source_symbols array<string>, inputs array<double>, n_inputs int"
     schema = StructType([*kept, *StructType.fromDDL(added)])
     groups = delivered.repartition(task_count(rows.sparkSession), "symbol", "stretch")
     return groups.groupBy("symbol", "stretch").applyInArrow(assemble, schema)

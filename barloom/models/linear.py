@@ -93,12 +93,13 @@ def ridge(penalty: float = 1.0) -> Learner:
     return Learner([CLASS_MEANS, Pass(_within_scatter, solve)], _margins)
 
 
-def logistic(most_passes: int = 300, tolerance: float = 1e-6) -> Learner:
+def logistic(most_passes: int = 1000, tolerance: float = 1e-6) -> Learner:
     """Softmax regression with half the squared weights as penalty, by L-BFGS (Nocedal, 1980).
 
     The search starts from the class shares and takes the inputs' scatter as its first guess of the
     curvature, so collinear features do not slow it. It ends when a step promises less than the
-    share ``tolerance`` of the objective. A point holds the weights, then the centred intercept.
+    share ``tolerance`` of the objective; if it runs out of passes first, the model's ``converged``
+    is 0. A point holds the weights, then the centred intercept.
     """
 
     def coefficients(model: Arrays, point: np.ndarray) -> Arrays:
@@ -140,7 +141,8 @@ def logistic(most_passes: int = 300, tolerance: float = 1e-6) -> Learner:
         model.update(coefficients(model, trial), _point=trial, _slope=slope, _loss=loss)
         model["_trial"] = trial - step
         model["objective"] = min(loss / model["counts"].sum(), model["prior_log_loss"])
-        return np.vdot(slope, step) <= tolerance * loss
+        model["converged"] = np.vdot(slope, step) <= tolerance * loss
+        return model["converged"]
 
     descent = [Pass(gradient, descend)] * most_passes
     return Learner([CLASS_MEANS, Pass(_within_scatter, start), *descent], _probabilities)

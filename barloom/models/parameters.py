@@ -13,10 +13,14 @@ ARROW_TYPE = pa.list_(
 )
 
 
+def parameter_cells(name: str) -> str:
+    """SQL for all numbers of one entry of the column ``parameters``."""
+    return f"get(filter(parameters, entry -> entry.name = '{name}'), 0).cells"
+
+
 def parameter(name: str, position: int = 1) -> str:
-    """SQL for one number of the column ``parameters``; a negative position counts from the end."""
-    entry = f"get(filter(parameters, entry -> entry.name = '{name}'), 0)"
-    return f"element_at({entry}.cells, {position})"
+    """SQL for one of those numbers; a negative position counts from the end."""
+    return f"element_at({parameter_cells(name)}, {position})"
 
 
 def as_parameters(**vectors: str) -> str:

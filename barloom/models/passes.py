@@ -22,11 +22,19 @@ LEVELS = np.arange(-1.0, 11.0)
 
 @dataclass
 class Sample:
-    """A block of rows: ``x`` has one row per input, and ``y`` holds the class numbers."""
+    """A block of rows: ``x`` has one row per input, and ``y`` holds the class numbers.
+
+    ``cache`` holds what all models fitted on these rows agree on, ``notes`` what is one model's.
+    """
 
     x: np.ndarray
     y: np.ndarray
     cache: dict = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
+
+    def for_one_model(self) -> "Sample":
+        """The same rows and cache, without another model's notes."""
+        return Sample(self.x, self.y, self.cache)
 
 
 class Pass(NamedTuple):
@@ -46,7 +54,7 @@ class Learner(NamedTuple):
     scores: Callable[[Sample, Arrays], np.ndarray]
 
     def with_scaling(self) -> "Learner":
-        """Also learn from the fitting rows how to fill and scale raw inputs."""
+        """Also learn from the fitting rows how to fill, scale and encode raw inputs."""
         return self._replace(passes=[FILL_VALUES, SPREADS, *self.passes])
 
 
@@ -71,12 +79,17 @@ def _deviations(sample: Sample, model: Arrays) -> np.ndarray:
 
 @shared
 def inputs(sample: Sample, model: Arrays) -> np.ndarray:
-    """The inputs as the model sees them: less its ``fill``, times its ``scale``, 0 in gaps."""
+    """The inputs as the model sees them: less its ``fill``, times its ``scale``, 0 in gaps.
+
+    After them comes one indicator for each pair of input and level among its ``encodings``.
+    """
     scaled = _deviations(sample, model)
     # The deviations are not needed again, and a second copy of a wide block would be large.
     del sample.cache[_deviations.__name__]
+    slots, levels = np.reshape(model.get("encodings", []), (-1, 2)).astype(int).T
+    indicators = scaled[slots] == (levels - model["fill"][slots])[:, None]
     scaled *= model["scale"][:, None]
-    return scaled
+    return np.vstack([scaled, indicators]) if len(slots) else scaled
 
 
 @shared
@@ -110,7 +123,10 @@ def _input_sums(sample: Sample, model: Arrays) -> Arrays:
 def _set_fill(model: Arrays, totals: Arrays) -> None:
     model["_present"] = np.maximum(totals["count"], 1)
     model["fill"] = totals["sum"] / model["_present"]
-    model["fill"][model["_categorical"] > 0] = LEVELS[totals["levels"].argmax(axis=0)]
+    slots, seen = np.flatnonzero(model["_categorical"]), totals["levels"].T > 0
+    model["fill"][slots] = LEVELS[totals["levels"].argmax(axis=0)]
+    varied, levels = np.nonzero(seen & (seen.sum(axis=1, keepdims=True) > 1))
+    model["encodings"] = np.column_stack([slots[varied], LEVELS[levels]])
 
 
 @shared
@@ -121,7 +137,8 @@ def _input_squares(sample: Sample, model: Arrays) -> Arrays:
 
 def _set_scale(model: Arrays, totals: Arrays) -> None:
     spread = np.sqrt(totals["squares"] / model["_present"])
-    model["scale"] = 1 / np.where(spread > NEAR_ZERO, spread, np.inf)
+    is_used = (spread > NEAR_ZERO) & (model["_categorical"] == 0)
+    model["scale"] = 1 / np.where(is_used, spread, np.inf)
 
 
 @shared

@@ -1,7 +1,7 @@
 """Splits and folds in time order, so that no model is judged on its own past."""
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,9 @@ from barloom.operators.steps import Overall
 
 FOLDS = 3
 
+# The usual lengths of the train, test and holdout ranges.
+WEEKS = (4, 1, 1)
+
 
 @dataclass(frozen=True)
 class Splits:
@@ -27,9 +30,9 @@ class Splits:
     def ending(
         cls,
         last_ts: datetime | None,
-        train_weeks: float = 4,
-        test_weeks: float = 1,
-        holdout_weeks: float = 1,
+        train_weeks: float = WEEKS[0],
+        test_weeks: float = WEEKS[1],
+        holdout_weeks: float = WEEKS[2],
     ) -> Self:
         """Step back from the latest time through the holdout, test and train weeks."""
         if last_ts is None:
@@ -38,6 +41,11 @@ class Splits:
         test_start = holdout_start - timedelta(weeks=test_weeks)
         return cls(test_start - timedelta(weeks=train_weeks), test_start, holdout_start, last_ts)
 
+    @property
+    def first_scored_day(self) -> date | None:
+        """The day on which the holdout begins."""
+        return self.holdout_start and self.holdout_start.date()
+
     @property
     def in_study(self) -> str:
         """SQL for the rows of any split."""

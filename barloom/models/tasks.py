@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from barloom.models.parameters import PARAMETERS_TYPE, pack, unpack
-from barloom.models.passes import Arrays, Learner, Sample
+from barloom.models.passes import Arrays, Learner, Sample, inputs
 from barloom.operators.arrays import floats, lists, matrix
 
 MODEL_KEY = ("symbol", "horizon", "fold", "model_name")
@@ -19,6 +19,7 @@ PREDICTIONS = (
     f"{KEY_SCHEMA}, ts timestamp_ntz, target int, prediction int, score double,"
     " scores array<double>"
 )
+PREPARED = f"{KEY_SCHEMA}, ts timestamp_ntz, target int, inputs array<double>"
 TALLIES = f"{KEY_SCHEMA}, target int, prediction int, n_rows bigint, auc double"
 
 CATEGORICAL_FEATURES = ("class_", "outlier")
@@ -96,6 +97,19 @@ def predict_block(learners: Learners, block: pa.Table, models: pa.Table, classes
     return pa.concat_tables(results) if results else pa.table({})
 
 
+def prepare_block(learners: Learners, block: pa.Table, models: pa.Table) -> pa.Table:
+    """Each row in each model's range, with its inputs as that model sees them."""
+    results = []
+    for job in _jobs(learners, block, models, labelled=False):
+        columns = {
+            "ts": block["ts"].take(job.rows),
+            "target": pa.array(job.sample.y, pa.int32(), mask=job.sample.y == 0),
+            "inputs": lists(inputs(job.sample, job.model).T),
+        }
+        results.append(_keyed(models, [job.position] * len(job.rows), columns))
+    return pa.concat_tables(results) if results else pa.table({})
+
+
 def tally_whole(learners: Learners, block: pa.Table, models: pa.Table) -> pa.Table:
     """Each model's confusion counts and AUC, for a coin whose rows are all in this block."""
     results = []
@@ -129,7 +143,8 @@ def _jobs(learners: Learners, block: pa.Table, models: pa.Table, labelled: bool)
         sample = Sample(np.compress(chosen, x, axis=1), y[chosen])
         for position in group if chosen.any() else ():
             learner = learners[models["model_name"][position].as_py()]
-            yield Job(position, learner, _model_at(models, position), order[chosen], sample)
+            model = _model_at(models, position)
+            yield Job(position, learner, model, order[chosen], sample.for_one_model())
 
 
 def _model_at(models: pa.Table, position: int) -> Arrays:

@@ -4,12 +4,16 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.times import instant
+from barloom.functions.times import epoch_millis, instant
+from barloom.operators.bars import merge_raw_bars, opened_since
 from barloom.operators.columns import aggregate, union_all
 from barloom.operators.ranking import latest_rows
 from barloom.operators.series import Series
 from barloom.operators.steps import Calculation, reach, together
-from barloom.session import broadcast_if_small
+from barloom.session import broadcast_if_small, materialize
+
+# Each further look into the past for warm-up bars reaches this many times as far back.
+LOOK_BACK_GROWTH = 8
 
 
 def time_slice(frame: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -24,6 +28,32 @@ def day_slice(frame: DataFrame, day: date) -> DataFrame:
     return time_slice(frame, day).where(f"ts < {instant(day + timedelta(days=1))}")
 
 
+def bars_for_range(raw: DataFrame, start: date, *calculations: Calculation) -> DataFrame:
+    """The complete bars from ``start`` on, and enough earlier ones to warm the calculations up.
+
+    The past is read in ever longer stretches, each only for the coins that still lack bars, so
+    every scan that parses prices has bounds on ``open_time``.
+    """
+    warm_up = reach(together(*calculations), "back")
+    if warm_up is None:
+        return merge_raw_bars(raw).where("complete")
+    recent, edge, stretch = opened_since(raw, start), epoch_millis(start), 86_400_000
+    firsts = aggregate(raw, ["coin"], {"first": "min(open_time)", "last": "max(open_time)"})
+    lacking = firsts.where(f"last >= {edge}").selectExpr("coin", "first", f"{warm_up}L AS needed")
+    parts = [merge_raw_bars(recent).where("complete")]
+    while True:
+        lacking = materialize(lacking.where(f"needed > 0 AND first < {edge}"))
+        if not (coins := lacking.dropna().count()):
+            return union_all(parts)
+        earlier = raw.where(f"open_time >= {edge - stretch} AND open_time < {edge}")
+        wanted = earlier.join(broadcast_if_small(lacking, coins), "coin", "left_semi")
+        parts.append(materialize(latest_rows(merge_raw_bars(wanted).where("complete"), warm_up)))
+        found = aggregate(parts[-1], ["symbol"], {"found": "count(*)"}).toDF("coin", "found")
+        counted = lacking.join(found, "coin", "left")
+        lacking = counted.selectExpr("coin", "first", "needed - nvl(found, 0) AS needed")
+        edge, stretch = edge - stretch, stretch * LOOK_BACK_GROWTH
+
+
 def calculate_range(
     bars: DataFrame, start: date, end: date | None, *calculations: Calculation
 ) -> DataFrame:

@@ -11,9 +11,10 @@ from barloom.operators.warping import with_anchor_warp
 from barloom.sources.storage import publish
 
 
-def feature_rows(panel: Panel) -> DataFrame:
+def feature_rows(panel: Panel, *extra: str) -> DataFrame:
     """The standard features and the anchors' ``warp_row``; a missing or repeated key fails."""
-    return with_anchor_warp(build_features(panel).checked().table("row_no", *FEATURES), panel)
+    rows = build_features(panel).checked().table("row_no", *extra, *FEATURES)
+    return with_anchor_warp(rows, panel)
 
 
 def write_feature_table(raw: DataFrame, path: str) -> DataFrame:
@@ -21,9 +22,9 @@ def write_feature_table(raw: DataFrame, path: str) -> DataFrame:
     return publish(feature_rows(Panel.from_raw(raw)), path)
 
 
-def training_edges(panel: Panel, watchlists: DataFrame) -> DataFrame:
+def training_edges(panel: Panel, watchlists: DataFrame, period: str | None = None) -> DataFrame:
     """Who leads whom among the coins that share a watchlist, judged on the train weeks only."""
-    train = Splits.ending(panel.last_ts).in_train
+    train = period or Splits.ending(panel.last_ts).in_train
     return lead_lag_edges(panel, watchlist_pairs(panel, watchlists), train)
 
 

@@ -1,28 +1,27 @@
 """Compare classifiers for every coin and horizon, and keep each winner."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.text import literals
 from barloom.models import boosting, linear
+from barloom.models.candidates import Candidate, CandidateRows
 from barloom.models.evaluation import EXPERIMENT, rank_candidates
-from barloom.models.fitting import ModelRows
 from barloom.models.labels import HORIZONS
 from barloom.models.parameters import PARAMETERS_TYPE
-from barloom.models.passes import Learner
-from barloom.models.splits import FOLDS, expanding_folds
+from barloom.models.splits import FOLDS, WEEKS, expanding_folds
 from barloom.operators.blocks import number_rows
 from barloom.operators.columns import aggregate, stack, with_columns
 from barloom.operators.series import Series
+from barloom.plans.market import Bars
 from barloom.plans.training_table import INPUT_NAMES, prepare_training_rows
-from barloom.session import broadcast_if_small, materialize, task_count
+from barloom.session import broadcast_if_small, materialize, run_folder, task_count
 from barloom.sources.storage import read_or_empty, replace_coins
 
 CANDIDATES = {
-    "lr": linear.logistic(most_passes=100, tolerance=1e-4),
+    "lr": linear.logistic(),
     "lda": linear.discriminant(),
     "nb": linear.naive_bayes(),
     "ada": boosting.boosted_stumps(),
@@ -59,15 +58,17 @@ def write_experiment_log(ranking: DataFrame, path: str) -> None:
 
 
 def sweep_raw_bars(
-    raw: DataFrame,
-    watchlists: DataFrame,
+    raw: Bars,
+    watchlists: DataFrame | None,
     model_dir: str,
     coins: Sequence[str] | None = None,
     horizons: Sequence[int] = HORIZONS,
-    candidates: Mapping[str, Learner] = CANDIDATES,
+    candidates: Mapping[str, Candidate] = CANDIDATES,
+    weeks: Sequence[float] = WEEKS,
+    classes: int | None = None,
 ) -> DataFrame:
-    """Go from raw bars to the best model of each coin and horizon."""
-    table = materialize(prepare_training_rows(raw, watchlists, model_dir))
+    """Go from raw bars or a feature store to the best model of each coin and horizon."""
+    table = materialize(prepare_training_rows(raw, watchlists, model_dir, weeks, classes))
     return train_models(table, model_dir, coins, horizons, candidates)
 
 
@@ -76,7 +77,7 @@ def train_models(
     model_dir: str,
     coins: Sequence[str] | None = None,
     horizons: Sequence[int] = HORIZONS,
-    candidates: Mapping[str, Learner] = CANDIDATES,
+    candidates: Mapping[str, Candidate] = CANDIDATES,
 ) -> DataFrame:
     """Cross-validate the candidates, then refit and save the winner, per coin and horizon.
 
@@ -89,25 +90,35 @@ def train_models(
     experiments = materialize(_describe_experiments(table, horizons))
     finished = load_final_models(spark, model_dir).where("status = 'ok'").select(*EXPERIMENT)
     pending = materialize(experiments.join(finished, list(EXPERIMENT), "left_anti"))
-    queue = number_rows(pending.selectExpr("symbol", "0 AS run").distinct(), ["run"], ["symbol"])
-
-    learners = {name: learner.with_scaling() for name, learner in candidates.items()}
-    data = ModelRows.of(table.where("split != 'holdout'"), learners)
-    batch_size = COINS_PER_SLOT * task_count(spark)
-    for first in range(0, queue.count(), batch_size):
-        turn = queue.where(f"row_no BETWEEN {first} AND {first + batch_size - 1}").select("symbol")
-        batch = broadcast_if_small(turn)
-        _train_batch(
-            replace(data, rows=data.rows.join(batch, "symbol")),
-            _labels(table.join(batch, "symbol").where("split = 'train'"), horizons),
-            pending.join(batch, "symbol"),
-            model_dir,
-        )
+
+    known = table.where("split != 'holdout'")
+    data = CandidateRows.of(known, candidates)
+    for batch, rows in coin_batches(known, pending):
+        labels = labelled_times(rows.where("split = 'train'"), horizons)
+        _train_batch(data.on(rows), labels, pending.join(batch, "symbol"), model_dir)
     saved = load_final_models(spark, model_dir)
     return saved.join(experiments, list(EXPERIMENT), "left_semi").select(*RESULT_COLUMNS)
 
 
-def _labels(table: DataFrame, horizons: Sequence[int]) -> DataFrame:
+def coin_batches(table: DataFrame, wanted: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The wanted coins a batch at a time, each with its rows of ``table``.
+
+    For several batches the table is filed by batch once, so that each reads only its own coins.
+    """
+    spark = table.sparkSession
+    queue = number_rows(wanted.selectExpr("symbol", "0 AS run").distinct(), ["run"], ["symbol"])
+    turn = f"row_no div {COINS_PER_SLOT * task_count(spark)} AS batch"
+    turns = broadcast_if_small(queue.selectExpr("symbol", turn))
+    rows, batches = table.join(turns, "symbol"), turns.select("batch").distinct().count()
+    if batches > 1:
+        rows.write.partitionBy("batch").parquet(folder := run_folder(spark, "batches"))
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    for number in range(batches):
+        yield tuple(side.where(f"batch = {number}").drop("batch") for side in (turns, rows))
+
+
+def labelled_times(table: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """One row per coin, ``horizon`` and time that has a ``target``, with its ``split``."""
     variants = ({"horizon": h, "target": f"target_{h}"} for h in horizons)
     return stack(table, ["symbol", "ts", "split"], variants).where("target IS NOT NULL")
 
@@ -127,7 +138,7 @@ def _describe_experiments(table: DataFrame, horizons: Sequence[int]) -> DataFram
     wanted = table.select("symbol", "source_symbols").distinct()
     every_horizon = f"explode(array({', '.join(map(str, horizons))})) AS horizon"
     described = wanted.selectExpr("*", f"{INPUT_NAMES} AS features", every_horizon).join(
-        aggregate(_labels(table, horizons), EXPERIMENT, sizes), list(EXPERIMENT), "left"
+        aggregate(labelled_times(table, horizons), EXPERIMENT, sizes), list(EXPERIMENT), "left"
     )
     obstacle = (
         f"CASE WHEN n_train <= {FOLDS} THEN 'fewer than {FOLDS + 1} train rows'"
@@ -137,7 +148,7 @@ def _describe_experiments(table: DataFrame, horizons: Sequence[int]) -> DataFram
 
 
 def _train_batch(
-    data: ModelRows, labels: DataFrame, experiments: DataFrame, model_dir: str
+    data: CandidateRows, labels: DataFrame, experiments: DataFrame, model_dir: str
 ) -> None:
     keys, viable = list(EXPERIMENT), experiments.where("obstacle IS NULL")
     folds = expanding_folds(Series.of(labels, EXPERIMENT, longest=data.span))
@@ -159,6 +170,7 @@ def _train_batch(
     tests = data.evaluate(with_columns(testable, {"start": "test_start", "end": "test_end"}))
 
     finals = refits.where(f"fold = {FINAL_FOLD} AND error IS NULL")
+    data.save(finals, f"{model_dir}/estimators")
     models = finals.selectExpr(*keys, "model_name AS best_model", "cv_auc", "parameters").join(
         tests.selectExpr(*keys, "auc AS test_auc"), keys, "left"
     )

@@ -22,13 +22,14 @@ from barloom.indicators import (
 from barloom.indicators.requests import check_requests, requested_indicators
 from barloom.operators.bars import TEXT_FIELDS, merge_raw_bars, trade_series
 from barloom.operators.columns import stack
-from barloom.operators.ranges import calculate_range
+from barloom.operators.ranges import bars_for_range, calculate_range
 from barloom.operators.series import add_row_wise
 from barloom.operators.steps import together
 from barloom.plans.refresh import refresh_indicator_table, write_indicator_table
-from barloom.queries.inputs import read_bars, read_input
-from barloom.session import materialize, run_folder
+from barloom.queries.inputs import read_bars
+from barloom.session import run_folder
 from barloom.sources.storage import publish
+from barloom.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -78,6 +79,16 @@ def parabolic_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.add(trend.parabolic_stop()).table("sar", "signed_sar")
 
 
+def extended_parabolic_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stop with its own speed for each side and an offset on reversal, from three starts."""
+    speeds = trend.Acceleration(0.02, 0.03, 0.25), trend.Acceleration(0.01, 0.015, 0.15)
+    starts = {"found_": 0, "long_": 500, "short_": -500}
+    stops = (trend.parabolic_stop(*speeds, starts[prefix], 0.002, prefix) for prefix in starts)
+    bars = read_bars(spark, data_dir, "high", "low").add(*stops)
+    variants = ({"start_value": starts[p], "signed_sar": f"{p}signed_sar"} for p in starts)
+    return stack(bars.frame, ["symbol", "ts"], variants)
+
+
 def directional_system(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directional movement, its indicators and the indexes of trend strength."""
     bars = read_bars(spark, data_dir, "high", "low", "close").add(trend.directional_rating())
@@ -191,13 +202,13 @@ def price_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         *together(*(apply(f, "x") for f in of_x), *(apply(f, "close") for f in of_close)),
     ]
-    bars = merge_raw_bars(read_input(spark, data_dir, "raw_bars")).where("complete")
+    bars = merge_raw_bars(read_table(spark, data_dir, "raw_bars")).where("complete")
     return add_row_wise(bars.select("symbol", "ts", *TEXT_FIELDS), steps).drop(*TEXT_FIELDS)
 
 
 def tick_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving, recursive and cumulative indicators trade by trade, however long a coin's series."""
-    trades = trade_series(read_input(spark, data_dir, "trade_ticks")).select("price", "quantity")
+    trades = trade_series(read_table(spark, data_dir, "trade_ticks")).select("price", "quantity")
     measured = trades.add(
         averages.sma("price"),
         averages.ema("price"),
@@ -209,7 +220,7 @@ def tick_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicators_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid request's indicator on every bar; invalid ones are stored with their reason."""
-    requests = read_input(spark, data_dir, "indicator_requests")
+    requests = read_table(spark, data_dir, "indicator_requests")
     invalid = check_requests(requests).where("reason IS NOT NULL")
     report = run_folder(spark, "invalid-requests")
     if refused := publish(invalid.select(*requests.columns, "reason"), report).count():
@@ -228,16 +239,34 @@ def bands_by_average_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.selectExpr("*", "middle + width AS upper", "middle - width AS lower").drop("width")
 
 
+def oscillators_by_average_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convergence, oscillators, stochastics and the variable average with each kind of average."""
+    outputs = "apo ppo macd macd_signal macd_hist fast_d slow_d stoch_rsi_d mavp".split()
+    calculations, variants = [], []
+    for kind in averages.Average:
+        prefix = f"{kind.name.lower()}_"
+        calculations += [
+            momentum.price_oscillators(kind=kind, prefix=prefix),
+            momentum.macd_by_kind(name=f"{prefix}macd", kinds=(kind,) * 3),
+            oscillators.slow_stochastic(k_kind=kind, d_kind=kind, prefix=prefix),
+            oscillators.stochastic_rsi(d_kind=kind, prefix=prefix),
+            averages.variable_period_average(periods="trades", name=f"{prefix}mavp", kind=kind),
+        ]
+        variants.append({"ma_type": kind.value} | {name: prefix + name for name in outputs})
+    bars = read_bars(spark, data_dir, "high", "low", "close", "trades").add(*calculations)
+    return stack(bars.frame, ["symbol", "ts"], variants)
+
+
 def indicators_for_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frame indicators from June 2022 on, shuffling only those bars and their warm-up."""
-    merged = merge_raw_bars(read_input(spark, data_dir, "raw_bars")).where("complete")
-    bars = materialize(merged.select("symbol", "ts", "high", "low", "close"))
     wanted = (averages.sma(period=180), averages.wma(), oscillators.williams_r())
-    return calculate_range(bars, REFRESH_DAY, None, *wanted).drop("high", "low", "close")
+    bars = bars_for_range(read_table(spark, data_dir, "raw_bars"), REFRESH_DAY, *wanted)
+    narrow = bars.select("symbol", "ts", "high", "low", "close")
+    return calculate_range(narrow, REFRESH_DAY, None, *wanted).drop("high", "low", "close")
 
 
 def indicator_range_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the indicators as known before June 2022, then refresh them with the later loads."""
-    raw, path = read_input(spark, data_dir, "raw_bars"), run_folder(spark, "indicators")
+    raw, path = read_table(spark, data_dir, "raw_bars"), run_folder(spark, "indicators")
     write_indicator_table(raw.where(f"loaded_at < {instant(REFRESH_DAY)}"), path)
     return refresh_indicator_table(raw, path, loaded_since=REFRESH_DAY).drop("close")

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 BLOCK_ROWS_SETTING = "spark.barloom.blockRows"
 BROADCAST_ROWS_SETTING = "spark.barloom.broadcastRows"
 
-# The JVM never compiles a method above 8000 bytes, which wide feature rows would reach if fused
-# into one. Raw bars cost far more to parse than to open, so small files are worth splitting too.
-TUNING = {"spark.sql.codegen.hugeMethodLimit": "8000", "spark.sql.files.openCostInBytes": "512k"}
-
 SESSION_DEFAULTS = {
-    **TUNING,
+    # The JVM never compiles a method above 8000 bytes, which wide feature rows would reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Raw bars cost far more to parse than to open, so small files are worth splitting too.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -36,13 +35,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Give a session that was built elsewhere the ``TUNING`` settings that it leaves unset."""
-    for key, value in TUNING.items():
-        spark.conf.set(key, spark.conf.get(key, value))
-    return spark
-
-
 def block_rows(spark: SparkSession) -> int:
     """The most rows of one series that a task works on; longer series are cut into blocks."""
     return int(spark.conf.get(BLOCK_ROWS_SETTING, "100000"))
@@ -103,6 +95,21 @@ def broadcast_if_small(frame: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame.sparkSession, rows) else frame
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster whose settings the caller's threads never see."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def in_session(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """A table, as it was analysed, for use in another session on the same cluster."""
+    plan = frame._jdf.queryExecution().analyzed()
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, plan), spark)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside a ``with`` block and restore them afterwards."""

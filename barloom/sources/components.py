@@ -37,6 +37,11 @@ def save_components(path: str, **components: DataFrame) -> None:
     replace_coins(union_all(tagged), path)
 
 
+def holds_trained_models(spark: SparkSession, path: str) -> bool:
+    """Whether training has written to this location, which then keeps its store in a subfolder."""
+    return bool(matching_paths(spark, f"{path}/components"))
+
+
 @dataclass(frozen=True)
 class Components:
     """Three tables keyed by ``symbol``, with the columns listed in ``KINDS``."""
@@ -47,7 +52,9 @@ class Components:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """Whatever coins a store holds; a folder with a release's three tables also serves."""
+        """Whatever coins a store holds; a model location or a release's tables also serve."""
+        if holds_trained_models(spark, path):
+            path = f"{path}/components"
         if matching_paths(spark, table_path(path, "stored_classifiers")):
             return cls(*(read(spark, path) for read in RELEASE_READERS))
         if not matching_paths(spark, f"{path}/coin=*"):

@@ -11,12 +11,19 @@ from barloom.functions.times import day_of
 from barloom.operators.columns import with_columns
 from barloom.session import materialize, task_count
 
+# A file of this name in a day's folder says that the day no longer has rows.
+WITHDRAWN = "_WITHDRAWN"
+
+
+def _hadoop_path(spark: SparkSession, name: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
+    files, path = _hadoop_path(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(path) or [])
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -50,22 +57,23 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
     return markers[-1].removesuffix("/_SUCCESS") if markers else None
 
 
-def publish(frame: DataFrame, path: str) -> DataFrame:
-    """Write a new snapshot under ``path`` and read it back.
+def publish(frame: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
+    """Write a new snapshot under ``path``, in folders ``by`` some columns, and read it back.
 
     Earlier snapshots stay, so readers never meet a half-written table.
     """
     folder = next_version(frame.sparkSession, path)
-    frame.write.options(**_encodings(frame)).parquet(folder)
+    spread = frame.hint("rebalance", *by) if by else frame
+    spread.write.partitionBy(*by).options(**_encodings(frame)).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
+def read_latest(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read the newest finished snapshot under ``path``."""
     folder = latest_version(spark, path)
     if folder is None:
         raise FileNotFoundError(f"no finished snapshot under {path}")
-    return spark.read.parquet(folder)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(folder)
 
 
 def publish_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -102,6 +110,10 @@ def days_in(frame: DataFrame) -> list[date]:
     return [row[0] for row in frame.selectExpr(day_of("ts")).distinct().collect()]
 
 
+def _day_of_file(path: str) -> date:
+    return date.fromisoformat(path.split("/")[-2].removeprefix("day="))
+
+
 @dataclass(frozen=True)
 class DayTable:
     """A Parquet table with one partition per UTC day of its ``ts`` column."""
@@ -113,12 +125,28 @@ class DayTable:
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """All rows, or only those of some days."""
         rows = read_or_empty(self.spark, self.path, f"{self.schema}, day date")
+        withdrawn = matching_paths(self.spark, f"{self.path}/day=*/{WITHDRAWN}")
+        rows = rows.where(~F.col("day").isin(list(map(_day_of_file, withdrawn))))
         return (rows if days is None else rows.where(F.col("day").isin(list(days)))).drop("day")
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that ``rows`` covers."""
         replace_partitions(with_columns(rows, {"day": day_of("ts")}), self.path, ["day"])
 
+    def replace_range(self, rows: DataFrame, start: date | None, end: date | None = None) -> None:
+        """Make ``rows`` the whole content of some days; both bounds are optional and inclusive.
+
+        A day that gets no rows is marked as withdrawn. Its files stay, for a retention rule to
+        remove, but :meth:`read` passes over them until the day is written again.
+        """
+        before = set(matching_paths(self.spark, f"{self.path}/day=*/part-*"))
+        self.replace_days(rows)
+        untouched = before.intersection(matching_paths(self.spark, f"{self.path}/day=*/part-*"))
+        for day in set(map(_day_of_file, untouched)):
+            if (start or day) <= day <= (end or day):
+                files, marker = _hadoop_path(self.spark, f"{self.path}/day={day}/{WITHDRAWN}")
+                files.createNewFile(marker)
+
     def merge(
         self, change: str, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.sources.storage import empty_table, latest_version, next_version
 from barloom.sources.tables import SCHEMAS
-from barloom.trading.rules import Strategy, check_strategies
+from barloom.trading.rules import Strategy, as_written, check_strategies
 
 
 def save_strategies(strategies: DataFrame, path: str) -> None:
@@ -29,8 +29,7 @@ def load_strategies(spark: SparkSession, path: str) -> DataFrame:
 def with_validity(strategies: DataFrame) -> DataFrame:
     """Add to loaded strategies whether they are ``valid``, and the ``problem`` if not."""
     spark = strategies.sparkSession
-    given = strategies.selectExpr("strategy_id", "enter_expr", "IF(exit_derived, NULL, exit_expr)")
-    problems = check_strategies(spark, given.toLocalIterator())
+    problems = check_strategies(spark, as_written(strategies))
     verdicts = pa.table(
         {
             "strategy_id": pa.array([strategy.strategy_id for strategy in problems], pa.string()),

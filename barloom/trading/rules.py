@@ -17,12 +17,15 @@ from barloom.operators.columns import stack, union_all, with_columns
 from barloom.operators.features import FEATURES
 from barloom.operators.series import Series
 from barloom.operators.steps import Calculation, Running
-from barloom.session import materialize, session_settings
+from barloom.session import in_session, materialize, side_session
 
 logger = logging.getLogger(__name__)
 
 STRATEGIES_PER_PASS = 16
 SUBQUERY = re.compile(r"\b(select|table|values|with)\b|\(\s*from\b", re.IGNORECASE)
+COMMENT = r"--[^\n]*|/\*.*?\*/"
+TEXT = r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*\""""
+OTHER_COIN = r"""\b(?i:coins)\s*\[\s*(?:'([^'\\]*)'|"([^"\\]*)")\s*\]"""
 
 # Rules ignore the case of names, and a division by zero in one gives NULL instead of an error.
 RULE_DIALECT = {"spark.sql.ansi.enabled": "false", "spark.sql.caseSensitive": "false"}
@@ -55,6 +58,11 @@ def _bracketed(rule: str) -> str:
     return f"({rule}\n)"
 
 
+def _code(rule: str) -> str:
+    """A rule without its comments and text literals."""
+    return re.sub(f"{COMMENT}|{TEXT}", " ", rule, flags=re.DOTALL)
+
+
 @contextmanager
 def _without_error_log() -> Iterator[None]:
     """PySpark logs each analysis error with its stack; a bad rule is expected and reported."""
@@ -74,7 +82,7 @@ def rule_problem(probe: DataFrame, rule: str | None) -> str | None:
     """
     if not rule or rule.isspace():
         return "the rule is missing"
-    if SUBQUERY.search(rule):
+    if SUBQUERY.search(_code(rule)):
         return "a rule cannot hold a subquery"
     try:
         if [kind for _, kind in probe.selectExpr(rule).dtypes] != ["boolean"]:
@@ -86,32 +94,53 @@ def rule_problem(probe: DataFrame, rule: str | None) -> str | None:
 
 
 def check_strategies(
-    spark: SparkSession, strategies: Iterable[Sequence], columns: Sequence[str] = FEATURES
+    spark: SparkSession,
+    strategies: Iterable[Sequence],
+    columns: Sequence[str] = FEATURES,
+    other_coins: bool = False,
 ) -> dict[Strategy, str | None]:
-    """Each strategy with the first problem of its rules, or None if it is valid."""
-    probe = spark.sql("SELECT " + ", ".join(f"0D AS {name}" for name in columns))
-    with session_settings(spark, RULE_DIALECT), _without_error_log():
+    """Each strategy with the first problem of its rules, or None if it is valid.
+
+    With ``other_coins``, rules may also read the columns of any coin, as in ``coins['X'].rsi``.
+    """
+    own = ", ".join(f"0D AS {name}" for name in columns)
+    others = f", map('', struct({own})) AS coins" if other_coins else ""
+    probe = side_session(spark, RULE_DIALECT).sql(f"SELECT {own}{others}")
+    with _without_error_log():
         return {
             strategy: next(filter(None, (rule_problem(probe, r) for r in strategy.rules)), None)
             for strategy in map(Strategy._make, strategies)
         }
 
 
+def as_written(table: DataFrame) -> Iterator[Strategy]:
+    """A table's strategies, without the exits that a store derived from their entries."""
+    derived = "exit_derived" if "exit_derived" in table.columns else "false"
+    given = table.selectExpr("strategy_id", "enter_expr", f"IF({derived}, NULL, exit_expr)")
+    return map(Strategy._make, given.toLocalIterator())
+
+
 def valid_strategies(table: DataFrame) -> list[Strategy]:
     """The strategies of a table that can run; the others are logged with their problem."""
-    rows = table.select(*Strategy._fields).toLocalIterator()
-    problems = check_strategies(table.sparkSession, rows)
+    problems = check_strategies(table.sparkSession, as_written(table))
     for strategy, problem in problems.items():
         if problem:
             logger.warning("strategy %s is skipped: %s", strategy.strategy_id, problem)
     return sorted(strategy for strategy, problem in problems.items() if not problem)
 
 
-def features_named(strategies: Sequence[Strategy]) -> list[str]:
-    """The standard features that some strategies read, so that no others need computing."""
-    rules = " ".join(rule for strategy in strategies for rule in strategy.rules)
+def features_named(strategies: Sequence[Strategy], columns: Sequence[str] = FEATURES) -> list[str]:
+    """The columns that some strategies read, so that no others need computing."""
+    rules = " ".join(_code(rule) for strategy in strategies for rule in strategy.rules)
     words = set(re.findall(r"[a-z]\w*", rules.lower()))
-    return [name for name in FEATURES if name in words]
+    return [name for name in columns if name in words]
+
+
+def coins_named(strategy: Strategy) -> list[str]:
+    """The coins whose columns a strategy reads as ``coins['X'].column``."""
+    pattern = re.compile(f"{OTHER_COIN}|{COMMENT}|{TEXT}", re.DOTALL)
+    found = (match for rule in strategy.rules for match in pattern.finditer(rule))
+    return sorted({match[match.lastindex] for match in found if match.lastindex})
 
 
 def trade_events(prefix: str = "") -> Calculation:
@@ -142,16 +171,16 @@ def run_strategies(
 
     def run(batch: Sequence[Strategy]) -> DataFrame:
         prefixed = {f"s{number}_": strategy for number, strategy in enumerate(batch)}
-        with session_settings(features.frame.sparkSession, RULE_DIALECT):
-            events = {f"{prefix}event": strategy.event for prefix, strategy in prefixed.items()}
-            flagged = features.with_frame(with_columns(features.frame, events))
+        events = {f"{prefix}event": strategy.event for prefix, strategy in prefixed.items()}
+        judged = with_columns(in_session(features.frame, side_session(spark, RULE_DIALECT)), events)
+        flagged = features.with_frame(in_session(judged, spark))
         variants = (
             {"strategy_id": literal(strategy.strategy_id), **{c: prefix + c for c in outputs}}
             for prefix, strategy in prefixed.items()
         )
         return stack(flagged.add(*map(steps, prefixed)).frame, kept, variants)
 
-    kept = [*features.keys, *features.order, *shared]
+    spark, kept = features.frame.sparkSession, [*features.keys, *features.order, *shared]
     if len(strategies) > STRATEGIES_PER_PASS:
         features = features.with_frame(materialize(features.frame))
     passes = [run(batch) for batch in batched(strategies, STRATEGIES_PER_PASS)]

@@ -40,6 +40,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def given(spark, pytestconfig):
     """The smallest of the supplied sets of tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the supplied tables")
     folder = Path(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("tables") or "sf0.001")
     return Tables(spark, folder)
 

@@ -3,9 +3,20 @@ import math
 import numpy as np
 import pandas as pd
 
+from barloom.models.passes import Sample
 from barloom.operators.features import FEATURES
 
 
+def fit_alone(learner, x, y, categorical=None):
+    """Run a learner's passes on one sample, without Spark."""
+    model = {"_categorical": np.zeros(len(x)) if categorical is None else categorical}
+    sample = Sample(x, y)
+    for step in learner.with_scaling().passes:
+        if step.update(model, step.summarise(sample, model)):
+            break
+    return model
+
+
 def nearest_class(values, centres):
     values = np.asarray(values, float)
     ranks = np.abs(values[:, None] - np.sort(centres)).argmin(axis=1) + 1

@@ -10,7 +10,9 @@ from barloom.models import boosting, linear
 from barloom.models.estimators import compare_estimators, predict
 from barloom.models.fitting import ModelRows
 from barloom.models.inputs import input_statistics, prepare_inputs
+from barloom.models.parameters import unpack
 from barloom.models.passes import CLASS_MEANS, Learner, Pass, Sample
+from tests.plain.models import fit_alone as fit
 from tests.tables import as_frame, assert_same, collected
 
 TIMES = pd.date_range("2022-01-01", periods=600, freq="min")
@@ -34,14 +36,6 @@ def blobs():
     return x, y
 
 
-def fit(learner, x, y):
-    model, sample = {"_categorical": np.zeros(len(x))}, Sample(x, y)
-    for step in learner.with_scaling().passes:
-        if step.update(model, step.summarise(sample, model)):
-            break
-    return model
-
-
 @pytest.mark.parametrize("name", LEARNERS)
 def test_held_out_accuracy(name):
     x, y = blobs()
@@ -65,6 +59,25 @@ def test_stump_votes_follow_the_weighted_error():
     assert votes == pytest.approx([np.log(7 * 2), np.log(18 / 3 * 2)])
 
 
+def test_a_split_can_use_any_of_very_many_inputs():
+    x = np.random.default_rng(2).normal(size=(300, 200))
+    y = 1 + (x[211] > 0)
+    assert fit(LEARNERS["ada"], x, y)["stumps"][0, 0] == 211
+    assert fit(boosting.boosted_trees(stages=1), x, y)["splits"][0, 0] == 211
+
+
+def test_all_hundred_rounds_are_the_same_from_blocks():
+    x, y = blobs()
+    model = {"_categorical": np.zeros(len(x))}
+    blocks = [Sample(x[:, rows], y[rows]) for rows in np.array_split(np.arange(600), 3)]
+    for step in LEARNERS["gbt"].with_scaling().passes:
+        shares = [step.summarise(block, model) for block in blocks]
+        step.update(model, {name: sum(share[name] for share in shares) for name in shares[0]})
+    whole = fit(LEARNERS["gbt"], x, y)
+    assert len(model["leaves"]) == 100 and np.array_equal(model["splits"], whole["splits"])
+    np.testing.assert_allclose(model["leaves"], whole["leaves"], atol=1e-9)
+
+
 def model_rows(spark):
     x, y = blobs()
     rows = pd.DataFrame({"symbol": "X", "ts": TIMES, "row_no": range(600), "inputs": list(x.T)})
@@ -101,6 +114,28 @@ def test_fitting_in_blocks_gives_the_same_models_and_errors(spark, at_scale):
         assert_same(actual, expected, ["model_name"])
 
 
+def test_a_candidate_fits_the_same_beside_its_variants(spark, caplog):
+    variants = {
+        "ada": boosting.boosted_stumps(),
+        "ada_short": boosting.boosted_stumps(stages=9),
+        "gbt": boosting.boosted_trees(),
+        "gbt_deep": boosting.boosted_trees(depth=4),
+        "lr": linear.logistic(),
+        "lr_short": linear.logistic(most_passes=2),
+    }
+    data = ModelRows.of(model_rows(spark), {n: one.with_scaling() for n, one in variants.items()})
+    saved = data.fit(models_for(spark, variants, 0, 599)).toArrow()
+    assert "1 fits ran out of passes" in caplog.text
+    x, y = (values[..., np.arange(600) % 50 > 0] for values in blobs())
+    for name, packed in zip(saved["model_name"].to_pylist(), saved["parameters"]):
+        model, learner = unpack(packed), variants[name]
+        scores = learner.scores(Sample(x, y), model)
+        np.testing.assert_allclose(scores, learner.scores(Sample(x, y), fit(learner, x, y)))
+        if "train_log_loss" in model:
+            loss = -np.log(scores[model["classes"][:, None] == y]).mean()
+            assert model["train_log_loss"] == pytest.approx(loss)
+
+
 def test_prepared_inputs_use_train_statistics_only(spark):
     values = {"x": [1, 3, np.nan, 6], "flat": 2.0, "kind": [2, 5, 5, np.nan]}
     rows = as_frame(spark, pd.DataFrame({"symbol": "X", "n": range(4), **values}))

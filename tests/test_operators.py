@@ -10,9 +10,9 @@ from pyspark.errors import PySparkException
 from barloom.indicators.averages import ema, sma, wma
 from barloom.models.labels import label_rows
 from barloom.models.splits import Splits
-from barloom.operators import bars, columns
+from barloom.operators import bars, columns, recurrences, warping
 from barloom.operators.correlation import whole_lags
-from barloom.operators.joins import attach_by_time, fan_out
+from barloom.operators.joins import attach_by_time, fan_out, relay
 from barloom.operators.leaders import lead_lag_edges, search_leaders
 from barloom.operators.panel import Panel, watchlist_matrix
 from barloom.operators.ranges import calculate_range, day_slice, time_slice
@@ -21,6 +21,7 @@ from barloom.operators.series import Series
 from barloom.operators.spectral import Butterworth, filter_series, synchrony
 from barloom.operators.warping import warp_pairs
 from barloom.queries import candles, features, indicators
+from barloom.session import save_state
 from barloom.trading.rules import Strategy, check_strategies, run_strategies
 from tests.market import FIRST, FOLLOWER
 from tests.tables import as_frame, assert_same, collected
@@ -193,21 +194,56 @@ def test_sines_land_in_their_bands_also_in_blocks(spark, at_scale):
         Butterworth(50, 10)
 
 
-def test_synchrony_in_blocks_is_close_to_the_whole(spark, at_scale):
+def test_synchrony_in_blocks_equals_the_whole(spark, at_scale):
     a, b = np.random.default_rng(8).normal(size=(2, 40_000)).cumsum(axis=1)
-    panel, pair = panel_of(spark, A=a, B=b), pair_table(spark, ("A", "B"))
-    whole = collected(synchrony(panel, pair).orderBy("ts")).synchrony
-    with at_scale(12_000):
-        in_blocks = collected(synchrony(panel, pair).orderBy("ts")).synchrony
-    assert ((whole - in_blocks).abs() <= 0.02).mean() > 0.97
+    a[25_000] += 1e6
+    b[:7001] = np.nan
+    panel = panel_of(spark, A=a, B=b, C=[1, 2, 3], D=[np.nan] * 39_990 + [1, 2])
+    pairs = pair_table(spark, ("A", "B"), ("D", "A"))
+    whole = collected(synchrony(panel, pairs))
+    with at_scale(6_000):
+        assert_same(synchrony(panel, pairs), whole, ["coin_a", "ts"], atol=1e-5)
+
+
+def test_a_long_day_warps_in_little_memory_along_the_same_path(spark, monkeypatch):
+    a, b = np.random.default_rng(9).normal(size=(2, 6001)).cumsum(axis=1).round(1)
+    matched, cost = warping.warp(a[:300], b[:200])
+    with monkeypatch.context() as patch:
+        patch.setattr(warping, "GRID_CELLS", 500)
+        in_pieces = warping.warp(a[:300], b[:200])
+    assert (list(in_pieces[0]), in_pieces[1]) == (list(matched), cost)
+    rows = collected(warp_pairs(panel_of(spark, A=a, B=a), pair_table(spark, ("A", "B")), False))
+    assert len(rows) == 6001 and rows.path_cost.max() == pytest.approx(0, abs=1e-6)
+
+
+def test_a_series_that_stops_early_takes_no_more_passes(spark, at_scale, monkeypatch):
+    x = np.where(np.arange(10_000) < 500, np.arange(10_000) % 17, np.nan)
+    x[-3:] = 4
+    rows, passes = series_table(spark, GONE=x, SHORT=range(9)), []
+    whole = collected(Series.of(rows).add(ema("x", 5)).frame)
+    monkeypatch.setattr(recurrences, "save_state", lambda f: passes.append(f) or save_state(f))
+    with at_scale(200):
+        assert_same(Series.of(rows).add(ema("x", 5)).frame, whole)
+    assert len(passes) == 2
+    assert [row[0] for row in passes[0].select("_group.series.symbol").collect()] == ["GONE"] * 50
+
+
+def test_the_copies_of_one_heavy_row_are_made_in_many_tasks(spark):
+    rows = spark.sql("SELECT explode(array('HOT', 'COLD')) AS symbol, 7 AS payload")
+    links = spark.range(900).selectExpr("id", "IF(id < 2, 'COLD', 'HOT') AS symbol")
+    copies = collected(relay(rows, links, "symbol").selectExpr("*", "spark_partition_id() AS at"))
+    assert_same(copies, rows.join(links, "symbol"), ["id"])
+    assert copies["at"].value_counts(normalize=True).max() < 0.5
 
 
 def test_rules_must_be_row_wise_conditions_on_features(spark):
     valid = ["RSI > 1 and price is not distinct from mid", "price / 0 > 1 -- never", "true"]
+    valid += ["rsi < 30 /* go with trend */", "rsi < length('select it\\'s values') -- table"]
     invalid = [
         *(None, " ", "price", "price >", "symbol = 'X'", "price > 0) OR (rsi > 0", "price > 0 x"),
         *("max(price) > 1", "lag(price) OVER (ORDER BY rsi) > 1", "rand() > 0.5"),
         *("price > (SELECT 1)", "explode(array(true))", "price > 0 & rsi > 0"),
+        "'--' = '' OR price > (SELECT 1)",
     ]
     problems = check_strategies(spark, [Strategy(str(rule), rule) for rule in valid + invalid])
     assert [strategy.enter_expr for strategy, problem in problems.items() if not problem] == valid
@@ -221,6 +257,19 @@ def test_exit_wins_and_any_number_of_strategies_runs(spark):
     assert run_strategies(rows, []).isEmpty()
 
 
+def test_rules_divide_by_zero_without_touching_the_session(spark):
+    before, rows = spark.conf.getAll, Series.of(series_table(spark, A=range(3)))
+    signals = run_strategies(rows, [Strategy("s", "2 / X > 1")]).orderBy("ts")
+    assert [row.signal for row in signals.collect()] == [0, 1, 0]
+    assert spark.conf.getAll == before and signals.sparkSession is spark
+
+
+def test_a_range_of_indicators_bounds_its_scan(market, capsys):
+    plan = plan_of(indicators.indicators_for_range(market.spark, market.folder), capsys)
+    scans = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert scans and all("GreaterThanOrEqual(open_time,1654041600000)" in scan for scan in scans)
+
+
 def test_day_bounds_and_columns_reach_the_scan(market, capsys):
     raw = bars.opened_on_days(market.read("raw_bars"), date(2022, 4, 1), date(2022, 4, 1))
     plan = plan_of(bars.merge_raw_bars(raw).select("symbol", "ts", "open"), capsys)

@@ -12,8 +12,9 @@ from barloom.queries.bars import time_key_audit
 from barloom.sources.components import Components, save_components
 from barloom.sources.market_csv import parse_market_csv, read_csv_lines
 from barloom.sources.storage import publish, publish_once, read_latest
-from barloom.sources.strategies import load_strategies, with_validity
-from barloom.sources.tables import read_source, table_path
+from barloom.sources.strategies import load_strategies, save_strategies, with_validity
+from barloom.sources.tables import SCHEMAS, read_source, table_path
+from barloom.trading.rules import Strategy, valid_strategies
 from tests.market import FIRST, SECOND, write_rows
 from tests.tables import assert_same, collected
 
@@ -47,6 +48,19 @@ def test_a_load_replaces_only_its_days(raw_table, tmp_path):
     assert load_bar_table(revised, str(tmp_path), date(2030, 1, 1)).bars.count() == 4
 
 
+def test_a_day_that_the_source_has_lost_is_emptied_until_it_returns(raw_table, tmp_path):
+    rows = [raw_row("A", datetime(2022, 4, day), "1") for day in (1, 2, 3)]
+
+    def days_after(source, *bounds):
+        bars = load_bar_table(raw_table(source), str(tmp_path), *bounds).bars
+        return sorted(row.ts.day for row in bars.collect())
+
+    assert days_after(rows) == [1, 2, 3]
+    assert days_after(rows[:1], date(2022, 4, 1), date(2022, 4, 2)) == [1, 3]
+    assert days_after(rows[:1], date(2022, 4, 3)) == [1]
+    assert days_after(rows) == [1, 2, 3]
+
+
 def test_a_refresh_leaves_earlier_days_and_can_be_repeated(raw_table, tmp_path):
     late, stored = datetime(2022, 5, 1), str(tmp_path / "stored")
     rows = [
@@ -95,6 +109,12 @@ def test_an_empty_strategy_store_loads_as_no_strategies(spark, tmp_path):
     assert with_validity(load_strategies(spark, str(tmp_path))).isEmpty()
 
 
+def test_a_rule_that_ends_in_a_comment_survives_the_store(spark, tmp_path):
+    written = Strategy("dip", "rsi < 30 -- dip")
+    save_strategies(spark.createDataFrame([written], SCHEMAS["strategies"]), str(tmp_path))
+    assert valid_strategies(load_strategies(spark, str(tmp_path))) == [written]
+
+
 def test_the_audit_rejects_files_without_a_time_column(spark, tmp_path):
     spark.sql("SELECT 'A' AS coin").write.parquet(table_path(tmp_path, "raw_bars"))
     with pytest.raises(ValueError, match="open_time"):
@@ -120,3 +140,14 @@ def test_command_line_runs_jobs_and_queries(spark, market, tmp_path, monkeypatch
     assert [path.name for path in tmp_path.glob("bars/day=*")] == ["day=2022-06-04"]
     main(["--data", market.folder, "query", "time_key_audit", "--output", f"{tmp_path}/audit"])
     assert spark.read.parquet(f"{tmp_path}/audit").count() == len(market.expected("time_key_audit"))
+
+
+@pytest.mark.parametrize("source_format", ["csv", "json"])
+def test_command_line_loads_other_formats(spark, raw_table, tmp_path, monkeypatch, source_format):
+    monkeypatch.setattr("barloom.cli.build_session", lambda: spark)
+    raw = raw_table([raw_row("007", datetime(2022, 4, 1), price) for price in ("1,5", "2")])
+    raw.write.format(source_format).option("header", True).save(f"{tmp_path}/raw")
+    source = ["--source", f"{tmp_path}/raw", "--source-format", source_format]
+    main(["--data", str(tmp_path), *source, "load", "--path", f"{tmp_path}/bars"])
+    loaded = spark.read.parquet(f"{tmp_path}/bars").orderBy("open").select("symbol", "ts", "open")
+    assert loaded.collect() == [("007", datetime(2022, 4, 1), price) for price in (None, 2)]
