@@ -30,6 +30,7 @@ from barloom.llm.arrays import (
 from barloom.llm.batches import list_column, map_groups, packed_rows, text_chunks, unpacked_rows
 from barloom.llm.tables import one_per_id, rows_for, settle
 from barloom.llm.words import LOWER_CASE, WORD_PATTERN, Words, set_digests
+from barloom.operators.columns import union_all
 from barloom.session import broadcast_if_small
 
 # Tokens beyond this many commonest count as equally rare. Any one order gives the same result.
@@ -137,41 +138,63 @@ class PrefixJoin:
         """The lines that have an earlier match, given the signatures of all distinct ones.
 
         First each line is verified against its most promising candidate within its own blocks.
-        That settles nearly all. Lines whose candidate failed, or that have not met all blocks of a
-        crowded token, are then held against every line that posts any of their tokens.
+        That settles nearly all. A line that has further candidates, or has not met all blocks of a
+        crowded token, is then held against every line of fitting size that posts those tokens.
         """
         crowded = broadcast_if_small(self._crowded_tokens(lines))
-        postings = _postings(lines).join(crowded, "token", "left").fillna({"blocks": 1})
-        postings = postings.withColumn("block", F.pmod(F.xxhash64("token", *LINE), "blocks"))
+
+        def in_blocks(some: DataFrame) -> DataFrame:
+            sized = self._postings(some).join(crowded, "token", "left").fillna({"blocks": 1})
+            return sized.withColumn("block", F.pmod(F.xxhash64("token", *LINE), "blocks"))
+
+        postings = in_blocks(lines)
         nearest = self._candidates(postings, F.xxhash64("token", "block"), F.lit(True), True)
-        nearest = settle(nearest.groupBy(LINE).agg(F.min(_earlier()).alias("of")))
+        has_more = (F.min(_earlier()) != F.max(_earlier())).alias("has_more")
+        nearest = settle(nearest.groupBy(LINE).agg(F.min(_earlier()).alias("of"), has_more))
         matched = settle(self._verified(nearest, texts))
 
-        unsure = postings.where("blocks > 1").select(LINE).unionByName(nearest.select(LINE))
-        unsure = settle(unsure.distinct().join(matched, LINE, "left_anti"))
+        doubts = union_all([postings.where("blocks > 1").select(LINE), nearest.where("has_more")])
+        unsure = doubts.groupBy(LINE).agg(F.max("has_more").alias("has_more"))
+        unsure = settle(unsure.join(matched, LINE, "left_anti"))
         if not (how_many := unsure.count()):
             return matched
-        asking = _postings(lines.join(broadcast_if_small(unsure, how_many), LINE, "left_semi"))
-        rest = settle(self._all_candidates(settle(asking), postings, crowded))
+        asking = in_blocks(lines.join(broadcast_if_small(unsure, how_many), LINE))
+        asking = settle(asking.where("has_more OR blocks > 1").drop("has_more"))
+        rest = settle(self._all_candidates(asking, postings))
         return matched.unionByName(settle(self._verified(rest, texts)))
 
+    def _postings(self, lines: DataFrame) -> DataFrame:
+        """One row per line and posted ``token``, with the largest partner size in ``reach``.
+
+        If a posted token is the first that two lines share, the tokens after it bound their
+        overlap, and so the partner's size. That is the positional filter; at place 0 it is the
+        length filter.
+        """
+        top, bottom = self.threshold.as_integer_ratio()
+        placed = lines.select("*", F.posexplode("prefix").alias("place", "token"))
+        reach = F.expr(f"(size - place) * {top + bottom}L div {top} - size")
+        return placed.withColumn("reach", reach).drop("prefix", "place")
+
     def _crowded_tokens(self, lines: DataFrame) -> DataFrame:
         every = max(min(LOAD_SAMPLE, self.block_rows // LOAD_SAMPLE), 1)
-        sample = _postings(lines.where(F.pmod(F.xxhash64(*LINE), F.lit(every)) == 0))
+        sample = self._postings(lines.where(F.pmod(F.xxhash64(*LINE), F.lit(every)) == 0))
         blocks = F.ceil(F.count("*") * every / self.block_rows).alias("blocks")
         return sample.groupBy("token").agg(blocks).where("blocks > 1")
 
-    def _all_candidates(
-        self, asking: DataFrame, postings: DataFrame, crowded: DataFrame
-    ) -> DataFrame:
+    def _all_candidates(self, asking: DataFrame, postings: DataFrame) -> DataFrame:
         """Each block of a token's asking lines meets each block of all its lines."""
-        turns = asking.groupBy("token").agg(F.ceil(F.count("*") / self.block_rows).alias("turns"))
-        turns = broadcast_if_small(turns)
-        offering = postings.join(turns, "token").withColumn("asks", F.lit(False))
-        offering = offering.withColumn("turn", F.expr("explode(sequence(0, turns - 1))"))
-        asking = asking.join(crowded, "token", "left").fillna({"blocks": 1}).join(turns, "token")
-        asking = asking.withColumns({"turn": F.pmod(F.xxhash64(*LINE), "turns"), "asks": F.lit(True)})
-        asking = asking.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+        demand = asking.groupBy("token").agg(
+            F.ceil(F.count("*") / self.block_rows).alias("turns"),
+            F.min("size").alias("least_size"),
+            F.max("reach").alias("most_reach"),
+        )
+        demand = broadcast_if_small(demand)
+        offering = postings.join(demand, "token").where("size <= most_reach AND least_size <= reach")
+        offering = offering.selectExpr("*", "false AS asks", "explode(sequence(1, turns)) AS turn")
+        asking = asking.join(demand, "token").drop("block").selectExpr(
+            *("*", "true AS asks", "pmod(xxhash64(doc_id, line_no), turns) + 1 AS turn"),
+            "explode(sequence(0, blocks - 1)) AS block",
+        )
         cell = F.xxhash64("token", "block", "turn")
         pairs = self._candidates(offering.unionByName(asking), cell, F.col("asks"), False)
         return pairs.select(*LINE, _earlier().alias("of")).distinct()
@@ -179,7 +202,7 @@ class PrefixJoin:
     def _candidates(
         self, postings: DataFrame, cell: Column, asks: Column, nearest_only: bool
     ) -> DataFrame:
-        columns = [*LINE, "size", "place", "bitmap", cell.alias("cell"), asks.alias("asks")]
+        columns = [*LINE, "size", "reach", "bitmap", cell.alias("cell"), asks.alias("asks")]
         pair_up = partial(self._pair_up, nearest_only)
         return map_groups(postings.select(columns), "cell", pair_up, f"{CANDIDATES}, apart bigint")
 
@@ -254,7 +277,10 @@ class PrefixJoin:
         return tokens, np.bincount(members >> 32, minlength=len(lines))
 
     def _pair_up(self, nearest_only: bool, postings: pa.RecordBatch) -> pa.RecordBatch:
-        """For each asking line, the earlier lines of its cell that pass all filters."""
+        """For each asking line, the earlier lines of its cell that pass all filters.
+
+        With ``nearest_only``, just the nearest two: one to verify, one to show that there are more.
+        """
         widths = pc.binary_length(postings["bitmap"])
         bands = (postings.filter(pc.equal(widths, width)) for width in widths.unique())
         return pa.concat_batches([self._pair_up_band(nearest_only, band) for band in bands])
@@ -271,7 +297,8 @@ class PrefixJoin:
             pairs = np.stack([later, earlier, apart])[:, wanted]
             if nearest_only:
                 pairs = pairs[:, np.argsort(pairs[0] << 32 | pairs[2])]
-                pairs = pairs[:, run_heads(pairs[0])]
+                heads = run_heads(pairs[0])
+                pairs = pairs[:, heads | np.roll(heads, 1)]
             found.append(pairs)
         later, earlier, apart = np.hstack(found)
         return pa.record_batch(
@@ -287,15 +314,13 @@ class PrefixJoin:
     def _filtered_pairs(self, postings: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         """Row pairs that the length, positional and bitmap filters let through, none wrongly.
 
-        If a posted token is the first that two lines share, the tokens after it bound their
-        overlap, and so the size of the partner: the posting's reach. At place 0 that is the length
-        filter. Bitmaps differ in no more bits than the sets do in tokens.
+        Two bitmaps differ in no more bits than their sets do in tokens.
         """
-        top, bottom = self.threshold.numerator, self.threshold.denominator
-        size, place = (postings[name].to_numpy().astype(np.int64) for name in ("size", "place"))
+        top, bottom = self.threshold.as_integer_ratio()
+        size = postings["size"].to_numpy().astype(np.int64)
         cell = run_heads(postings["cell"].to_numpy()).cumsum() << 32
         order = np.argsort(cell + size, kind="stable")
-        reach = np.minimum((size - place) * (top + bottom) // top - size, (1 << 32) - 1)[order]
+        reach = np.minimum(postings["reach"].to_numpy(), (1 << 32) - 1)[order]
         size, lanes = size[order], unpacked_rows(postings["bitmap"], np.uint64).T[:, order].copy()
         for small, large in following_pairs(np.searchsorted(cell + size, cell + reach, "right")):
             within = np.flatnonzero(size[small] <= reach[large])
@@ -307,10 +332,6 @@ class PrefixJoin:
             yield order[small[near]], order[large[near]], apart[near]
 
 
-def _postings(lines: DataFrame) -> DataFrame:
-    return lines.select(*LINE, "size", "bitmap", F.posexplode("prefix").alias("place", "token"))
-
-
 def _earlier() -> Column:
     return F.struct("apart", "earlier_doc", "earlier_line")
 
