@@ -138,7 +138,9 @@ def canonical_turns(
                 fitting = (name for name in layouts if all(r.fits(paths) for r in layouts[name]))
                 chosen[shape] = next(fitting, None)
             shapes.append(shape)
-            turns.append([one for rule in layouts.get(chosen[shape], ()) for one in rule.turns(record)])
+            rules = layouts.get(chosen[shape], ())
+            turns.append([turn for rule in rules for turn in rule.turns(record)])
         return {"fingerprint": shapes, "layout": [chosen[s] for s in shapes], "turns": turns}
 
-    return annotate(records, f"fingerprint string, layout string, turns {TURNS_TYPE}", convert, keep)
+    fields = f"fingerprint string, layout string, turns {TURNS_TYPE}"
+    return annotate(records, fields, convert, keep)

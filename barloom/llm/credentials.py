@@ -32,7 +32,9 @@ class Detector:
     """A pattern for one part of a credential, in the syntax that RE2 and ``re`` share.
 
     Matches are leftmost and do not overlap. Afterwards, those are dropped whose value, the group
-    ``value`` or else the whole match, does not fully match ``accept``.
+    ``value`` or else the whole match, does not fully match ``accept``. A match of a detector that
+    is not ``in_links`` is dropped inside an endpoint: a long path looks like a key, but must not
+    vouch for the link that holds it.
     """
 
     kind: str
@@ -40,6 +42,7 @@ class Detector:
     pattern: str
     accept: str = ".*"
     weak: bool = True
+    in_links: bool = True
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         """The accepted matches, in code points."""
@@ -67,7 +70,7 @@ DETECTORS = (
     Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{14,}", weak=False),
     Detector("hex", SECRET, "[0-9a-f]{16,}", weak=False),
     Detector("password", SECRET, _setting(_PASSWORD_NAMES, _BARE_VALUE), _NO_PLACEHOLDER + ".{4,}"),
-    Detector("opaque", SECRET, "[A-Za-z0-9+/_-]{24,}={0,2}", _MIXED_CHARACTERS),
+    Detector("opaque", SECRET, "[A-Za-z0-9+/_-]{24,}={0,2}", _MIXED_CHARACTERS, in_links=False),
     Detector("url_login", SECRET, r"//[^\s/:@]+:(?P<value>[^\s/@]+)@", _NO_PLACEHOLDER + ".+"),
     Detector("account", IDENTIFIER, _setting(_ID_NAMES, _BARE_VALUE), _NO_PLACEHOLDER + ".+"),
     Detector("key_id", IDENTIFIER, r"\b(?:ASIA[A-Z0-9]{16}|AC[0-9a-f]{32})\b"),
@@ -127,19 +130,19 @@ def _candidates(text: str, detectors: Sequence[Detector]) -> Iterator[dict]:
     """The matches in order of start, without the weak ones that only repeat another."""
     breaks = [match.start() for match in SCOPE_BREAK.finditer(text)]
     parts = [
-        {"kind": found.kind, "role": found.role, "weak": found.weak, "start": start, "end": end}
-        for found in detectors
-        for start, end in found.spans(text)
+        vars(detector) | {"start": start, "end": end}
+        for detector in detectors
+        for start, end in detector.spans(text)
     ]
     parts.sort(key=itemgetter("start"))
-    strong = _by_role([part for part in parts if not part["weak"]])
+    strong, links = _by_role([p for p in parts if not p["weak"]]), _by_role(parts)[ENDPOINT]
     reached = dict.fromkeys(COMPLEMENTS, 0)
     for part in parts:
-        role, start, end = part["role"], part["start"], part["end"]
-        if part["weak"] and (start < reached[role] or strong[role].touching(start + 1, end - 1)):
-            continue
-        reached[role] = max(reached[role], end)
-        yield part | {"scope": bisect_right(breaks, start)}
+        role, start, inside = part["role"], part["start"], (part["start"] + 1, part["end"] - 1)
+        is_repeat = part["weak"] and (start < reached[role] or strong[role].touching(*inside))
+        if not is_repeat and (part["in_links"] or not links.touching(*inside)):
+            reached[role] = max(reached[role], part["end"])
+            yield part | {"scope": bisect_right(breaks, start)}
 
 
 def _by_role(parts: Sequence[dict]) -> dict[str, _Intervals]:
@@ -148,13 +151,6 @@ def _by_role(parts: Sequence[dict]) -> dict[str, _Intervals]:
 
 def _linked(parts: Sequence[dict], reach: int) -> Iterator[dict]:
     """Join one scope's parts to their complements, and drop the weak ones that find none."""
-    endpoints = _by_role(parts)[ENDPOINT]
-    # A long path in a link looks like a key, but must not vouch for the link that holds it.
-    parts = [
-        part
-        for part in parts
-        if part["kind"] != "opaque" or not endpoints.touching(part["start"] + 1, part["end"] - 1)
-    ]
     by_role = _by_role(parts)
     for part in parts:
         window = part["start"] - reach, part["end"] + reach

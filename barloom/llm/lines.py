@@ -96,11 +96,12 @@ def _without_others(docs: DataFrame) -> DataFrame:
         }
     )
     left = F.array_except(F.transform("text", lambda _, no: no), "removed_lines")
-    return marked.withColumn("text", F.array_join(F.transform(left, lambda no: F.get("text", no)), "\n"))
+    staying = F.transform(left, lambda no: F.get("text", no))
+    return marked.withColumn("text", F.array_join(staying, "\n"))
 
 
 def _commonest_tokens(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending hashes and counts of at most ``RANKED_TOKENS`` tokens, counted over all texts."""
+    """Ascending hashes of at most ``RANKED_TOKENS`` tokens, graded by their count in all texts."""
     partial_counts = texts.select("text").mapInArrow(_count_tokens, "token bigint, n bigint")
     counts = partial_counts.repartition("token").groupBy("token").agg(F.sum("n").alias("n"))
     counts = settle(counts.where("n > 1").selectExpr("token", "int(4 * log2(n)) AS grade"))
@@ -189,7 +190,8 @@ class PrefixJoin:
             F.max("reach").alias("most_reach"),
         )
         demand = broadcast_if_small(demand)
-        offering = postings.join(demand, "token").where("size <= most_reach AND least_size <= reach")
+        fitting = "size <= most_reach AND least_size <= reach"
+        offering = postings.join(demand, "token").where(fitting)
         offering = offering.selectExpr("*", "false AS asks", "explode(sequence(1, turns)) AS turn")
         asking = asking.join(demand, "token").drop("block").selectExpr(
             *("*", "true AS asks", "pmod(xxhash64(doc_id, line_no), turns) + 1 AS turn"),
@@ -228,8 +230,8 @@ class PrefixJoin:
                 np.bincount(keys >> 32, minlength=count)
                 for keys in (members, sorted_distinct(members))
             )
-            shared, wanted = in_both_sets - in_union, self.threshold
-            yield pairs.select(LINE).filter(shared * wanted.denominator >= in_union * wanted.numerator)
+            top, bottom = self.threshold.as_integer_ratio()
+            yield pairs.select(LINE).filter((in_both_sets - in_union) * bottom >= in_union * top)
 
     def signatures(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per line with a word: its set's digest, size, parity bitmap and rarest tokens.
@@ -246,7 +248,8 @@ class PrefixJoin:
             lowest, own = np.searchsorted(BAND_LIMITS, [least, sizes])
             for band in range(own.max() + 1):
                 rows = np.flatnonzero((sizes > 0) & (lowest <= band) & (band <= own))
-                members, posted = tokens[ranges(starts[rows], sizes[rows])], (sizes - least + 1)[rows]
+                members = tokens[ranges(starts[rows], sizes[rows])]
+                posted = sizes[rows] - least[rows] + 1
                 prefix = tokens[ranges(starts[rows], posted)] ^ np.uint64(band)
                 yield pa.record_batch(
                     {
@@ -291,7 +294,7 @@ class PrefixJoin:
         found = [np.empty((3, 0), np.int64)]
         for one, other, apart in self._filtered_pairs(postings):
             same_doc = doc_ids[one] == doc_ids[other]
-            after = np.where(same_doc, line_nos[one] > line_nos[other], doc_ids[one] > doc_ids[other])
+            after = (doc_ids[one] > doc_ids[other]) | same_doc & (line_nos[one] > line_nos[other])
             later, earlier = np.where(after, one, other), np.where(after, other, one)
             wanted = asks[later] & ~(same_doc & (line_nos[one] == line_nos[other]))
             pairs = np.stack([later, earlier, apart])[:, wanted]

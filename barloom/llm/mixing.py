@@ -31,7 +31,7 @@ class Mixture:
     converged: bool
 
     def sample(self) -> DataFrame:
-        """The mixed corpus: each document as often as it was drawn, with ``copy`` counted from 1."""
+        """The mixed corpus: each document as often as it was drawn, numbered by ``copy``."""
         drawn = self.docs.where("copies > 0")
         return drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 

@@ -18,7 +18,9 @@ GIVEN_NAMES = {
         " Peter Pierre Richard Robert Stefan Thomas William Wolfgang"
     ).split(),
     ("cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей".split(),
+    ("cyrillic", "male"): (
+        "Александр Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей"
+    ).split(),
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
     ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος".split(),
 }
@@ -42,7 +44,9 @@ PATTERNS = {
 }
 _TITLE, _GIVEN = rf"(?:{'|'.join(TITLES)})\.? ", f"(?:{'|'.join(NAME_LISTS)})"
 _WORD = re.compile(r"[^\W\d_]+")
-_FULL_NAME = re.compile(rf"\b(?:(?:{_TITLE})+(?:{_GIVEN} )*|(?:{_GIVEN} )+)[^\W\d_]+(?:-[^\W\d_]+)?")
+_BEFORE_SURNAME = rf"\b(?:(?:{_TITLE})+(?:{_GIVEN} )*|(?:{_GIVEN} )+)"
+_SURNAME = r"[^\W\d_]{1,64}"
+_FULL_NAME = re.compile(f"{_BEFORE_SURNAME}{_SURNAME}(?:-{_SURNAME})?")
 
 # Every text that holds personal data matches this, so RE2 can pass over all others at once.
 HINT = f"[0-9@]|[A-Fa-f]::?[A-Fa-f]|{_TITLE}|{_GIVEN}"

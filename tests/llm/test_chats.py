@@ -34,11 +34,12 @@ def test_ordinary_text_is_not_escaped_and_overlapping_marks_are_refused():
 def test_every_layout_gives_the_same_turns(spark):
     messages = [{"role": role, "content": text} for role, text in EXCHANGE]
     speakers = [{"from": "human", "value": "Hi?"}, {"from": "gpt", "value": "Hello."}]
+    in_parts = [{"role": role, "parts": [{"text": text}]} for role, text in EXCHANGE]
     records = {
-        "messages": {"messages": [messages[0], {"role": "assistant", "content": [{"text": "Hello."}]}]},
+        "messages": {"messages": [messages[0], messages[1] | {"content": [{"text": "Hello."}]}]},
         "message_list": messages,
         "speakers": {"conversations": speakers, "id": 7},
-        "parts": {"contents": [{"role": role, "parts": [{"text": text}]} for role, text in EXCHANGE]},
+        "parts": {"contents": in_parts},
         "turns": {"turns": [{"role": role, "text": text} for role, text in EXCHANGE]},
         "instruction": {"instruction": "Hi?", "input": "", "output": "Hello."},
         "instruction_response": {"instruction": "Hi?", "response": "Hello."},

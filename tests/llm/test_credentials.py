@@ -9,11 +9,9 @@ from barloom.llm.credentials import COMPLEMENTS, scan_credentials
 from tests.llm.corpus import by_id, table
 
 ACCESS_ID, OPAQUE_KEY = "AKIA" + "MADEUP" * 3, "MadeUp0Key/" * 4
+NAMES = "password|passwd|secret|token|api_?key"
 STRONG = {
-    "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""",
-        12,
-    ),
+    "assign": (rf"""(?ai)({NAMES})["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""", 12),
     "access": ("()(AKIA[A-Z0-9]+)", 18),
     "hex": ("()([0-9a-f]+)", 16),
 }
@@ -76,7 +74,8 @@ def test_strong_findings_are_always_reported(spark):
     texts = ["".join(rng.choices([*pieces, "0a1b2c3d"], k=40)) for _ in range(300)]
     texts.append(f"{ACCESS_ID} pwd=tulip7 " * 5000)
     for row in scan_credentials(table(spark, texts)).collect():
-        assert [(f.kind, f.start, f.end) for f in row.findings if not f.weak] == strong_spans(row.text)
+        strong = [(found.kind, found.start, found.end) for found in row.findings if not found.weak]
+        assert strong == strong_spans(row.text)
 
 
 def test_report_on_supplied_documents(given, supplied_texts):

@@ -21,7 +21,8 @@ def model(spark):
 
 def test_shares_and_language_sets_are_recovered(spark, model):
     rng = random.Random(6)
-    recipes = [{"ka": 300}, {"ka": 300, "sh": 100}, {"sh": 200, "ru": 100, "ka": 40}, {"ru": 90_000}]
+    recipes = [{"ka": 300}, {"ka": 300, "sh": 100}, {"sh": 200, "ru": 100, "ka": 40}]
+    recipes.append({"ru": 90_000})
     parts = [{lang: prose(rng, n, TONGUES[lang]) for lang, n in one.items()} for one in recipes]
     rows = by_id(identify_languages(table(spark, [" ".join(p.values()) for p in parts]), model))
     assert model.languages == ("ka", "ru", "sh")

@@ -15,7 +15,7 @@ def plain_removal(texts: dict, threshold: str) -> dict:
         removed, left = [], []
         for number, line in enumerate((text or "").split("\n")):
             own = frozenset(line.encode().lower().split())
-            if own and any(bottom * len(own & other) >= top * len(own | other) for other in earlier):
+            if own and any(bottom * len(own & old) >= top * len(own | old) for old in earlier):
                 removed.append(number)
             else:
                 left.append(line)

@@ -11,7 +11,8 @@ from barloom.llm.mixing import mix_domains
 from tests.llm.corpus import prose, table
 
 MARKERS = {"code": "def return {} ==", "law": "court whereas hereby §", "news": "said today mayor"}
-SOFT = DomainClassifier(("a", "b"), (0.0, 0.0), {"ay": (1.5, 0.0), "bee": (0.0, 1.5), "be": (0, 1.0)})
+SOFT_WEIGHTS = {"ay": (1.5, 0.0), "bee": (0.0, 1.5), "be": (0.0, 1.0)}
+SOFT = DomainClassifier(("a", "b"), (0.0, 0.0), SOFT_WEIGHTS)
 
 
 def marked(rng, domain):
@@ -32,7 +33,8 @@ def test_held_out_domains_are_predicted_and_reach_their_targets(spark):
     classifier = fit_domain_classifier(examples)
     truth = rng.choices(list(MARKERS), [1, 2, 7], k=600)
     weights = {"code": 5, "law": 3, "news": 2, "absent": 4}
-    mixture = mix_domains(table(spark, [marked(rng, d) for d in truth]), classifier, weights, 50_000)
+    docs = table(spark, [marked(rng, domain) for domain in truth])
+    mixture = mix_domains(docs, classifier, weights, 50_000)
     rows = mixture.docs.collect()
     right = [classifier.domains[np.argmax(row.posterior)] == truth[row.doc_id] for row in rows]
     assert np.mean(right) > 0.98 and mixture.converged

@@ -56,7 +56,8 @@ def test_pairs_right_at_the_threshold_reach_the_recall_and_none_below_it_links(s
         return [" ".join(common + [f"{number}{side}{n}" for n in range(5)]) for side in "ab"]
 
     texts = [text for number in range(2000) for text in pair(number, 40 if number < 1500 else 39)]
-    dropped = group_near_duplicates(table(spark, texts), shingle_words=1).where("NOT kept").collect()
+    groups = group_near_duplicates(table(spark, texts), shingle_words=1)
+    dropped = groups.where("NOT kept").collect()
     assert all(row.component_id == row.doc_id - 1 < 3000 for row in dropped)
     assert len(dropped) >= 0.999 * 1500
 

@@ -56,8 +56,8 @@ def test_repeats_equal_brute_force(spark, monkeypatch):
 def test_each_limit_rejects_on_its_own(spark):
     rng = random.Random(2)
     long, short = prose(rng, 201), prose(rng, 20)
-    texts = [prose(rng, 500), f"{long} {prose(rng, 2000)} {long}", f"{short} x {short}", "a " * 300_000]
-    rows = by_id(judge_repetition(table(spark, [*texts, None]), keep=["doc_id"]))
+    texts = [prose(rng, 500), f"{long} {prose(rng, 2000)} {long}", f"{short} x {short}"]
+    rows = by_id(judge_repetition(table(spark, [*texts, "a " * 300_000, None]), keep=["doc_id"]))
     assert [rows[number].passed for number in range(5)] == [True, False, False, False, True]
     assert rows[1].covered_fraction < 0.3 and rows[2].longest_repeat == 20
     assert rows[3].longest_repeat == 299_999

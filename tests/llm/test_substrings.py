@@ -48,7 +48,7 @@ def texts():
     return dict(zip(rng.sample(range(-300, 300), len(made)), made)) | {2**62: passage}
 
 
-@for_all(st.lists(st.tuples(st.integers(0, 2), st.text("\0ab", min_size=3, max_size=3)), max_size=40))
+@for_all(st.lists(st.tuples(st.integers(0, 2), st.text("\0ab", min_size=3, max_size=3))))
 def test_multikey_quicksort_ranks_rows(rows):
     keys = [(group, b"7 bytes" + text.encode()) for group, text in rows]
     matrix = np.array([list(text) for _, text in keys], np.uint8).reshape(-1, 10)

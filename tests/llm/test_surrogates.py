@@ -88,7 +88,8 @@ def test_any_characters_in_a_name_or_address_keep_the_length(name, local):
 
 def test_the_key_alone_decides_across_documents(spark, monkeypatch):
     monkeypatch.setattr(batches, "CHUNK_BYTES", 10)
-    docs = table(spark, ["é 192.0.2.17", "plain é 12 words", None, "word " * 300_000 + "192.0.2.17"])
+    long = "word " * 300_000 + "192.0.2.17"
+    docs = table(spark, ["é 192.0.2.17", "plain é 12 words", None, long])
     one, other = (by_id(replace_personal_data(docs, key)) for key in (b"one", b"other"))
     assert one[0].entities[0].surrogate == one[3].entities[0].surrogate
     assert one[0].text != other[0].text
