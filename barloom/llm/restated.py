@@ -11,7 +11,7 @@ NEAR_DUPLICATE_GROUPS = f"""
     WITH RECURSIVE shingles AS (
         SELECT DISTINCT doc_id, unnest(list_transform(
             range(greatest(len(words) - 1, least(len(words), 1))),
-            n -> array_to_string(words[n + 1 : n + 2], ' ')
+            lambda n: array_to_string(words[n + 1 : n + 2], ' ')
         )) AS shingle
         FROM (SELECT doc_id, {_WORDS} AS words FROM documents WHERE text IS NOT NULL)
     ), sized AS (
@@ -53,7 +53,10 @@ SIMILAR_LINES = f"""
     )
     SELECT doc_id, count(line_no) AS n_lines, count(*) FILTER (removed) AS n_removed,
         coalesce(string_agg(line_no, ',' ORDER BY line_no) FILTER (removed), '') AS removed_lines,
-        string_agg(judged.text, chr(10) ORDER BY line_no) FILTER (NOT removed) AS text
+        coalesce(
+            string_agg(judged.text, chr(10) ORDER BY line_no) FILTER (NOT removed),
+            if(count(line_no) > 0, '', NULL)
+        ) AS text
     FROM documents LEFT JOIN judged USING (doc_id)
     GROUP BY doc_id
 """
