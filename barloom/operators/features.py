@@ -97,29 +97,37 @@ def smooth_bands(period: int = BAND_PERIOD) -> Calculation:
     ]
 
 
-def build_features(panel: Panel, columns: Collection[str] = FEATURES) -> Series:
-    """The chosen features on every panel row, beside ``basket`` and the ``filled`` price.
-
-    The recursive features need one Arrow pass. The long frames ride along in it, because Spark
-    would aggregate each of them afresh on every row. Returns and differences follow as window
-    functions, which leaves the table partitioned for whatever windows come next.
-    """
-    wanted = set(columns)
-    in_arrow = {
+def recursive_features() -> dict[tuple[str, ...], Calculation]:
+    """The features that recurrences and row-wise steps give, by their columns."""
+    return {
         ("rsi",): relative_strength("filled"),
         ("beta_avg",): basket_beta(),
         BANDS: smooth_bands(),
         DIRECTIONAL: channel_direction(),
         **{(name,): mean_price(period) for period, name in zip(PERIODS, MEANS)},
     }
-    in_windows = {
+
+
+def window_features() -> dict[tuple[str, ...], Calculation]:
+    """The features that read one earlier row each, by their columns."""
+    return {
         RETURNS: returns("filled"),
         DIFFERENCES[: len(PERIODS)]: differences("volume"),
         DIFFERENCES[len(PERIODS) :]: differences("trades"),
     }
+
+
+def build_features(panel: Panel, columns: Collection[str] = FEATURES) -> Series:
+    """The chosen features on every panel row, beside ``basket`` and the ``filled`` price.
+
+    The recursive features need one Arrow pass. The long frames ride along in it, because Spark
+    would aggregate each of them afresh on every row. Returns and differences follow as window
+    functions, which leaves the table partitioned for whatever windows come next.
+    """
+    wanted = set(columns)
     measures = [x for x in MEASURES if x == "price" or any(c.startswith(x) for c in wanted)]
     series = panel.series().select("basket", *measures).add(forward_fill("price", "filled"))
-    for group in (in_arrow, in_windows):
+    for group in (recursive_features(), window_features()):
         series = series.add(*(steps for names, steps in group.items() if wanted & set(names)))
     return series.select("basket", "filled", *(f"{finite(c)} AS {c}" for c in columns))
 

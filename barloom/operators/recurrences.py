@@ -5,6 +5,7 @@ from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -79,6 +80,32 @@ def run_whole(
     return narrow.groupBy(*keys).applyInArrow(extend, _result_schema(frame, keep, added))
 
 
+def run_by_day(frame: DataFrame, steps: Sequence[Recurrence]) -> DataFrame:
+    """Add all outputs to each coin's rows, going on from a saved ``state`` and saving it daily.
+
+    Rows without a ``day`` are earlier ones, and the last of them brings the state. The caller has
+    to bound the rows of one coin.
+    """
+    added = [name for step in steps for name in step.outputs]
+    keep = frame.columns
+
+    def extend(rows: pa.Table) -> pa.Table:
+        rows = in_order(rows, ["ts"])
+        earlier = rows[: rows["day"].null_count]
+        states, blank = _handed_state(earlier[-1:]), np.full(len(earlier), np.nan)
+        results = [_result(earlier, dict.fromkeys(added, blank), keep, added)]
+        for day in rows["day"].drop_null().unique():
+            of_day = rows.filter(pc.equal(rows["day"], day))
+            outputs, closings = _advance(steps, of_day, states)
+            states = [old if new is None else new for new, old in zip_longest(closings, states)]
+            saved = pa.array([None] * (len(of_day) - 1) + [states], rows["state"].type)
+            marked = of_day.set_column(keep.index("state"), "state", saved)
+            results.append(_result(marked, outputs, keep, added))
+        return pa.concat_tables(results)
+
+    return frame.groupBy("symbol").applyInArrow(extend, _result_schema(frame, keep, added))
+
+
 def run_in_blocks(
     frame: DataFrame,
     keys: Sequence[str],

@@ -129,6 +129,11 @@ class DayTable:
         rows = rows.where(~F.col("day").isin(list(map(_day_of_file, withdrawn))))
         return (rows if days is None else rows.where(F.col("day").isin(list(days)))).drop("day")
 
+    def days(self) -> list[date]:
+        """The days that have been written, in order, from the names of their folders alone."""
+        folders = matching_paths(self.spark, f"{self.path}/day=*")
+        return [_day_of_file(f"{folder}/") for folder in folders]
+
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that ``rows`` covers."""
         replace_partitions(with_columns(rows, {"day": day_of("ts")}), self.path, ["day"])
