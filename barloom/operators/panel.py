@@ -43,6 +43,12 @@ class Panel:
         """Parse, merge and align raw bars."""
         return cls.from_bars(merge_raw_bars(raw), quote)
 
+    @classmethod
+    def of_prices(cls, raw: DataFrame, quote: str = DOLLAR_QUOTE) -> Self:
+        """The same without volumes and trades, which are then neither read, parsed nor stored."""
+        blank = dict.fromkeys(MEASURES[1:], "double(NULL)")
+        return cls.from_bars(with_columns(merge_raw_bars(raw), blank), quote)
+
     @classmethod
     def from_bars(cls, merged: DataFrame, quote: str = DOLLAR_QUOTE) -> Self:
         """Align merged bars. A bar's price is its open."""

@@ -30,4 +30,4 @@ def training_edges(panel: Panel, watchlists: DataFrame, period: str | None = Non
 
 def write_lead_lag_graph(raw: DataFrame, watchlists: DataFrame, path: str) -> DataFrame:
     """Go from raw bars to a new snapshot of the edge table."""
-    return publish(training_edges(Panel.from_raw(raw), watchlists), path)
+    return publish(training_edges(Panel.of_prices(raw), watchlists), path)

@@ -1,6 +1,6 @@
 """The starting points that many queries share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from barloom.operators.bars import bar_series
 from barloom.operators.panel import Panel
@@ -13,6 +13,11 @@ def read_panel(spark: SparkSession, data_dir: str) -> Panel:
     return Panel.from_raw(read_table(spark, data_dir, "raw_bars"))
 
 
+def read_prices(spark: SparkSession, data_dir: str) -> Panel:
+    """That panel with nothing but its prices."""
+    return Panel.of_prices(read_table(spark, data_dir, "raw_bars"))
+
+
 def read_bars(spark: SparkSession, data_dir: str, *fields: str) -> Series:
     """Some fields of every coin's complete bars. Frames count bars, whatever time lies between."""
     return bar_series(read_table(spark, data_dir, "raw_bars")).select(*fields)

@@ -12,7 +12,7 @@ from barloom.operators.panel import Panel
 from barloom.operators.spectral import filter_series, synchrony
 from barloom.operators.warping import warp_pairs
 from barloom.plans.features import training_edges, write_lead_lag_graph
-from barloom.queries.inputs import read_panel
+from barloom.queries.inputs import read_prices
 from barloom.session import run_folder
 from barloom.sources.tables import read_table
 
@@ -20,7 +20,7 @@ PROFILE_LAGS = range(-2880, 2881, 64)
 
 
 def _panel_and_pairs(spark: SparkSession, data_dir: str) -> tuple[Panel, DataFrame]:
-    panel = read_panel(spark, data_dir)
+    panel = read_prices(spark, data_dir)
     return panel, listed_pairs(panel, read_table(spark, data_dir, "coin_pairs"))
 
 
@@ -32,7 +32,7 @@ def lead_lag_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leader_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coins whose features each coin's models use, and how many train rows they share."""
-    panel = read_panel(spark, data_dir)
+    panel = read_prices(spark, data_dir)
     edges = training_edges(panel, read_table(spark, data_dir, "watchlists"))
     sources = feature_sources(panel.symbols, edges)
     return with_shared_rows(sources, panel, Splits.ending(panel.last_ts).in_train)
@@ -40,7 +40,7 @@ def leader_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_leader_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's five strongest leaders in the whole market, without comparing every pair."""
-    panel = read_panel(spark, data_dir)
+    panel = read_prices(spark, data_dir)
     return search_leaders(panel, Splits.ending(panel.last_ts).in_train)
 
 
