@@ -7,7 +7,7 @@ from barloom.functions.numbers import NAN, NEAR_ZERO, when_present
 from barloom.indicators.cycles import mama
 from barloom.indicators.parameters import check_periods, check_range
 from barloom.indicators.smoothing import smoothed, smoothed_from, without_first
-from barloom.operators.steps import Calculation, together
+from barloom.operators.steps import Calculation, rows_so_far, together
 
 # The adaptive average's smoothing constants: those of 2-row and 30-row exponential averages.
 KAMA_FASTEST, KAMA_SLOWEST = 2 / 3, 2 / 31
@@ -162,15 +162,33 @@ def variable_period_average(
     check_range("shortest", shortest, 2, longest)
     kind, period = Average(kind), f"_{name}_period"
     bounded = when_present(f"int(least(greatest({periods}, {shortest}), {longest}))", periods)
-    if kind is Average.SMA:
-        frame = f"_{name}_frame"
-        total = f"aggregate(slice({frame}, -{period}, {period}), 0D, (sum, one) -> sum + one)"
+    if kind is Average.MAMA:
+        any_period = moving_average(x, longest, f"_{name}_any", kind)
+        return [*any_period, {name: when_present(f"_{name}_any", periods)}]
+    if not kind.is_recursive:
+        frame, (weight, divisor) = f"_{name}_frame", _frame_weights(kind, period)
+        terms = f"transform(slice({frame}, -{period}, {period}), (one, i) -> one * {weight})"
+        mean = f"aggregate({terms}, 0D, (sum, one) -> sum + one) / {divisor}"
         return [
             {period: bounded, frame: over_last(f"collect_list(coalesce({x}, {NAN}))", longest)},
-            {name: f"IF(size({frame}) = {longest}, nanvl({total} / {period}, NULL), NULL)"},
+            {name: f"IF(size({frame}) = {longest}, nanvl({mean}, NULL), NULL)"},
         ]
+    # Each period's average is seeded just in time for the longest one's first value.
     options = {rows: f"_{name}_over_{rows}" for rows in range(shortest, longest + 1)}
-    start = kind.warm_up(longest)
-    averages = (moving_average(x, rows, column, kind, start) for rows, column in options.items())
+    seen, start = f"_{name}_seen", kind.warm_up(longest)
+    late = {
+        f"{column}_late": f"IF({seen} > {start - kind.warm_up(rows)}, {x}, NULL)"
+        for rows, column in options.items()
+    }
+    averages = (moving_average(f"{options[n]}_late", n, options[n], kind) for n in options)
     chosen = f"array({', '.join(options.values())})[{period} - {shortest}]"
-    return [{period: bounded}, *together(*averages), {name: chosen}]
+    return [{period: bounded, seen: rows_so_far(x)}, late, *together(*averages), {name: chosen}]
+
+
+def _frame_weights(kind: Average, rows: str) -> tuple[str, str]:
+    """SQL for the weight of value ``i``, counted from 0 at the oldest, and for the weights' sum."""
+    return {
+        Average.SMA: ("1", rows),
+        Average.WMA: ("(i + 1)", f"({rows} * ({rows} + 1L) div 2)"),
+        Average.TRIMA: (f"least(i + 1, {rows} - i)", f"(({rows} + 1) div 2 * ({rows} div 2 + 1))"),
+    }[kind]

@@ -11,8 +11,9 @@ from barloom.indicators.catalog import default_period, indicator
 from barloom.indicators.parameters import LONGEST_PERIOD
 from barloom.operators.bars import TEXT_FIELDS
 from barloom.operators.columns import stack, union_all, with_columns
+from barloom.operators.joins import fan_out
 from barloom.operators.series import Series
-from barloom.session import broadcast_if_small
+from barloom.session import fits_broadcast, materialize
 from barloom.sources.storage import empty_table
 
 # The one-input, one-output indicators that a request may name, with their shortest periods.
@@ -61,8 +62,12 @@ def requested_indicators(bars: Series, requests: DataFrame) -> DataFrame:
     values = union_all(
         [empty_table(requests.sparkSession, VALUES_SCHEMA), *(_compute(bars, b) for b in batches)]
     )
-    asked = broadcast_if_small(valid.select("request_id", "signature"))
-    return values.join(asked, "signature").select("request_id", "symbol", "ts", "value")
+    asked = materialize(valid.select("request_id", "signature"))
+    if fits_broadcast(requests.sparkSession, asked.count()):
+        answered = values.join(asked.hint("broadcast"), "signature")
+    else:
+        answered = fan_out(values, asked, "signature")
+    return answered.select("request_id", "symbol", "ts", "value")
 
 
 def _compute(bars: Series, wanted: Sequence[Row]) -> DataFrame:
