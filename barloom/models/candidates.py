@@ -7,12 +7,14 @@ from typing import Self
 from urllib.parse import quote
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from barloom.functions.numbers import position_of_max
 from barloom.functions.text import literal, literals
@@ -51,13 +53,16 @@ class CandidateRows(ModelRows):
     """
 
     estimators: Mapping[str, Estimator | None] = field(default_factory=dict)
-    pipelines: dict[tuple, PipelineModel] = field(default_factory=dict)
+    pipelines: dict[tuple, JavaObject] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame, candidates: Mapping[str, Candidate | None]) -> Self:
         """A candidate that is None stands for MLlib models that are only loaded."""
         others = {name: one for name, one in candidates.items() if not isinstance(one, Learner)}
-        learners = {n: PREPARATION if n in others else c.with_scaling() for n, c in candidates.items()}
+        learners = {
+            name: PREPARATION if name in others else one.with_scaling()
+            for name, one in candidates.items()
+        }
         return replace(super().of(rows, learners), estimators=others)
 
     def on(self, rows: DataFrame) -> Self:
@@ -107,7 +112,7 @@ class CandidateRows(ModelRows):
 
         def read(key: tuple) -> None:
             newest = matching_paths(models.sparkSession, f"{_place(path, key)}/v[0-9]*")[-1]
-            self.pipelines[key] = PipelineModel.load(newest)
+            self.pipelines[key] = PipelineModel.load(newest)._to_java()
 
         self._side_by_side(read, self._mllib_keys(models))
 
@@ -174,26 +179,30 @@ def _place(path: str, key: tuple) -> str:
     return f"{path}/coin={quote(key[0], safe='')}/horizon={key[1]}"
 
 
-def _fit(estimator: Estimator, rows: DataFrame, classes: list[int]) -> PipelineModel:
-    """Fit on the classes' positions. An SVM knows only two, so it takes each against the rest."""
-
-    def fit(label: str, count: int, stage: int) -> object:
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": count}}
-        labelled = with_columns(rows, {"label": f"double({label})"}).withMetadata("label", nominal)
-        model = estimator.copy().fit(labelled).setPredictionCol("")
-        if model.hasParam("probabilityCol"):
-            return model.setRawPredictionCol("").setProbabilityCol(f"scores_{stage}")
-        return model.setRawPredictionCol(f"scores_{stage}")
-
-    if isinstance(estimator, LinearSVC) and len(classes) > 2:
-        return PipelineModel([fit(f"target = {k}", 2, stage) for stage, k in enumerate(classes)])
-    position = f"array_position(array({', '.join(map(str, classes))}), target) - 1"
-    return PipelineModel([fit(position, max(len(classes), 2), 0)])
+def _fit(estimator: Estimator, rows: DataFrame, classes: list[int]) -> JavaObject:
+    """Fit on the classes' positions. An SVM knows only two, so it takes each against the rest.
 
-
-def _scored(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
+    The ``PipelineModel`` stays in the JVM: wrapping a forest for Python visits each of its trees.
+    """
+    count, listed = len(classes), ", ".join(map(str, classes))
+    labels = [f"array_position(array({listed}), target) - 1"]
+    if isinstance(estimator, LinearSVC) and count > 2:
+        labels, count = [f"target = {number}" for number in classes], 2
+    stages, nominal = [], {"ml_attr": {"type": "nominal", "num_vals": max(count, 2)}}
+    for place, label in enumerate(labels):
+        name, scores = f"label_{place}", f"scores_{place}"
+        rows = rows.select("*", F.expr(f"double({label})").alias(name, metadata=nominal))
+        stage = estimator.copy().setLabelCol(name).setPredictionCol("").setRawPredictionCol(scores)
+        if stage.hasParam("probabilityCol"):
+            stage.setRawPredictionCol("").setProbabilityCol(scores)
+        stages.append(stage)
+    return Pipeline(stages=stages)._to_java().fit(rows._jdf)
+
+
+def _scored(pipeline: JavaObject, rows: DataFrame) -> DataFrame:
     """Add ``scores``, one for each class that the pipeline was fitted on."""
-    names = [f"scores_{stage}" for stage in range(len(pipeline.stages))]
-    arrays = pipeline.transform(rows).withColumns({name: vector_to_array(name) for name in names})
+    scored = DataFrame(pipeline.transform(rows._jdf), rows.sparkSession)
+    names = [name for name in scored.columns if name.startswith("scores_")]
+    arrays = scored.withColumns({name: vector_to_array(name) for name in names})
     against_rest = f"array({', '.join(f'{name}[1]' for name in names)})"
     return with_columns(arrays, {"scores": names[0] if len(names) == 1 else against_rest})

@@ -1,8 +1,8 @@
 """Compare any MLlib classifiers on one coin and horizon, with folds in time order.
 
-The sweep fits its six kinds of model for all coins at once. This is the way to try others, such
-as a random forest or a linear SVM, on a single experiment. MLlib's own ``CrossValidator`` does
-not serve, because it would fit on rows that come after those it validates on.
+This is for trying classifiers on rows that you have prepared yourself; ``plans.comparison`` does
+the same from raw bars for every coin. MLlib's own ``CrossValidator`` does not serve, because it
+would fit on rows that come after those it validates on.
 """
 
 from collections.abc import Mapping

@@ -133,7 +133,8 @@ class ModelRows:
             rows = rows.where(f"{self._is_whole('inputs')} = {whole}")
         block = f"(row_no - {self.first_row}) div {self._block_size('inputs')} AS block"
         # Coins differ much in cost, so extra partitions even out the load.
-        return rows.selectExpr("*", block).repartition(4 * task_count(rows.sparkSession), *BLOCK_KEY)
+        partitions = 4 * task_count(rows.sparkSession)
+        return rows.selectExpr("*", block).repartition(partitions, *BLOCK_KEY)
 
     def _beside(
         self, blocks: DataFrame, task: Callable, schema: str, models: DataFrame, **options

@@ -93,7 +93,7 @@ def ridge(penalty: float = 1.0) -> Learner:
     return Learner([CLASS_MEANS, Pass(_within_scatter, solve)], _margins)
 
 
-def logistic(most_passes: int = 1000, tolerance: float = 1e-6) -> Learner:
+def logistic(most_passes: int = 1000, tolerance: float = 1e-11) -> Learner:
     """Softmax regression with half the squared weights as penalty, by L-BFGS (Nocedal, 1980).
 
     The search starts from the class shares and takes the inputs' scatter as its first guess of the

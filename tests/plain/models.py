@@ -7,11 +7,11 @@ from barloom.models.passes import Sample
 from barloom.operators.features import FEATURES
 
 
-def fit_alone(learner, x, y, categorical=None):
-    """Run a learner's passes on one sample, without Spark."""
-    model = {"_categorical": np.zeros(len(x)) if categorical is None else categorical}
-    sample = Sample(x, y)
-    for step in learner.with_scaling().passes:
+def fit_alone(learner, x, y, categorical=None, prepared=False):
+    """Run a learner's passes on one sample, without Spark; ``prepared`` inputs are not scaled."""
+    model, sample = {"fill": np.zeros(len(x)), "scale": np.ones(len(x))}, Sample(x, y)
+    model["_categorical"] = np.zeros(len(x)) if categorical is None else categorical
+    for step in (learner if prepared else learner.with_scaling()).passes:
         if step.update(model, step.summarise(sample, model)):
             break
     return model
