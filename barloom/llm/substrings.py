@@ -74,7 +74,7 @@ def remove_repeated_substrings(
     repeats = settle(buckets.mapInArrow(sorter.compare, REPEATS))
 
     undecided = repeats.where("window IS NOT NULL")
-    holders = undecided.groupBy("window").agg(F.min("doc_id").alias("first_holder"))
+    holders = settle(undecided.groupBy("window").agg(F.min("doc_id").alias("first_holder")))
     across = undecided.join(holders, "window").where("doc_id > first_holder")
     removed = repeats.where("window IS NULL").unionByName(across.drop("first_holder"))
     span = F.shiftleft("start", 32) + F.col("end")

@@ -22,7 +22,9 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 def settle(frame: DataFrame) -> DataFrame:
     """Checkpoint ``frame`` and free the shuffles that led to it, which nothing needs any more.
 
-    Spark would keep them until it happens to collect garbage, on top of the next step's.
+    Spark would keep them until it happens to collect garbage, on top of the next step's. Totals
+    are also settled before they are joined back to their rows: Spark splits a join's hot keys only
+    if no aggregate shares its stage.
     """
     stored = materialize(frame)
     frame.rdd.cleanShuffleDependencies(blocking=True)
