@@ -1,6 +1,8 @@
 """A naive Bayes classifier of texts into domains, fitted and applied in Spark SQL alone."""
 
+import json
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,20 +10,30 @@ from pyspark.sql import functions as F
 
 from barloom.session import materialize
 
-# Runs of letters, of digits and of signs: junk shows in its signs as abuse does in its words.
-TERM_PATTERN = r"\p{L}+|\p{N}+|[^\p{L}\p{N}\s]+"
+# Runs of letters, of digits and of signs: junk shows in its signs as abuse does in its words. A
+# run of letters stands for its first five, so that the forms of one word count together.
+TERM_PATTERN = r"(\p{L}{1,5}|\p{N}+|[^\p{L}\p{N}\s]+)(?:(?<=\p{L})\p{L}+)?"
 MAX_DOMAINS = 64
 SMOOTHING = 0.5
+THINNING_ROUNDS = 3
 
 # A term is a feature only if its odds differ this much between two domains. Weaker ones, such as
 # the common words of a language, come in droves that naive Bayes would take for independent.
 MIN_ODDS_RATIO = 10
 
+# With few labels no term may stand out beyond chance; the likeliest are then better than none.
+MIN_FEATURES = 8
+
+
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """A constant array, built in one call where ``lit`` would take one for each element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
 
 def terms_of(text: Column) -> Column:
     """A text's terms in lower case; none for NULL."""
     plain = F.lower(F.coalesce(text.cast("string"), F.lit("")))
-    return F.regexp_extract_all(plain, F.lit(TERM_PATTERN), 0)
+    return F.regexp_extract_all(plain, F.lit(TERM_PATTERN), 1)
 
 
 @dataclass(frozen=True)
@@ -34,8 +46,8 @@ class DomainClassifier:
 
     def posteriors(self, terms: Column) -> Column:
         """The probabilities of ``domains``, given an array of terms."""
-        features = F.lit(list(self.weights)).cast("array<string>")
-        table = F.lit([list(row) for row in self.weights.values()]).cast("array<array<double>>")
+        features = array_literal(list(self.weights), "string")
+        table = array_literal(list(self.weights.values()), "array<double>")
 
         def add_evidence(scores: Column, term: Column) -> Column:
             row = F.element_at(table, F.array_position(features, term).cast("int"))
@@ -51,39 +63,39 @@ class DomainClassifier:
             )
 
         present = F.array_intersect(terms, features)
-        priors = F.lit(list(self.priors)).cast("array<double>")
-        return F.aggregate(present, priors, add_evidence, normalised)
+        return F.aggregate(present, array_literal(self.priors, "double"), add_evidence, normalised)
 
 
 def fit_domain_classifier(labelled: DataFrame, max_features: int = 256) -> DomainClassifier:
     """Fit on rows ``(text, domain)``, where a domain may be a source, a topic or a grade.
 
     The model is Bernoulli naive Bayes on the terms whose presence tells most about the domain.
-    Rows with a NULL text or domain are ignored, and repeated rows count once. Without any rows,
-    the classifier has no domains.
+    Rows with a NULL text or domain are ignored, and repeated rows and near copies count about
+    once. Without any rows, the classifier has no domains.
     """
     rows = labelled.select(F.col("text").cast("string"), F.col("domain").cast("string")).dropna()
-    sample = materialize(rows.distinct())
+    sample = materialize(_without_near_copies(rows))
     sizes = dict(sample.groupBy("domain").count().orderBy("domain").take(MAX_DOMAINS + 1))
     if len(sizes) > MAX_DOMAINS:
         raise ValueError(f"a classifier holds at most {MAX_DOMAINS} domains")
     if len(sizes) < 2:
         return DomainClassifier(tuple(sizes), (0.0,) * len(sizes), {})
 
-    present = sample.select("domain", F.explode(F.array_distinct(terms_of(F.col("text")))))
+    present = sample.select("domain", F.explode("terms").alias("term"))
     having = F.array(*(F.count_if(F.col("domain") == domain) for domain in sizes))
-    counts = present.toDF("domain", "term").groupBy("term").agg(having.alias("having"))
+    counts = present.groupBy("term").agg(having.alias("having"))
     totals = list(sizes.values())
     log_odds = F.zip_with(
         "having", F.lit(totals), lambda n, of: F.log((n + SMOOTHING) / (of - n + SMOOTHING))
     )
     evidence = _g_statistic(F.col("having"), totals)
     rated = counts.select("term", log_odds.alias("log_odds"), evidence.alias("evidence"))
-    beyond_chance = F.col("evidence") >= 2 * (len(sizes) - 1) * math.log(sum(totals))
     strong = F.array_max("log_odds") - F.array_min("log_odds") >= math.log(MIN_ODDS_RATIO)
-    best = rated.where(beyond_chance & strong).orderBy(F.desc("evidence"), "term")
+    best = rated.where(strong).orderBy(F.desc("evidence"), "term").take(max_features)
+    chance = 2 * (len(sizes) - 1) * math.log(sum(totals))
+    beyond_chance = sum(row.evidence >= chance for row in best)
 
-    weights = {row.term: tuple(row.log_odds) for row in best.take(max_features)}
+    weights = {row.term: tuple(row.log_odds) for row in best[: max(beyond_chance, MIN_FEATURES)]}
     priors = (
         math.log(size) - sum(math.log1p(math.exp(odds[place])) for odds in weights.values())
         for place, size in enumerate(totals)
@@ -91,6 +103,23 @@ def fit_domain_classifier(labelled: DataFrame, max_features: int = 256) -> Domai
     return DomainClassifier(tuple(sizes), tuple(priors), weights)
 
 
+def _without_near_copies(rows: DataFrame) -> DataFrame:
+    """Each ``domain`` with the distinct ``terms`` of its texts, thinned by MinHash.
+
+    The words of one much-copied text would otherwise all pass for signs of its domain. Each round
+    keeps one of the texts that share their least hash of three terms in a row.
+    """
+    split = rows.select("domain", terms_of(F.col("text")).alias("terms"))
+    triples = "transform(terms, (term, i) -> xxhash64(term, get(terms, i + 1), get(terms, i + 2)))"
+    hashed = split.selectExpr("domain", "array_distinct(terms) AS terms", f"{triples} AS triples")
+    turns = range(THINNING_ROUNDS)
+    least = (f"array_min(transform(triples, one -> xxhash64(one, {turn})))" for turn in turns)
+    kept = hashed.selectExpr("domain", f"struct(array({', '.join(least)}) AS keys, terms) AS row")
+    for turn in turns:
+        kept = kept.groupBy("domain", F.col("row.keys")[turn]).agg(F.min("row").alias("row"))
+    return kept.select("domain", "row.terms")
+
+
 def _g_statistic(having: Column, sizes: list[int]) -> Column:
     """The likelihood-ratio statistic for a term being as common in one domain as in any other."""
     overall = sum(having[place] for place in range(len(sizes))) / sum(sizes)

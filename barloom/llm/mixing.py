@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import quoted
-from barloom.llm.domains import DomainClassifier, terms_of
+from barloom.llm.domains import DomainClassifier, array_literal, terms_of
 from barloom.session import save_state
 
 log = logging.getLogger(__name__)
@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 POSTERIOR_DECIMALS = 4
 STEPS_PER_SAVE = 10
 
+# Fitting gives up when the steps between two saves take less than this share off the loss.
+LEAST_PROGRESS = 0.01
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -65,36 +68,18 @@ def mix_domains(
         raise ValueError("weights must not be negative")
     scored = _scored(docs, classifier, seed, docs.columns if keep is None else keep)
     # Documents with equal posteriors take equal steps, so they are fitted as one.
-    groups = scored.groupBy("posterior").agg(F.sum("n_tokens").alias("n_tokens"))
-    groups = save_state(groups.withColumn("rate", F.lit(1.0)))
-    supply = _domain_totals(groups, F.col("rate"), len(classifier.domains))
+    groups = save_state(scored.groupBy("posterior").agg(F.sum("n_tokens").alias("n_tokens")))
+    supply = _domain_totals(groups, F.lit(1.0), len(classifier.domains))
 
     shares = [weights.get(name, 0.0) * (held > 0) for name, held in zip(classifier.domains, supply)]
     total = sum(supply) if total_tokens is None or not any(shares) else total_tokens
     targets = [total * share / sum(shares) for share in shares] if any(shares) else supply
     start = total / sum(supply) if any(shares) else 1.0
-    steps, expected = [], [start * held for held in supply]
-    groups, saved = groups.withColumn("rate", F.lit(start)), 0
-
-    def near(totals: Sequence[float], others: Sequence[float], slack: float) -> bool:
-        return all(abs(one - other) <= slack * total for one, other in zip(totals, others))
-
-    # Weighting each squared error by 1 / supply, and each rate by its tokens, bounds the loss's
-    # curvature by 1. Full steps then never overshoot, and sure memberships need just one.
-    while not near(expected, targets, tolerance) and len(steps) < max_steps:
-        errors = (target - reached for target, reached in zip(targets, expected))
-        steps.append([error / held if held else 0.0 for error, held in zip(errors, supply)])
-        rate, before = _rate_after(steps[saved:], F.col("rate")), expected
-        expected = _domain_totals(groups, rate, len(supply))
-        if near(expected, before, tolerance / max_steps):
-            break
-        if len(steps) % STEPS_PER_SAVE == 0:
-            groups, saved = save_state(groups.withColumn("rate", rate)), len(steps)
-
-    converged = near(expected, targets, tolerance)
+    steps, expected = _descend(groups, start, supply, targets, tolerance * total, max_steps)
+    converged = _within(expected, targets, tolerance * total)
     if not converged:
         log.warning("after %d steps, domains expect %s tokens of %s", len(steps), expected, targets)
-    rated = scored.withColumn("rate", _rate_after(steps, F.lit(start)))
+    rated = scored.withColumn("rate", _replay(steps, F.lit([start, start]))[0])
     rated = rated.withColumn("copies", F.floor(F.col("rate") + F.col("copies")))
     by_domain = (dict(zip(classifier.domains, totals)) for totals in (targets, expected))
     return Mixture(rated, *by_domain, converged)
@@ -117,15 +102,54 @@ def _scored(
     return save_state(with_terms.withColumns(dict(zip(added, values))).select(*own, *added))
 
 
-def _rate_after(steps: Sequence[Sequence[float]], start: Column) -> Column:
-    """Apply gradient steps in turn, projecting onto rates that are not negative after each."""
-
-    def descend(rate: Column, step: Column) -> Column:
-        pulls = F.zip_with("posterior", step, lambda share, pull: share * pull)
-        return F.greatest(F.lit(0.0), F.aggregate(pulls, rate, lambda total, pull: total + pull))
+def _descend(
+    groups: DataFrame,
+    start: float,
+    supply: Sequence[float],
+    targets: Sequence[float],
+    slack: float,
+    max_steps: int,
+) -> tuple[list[list[float]], list[float]]:
+    """Accelerated projected-gradient steps (Beck and Teboulle, 2009), and the totals they reach.
 
-    literal = F.lit([list(step) for step in steps]).cast("array<array<double>>")
-    return F.aggregate(literal, start, descend)
+    A step is its momentum, then a pull per domain. Weighting each squared error by 1 / supply, and
+    each rate by its tokens, bounds the loss's curvature by 1. Full steps then never overshoot, and
+    sure memberships need just one. The momentum starts afresh whenever the loss has risen.
+    """
+    scales = [1 / held if held else 0.0 for held in supply]
+    before = reached = [start * held for held in supply]
+    groups = groups.withColumn("rates", F.lit([start, start]))
+    steps, losses, streak = [], [], 0
+    while not _within(reached, targets, slack) and len(steps) < max_steps:
+        losses.append(sum(w * (aim - now) ** 2 for w, aim, now in zip(scales, targets, reached)))
+        streak = streak + 1 if steps and losses[-1] < losses[-2] else 0
+        if steps and len(steps) % STEPS_PER_SAVE == 0:
+            if losses[-1] > (1 - LEAST_PROGRESS) * losses[-1 - STEPS_PER_SAVE]:
+                break
+            rates = _replay(steps[-STEPS_PER_SAVE:], F.col("rates"))
+            groups = save_state(groups.withColumn("rates", rates))
+        momentum, unsaved = streak / (streak + 3), len(steps) % STEPS_PER_SAVE + 1
+        ahead = (now + momentum * (now - then) for now, then in zip(reached, before))
+        steps.append([momentum, *(w * (aim - at) for w, aim, at in zip(scales, targets, ahead))])
+        rate = _replay(steps[-unsaved:], F.col("rates"))[0]
+        before, reached = reached, _domain_totals(groups, rate, len(supply))
+    return steps, reached
+
+
+def _replay(steps: Sequence[Sequence[float]], rates: Column) -> Column:
+    """Move a rate and its predecessor through steps, projecting onto rates of 0 or more."""
+
+    def advance(pair: Column, step: Column) -> Column:
+        ahead = pair[0] + step[0] * (pair[0] - pair[1])
+        pulls = F.transform("posterior", lambda share, place: share * step[place + 1])
+        moved = F.aggregate(pulls, ahead, lambda total, pull: total + pull)
+        return F.array(F.greatest(F.lit(0.0), moved), pair[0])
+
+    return F.aggregate(array_literal(steps, "array<double>"), rates, advance)
+
+
+def _within(totals: Sequence[float], targets: Sequence[float], slack: float) -> bool:
+    return all(abs(total - target) <= slack for total, target in zip(totals, targets))
 
 
 def _domain_totals(groups: DataFrame, rate: Column, domains: int) -> list[float]:

@@ -8,7 +8,7 @@ from barloom.llm import queries
 from barloom.llm.domains import DomainClassifier, fit_domain_classifier
 from barloom.llm.grades import GRADE_WEIGHTS
 from barloom.llm.mixing import mix_domains
-from tests.llm.corpus import prose, table
+from tests.llm.corpus import edited, prose, table
 
 MARKERS = {"code": "def return {} ==", "law": "court whereas hereby §", "news": "said today mayor"}
 SOFT_WEIGHTS = {"ay": (1.5, 0.0), "bee": (0.0, 1.5), "be": (0.0, 1.0)}
@@ -42,15 +42,29 @@ def test_held_out_domains_are_predicted_and_reach_their_targets(spark):
     assert totals == pytest.approx([25_000, 15_000, 10_000], abs=5)
 
 
+def test_a_much_copied_text_lends_its_domain_no_features(spark):
+    rng = random.Random(19)
+    copied = prose(rng, 150, "zu wo qi fa")
+    labelled = [(marked(rng, domain), domain) for domain in MARKERS for _ in range(80)]
+    labelled += [(edited(rng, copied, 3), "news") for _ in range(120)]
+    classifier = fit_domain_classifier(table(spark, labelled, "text string, domain string"))
+    assert set(classifier.weights) == {word[:5] for word in " ".join(MARKERS.values()).split()}
+
+
 def test_rates_equal_projected_gradient_descent_on_single_documents(soft_docs):
-    mixture = mix_domains(soft_docs, SOFT, {"a": 0.25, "b": 0.75}, tolerance=2e-3)
+    mixture = mix_domains(soft_docs, SOFT, {"a": 0.2, "b": 0.8})
     rows = mixture.docs.orderBy("doc_id").collect()
     assert rows[-1].posterior == [0.5, 0.5]
     assert max(row.posterior[0] for row in rows) == round(1 / (1 + math.exp(-1.5)), 4)
     shares, tokens = np.array([r.posterior for r in rows]), np.array([r.n_tokens for r in rows])
-    rates, targets = np.ones(len(rows)), tokens.sum() * np.array([0.25, 0.75])
-    while np.abs(errors := targets - (rates * tokens) @ shares).max() > 2e-3 * tokens.sum():
-        rates = np.maximum(rates + shares @ (errors / (tokens @ shares)), 0)
+    rates, targets = np.ones(len(rows)), tokens.sum() * np.array([0.2, 0.8])
+    earlier, streak, last_loss, supply = rates, 0, 0, tokens @ shares
+    while np.abs(errors := targets - (rates * tokens) @ shares).max() > 1e-4 * tokens.sum():
+        loss = (errors**2 / supply).sum()
+        streak, last_loss = (streak + 1) * (loss < last_loss), loss
+        ahead = rates + streak / (streak + 3) * (rates - earlier)
+        gradient = shares @ (((ahead * tokens) @ shares - targets) / supply)
+        earlier, rates = rates, np.maximum(ahead - gradient, 0)
     assert mixture.converged and rates.min() == 0
     assert [row.rate for row in rows] == pytest.approx(rates)
     assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) for row in rows)
