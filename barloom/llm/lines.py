@@ -79,25 +79,32 @@ def remove_similar_lines(
     first = F.min(F.struct(*LINE, "size", "bitmap", "prefix")).alias("first")
     distinct = settle(signed.groupBy("digest_a", "digest_b", "band").agg(first).select("first.*"))
     staying = distinct.select(LINE).join(join.later_matches(distinct, texts), LINE, "left_anti")
-    staying = staying.groupBy("doc_id").agg(F.collect_list("line_no").alias("removed_lines"))
+    staying = staying.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed_lines"))
     return _without_others(docs.drop("removed_lines", "n_lines").join(staying, "doc_id", "left"))
 
 
 def _without_others(docs: DataFrame) -> DataFrame:
-    """Rewrite texts, given the lines that stay in the column that will list the removed ones."""
-    lines = docs.withColumn("text", F.split("text", "\n"))
-    worded = F.transform("text", lambda line, no: F.when(line.rlike(WORD_PATTERN), no))
-    gone = F.array_except(F.array_compact(worded), F.coalesce("removed_lines", F.array()))
-    compared = F.col("doc_id").isNotNull() & F.col("text").isNotNull()
-    marked = lines.withColumns(
+    """Rewrite texts, given the lines that stay in the column that will list the removed ones.
+
+    No lambda here reads an outer array: a pushed-down filter would rebuild it for every line.
+    """
+    numbers = F.sort_array(F.coalesce("removed_lines", F.array().cast("array<int>")))
+    before = F.array_prepend(numbers, -1)
+    gaps = F.array_compact(F.zip_with(numbers, before, lambda own, last: own - last - 1))
+    stays = F.transform(gaps, lambda gap: F.array_append(F.array_repeat(F.lit(False), gap), True))
+
+    def if_staying(line: Column, listed: Column) -> Column:
+        return F.when(listed | F.isnull("doc_id") | ~line.rlike(WORD_PATTERN), line)
+
+    lines = docs.withColumn("text", F.zip_with(F.split("text", "\n"), F.flatten(stays), if_staying))
+    gone = F.array_compact(F.transform("text", lambda line, no: F.when(line.isNull(), no)))
+    return lines.withColumns(
         {
-            "removed_lines": F.when(compared, gone).otherwise(F.array()),
+            "text": F.array_join("text", "\n"),
+            "removed_lines": F.coalesce(gone, F.array()),
             "n_lines": F.coalesce(F.array_size("text"), F.lit(0)).cast("long"),
         }
     )
-    left = F.array_except(F.transform("text", lambda _, no: no), "removed_lines")
-    staying = F.transform(left, lambda no: F.get("text", no))
-    return marked.withColumn("text", F.array_join(staying, "\n"))
 
 
 def _commonest_tokens(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:

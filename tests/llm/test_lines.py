@@ -62,7 +62,8 @@ def test_a_very_long_text_loses_only_its_repeats(spark):
     rng = random.Random(14)
     distinct, wide = [f"line {number}" for number in range(50_000)], prose(rng, 20_000)
     text = "\n".join([*distinct, wide, *distinct, edited(rng, wide, 50)])
-    assert remove_similar_lines(table(spark, [text])).first().text == "\n".join([*distinct, wide])
+    cut = remove_similar_lines(table(spark, [text])).where("length(text) > 0")
+    assert cut.first().text == "\n".join([*distinct, wide])
 
 
 def test_report_on_supplied_documents(given, supplied_texts):
