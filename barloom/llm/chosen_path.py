@@ -101,7 +101,7 @@ class Forest:
         members = frontier.mapInArrow(self._branch, schema)
         is_leaf = (F.sum("weight") <= self.capacity).alias("is_leaf")
         nodes = members.groupBy("node").agg(F.count("*").alias("size"), is_leaf)
-        return settle(members.join(nodes.where("size > 1").drop("size"), "node"))
+        return settle(members.join(settle(nodes.where("size > 1").drop("size")), "node"))
 
     def _branch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A node's id alone decides its branches, so every document can walk down by itself."""
@@ -158,5 +158,5 @@ def _centres(members: DataFrame) -> DataFrame:
 def _around_pivots(members: DataFrame) -> DataFrame:
     """Name each node after its most central member; the nodes of many trees then coincide."""
     nearest = F.expr("min_by(doc_id, struct(bit_count(bits ^ centre), doc_id))").alias("pivot")
-    pivots = members.groupBy("node").agg(nearest)
+    pivots = settle(members.groupBy("node").agg(nearest))
     return members.join(pivots, "node").select("pivot", "doc_id", "weight")

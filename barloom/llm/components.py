@@ -33,7 +33,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     ).where("node <> root")
     edges = save_state(edges.distinct())
     while True:
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+        parents = save_state(edges.groupBy("node").agg(F.min("root").alias("parent")))
         joined = edges.join(parents, "node").join(parents.toDF("root", "above"), "root", "left")
         near = F.when(F.expr("root = parent"), F.col("node")).otherwise(F.col("parent"))
         far = F.coalesce("above", "root")

@@ -54,7 +54,7 @@ def group_near_duplicates(
     same_set = ["digest_a", "digest_b", "n_shingles"]
     worded = sketched.where("n_shingles > 0")
     firsts = worded.groupBy(same_set).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copies = worded.join(firsts.where("n > 1"), same_set).where("doc_id > first")
+    copies = worded.join(settle(firsts.where("n > 1")), same_set).where("doc_id > first")
     copies = settle(copies.select("doc_id", "first"))
     weight = (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight")
     originals = settle(worded.join(copies, "doc_id", "left_anti").select("doc_id", weight, "sketch"))
@@ -142,7 +142,8 @@ def _reach(threshold: float) -> int:
 def _in_blocks(members: DataFrame, keys: list[str], capacity: int) -> DataFrame:
     """Add how many ``blocks`` a member's group needs, and the member's own ``block``."""
     needed = members.groupBy(keys).agg(F.ceil(F.sum("weight") / capacity).alias("blocks"))
-    return members.join(needed, keys).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    sized = members.join(settle(needed), keys)
+    return sized.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
 
 
 def _compare_cells(width: int, threshold: Fraction, cells: pa.RecordBatch) -> pa.RecordBatch:
