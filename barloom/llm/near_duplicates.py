@@ -57,9 +57,9 @@ def group_near_duplicates(
     copies = worded.join(settle(firsts.where("n > 1")), same_set).where("doc_id > first")
     copies = settle(copies.select("doc_id", "first"))
     weight = (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight")
-    originals = settle(worded.join(copies, "doc_id", "left_anti").select("doc_id", weight, "sketch"))
+    originals = worded.join(copies, "doc_id", "left_anti").select("doc_id", weight, "sketch")
 
-    groups = settle(Forest(threshold, recall, capacity, seed).candidate_groups(originals))
+    groups = settle(Forest(threshold, recall, capacity, seed).candidate_groups(settle(originals)))
     links = _confirmed_links(groups, texts, shingle_words, threshold, capacity)
     roots = smallest_reachable(links).toDF("original", "root")
 
@@ -160,7 +160,8 @@ def _compare_cells(width: int, threshold: Fraction, cells: pa.RecordBatch) -> pa
         unite(roots, *np.nonzero(np.triu(linked, 1)))
         root[rows] = doc_ids[rows][roots]
         for pivot in np.flatnonzero(doc_ids[rows] == pivots[rows]):
-            settled[rows], ring[rows] = roots == roots[pivot], RINGS * shared[pivot] // either[pivot]
+            settled[rows] = roots == roots[pivot]
+            ring[rows] = RINGS * shared[pivot] // either[pivot]
     given = {name: cells[name] for name in ("cell", "pivot", "doc_id", "weight", "split")}
     return pa.record_batch(given | {"root": root, "settled": settled, "ring": ring})
 

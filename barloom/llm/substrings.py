@@ -327,7 +327,7 @@ def _loads(pieces: Iterable[np.ndarray], limit: int) -> Iterator[np.ndarray]:
 
 
 def _splitters(texts: DataFrame, layout: Layout, bucket_rows: int) -> np.ndarray:
-    """Evenly spaced suffixes of snippets from all over the corpus: about ``MAX_BUCKETS`` at most."""
+    """Evenly spaced suffixes of snippets from all over the texts: about ``MAX_BUCKETS`` at most."""
     windows = 4 * layout.length
     step = min(SAMPLES_PER_BUCKET, bucket_rows)
     stride = windows * bucket_rows // step
