@@ -11,15 +11,17 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import position_of_max
 from barloom.functions.text import literal, literals
+from barloom.models.boosting import boosted_trees
 from barloom.models.evaluation import fold_metrics
 from barloom.models.fitting import ModelRows
+from barloom.models.machines import LINEAR_SCORES, fit_machines
 from barloom.models.parameters import parameter_cells
 from barloom.models.passes import CLASS_MEANS, Learner
 from barloom.models.tasks import MODEL_KEY, PREDICTIONS, PREPARED, UNSEEN_SCORE
@@ -34,12 +36,12 @@ PREPARATION = Learner([CLASS_MEANS], None).with_scaling()
 SAMPLE_KEY = ["symbol", "horizon", "fold"]
 
 
-def further_candidates() -> dict[str, Estimator]:
+def further_candidates() -> dict[str, Candidate]:
     """A decision tree, a random forest and a linear SVM. MLlib needs a running session for them."""
     return {
-        "dt": DecisionTreeClassifier(maxDepth=4, seed=1),
-        "rf": RandomForestClassifier(numTrees=100, maxDepth=4, seed=1),
-        "svm": LinearSVC(maxIter=5, regParam=0.01),
+        "dt": boosted_trees(stages=1, rate=1.0, depth=5),
+        "rf": RandomForestClassifier(numTrees=100, maxDepth=3, seed=1),
+        "svm": LinearSVC(maxIter=20, regParam=0.01),
     }
 
 
@@ -47,23 +49,27 @@ def further_candidates() -> dict[str, Estimator]:
 class CandidateRows(ModelRows):
     """Model rows for candidates of both kinds.
 
-    The built-in ones are fitted for all coins in a few jobs. MLlib takes jobs of its own for each
-    model, so those run side by side, each on a folder that holds only that model's prepared rows.
-    Its fitted models stay in ``pipelines``, so callers work on a bounded batch of coins at a time.
+    The built-in ones and linear SVMs are fitted for all coins in a few jobs. Other MLlib estimators
+    take jobs of their own for each model, so those run side by side, each on a folder that holds
+    only that model's prepared rows. What they fit stays in ``pipelines``, so callers work on a
+    bounded batch of coins at a time.
     """
 
+    machines: Mapping[str, LinearSVC] = field(default_factory=dict)
     estimators: Mapping[str, Estimator | None] = field(default_factory=dict)
     pipelines: dict[tuple, JavaObject] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame, candidates: Mapping[str, Candidate | None]) -> Self:
         """A candidate that is None stands for MLlib models that are only loaded."""
+        machines = {name: one for name, one in candidates.items() if isinstance(one, LinearSVC)}
+        candidates = {**candidates, **dict.fromkeys(machines, LINEAR_SCORES)}
         others = {name: one for name, one in candidates.items() if not isinstance(one, Learner)}
         learners = {
             name: PREPARATION if name in others else one.with_scaling()
             for name, one in candidates.items()
         }
-        return replace(super().of(rows, learners), estimators=others)
+        return replace(super().of(rows, learners), machines=machines, estimators=others)
 
     def on(self, rows: DataFrame) -> Self:
         """The same candidates on one batch of the rows, without the models of any other."""
@@ -72,6 +78,8 @@ class CandidateRows(ModelRows):
     def fit(self, models: DataFrame) -> DataFrame:
         """As for the built-in candidates; an MLlib fit that fails gets its ``error`` too."""
         prepared, failures = super().fit(models), []
+        for name, svm in self.machines.items():
+            prepared = fit_machines(self, prepared, name, svm)
 
         def fit_sample(sample: Row, rows: DataFrame) -> None:
             for name in sample.names:
@@ -180,29 +188,18 @@ def _place(path: str, key: tuple) -> str:
 
 
 def _fit(estimator: Estimator, rows: DataFrame, classes: list[int]) -> JavaObject:
-    """Fit on the classes' positions. An SVM knows only two, so it takes each against the rest.
+    """A ``PipelineModel`` of the classes' positions.
 
-    The ``PipelineModel`` stays in the JVM: wrapping a forest for Python visits each of its trees.
+    It stays in the JVM, because wrapping a forest for Python visits each of its trees.
     """
-    count, listed = len(classes), ", ".join(map(str, classes))
-    labels = [f"array_position(array({listed}), target) - 1"]
-    if isinstance(estimator, LinearSVC) and count > 2:
-        labels, count = [f"target = {number}" for number in classes], 2
-    stages, nominal = [], {"ml_attr": {"type": "nominal", "num_vals": max(count, 2)}}
-    for place, label in enumerate(labels):
-        name, scores = f"label_{place}", f"scores_{place}"
-        rows = rows.select("*", F.expr(f"double({label})").alias(name, metadata=nominal))
-        stage = estimator.copy().setLabelCol(name).setPredictionCol("").setRawPredictionCol(scores)
-        if stage.hasParam("probabilityCol"):
-            stage.setRawPredictionCol("").setProbabilityCol(scores)
-        stages.append(stage)
-    return Pipeline(stages=stages)._to_java().fit(rows._jdf)
+    position = F.expr(f"array_position(array({', '.join(map(str, classes))}), target) - 1D")
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
+    labelled = rows.select("features", position.alias("label", metadata=nominal))
+    return Pipeline(stages=[estimator.copy()])._to_java().fit(labelled._jdf)
 
 
 def _scored(pipeline: JavaObject, rows: DataFrame) -> DataFrame:
     """Add ``scores``, one for each class that the pipeline was fitted on."""
     scored = DataFrame(pipeline.transform(rows._jdf), rows.sparkSession)
-    names = [name for name in scored.columns if name.startswith("scores_")]
-    arrays = scored.withColumns({name: vector_to_array(name) for name in names})
-    against_rest = f"array({', '.join(f'{name}[1]' for name in names)})"
-    return with_columns(arrays, {"scores": names[0] if len(names) == 1 else against_rest})
+    vector = "probability" if "probability" in scored.columns else "rawPrediction"
+    return scored.withColumn("scores", vector_to_array(vector))

@@ -40,12 +40,13 @@ def _total_scatter(model: Arrays, within: np.ndarray) -> tuple[np.ndarray, np.nd
     return centre, within + (offsets.T * model["counts"]) @ offsets
 
 
-def _margins(sample: Sample, model: Arrays) -> np.ndarray:
+def margins(sample: Sample, model: Arrays) -> np.ndarray:
+    """Each class's weighted sum of the inputs."""
     return model["weights"] @ inputs(sample, model) + model["intercepts"][:, None]
 
 
 def _probabilities(sample: Sample, model: Arrays) -> np.ndarray:
-    return softmax(_margins(sample, model))
+    return softmax(margins(sample, model))
 
 
 def naive_bayes() -> Learner:
@@ -90,7 +91,7 @@ def ridge(penalty: float = 1.0) -> Learner:
         model["weights"] = np.linalg.solve(scatter + penalty * np.eye(len(centre)), with_targets).T
         model["intercepts"] = 2 * counts / counts.sum() - 1 - model["weights"] @ centre
 
-    return Learner([CLASS_MEANS, Pass(_within_scatter, solve)], _margins)
+    return Learner([CLASS_MEANS, Pass(_within_scatter, solve)], margins)
 
 
 def logistic(most_passes: int = 1000, tolerance: float = 1e-11) -> Learner:

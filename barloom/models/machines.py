@@ -1,0 +1,61 @@
+"""Linear support vector machines for many models in one MLlib fit.
+
+Each model and class, taken against the rest, gets its own stretch of one long weight vector. The
+stretches share no row, so the joint loss is the sum of their own, and the number of jobs does not
+grow with the number of models.
+"""
+
+from pyspark.ml.classification import LinearSVC
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from barloom.models.fitting import ModelRows
+from barloom.models.linear import margins
+from barloom.models.parameters import pack, parameter_cells
+from barloom.models.passes import CLASS_MEANS, Learner
+from barloom.models.tasks import MODEL_KEY
+from barloom.operators.columns import with_columns
+from barloom.session import broadcast_if_small, materialize
+
+# Prepares the inputs for the fit, and scores with the weights that it finds.
+LINEAR_SCORES = Learner([CLASS_MEANS], margins)
+
+
+def fit_machines(data: ModelRows, models: DataFrame, name: str, svm: LinearSVC) -> DataFrame:
+    """Add ``weights`` and ``intercepts`` to a batch's prepared models of the candidate ``name``."""
+    spark, key = models.sparkSession, list(MODEL_KEY)
+    chosen = models.where(models["model_name"] == name).where("error IS NULL")
+    shapes = chosen.orderBy(key).selectExpr(
+        *key,
+        f"CAST({parameter_cells('classes')} AS array<int>) AS classes",
+        f"size({parameter_cells('means')}) + size({parameter_cells('classes')}) AS cells",
+        f"1 / aggregate({parameter_cells('counts')}, 0D, (sum, one) -> sum + one) AS weight",
+    )
+    if not len(shapes := shapes.toArrow()):
+        return models
+    ends = shapes["cells"].to_numpy().cumsum()
+    placed = spark.createDataFrame(shapes.append_column("until", [ends]))
+    rows = data.prepared(chosen).dropna(subset="target").join(broadcast_if_small(placed), key)
+    first = "int(until - cells + place * (size(inputs) + 1))"
+    examples = rows.selectExpr("*", "posexplode(classes) AS (place, class_no)").selectExpr(
+        *("double(target = class_no) AS label", "weight"),
+        f"""struct(
+            0Y AS type, {ends[-1]} AS size, sequence({first}, {first} + size(inputs)) AS indices,
+            array_append(inputs, 1D) AS values
+        ) AS features""",
+    )
+    # A sparse vector is stored as just this struct, but SQL has no cast between the two.
+    as_vectors = StructType.fromDDL("label double, weight double").add("features", VectorUDT())
+    joint = svm.copy().setWeightCol("weight").setFitIntercept(False).setStandardization(False)
+    joint.setRegParam(svm.getRegParam() / sum(map(len, shapes["classes"])))
+    solution = joint.fit(examples.mapInArrow(lambda same: same, as_vectors)).coefficients.toArray()
+
+    stretches = (
+        solution[end - model["cells"] : end].reshape(len(model["classes"]), -1)
+        for model, end in zip(shapes.to_pylist(), ends)
+    )
+    found = pack([{"weights": one[:, :-1], "intercepts": one[:, -1]} for one in stretches])
+    fitted = spark.createDataFrame(shapes.select(key).append_column("found", found))
+    merged = {"parameters": "nvl(concat(parameters, found), parameters)"}
+    return materialize(with_columns(models.join(fitted, key, "left"), merged).drop("found"))
