@@ -1,19 +1,23 @@
 """Which coins lead which, and whose features each coin's models use."""
 
 import logging
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions.text import literals
-from barloom.operators.blocks import number_rows
+from barloom.operators.arrays import floats, in_order, lists
 from barloom.operators.columns import aggregate, union_all, with_columns
-from barloom.operators.correlation import lagged_correlations
+from barloom.operators.correlation import lagged_correlations, whole_lags
+from barloom.operators.joins import fan_out
 from barloom.operators.pairs import PAIR
 from barloom.operators.panel import ANCHORS, Panel
 from barloom.operators.ranking import top_rows
-from barloom.session import materialize, save_state
+from barloom.session import materialize, save_state, task_count
 
 logger = logging.getLogger(__name__)
 
@@ -22,11 +26,10 @@ LEAD_LAGS = tuple(np.linspace(-2880, 2880, 10).tolist())
 STRONG_CORRELATION = 0.5
 TIED_CORRELATION = 1e-9
 
-# Per coin, the leader search starts with this many partners, follows this many of the best edges,
-# and tries this many new pairs in a pass.
-SEED_PARTNERS = 24
-GUIDE_EDGES = 16
-PROPOSALS = 48
+# The leader search indexes coarse price curves. At first a coin looks into so many cells of that
+# index per lag, and measures so many of the coins that it finds there.
+CURVE_POINTS, SKETCH_POINTS = 128, 24
+SEED_PROBES, SEED_PARTNERS = 8, 24
 
 # So many coins have their leaders found exactly, to measure the search's recall on.
 AUDITED_COINS = 24
@@ -97,71 +100,101 @@ def search_leaders(
 ) -> DataFrame:
     """Each coin's ``count`` strongest leaders in the whole market, without trying every pair.
 
-    This is neighbour descent (Dong, Charikar and Li, 2011). Each coin starts with some arbitrary
-    partners, and coins that follow the same leader then try each other's best leaders. The search
-    ends once it has found, unaided, the share ``recall`` of the true best edges of a few audited
-    coins; when a pass brings none of them, all coins get new arbitrary partners as well. Every
-    pair tried is measured exactly, so all returned edges are true. The audit and each pass are
-    linear in the number of coins.
+    Coarse price curves are filed under the nearest of a few of them. Each coin looks into the cells
+    nearest to its own later curve, and is measured exactly against the coins that fit best there,
+    so all returned edges are true. Cells and partners are doubled until the search has found,
+    unaided, the share ``recall`` of the true best edges of a few audited coins. For n coins the
+    exact measurements grow as n, and the comparisons of curves as n to the power 1.5.
     """
 
     def strongest(edges: DataFrame) -> DataFrame:
         strong = edges.where(f"corr > {STRONG_CORRELATION}")
         return top_rows(strong, ["follower"], "corr DESC, leader", count)
 
-    shuffled = with_columns(panel.symbols, {"market": "0", "lot": "xxhash64(symbol)"})
-    seats = number_rows(shuffled, ["market"], ["lot", "symbol"]).select("symbol", "row_no")
-    coins = seats.count()
-    tried = save_state(_ring_pairs(seats, coins, seed_partners))
+    sketches = save_state(_sketches(panel, period))
+    coins = sketches.count()
+    cells = math.ceil(2 * math.sqrt(coins))
+    drawn = sketches.orderBy(F.xxhash64("symbol"), "symbol").take(max(cells, AUDITED_COINS))
+    centres = np.array([coin.early for coin in drawn[:cells]])
+    names = literals(coin.symbol for coin in drawn[:AUDITED_COINS])
+    tried = save_state(_as_pairs(sketches.selectExpr("symbol", f"explode({names})")))
     edges = save_state(lead_lag_edges(panel, tried, period))
-    if coins > 2 * seed_partners + 1:
-        audited = seats.where(f"row_no < {AUDITED_COINS}").select("symbol").collect()
-        names = literals(row.symbol for row in audited)
-        met = seats.selectExpr("symbol", f"explode(array_remove({names}, symbol)) AS visitor")
-        audit = with_columns(met, _as_pair("visitor", "symbol")).select(*PAIR).distinct()
-        known = lead_lag_edges(panel, audit, period).where(f"array_contains({names}, follower)")
-        truth = save_state(strongest(known))
-        allowed, missed_before, partners = (1 - recall) * truth.count(), None, seed_partners
-        while (missed := truth.join(edges, ["leader", "follower"], "left_anti").count()) > allowed:
-            proposed = _proposals(edges, tried)
-            if missed == missed_before:
-                partners += seed_partners
-                strangers = _ring_pairs(seats, coins, partners).join(tried, list(PAIR), "left_anti")
-                proposed = proposed.unionByName(strangers).distinct()
-            proposed, missed_before = save_state(proposed), missed
-            tried = save_state(tried.unionByName(proposed))
-            edges = save_state(edges.unionByName(lead_lag_edges(panel, proposed, period)))
-        logger.info("%d pairs of %d coins missed %d audited edges", tried.count(), coins, missed)
+    truth = strongest(edges.where(f"array_contains({names}, follower)"))
+    truth = save_state(_as_pairs(truth.select("leader", "follower")))
+
+    allowed, reach, unsettled = (1 - recall) * truth.count(), 1, coins > AUDITED_COINS
+    while unsettled:
+        proposed = _proposals(sketches, centres, reach * SEED_PROBES, reach * seed_partners)
+        proposed = save_state(proposed)
+        untried = save_state(proposed.join(tried, list(PAIR), "left_anti"))
+        tried = tried.unionByName(untried)
+        edges = edges.unionByName(save_state(lead_lag_edges(panel, untried, period)))
+        unsettled = truth.join(proposed, list(PAIR), "left_anti").count() > allowed
+        reach *= 2
+    logger.info("the leader search measured %d pairs of %d coins", tried.count(), coins)
     return strongest(edges).select("follower", "leader", "lag", "corr", "place")
 
 
-def _as_pair(first: str, second: str) -> dict[str, str]:
-    return {"coin_a": f"least({first}, {second})", "coin_b": f"greatest({first}, {second})"}
+def _as_pairs(two_coins: DataFrame) -> DataFrame:
+    different = two_coins.toDF("a", "b").where("a != b")
+    return different.selectExpr("least(a, b) AS coin_a", "greatest(a, b) AS coin_b").distinct()
 
 
-def _ring_pairs(seats: DataFrame, coins: int, partners: int) -> DataFrame:
-    """Pair each coin with the next few on a ring."""
-    steps = seats.selectExpr("*", f"explode(sequence(1, {partners})) AS step")
-    visits = steps.selectExpr("symbol AS visitor", f"pmod(row_no + step, {coins or 1}) AS row_no")
-    met = visits.join(seats, "row_no").where("visitor != symbol")
-    return with_columns(met, _as_pair("visitor", "symbol")).select(*PAIR).distinct()
+def _sketches(panel: Panel, period: str) -> DataFrame:
+    """Per coin and lag, its coarse curve without the first and without the last rows.
 
-
-def _proposals(edges: DataFrame, tried: DataFrame) -> DataFrame:
-    """Untried pairs along the paths follower, leader, fellow follower, that one's leader."""
-    leaders = top_rows(edges, ["follower"], "corr DESC, leader", GUIDE_EDGES)
-    followers = top_rows(edges, ["leader"], "corr DESC, follower", GUIDE_EDGES)
-    met = leaders.selectExpr("follower", "leader", "corr AS own").join(
-        followers.selectExpr("leader", "follower AS fellow", "corr"), "leader"
-    )
-    fellows = aggregate(met, ["follower", "fellow"], {"likeness": "sum(own * corr)"})
-    paths = fellows.join(leaders.selectExpr("follower AS fellow", "leader", "corr"), "fellow")
-    promise = aggregate(
-        paths.where("leader != follower"),
-        ["follower", "leader"],
-        {"promise": "round(sum(likeness * corr), 9)"},
-    )
-    pairs = with_columns(promise, _as_pair("leader", "follower"))
-    untried = pairs.join(tried, list(PAIR), "left_anti")
-    best = top_rows(untried, ["follower"], "promise DESC, leader", PROPOSALS)
-    return best.select(*PAIR).distinct()
+    Each is centred and of unit length, so one coin's ``late`` times another's ``early`` estimates
+    their correlation with the second leading.
+    """
+    extent = ("nvl(min(row_no), 0)", "greatest(count(*), 1)")
+    first, span = panel.axis.where(period).selectExpr(*extent).first()
+    lags = np.array([lag for lag in whole_lags(map(abs, LEAD_LAGS)) if lag < span] or [0])[:, None]
+    places = first + (span - lags) * (np.arange(SKETCH_POINTS) + 0.5) / SKETCH_POINTS
+
+    def sketch(curve: pa.Table) -> pa.Table:
+        curve, sides = in_order(curve, ["point"]), {}
+        for side, shift in (("late", lags), ("early", 0)):
+            values = np.interp(places + shift, floats(curve["row_no"]), floats(curve["price"]))
+            values -= values.mean(axis=1, keepdims=True)
+            lengths = np.linalg.norm(values, axis=1, keepdims=True)
+            sides[side] = [(values / np.where(lengths > 0, lengths, 1)).tolist()]
+        return pa.table({"symbol": curve["symbol"][:1], **sides})
+
+    point = {"point": f"(row_no - {first}) * {CURVE_POINTS} div {span}"}
+    prices = with_columns(panel.prices().where(period), point)
+    firsts = {"row_no": "min(row_no)", "price": "min_by(price, row_no)"}
+    schema = "symbol string, late array<array<double>>, early array<array<double>>"
+    curves = aggregate(prices, ["symbol", "point"], firsts)
+    return curves.groupBy("symbol").applyInArrow(sketch, schema)
+
+
+def _proposals(sketches: DataFrame, centres: np.ndarray, probes: int, partners: int) -> DataFrame:
+    """Pair each coin with its likeliest leaders among those in the cells that it looks into."""
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {"symbol": batch["symbol"]}
+            for side, wanted in (("late", probes), ("early", 1)):
+                likeness = np.einsum("nlp,clp->nlc", np.array(batch[side].to_pylist()), centres)
+                nearest = np.argsort(-likeness, axis=2, kind="stable")[:, :, :wanted]
+                numbered = nearest + len(centres) * np.arange(nearest.shape[1])[:, None]
+                columns[side] = lists(numbered.reshape(len(batch), -1))
+            yield pa.record_batch(columns)
+
+    def estimate(second: str, first: str) -> str:
+        product = "aggregate(zip_with(a, b, (x, y) -> x * y), 0D, (sum, one) -> sum + one)"
+        return f"array_max(zip_with({second}_late, {first}_early, (a, b) -> {product}))"
+
+    filed = sketches.mapInArrow(file, "symbol string, late array<bigint>, early array<bigint>")
+    asking = filed.selectExpr("symbol AS follower", "explode(late) AS cell")
+    offered = filed.selectExpr("symbol AS leader", "explode(early) AS cell")
+    met = fan_out(asking, offered, "cell", spread="follower").where("leader != follower")
+    met = met.drop("cell").repartition(task_count(met.sparkSession), "follower").distinct()
+    for role in ("leader", "follower"):
+        met = met.join(sketches.toDF(role, f"{role}_late", f"{role}_early"), role)
+    both = {"forth": estimate("follower", "leader"), "back": estimate("leader", "follower")}
+    # A pair that fits better the other way round is unlikely to give an edge this way.
+    promise = {"promise": "round(forth - 3 * greatest(back - forth, 0), 6)"}
+    rated = with_columns(with_columns(met, both), promise)
+    best = top_rows(rated, ["follower"], "promise DESC, leader", partners)
+    return _as_pairs(best.select("leader", "follower"))
