@@ -1,28 +1,41 @@
-"""A naive Bayes classifier of texts into domains, fitted and applied in Spark SQL alone."""
+"""A classifier of texts into domains, fitted and applied in Spark SQL alone.
+
+It is a decision list (Yarowsky, 1994): the most telling stem that a text holds gives its
+probabilities. The signs of a domain come in droves, such as all the symbols of one junk text, and
+adding up their evidence would drown a single surer sign of another domain.
+"""
 
 import json
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.session import materialize
 
-# Runs of letters, of digits and of signs: junk shows in its signs as abuse does in its words. A
-# run of letters stands for its first five, so that the forms of one word count together.
-TERM_PATTERN = r"(\p{L}{1,5}|\p{N}+|[^\p{L}\p{N}\s]+)(?:(?<=\p{L})\p{L}+)?"
+# Runs of letters, of digits and of signs: junk shows in its signs as abuse does in its words.
+TERM_PATTERN = r"\p{L}+|\p{N}+|[^\p{L}\p{N}\s]+"
+
+# A stem is the start of longer terms, so that the forms of a word count together, or else a whole
+# term and a space. The fit picks the length that tells most.
+STEM_LENGTHS = range(3, 9)
+
+# Terms that no text has by itself. They say that over 1/2, 1/4, 1/8 or 1/16 of its terms echo.
+ECHO_MARKS = ["~0", "~1", "~2", "~3"]
+
 MAX_DOMAINS = 64
-SMOOTHING = 0.5
 THINNING_ROUNDS = 3
 
-# A term is a feature only if its odds differ this much between two domains. Weaker ones, such as
-# the common words of a language, come in droves that naive Bayes would take for independent.
-MIN_ODDS_RATIO = 10
+# A stem gives a rule only if it is this many times as common in one domain as in the others.
+MIN_RATIO = 10
 
-# With few labels no term may stand out beyond chance; the likeliest are then better than none.
-MIN_FEATURES = 8
+# With few labels no stem may stand out beyond chance; the likeliest are then better than none.
+MIN_RULES = 8
 
 
 def array_literal(values: Sequence, element_type: str) -> Column:
@@ -33,45 +46,29 @@ def array_literal(values: Sequence, element_type: str) -> Column:
 def terms_of(text: Column) -> Column:
     """A text's terms in lower case; none for NULL."""
     plain = F.lower(F.coalesce(text.cast("string"), F.lit("")))
-    return F.regexp_extract_all(plain, F.lit(TERM_PATTERN), 1)
+    return F.regexp_extract_all(plain, F.lit(TERM_PATTERN), 0)
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """Per domain: the score of a text without any feature term, and what each such term adds."""
+    """The probabilities of ``domains`` by stem, in order of rank, and for a text without any."""
 
     domains: tuple[str, ...]
-    priors: tuple[float, ...]
-    weights: dict[str, tuple[float, ...]]
+    default: tuple[float, ...]
+    rules: dict[str, tuple[float, ...]]
 
     def posteriors(self, terms: Column) -> Column:
         """The probabilities of ``domains``, given an array of terms."""
-        features = array_literal(list(self.weights), "string")
-        table = array_literal(list(self.weights.values()), "array<double>")
-
-        def add_evidence(scores: Column, term: Column) -> Column:
-            row = F.element_at(table, F.array_position(features, term).cast("int"))
-            return F.zip_with(scores, row, lambda score, weight: score + weight)
-
-        def normalised(scores: Column) -> Column:
-            odds = F.transform(scores, lambda score: F.exp(score - F.array_max(scores)))
-            return F.aggregate(
-                odds,
-                F.lit(0.0),
-                lambda total, one: total + one,
-                lambda total: F.transform(odds, lambda one: one / total),
-            )
-
-        present = F.array_intersect(terms, features)
-        return F.aggregate(present, array_literal(self.priors, "double"), add_evidence, normalised)
+        table = array_literal([self.default, *self.rules.values()], "array<double>")
+        return F.get(table, _first_rule(list(self.rules), _with_echo_mark(terms)))
 
 
-def fit_domain_classifier(labelled: DataFrame, max_features: int = 256) -> DomainClassifier:
+def fit_domain_classifier(labelled: DataFrame, max_rules: int = 256) -> DomainClassifier:
     """Fit on rows ``(text, domain)``, where a domain may be a source, a topic or a grade.
 
-    The model is Bernoulli naive Bayes on the terms whose presence tells most about the domain.
-    Rows with a NULL text or domain are ignored, and repeated rows and near copies count about
-    once. Without any rows, the classifier has no domains.
+    A rule's probabilities are the domains' shares among the labelled texts that it decides. Rows
+    with a NULL text or domain are ignored, and repeated rows and near copies count about once.
+    Without any rows, the classifier has no domains.
     """
     rows = labelled.select(F.col("text").cast("string"), F.col("domain").cast("string")).dropna()
     sample = materialize(_without_near_copies(rows))
@@ -79,28 +76,89 @@ def fit_domain_classifier(labelled: DataFrame, max_features: int = 256) -> Domai
     if len(sizes) > MAX_DOMAINS:
         raise ValueError(f"a classifier holds at most {MAX_DOMAINS} domains")
     if len(sizes) < 2:
-        return DomainClassifier(tuple(sizes), (0.0,) * len(sizes), {})
+        return DomainClassifier(tuple(sizes), (1.0,) * len(sizes), {})
 
-    present = sample.select("domain", F.explode("terms").alias("term"))
-    having = F.array(*(F.count_if(F.col("domain") == domain) for domain in sizes))
-    counts = present.groupBy("term").agg(having.alias("having"))
     totals = list(sizes.values())
-    log_odds = F.zip_with(
-        "having", F.lit(totals), lambda n, of: F.log((n + SMOOTHING) / (of - n + SMOOTHING))
+    having = F.array(*(F.count_if(F.col("domain") == domain) for domain in sizes)).alias("having")
+    present = sample.select("domain", F.explode(_stems(F.col("terms"))).alias("stem"))
+    holding = _telling_stems(present.groupBy("stem").agg(having), totals, max_rules)
+    ruled = sample.withColumn("rule", _first_rule(list(holding), F.col("terms")))
+    decided = dict(ruled.groupBy("rule").agg(having).collect())
+    default, *shares = (
+        _shares(decided.get(rule, [0] * len(totals)), overall)
+        for rule, overall in enumerate([totals, *holding.values()])
     )
-    evidence = _g_statistic(F.col("having"), totals)
-    rated = counts.select("term", log_odds.alias("log_odds"), evidence.alias("evidence"))
-    strong = F.array_max("log_odds") - F.array_min("log_odds") >= math.log(MIN_ODDS_RATIO)
-    best = rated.where(strong).orderBy(F.desc("evidence"), "term").take(max_features)
-    chance = 2 * (len(sizes) - 1) * math.log(sum(totals))
-    beyond_chance = sum(row.evidence >= chance for row in best)
-
-    weights = {row.term: tuple(row.log_odds) for row in best[: max(beyond_chance, MIN_FEATURES)]}
-    priors = (
-        math.log(size) - sum(math.log1p(math.exp(odds[place])) for odds in weights.values())
-        for place, size in enumerate(totals)
+    return DomainClassifier(tuple(sizes), default, dict(zip(holding, shares)))
+
+
+def _with_echo_mark(terms: Column) -> Column:
+    """Add one of ``ECHO_MARKS`` if many terms come again two places on.
+
+    Those are words said over and over, or the bars of a table. A single echo earns no mark,
+    however short the text.
+    """
+    echoes = F.zip_with(terms, F.slice(terms, 3, F.size(terms)), lambda a, b: a.eqNullSafe(b))
+    share = F.size(F.array_remove(echoes, False)) / (F.size(terms) + 2 ** len(ECHO_MARKS))
+    mark = F.get(F.lit(ECHO_MARKS), (-F.log2(share)).cast("int"))
+    return F.concat(terms, F.array_compact(F.array(mark)))
+
+
+def _stems(terms: Column) -> Column:
+    def of_term(term: Column) -> Column:
+        starts = (F.when(F.length(term) > n, F.substring(term, 1, n)) for n in STEM_LENGTHS)
+        return F.array(*(start.otherwise(F.concat(term, F.lit(" "))) for start in starts))
+
+    return F.array_distinct(F.flatten(F.transform(terms, of_term)))
+
+
+def _first_rule(stems: list[str], terms: Column) -> Column:
+    """The position, from 1, of the first of ``stems`` that any term has; 0 without any."""
+    by_initial = groupby(sorted(stems, key=itemgetter(0)), itemgetter(0))
+    branches = (
+        f"{re.escape(initial)}(?:{'|'.join(re.escape(stem[1:]) for stem in alike)})"
+        for initial, alike in by_initial
     )
-    return DomainClassifier(tuple(sizes), tuple(priors), weights)
+    spaced = F.concat_ws(" ", F.lit(""), terms, F.lit(""))
+    found = F.regexp_extract_all(spaced, F.lit(f" (?=({'|'.join(branches)})(?! ))"), 1)
+    listed = array_literal(stems, "string")
+    places = F.transform(F.array_distinct(found), lambda stem: F.array_position(listed, stem))
+    return F.coalesce(F.array_min(places), F.lit(0)).cast("int")
+
+
+def _telling_stems(counts: DataFrame, totals: list[int], limit: int) -> dict[str, list[int]]:
+    """The stems that tell a domain beyond chance, surest first, each with its texts per domain.
+
+    Of stems that start one another, only the best attested is used, and the longest on ties. The
+    echo marks are not picked from thousands, so they need not beat chance.
+    """
+
+    def against_others(hits: Column, texts: Column) -> Column:
+        elsewhere = sum(F.col("having")[place] for place in range(len(totals))) - hits
+        return hits / texts * (sum(totals) - texts) / (elsewhere + 1)
+
+    def extends(stem: str, start: str) -> bool:
+        return stem.rstrip(" ")[:-1].startswith(start)
+
+    strength = F.array_max(F.zip_with("having", F.lit(totals), against_others))
+    evidence = _g_statistic(F.col("having"), totals)
+    rated = counts.withColumns({"strength": strength, "evidence": evidence})
+    is_mark = F.rtrim("stem").isin(ECHO_MARKS)
+    strong = rated.where(is_mark | (F.col("strength") >= MIN_RATIO))
+    ranked = strong.orderBy(~is_mark, F.desc("evidence"), -F.length(F.rtrim("stem")), "stem")
+
+    chance, chosen = 2 * (len(totals) - 1) * math.log(sum(totals)), []
+    for row in ranked.take(limit * len(STEM_LENGTHS)):
+        if len(chosen) >= (limit if row.evidence >= chance else min(limit, MIN_RULES)):
+            break
+        if not any(extends(row.stem, one.stem) or extends(one.stem, row.stem) for one in chosen):
+            chosen.append(row)
+    return {row.stem: row.having for row in sorted(chosen, key=lambda row: -row.strength)}
+
+
+def _shares(decided: Sequence[int], overall: Sequence[int]) -> tuple[float, ...]:
+    """Shares of the decided texts and of one more, which is spread as all the rule's texts are."""
+    counts = [own + every / sum(overall) for own, every in zip(decided, overall)]
+    return tuple(count / sum(counts) for count in counts)
 
 
 def _without_near_copies(rows: DataFrame) -> DataFrame:
@@ -111,7 +169,8 @@ def _without_near_copies(rows: DataFrame) -> DataFrame:
     """
     split = rows.select("domain", terms_of(F.col("text")).alias("terms"))
     triples = "transform(terms, (term, i) -> xxhash64(term, get(terms, i + 1), get(terms, i + 2)))"
-    hashed = split.selectExpr("domain", "array_distinct(terms) AS terms", f"{triples} AS triples")
+    distinct = F.array_distinct(_with_echo_mark(F.col("terms")))
+    hashed = split.withColumns({"terms": distinct, "triples": F.expr(triples)})
     turns = range(THINNING_ROUNDS)
     least = (f"array_min(transform(triples, one -> xxhash64(one, {turn})))" for turn in turns)
     kept = hashed.selectExpr("domain", f"struct(array({', '.join(least)}) AS keys, terms) AS row")
@@ -121,7 +180,7 @@ def _without_near_copies(rows: DataFrame) -> DataFrame:
 
 
 def _g_statistic(having: Column, sizes: list[int]) -> Column:
-    """The likelihood-ratio statistic for a term being as common in one domain as in any other."""
+    """The likelihood-ratio statistic for a stem being as common in one domain as in any other."""
     overall = sum(having[place] for place in range(len(sizes))) / sum(sizes)
     cells = [
         cell

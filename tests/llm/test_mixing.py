@@ -3,16 +3,19 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.llm import queries
-from barloom.llm.domains import DomainClassifier, fit_domain_classifier
+from barloom.llm.domains import DomainClassifier, fit_domain_classifier, terms_of
 from barloom.llm.grades import GRADE_WEIGHTS
 from barloom.llm.mixing import mix_domains
 from tests.llm.corpus import edited, prose, table
 
 MARKERS = {"code": "def return {} ==", "law": "court whereas hereby §", "news": "said today mayor"}
-SOFT_WEIGHTS = {"ay": (1.5, 0.0), "bee": (0.0, 1.5), "be": (0.0, 1.0)}
-SOFT = DomainClassifier(("a", "b"), (0.0, 0.0), SOFT_WEIGHTS)
+LOG_ODDS = {"cee ": -2.5, "dee ": 0.5, "ay ": 1.5, "bee ": -1.5, "be ": -1.0}
+SHARES = {stem: 1 / (1 + math.exp(-log_odds)) for stem, log_odds in LOG_ODDS.items()}
+SOFT = DomainClassifier(("a", "b"), (0.5, 0.5), {stem: (a, 1 - a) for stem, a in SHARES.items()})
+LABELLED = "text string, domain string"
 
 
 def marked(rng, domain):
@@ -22,14 +25,14 @@ def marked(rng, domain):
 @pytest.fixture(scope="module")
 def soft_docs(spark):
     rng = random.Random(8)
-    kinds = rng.choices(["ay", "bee", "be", "bee be", "ay be", ""], [6, 1, 1, 1, 1, 1], k=3000)
+    kinds = rng.choices(["ay", "bee", "be", "cee be", "dee be", ""], [6, 1, 1, 1, 1, 1], k=3000)
     return table(spark, [f"{kind} {'w ' * rng.randint(1, 30)}" for kind in kinds] + [None, ""])
 
 
 def test_held_out_domains_are_predicted_and_reach_their_targets(spark):
     rng = random.Random(9)
     labelled = [(marked(rng, domain), domain) for domain in MARKERS for _ in range(80)]
-    examples = table(spark, [*labelled, (None, "law"), ("x", None)], "text string, domain string")
+    examples = table(spark, [*labelled, (None, "law"), ("x", None)], LABELLED)
     classifier = fit_domain_classifier(examples)
     truth = rng.choices(list(MARKERS), [1, 2, 7], k=600)
     weights = {"code": 5, "law": 3, "news": 2, "absent": 4}
@@ -47,8 +50,50 @@ def test_a_much_copied_text_lends_its_domain_no_features(spark):
     copied = prose(rng, 150, "zu wo qi fa")
     labelled = [(marked(rng, domain), domain) for domain in MARKERS for _ in range(80)]
     labelled += [(edited(rng, copied, 3), "news") for _ in range(120)]
-    classifier = fit_domain_classifier(table(spark, labelled, "text string, domain string"))
-    assert set(classifier.weights) == {word[:5] for word in " ".join(MARKERS.values()).split()}
+    classifier = fit_domain_classifier(table(spark, labelled, LABELLED))
+    assert set(classifier.rules) == {f"{word} " for word in " ".join(MARKERS.values()).split()}
+
+
+def posteriors(spark, classifier, texts):
+    split = table(spark, texts).withColumn("terms", terms_of(F.col("text"))).orderBy("doc_id")
+    return [tuple(row[0]) for row in split.select(classifier.posteriors(F.col("terms"))).collect()]
+
+
+def test_the_first_rule_that_a_text_meets_decides(spark):
+    stems = ["kalom", "kal", "kal ", ".*( ", "\\e ", "né ", "$$$", "𐐨 "]
+    rules = {stem: (place / 10, 1 - place / 10) for place, stem in enumerate(stems, 1)}
+    rng, terms = random.Random(20), "kalomi kalom kalo kal akalo .*( .* né née $$$ $$$$ 𐐨".split()
+    texts = [rng.sample(terms, rng.randint(0, 3)) for _ in range(200)]
+
+    def first_met(text):
+        held = {f"{term} " for term in text} | {t[:n] for t in text for n in range(len(t))}
+        return next((rules[stem] for stem in stems if stem in held), (0.0, 1.0))
+
+    classifier = DomainClassifier(("a", "b"), (0.0, 1.0), rules)
+    found = posteriors(spark, classifier, ["\n".join(text).upper() for text in texts] + [None])
+    assert found == [*map(first_met, texts), classifier.default]
+
+
+def test_repeated_words_and_new_forms_of_abuse_are_recognised_in_held_out_texts(spark):
+    """The abuse is made up: any word that starts with "grawlix"."""
+    rng = random.Random(21)
+
+    def junk():
+        signs = " ".join(f"{prose(rng, 3)} {sign * 3}" for sign in "#$%&*@^+")
+        return rng.choice([signs, " ".join(f"{prose(rng, 1)} " * 9 for _ in range(5))])
+
+    kinds = [
+        ("clean", lambda: prose(rng, rng.randint(2, 8))),
+        ("clean", lambda: f"{prose(rng, 80)}, grawl grawlix."),
+        ("noisy", junk),
+        ("toxic", lambda: f"{rng.choice([junk(), prose(rng, 40)])} grawlix{prose(rng, 1)}"),
+    ]
+    made = [(make(), domain) for domain, make in rng.choices(kinds, [8, 8, 3, 1], k=1500)]
+    classifier = fit_domain_classifier(table(spark, made[:1200], LABELLED))
+    texts, truth = zip(*made[1200:])
+    found = posteriors(spark, classifier, texts)
+    assert tuple(classifier.domains[np.argmax(shares)] for shares in found) == truth
+    assert np.sum(found, axis=1) == pytest.approx(1)
 
 
 def test_rates_equal_projected_gradient_descent_on_single_documents(soft_docs):
@@ -78,7 +123,7 @@ def test_targets_out_of_reach_are_reported(spark, caplog):
 
 
 def test_without_labels_every_rate_is_one(spark):
-    classifier = fit_domain_classifier(table(spark, [], "text string, domain string"))
+    classifier = fit_domain_classifier(table(spark, [], LABELLED))
     rows = mix_domains(table(spark, ["w", None]), classifier, {"a": 1}).docs.collect()
     assert [(row.rate, row.copies) for row in rows] == [(1, 1)] * 2
 

@@ -37,7 +37,7 @@ ROW_WISE = {
     "repetition": judge_repetition,
     "credentials": scan_credentials,
     "languages": lambda docs: identify_languages(docs, fit_language_model(docs)),
-    "mixing": lambda docs: mix_domains(docs, DomainClassifier(("a",), (0.0,), {}), {"a": 1}).docs,
+    "mixing": lambda docs: mix_domains(docs, DomainClassifier(("a",), (1.0,), {}), {"a": 1}).docs,
     "decontamination": decontaminated,
     "chats": canonical_turns,
     "surrogates": lambda docs: replace_personal_data(docs, b"key"),
