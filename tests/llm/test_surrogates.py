@@ -4,6 +4,7 @@ import ipaddress
 import re
 import unicodedata
 
+import pytest
 from hypothesis import given as for_all
 from hypothesis import settings
 from hypothesis import strategies as st
@@ -60,6 +61,29 @@ def test_mentions_of_one_value_share_their_surrogate():
     assert re.sub(r"\D", "", long) == "1" + short.replace("-", "")
 
 
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("My name is Xanthe Okoro. Ask for Okoro.", "Xanthe Okoro Okoro"),
+        ("Меня зовут Зоя Лунина", "Зоя Лунина"),
+        ("Ask Prof. Dr. Xanthe Okoro-Lind about it.", "Xanthe Okoro Lind"),
+        ("Ask Xanthe Okoro <xanthe.okoro7@post.example> in New York", "Xanthe Okoro"),
+        ("xokoro@post.example belongs to Xanthe Okoro", "Xanthe Okoro"),
+        ("Xanthe Okoro, info@post.example", ""),
+        ("my name is not Important", ""),
+        ("Anna Anna Anna", ""),
+        ("Dr Dr Dr", ""),
+    ],
+)
+def test_unlisted_names_are_known_by_their_context(text, names):
+    assert [text[m.start : m.end] for m in mentions(text) if m.kind == "name"] == names.split()
+
+
+def test_an_unlisted_name_and_its_address_stay_one_person():
+    given, family, address = surrogates("Xanthe Okoro <xanthe.okoro@post.example>")
+    assert given != "Xanthe" and address.startswith(f"{given}.{family}@".lower())
+
+
 def test_different_values_never_share_a_surrogate():
     addresses = {f"1.2.{a}.{b}" for a in range(10) for b in range(256)}
     words = {f"{a}{b}{c}{d}" for a in "JLM" for b in "aeiou" for c in "nrs" for d in "aeoy"}
