@@ -2,9 +2,12 @@
 
 Each model and class, taken against the rest, gets its own stretch of one long weight vector. The
 stretches share no row, so the joint loss is the sum of their own, and the number of jobs does not
-grow with the number of models.
+grow with the number of models. At the joint optimum every model is at its own, whichever others
+share the fit.
 """
 
+import logging
+
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
@@ -18,12 +21,17 @@ from barloom.models.tasks import MODEL_KEY
 from barloom.operators.columns import with_columns
 from barloom.session import broadcast_if_small, materialize
 
+logger = logging.getLogger(__name__)
+
 # Prepares the inputs for the fit, and scores with the weights that it finds.
 LINEAR_SCORES = Learner([CLASS_MEANS], margins)
 
 
 def fit_machines(data: ModelRows, models: DataFrame, name: str, svm: LinearSVC) -> DataFrame:
-    """Add ``weights`` and ``intercepts`` to a batch's prepared models of the candidate ``name``."""
+    """Add ``weights`` and ``intercepts`` to a batch's prepared models of the candidate ``name``.
+
+    If the fit runs out of iterations, that is logged and the models' ``converged`` is 0.
+    """
     spark, key = models.sparkSession, list(MODEL_KEY)
     chosen = models.where(models["model_name"] == name).where("error IS NULL")
     shapes = chosen.orderBy(key).selectExpr(
@@ -49,13 +57,17 @@ def fit_machines(data: ModelRows, models: DataFrame, name: str, svm: LinearSVC)
     as_vectors = StructType.fromDDL("label double, weight double").add("features", VectorUDT())
     joint = svm.copy().setWeightCol("weight").setFitIntercept(False).setStandardization(False)
     joint.setRegParam(svm.getRegParam() / sum(map(len, shapes["classes"])))
-    solution = joint.fit(examples.mapInArrow(lambda same: same, as_vectors)).coefficients.toArray()
+    result = joint.fit(examples.mapInArrow(lambda same: same, as_vectors))
+    solution = result.coefficients.toArray()
+    state = {"converged": result.summary().totalIterations < svm.getMaxIter()}
+    if not state["converged"]:
+        logger.warning("%d SVMs ran out of iterations before they converged", len(shapes))
 
     stretches = (
         solution[end - model["cells"] : end].reshape(len(model["classes"]), -1)
         for model, end in zip(shapes.to_pylist(), ends)
     )
-    found = pack([{"weights": one[:, :-1], "intercepts": one[:, -1]} for one in stretches])
+    found = pack([{"weights": one[:, :-1], "intercepts": one[:, -1], **state} for one in stretches])
     fitted = spark.createDataFrame(shapes.select(key).append_column("found", found))
     merged = {"parameters": "nvl(concat(parameters, found), parameters)"}
     return materialize(with_columns(models.join(fitted, key, "left"), merged).drop("found"))

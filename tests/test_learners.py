@@ -4,9 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
 
 from barloom.models import boosting, linear
+from barloom.models.candidates import CandidateRows
 from barloom.models.estimators import compare_estimators, predict
 from barloom.models.fitting import ModelRows
 from barloom.models.inputs import input_statistics, prepare_inputs
@@ -136,6 +137,14 @@ def test_a_candidate_fits_the_same_beside_its_variants(spark, caplog):
             assert model["train_log_loss"] == pytest.approx(loss)
 
 
+def test_an_svm_that_runs_out_of_iterations_says_so(spark, caplog):
+    machines = {"cut": LinearSVC(maxIter=2), "full": LinearSVC(regParam=0.1, tol=1e-3)}
+    data = CandidateRows.of(model_rows(spark), machines)
+    saved = data.fit(models_for(spark, machines, 0, 599)).orderBy("model_name").toArrow()
+    assert [unpack(packed)["converged"] for packed in saved["parameters"]] == [0, 1]
+    assert caplog.text.count("1 SVMs ran out of iterations") == 1
+
+
 def test_prepared_inputs_use_train_statistics_only(spark):
     values = {"x": [1, 3, np.nan, 6], "flat": 2.0, "kind": [2, 5, 5, np.nan]}
     rows = as_frame(spark, pd.DataFrame({"symbol": "X", "n": range(4), **values}))
