@@ -21,9 +21,6 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 # one only lets more n-grams through to the join.
 FILTER_BITS = 26
 
-# A seed is rare unless the corpus holds it this many times as often as its item's median seed.
-COMMON_FACTOR = 20
-
 MATCHES = "array<struct<item_id bigint, score bigint, coverage double, start bigint, end bigint>>"
 
 
@@ -38,10 +35,10 @@ def find_contamination(
     """Add ``matches``, the ``benchmark`` items ``(item_id, text)`` in a text, and ``contaminated``.
 
     Words are runs of letters and digits, in any case. The items' runs of ``seed_words`` words are
-    counted over the whole corpus, and the rare ones join passages to items. Rarity is judged
-    within each item, so an item that has leaked everywhere keeps its seeds. Wherever a text holds
-    two rare seeds of an item, or its only one, the passages around them are aligned with it by
-    Smith-Waterman: 2 for a matching word, -1 for a changed, added or missing one.
+    the seeds that join passages to items. Wherever a text holds two seeds of an item, or its only
+    one, the passages around them are aligned with it by Smith-Waterman: 2 for a matching word, -1
+    for a changed, added or missing one. Every seed counts, however often the corpus holds it, so a
+    text's result does not depend on the other texts.
 
     An alignment counts if its ``score`` reaches ``min_coverage`` of a whole copy's, or that of
     ``sure_words`` matching words. ``matches`` lists each item's best, highest coverage first, then
@@ -55,7 +52,7 @@ def find_contamination(
     texts = docs.select(_row_key("doc_id").alias("row"), F.col("text").cast("string"))
     texts = texts.dropna(subset="text")
 
-    seeds = _rare_seeds(items, texts, seed_words)
+    seeds = _seeds(items, seed_words)
     scanner = SeedScanner(seed_words, _seed_filter(seeds))
     hits = texts.mapInArrow(scanner.places, "row binary, seed bigint, at bigint")
     seeded = hits.join(broadcast_if_small(seeds, seeds.count()), "seed").groupBy("row", "item")
@@ -111,19 +108,13 @@ def _row_key(identifier: str) -> Column:
     return F.unhex(F.md5(F.concat_ws(":", named, F.xxhash64(F.col("text").cast("string")))))
 
 
-def _rare_seeds(items: DataFrame, texts: DataFrame, seed_words: int) -> DataFrame:
-    """Rows ``(seed, item, item_at, alone)``; an item keeps at least half of its seeds."""
+def _seeds(items: DataFrame, seed_words: int) -> DataFrame:
+    """Rows ``(seed, item, item_at, alone)``; ``alone`` marks an item with one distinct seed."""
     every_seed = SeedScanner(seed_words, None).places
     seeds = items.select("item", "text")
     seeds = settle(seeds.mapInArrow(every_seed, "item binary, seed bigint, item_at bigint"))
-    count = SeedScanner(seed_words, _seed_filter(seeds)).counts
-    counts = texts.select("text").mapInArrow(count, "seed bigint, n bigint")
-    counts = counts.groupBy("seed").agg(F.sum("n").alias("n"))
-    counted = settle(seeds.join(counts, "seed", "left").fillna({"n": 0}))
-    usual = counted.groupBy("item").agg(F.median("n").alias("usual"))
-    rare = counted.join(usual, "item").where(f"n <= {COMMON_FACTOR} * greatest(usual, 1)")
-    alone = rare.groupBy("item").agg(F.expr("min(seed) = max(seed) AS alone"))
-    return settle(rare.join(alone, "item").select("seed", "item", "item_at", "alone"))
+    alone = seeds.groupBy("item").agg(F.expr("min(seed) = max(seed) AS alone"))
+    return settle(seeds.join(alone, "item").select("seed", "item", "item_at", "alone"))
 
 
 def _seed_filter(seeds: DataFrame) -> Broadcast:
@@ -137,7 +128,7 @@ def _seed_filter(seeds: DataFrame) -> Broadcast:
 
 @dataclass(frozen=True)
 class SeedScanner:
-    """Lists or counts the n-grams of texts that a filter lets through; without one, all."""
+    """Lists the n-grams of texts that a filter lets through; without one, all."""
 
     width: int
     seed_filter: Broadcast | None
@@ -150,12 +141,6 @@ class SeedScanner:
             key, at = chunk.column(0).take(text_no), chosen - offsets[text_no]
             yield pa.record_batch({"key": key, "seed": seeds, "at": at})
 
-    def counts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each n-gram with its number of occurrences in a chunk."""
-        for chunk in text_chunks(batches):
-            seeds, counts = np.unique(self._scan(chunk["text"])[0], return_counts=True)
-            yield pa.record_batch({"seed": seeds, "n": counts})
-
     def _scan(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes, sizes = _words(texts).ngrams(self.width)
         chosen = np.arange(len(hashes))
@@ -184,17 +169,28 @@ class Aligner:
         for entry, text_no in enumerate(near.value_parent_indices().to_pylist()):
             item = in_items[entry]
             score, start, end = self._best(item, in_texts[text_no], np.sort(origins[entry]))
-            coverage = score / (MATCH * len(item))
-            if coverage >= self.min_coverage or score >= MATCH * self.sure_words:
+            if self._suffices(score, item):
+                coverage = score / (MATCH * len(item))
                 found[text_no].append((ids[entry], score, coverage, start, end))
         return {"matches": [sorted(one, key=lambda match: (-match[2], match)) for one in found]}
 
-    @staticmethod
-    def _best(item: np.ndarray, text: np.ndarray, origins: np.ndarray) -> tuple[int, int, int]:
-        """Passages reach one item's length past a copy on both sides, to allow for insertions."""
+    def _suffices(self, score: int, item: np.ndarray) -> bool:
+        return score / (MATCH * len(item)) >= self.min_coverage or score >= MATCH * self.sure_words
+
+    def _best(
+        self, item: np.ndarray, text: np.ndarray, origins: np.ndarray
+    ) -> tuple[int, int, int]:
+        """Passages reach one item's length past a copy on both sides, to allow for insertions.
+
+        One that holds too few of the item's words for any alignment to count is not aligned.
+        """
+        words = item.tolist()
         best = (0, 0, 0)
         passages = union_of_spans(np.maximum(origins - len(item), 0), origins + 2 * len(item))
         for low, high in np.transpose(passages).tolist():
+            held = set(text[low:high].tolist())
+            if not self._suffices(MATCH * sum(word in held for word in words), item):
+                continue
             score, start, end = smith_waterman(item, text[low:high])
             if score > best[0]:
                 best = score, low + start, low + end

@@ -53,7 +53,7 @@ def test_copies_and_edits_are_found_and_clean_texts_are_not(spark):
         assert rows[number].matches[0].score == expected
 
 
-def test_an_item_in_most_texts_is_found_but_its_stock_phrase_is_no_evidence(spark):
+def test_an_item_and_a_long_excerpt_are_found_when_each_is_in_half_the_texts(spark):
     rng = random.Random(11)
     stock, leaked = prose(rng, 15), prose(rng, 30)
     texts = [f"{prose(rng, 5)} {leaked if number % 2 else stock}" for number in range(200)]
@@ -61,7 +61,28 @@ def test_an_item_in_most_texts_is_found_but_its_stock_phrase_is_no_evidence(spar
     benchmark = table(spark, [f"{stock} {prose(rng, 30)}", leaked], ITEMS)
     rows = find_contamination(table(spark, texts + odd), benchmark).collect()
     assert len(rows) == 204
-    assert all(row.contaminated == (leaked in row.text) for row in rows)
+    for row in rows:
+        held = [number for number, passage in enumerate([stock, leaked]) if passage in row.text]
+        assert [match.item_id for match in row.matches] == held
+        assert row.contaminated == bool(held)
+
+
+def test_an_excerpt_gets_the_same_verdict_in_one_text_and_in_a_thousand(spark):
+    rng = random.Random(12)
+    items = [prose(rng, length).split() for length in (40, 16, 60, 40)]
+    # Made up for the test: half an item, half a short one, an excerpt with every fifth word
+    # changed, and a phrase too short to count.
+    changed = ["other" if at % 5 == 4 else word for at, word in enumerate(items[2][:24])]
+    excerpts = [items[0][:20], items[1][:8], changed, items[3][:12]]
+    benchmark = table(spark, map(" ".join, items), ITEMS)
+    expected = [[(0, 40, 0.5, 1, 21)], [(1, 16, 0.5, 1, 9)], [(2, 36, 0.3, 1, 25)], []]
+    for copies in (1, 1000):
+        texts = [f"a{n} {' '.join(words)} z{n}" for n, words in enumerate(excerpts * copies)]
+        rows = by_id(find_contamination(table(spark, texts), benchmark))
+        assert len(rows) == len(texts)
+        for number, row in rows.items():
+            assert list(map(tuple, row.matches)) == expected[number % 4], copies
+            assert row.contaminated == bool(row.matches)
 
 
 def test_report_on_supplied_documents(given, supplied_texts):
