@@ -9,8 +9,8 @@ ones. With ``1 / threshold`` branches on average, a pair at the threshold expect
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import accumulate
+from functools import partial, reduce
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +24,13 @@ from barloom.llm.tables import settle
 
 SKETCH_SIZE = 128
 LEVELS_PER_ROUND = 4
-MAX_ROUNDS = 4
 BRANCHED_ROWS = 2048
 
+# The subtrees that grow from a node in each descent. Pairs whose sketches agree by less than their
+# similarity lose paths at every level; forking makes up for it only where nodes stay heavy.
+FORKS = (1, 1, 2, 2)
+MAX_ROUNDS = len(FORKS)
+
 # Branching no longer pays in a node whose mean similarity reaches this share of the threshold.
 DENSE_SHARE = 0.8
 
@@ -46,7 +50,7 @@ def min_hashes(members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Forest:
-    """Enough independent trees to bring a pair at ``threshold`` together with odds ``recall``."""
+    """Enough trees to bring a pair at ``threshold`` together with odds ``recall``."""
 
     threshold: float
     recall: float
@@ -54,18 +58,26 @@ class Forest:
     seed: int = 0
 
     def trees(self, rounds: int) -> int:
-        """How many trees it takes if every path runs for this many rounds."""
+        """How many trees it takes if every path runs for this many rounds.
+
+        All trees branch on the same sketches, so they are independent only given the number of
+        values that a pair shares. The odds of a miss are averaged over that number.
+        """
+        odds, least = np.array(self._agreement_odds()), self.least_agreement()
+        agreement = np.arange(least, SKETCH_SIZE + 1) / SKETCH_SIZE
         whole, extra = divmod(1 / self.threshold, 1)
-        lost = 0.0
-        for _ in range(rounds * LEVELS_PER_ROUND):
-            branch_lost = 1 - self.threshold * (1 - lost)
-            lost = branch_lost**whole * (1 - extra + extra * branch_lost)
-        return math.ceil(math.log(0.9 * (1 - self.recall), lost)) if lost else 1
+        lost = np.zeros_like(agreement)
+        for forks in reversed(FORKS[:rounds]):
+            for _ in range(LEVELS_PER_ROUND):
+                branch_lost = 1 - agreement * (1 - lost)
+                lost = branch_lost**whole * (1 - extra + extra * branch_lost)
+            lost **= forks
+        allowed = 1 - self.recall - odds[:least].sum()
+        return next(trees for trees in count(1) if odds[least:] @ lost**trees <= allowed)
 
     def least_agreement(self) -> int:
         """The sketch values that a pair must share; a tenth of the allowed misses is spent here."""
-        size, odds = SKETCH_SIZE, self.threshold
-        exactly = (math.comb(size, k) * odds**k * (1 - odds) ** (size - k) for k in range(size))
+        exactly = self._agreement_odds()
         return sum(at_most <= 0.1 * (1 - self.recall) for at_most in accumulate(exactly))
 
     def candidate_groups(self, sketches: DataFrame) -> DataFrame:
@@ -77,8 +89,8 @@ class Forest:
         is a group itself, around its most central member.
         """
         frontier, leaves, groups = sketches, [], []
-        for rounds_left in reversed(range(MAX_ROUNDS)):
-            members = self._in_shared_nodes(frontier)
+        for rounds_left, forks in zip(reversed(range(MAX_ROUNDS)), FORKS):
+            members = self._in_shared_nodes(frontier, forks)
             leaves.append(members.where("is_leaf").select("node", "doc_id"))
             heavy = members.where("NOT is_leaf")
             if not heavy.count():
@@ -95,15 +107,20 @@ class Forest:
         groups.append(map_groups(in_leaves, "node", self._clusters, schema))
         return reduce(DataFrame.unionByName, groups).distinct()
 
-    def _in_shared_nodes(self, frontier: DataFrame) -> DataFrame:
+    def _agreement_odds(self) -> list[float]:
+        """The odds that a pair at the threshold shares 0, 1, ... or all of its sketch values."""
+        size, odds = SKETCH_SIZE, self.threshold
+        return [math.comb(size, k) * odds**k * (1 - odds) ** (size - k) for k in range(size + 1)]
+
+    def _in_shared_nodes(self, frontier: DataFrame, forks: int) -> DataFrame:
         """Go down one round of levels, and forget the nodes that hold a single document."""
         schema = "node bigint, doc_id bigint, weight bigint, bits bigint"
-        members = frontier.mapInArrow(self._branch, schema)
+        members = frontier.mapInArrow(partial(self._branch, forks=forks), schema)
         is_leaf = (F.sum("weight") <= self.capacity).alias("is_leaf")
         nodes = members.groupBy("node").agg(F.count("*").alias("size"), is_leaf)
         return settle(members.join(settle(nodes.where("size > 1").drop("size")), "node"))
 
-    def _branch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _branch(self, batches: Iterable[pa.RecordBatch], forks: int) -> Iterator[pa.RecordBatch]:
         """A node's id alone decides its branches, so every document can walk down by itself."""
         whole, extra = divmod(1 / self.threshold, 1)
         trees = self.trees(MAX_ROUNDS)
@@ -116,6 +133,9 @@ class Forest:
                     nodes = part["node"].to_numpy().view(np.uint64)
                 else:
                     rows, nodes = rows.repeat(trees), np.tile(tree_roots, len(part))
+                if forks > 1:
+                    salts = scramble(np.arange(forks, dtype=np.uint64))
+                    rows, nodes = rows.repeat(forks), (nodes[:, None] ^ salts).ravel()
                 for _ in range(LEVELS_PER_ROUND):
                     branches = int(whole) + (scramble(nodes) / 2.0**64 < extra)
                     parent = owners(branches)

@@ -1,9 +1,10 @@
 import random
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
-from barloom.llm import queries
+from barloom.llm import chosen_path, queries
 from barloom.llm.components import smallest_reachable
 from barloom.llm.near_duplicates import group_near_duplicates
 from tests.llm.corpus import by_id, edited, prose, table
@@ -62,6 +63,24 @@ def test_pairs_right_at_the_threshold_reach_the_recall_and_none_below_it_links(s
     assert len(dropped) >= 0.999 * 1500
 
 
+def test_pairs_at_the_threshold_reach_the_recall_on_the_deepest_paths(spark, monkeypatch):
+    def never_dense(members):
+        return members.selectExpr("node", "0D AS similarity", "0L AS centre").distinct()
+
+    # No node is light or dense enough to stop at, so every path runs to the last level.
+    monkeypatch.setattr(chosen_path, "_centres", never_dense)
+    forest, pairs = chosen_path.Forest(threshold=0.8, recall=0.999, capacity=0), 1000
+    rng = np.random.default_rng(17)
+    ones = rng.integers(1 << 16, size=(pairs, chosen_path.SKETCH_SIZE), dtype=np.uint16)
+    others = np.where(rng.random(ones.shape) < 0.8, ones, ~ones)
+    rows = [(n, 1, sketch.tobytes()) for n, sketch in enumerate([*ones, *others])]
+    sketches = table(spark, rows, "doc_id bigint, weight bigint, sketch binary")
+    groups = forest.candidate_groups(sketches).selectExpr("pivot", f"doc_id % {pairs} AS pair")
+    met = groups.groupBy("pivot", "pair").count().where("count = 2").select("pair").distinct()
+    allowed = 0.001 * pairs
+    assert pairs - met.count() <= allowed + 3 * allowed**0.5
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = random.Random(16).sample(range(100), 100)
     links = [*pairwise(path), *((500, leaf) for leaf in range(200, 300)), (7, 7), (900, 900)]
