@@ -11,14 +11,13 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LinearSVC, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import position_of_max
 from barloom.functions.text import literal, literals
-from barloom.models.boosting import boosted_trees
 from barloom.models.evaluation import fold_metrics
 from barloom.models.fitting import ModelRows
 from barloom.models.machines import LINEAR_SCORES, fit_machines
@@ -39,7 +38,7 @@ SAMPLE_KEY = ["symbol", "horizon", "fold"]
 def further_candidates() -> dict[str, Candidate]:
     """A decision tree, a random forest and a linear SVM. MLlib needs a running session for them."""
     return {
-        "dt": boosted_trees(stages=1, rate=1.0, depth=5),
+        "dt": DecisionTreeClassifier(maxDepth=5, seed=1),
         "rf": RandomForestClassifier(numTrees=100, maxDepth=3, seed=1),
         "svm": LinearSVC(maxIter=20, regParam=0.01),
     }
