@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barloom.llm.credentials import scan_credentials
 from barloom.llm.decontamination import find_contamination
 from barloom.llm.grades import GRADE_WEIGHTS, fit_grade_classifier
+from barloom.llm.importance import resample_toward
 from barloom.llm.languages import fit_language_model, identify_languages
 from barloom.llm.lines import remove_similar_lines
 from barloom.llm.mixing import mix_domains
@@ -14,9 +15,19 @@ from barloom.llm.repetition import judge_repetition
 from barloom.llm.substrings import remove_repeated_substrings
 from barloom.llm.surrogates import replace_personal_data
 from barloom.llm.tables import read_corpus
+from barloom.llm.urls import judge_urls, parse_rules
 
 SURROGATE_KEY_SETTING = "spark.barloom.surrogates.secret"
 
+# The list by which the ready-made report judges pages.
+URL_RULES = (
+    "allow com/",
+    "block example.com/en/",
+    "allow www.example.com/en/",
+    "block net/es/",
+    "block net/fr/",
+)
+
 
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its plain counts, its repeats and whether it is worth keeping.
@@ -126,3 +137,20 @@ def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, by pairs of words, and whether it is the one kept."""
     return group_near_duplicates(read_corpus(spark, data_dir), shingle_words=2)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host and path, the longest of ``URL_RULES`` that fits, and the verdict.
+
+    A page that no rule fits is allowed.
+    """
+    rules = parse_rules(spark.range(1).select(F.explode(F.lit(list(URL_RULES)))))
+    judged = judge_urls(read_corpus(spark, data_dir, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark, and its rank if it is in the 5% drawn."""
+    docs, target = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
+    drawn = resample_toward(docs, target, keep=["doc_id"])
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")

@@ -1,11 +1,21 @@
-"""Two of the reports restated in DuckDB SQL, which compares all pairs that share a token."""
+"""Some of the reports restated in DuckDB SQL, by brute force."""
 
 import string
+import zlib
+
+_A_TO_Z = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
+_WORDS = rf"regexp_extract_all(translate(text, {_A_TO_Z}), '[^\x20\x09-\x0D]+')"
+
+
+def crc32_of(text: str) -> str:
+    """SQL for the CRC-32 of a text's UTF-8 bytes, for which DuckDB has no function."""
+    table = [zlib.crc32(bytes([byte]), 0xFFFFFFFF) ^ 0xFFFFFFFF for byte in range(256)]
+    return f"""xor(list_reduce(
+        list_transform(regexp_extract_all(hex({text}), '..'), lambda pair: ('0x' || pair)::BIGINT),
+        lambda crc, byte: xor({table}[1 + (xor(crc, byte) & 255)], crc >> 8),
+        4294967295
+    ), 4294967295)"""
 
-_WORDS = (
-    f"regexp_extract_all(translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}'),"
-    r" '[^\x20\x09-\x0D]+')"
-)
 
 NEAR_DUPLICATE_GROUPS = f"""
     WITH RECURSIVE shingles AS (
@@ -60,3 +70,67 @@ SIMILAR_LINES = f"""
     FROM documents LEFT JOIN judged USING (doc_id)
     GROUP BY doc_id
 """
+
+URL_VERDICTS = f"""
+    WITH rules (verdict, host, path) AS (
+        VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'),
+            ('allow', 'www.example.com', '/en/'), ('block', 'net', '/es/'), ('block', 'net', '/fr/')
+    ), located AS (
+        SELECT page_id,
+            translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''), {_A_TO_Z}) AS host,
+            coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
+        FROM pages
+    )
+    SELECT page_id, located.host, located.path, rules.host || rules.path AS rule,
+        coalesce(verdict, 'allow') AS verdict
+    FROM located LEFT JOIN rules
+        ON ends_with('.' || located.host, '.' || rules.host)
+        AND starts_with(located.path, rules.path)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+IMPORTANCE_SAMPLE = rf"""
+    WITH texts AS (
+        SELECT doc_id, is_target, regexp_extract_all(
+            translate(text, {_A_TO_Z}), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+        ) AS words
+        FROM (
+            SELECT doc_id, text, false AS is_target FROM documents
+            UNION ALL SELECT NULL, text, true FROM benchmark
+        )
+    ), spelt AS (
+        SELECT doc_id, is_target, unnest(list_transform(
+            range(len(words) - width + 1), lambda n: array_to_string(words[n + 1 : n + width], ' ')
+        )) AS feature
+        FROM texts, range(1, 4) widths(width)
+    ), features AS MATERIALIZED (
+        SELECT doc_id, is_target, {crc32_of("feature")} % 10000 AS bucket FROM spelt
+    ), counts AS (
+        SELECT bucket, count_if(NOT is_target)::DOUBLE AS s, count_if(is_target)::DOUBLE AS t
+        FROM features
+        GROUP BY bucket
+    ), gains AS (
+        SELECT bucket, floor(1000 * ln(
+            (t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000))
+        ))::BIGINT AS gain
+        FROM counts
+    ), weights AS (
+        SELECT doc_id, count(*) AS n_features, sum(gain)::BIGINT AS weight
+        FROM features JOIN gains USING (bucket)
+        GROUP BY doc_id
+    ), scored AS (
+        SELECT doc_id, coalesce(n_features, 0) AS n_features, coalesce(weight, 0) AS weight,
+            coalesce(weight, 0) + floor(-1000 * ln(-ln(
+                (('0x' || sha256('42:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296
+            )))::BIGINT AS score,
+            coalesce(len(words), 0) AS n_words
+        FROM texts LEFT JOIN weights USING (doc_id)
+        WHERE NOT is_target
+    ), placed AS (
+        SELECT *, row_number() OVER (ORDER BY n_words < 20, score DESC, doc_id) AS place,
+            5 * count_if(n_words >= 20) OVER () // 100 AS n_drawn
+        FROM scored
+    )
+    SELECT doc_id, n_features, weight, score, if(place <= n_drawn, place, NULL) AS rank, n_words
+    FROM placed
+"""

@@ -9,6 +9,7 @@ from barloom.llm.chat_layouts import canonical_turns
 from barloom.llm.credentials import scan_credentials
 from barloom.llm.decontamination import find_contamination
 from barloom.llm.domains import DomainClassifier
+from barloom.llm.importance import resample_toward
 from barloom.llm.languages import fit_language_model, identify_languages
 from barloom.llm.lines import remove_similar_lines
 from barloom.llm.mixing import mix_domains
@@ -26,6 +27,7 @@ PASSING = ["row", "count", "first", "window", "node", "dropped_id", "kept_0", "a
 RESULTS = (
     "N_WORDS passed findings score languages posterior rate copies matches contaminated turns"
     " removed_spans n_bytes removed_lines n_lines entities n_collisions kept component_id"
+    " n_features Weight RANK"
 ).split()
 
 
@@ -40,6 +42,7 @@ ROW_WISE = {
     "mixing": lambda docs: mix_domains(docs, DomainClassifier(("a",), (1.0,), {}), {"a": 1}).docs,
     "decontamination": decontaminated,
     "chats": canonical_turns,
+    "importance": lambda docs: resample_toward(docs, docs, percent=50),
     "surrogates": lambda docs: replace_personal_data(docs, b"key"),
 }
 DEDUPLICATING = {
