@@ -1,10 +1,15 @@
 """Conversions between the Arrow columns that tasks receive and NumPy arrays."""
 
-from collections.abc import Sequence
+import inspect
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 
 def in_order(table: pa.Table, order: Sequence[str]) -> pa.Table:
@@ -32,3 +37,70 @@ def lists(rows: np.ndarray) -> pa.Array:
     """A matrix as a column with one list per row, with NULL for NaN."""
     offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
     return pa.ListArray.from_arrays(offsets, pa.array(rows.ravel(), from_pandas=True))
+
+
+def softmax(margins: np.ndarray) -> np.ndarray:
+    """Probabilities down each column, from margins of any size."""
+    odds = np.exp(margins - margins.max(axis=0))
+    return odds / odds.sum(axis=0)
+
+
+def array_function(compute: Callable, result_type: str) -> Column:
+    """Apply NumPy code to a table whose rows are whole blocks or models.
+
+    ``compute`` gets the columns that its parameters name. Nested lists and binary tensors arrive as
+    arrays, and a list of structs as a dict of arrays. A NULL argument gives NULL. If the result has
+    a field ``error``, arithmetic that fails is reported there and stops no other row.
+    """
+    wanted = to_arrow_type(DataType.fromDDL(result_type))
+    reports = pa.types.is_struct(wanted) and wanted.get_field_index("error") >= 0
+
+    def attempt(*cells: pa.Scalar) -> object:
+        if not all(cell.is_valid for cell in cells):
+            return None
+        try:
+            with np.errstate(all="ignore"):
+                return _storable(compute(*map(_loaded, cells)), wanted)
+        except (ArithmeticError, ValueError) as error:
+            if not reports:
+                raise
+            return {"error": f"{type(error).__name__}: {error}"}
+
+    @F.arrow_udf(result_type)
+    def each(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(attempt, *columns)), wanted)
+
+    return each(*inspect.signature(compute).parameters)
+
+
+def _loaded(cell: pa.Scalar) -> object:
+    if isinstance(cell, pa.BinaryScalar):
+        return pa.ipc.read_tensor(cell.as_buffer()).to_numpy()
+    if isinstance(cell, pa.StructScalar):
+        return {name: _loaded(own) for name, own in cell.items()}
+    return _stacked(cell.values) if isinstance(cell, pa.ListScalar) else cell.as_py()
+
+
+def _stacked(values: pa.Array) -> np.ndarray | dict:
+    if pa.types.is_struct(values.type):
+        return {field.name: _stacked(own) for field, own in zip(values.type, values.flatten())}
+    if pa.types.is_list(values.type):
+        inner = _stacked(values.flatten())
+        return inner.reshape(len(values), len(inner) // max(len(values), 1), *inner.shape[1:])
+    return values.to_numpy(zero_copy_only=False)
+
+
+def _storable(value: object, kind: pa.DataType) -> object:
+    if value is None:
+        return None
+    if pa.types.is_struct(kind):
+        return {field.name: _storable(value.get(field.name), field.type) for field in kind}
+    if pa.types.is_list(kind) and pa.types.is_primitive(kind.value_type):
+        return np.ascontiguousarray(value, kind.value_type.to_pandas_dtype())
+    if pa.types.is_list(kind):
+        return [_storable(one, kind.value_type) for one in value]
+    if pa.types.is_binary(kind):
+        sink = pa.BufferOutputStream()
+        pa.ipc.write_tensor(pa.Tensor.from_numpy(np.ascontiguousarray(value)), sink)
+        return sink.getvalue().to_pybytes()
+    return value.item() if isinstance(value, np.generic) else value

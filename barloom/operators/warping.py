@@ -1,10 +1,11 @@
 """Dynamic time warping of two coins' price shapes (Sakoe and Chiba, 1978).
 
-A row's match depends on the whole day, so these outputs look ahead and must not train models.
+A step costs the distance of the values it reaches, twice if both series advance. A row's match
+depends on the whole day, so these outputs look ahead and must not train models.
 """
 
+import math
 from collections.abc import Iterator, Sequence
-from functools import partial
 from itertools import accumulate, islice
 
 import numpy as np
@@ -13,88 +14,78 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.text import literal
 from barloom.functions.times import day_of
-from barloom.operators.arrays import floats
-from barloom.operators.columns import aggregate
+from barloom.operators.arrays import array_function, floats
+from barloom.operators.columns import aggregate, stack, union_all, with_columns
 from barloom.operators.pairs import PAIR, coins_of, pair_rows
 from barloom.operators.panel import ANCHORS, Panel
 from barloom.operators.rolling import interpolate, zscore
 from barloom.operators.series import Series
-from barloom.session import broadcast_if_small, materialize, task_count
+from barloom.session import Scratch, block_rows, broadcast_if_small, materialize, task_count
 
 # The most path costs held at once: 32 MB, which is enough for a day of minutes in one piece.
 GRID_CELLS = 1 << 22
 
+# A longer warp is cut into square tiles of this side, each a few seconds of work.
+TILE_ROWS = 1 << 14
+
+WARP = [*PAIR, "day"]
+TILE = [*WARP, "tile_a", "tile_b"]
+NO_BORDER = np.empty(0)
+
 
 def price_shapes(series: Series) -> Series:
     """Add the interpolated price ``x`` and its ``zscore`` within each series."""
     return series.add([*interpolate("price", "x"), *zscore("x")])
 
 
-def warp(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, float]:
-    """For each row of ``a`` the last row of ``b`` on one cheapest path, and that path's cost.
+def warp_pairs(panel: Panel, pairs: DataFrame, daily: bool = True) -> DataFrame:
+    """Per pair and time, coin_b's ``matched_row`` and the ``path_cost`` of that day.
 
-    A step costs the distance of the values it reaches, twice if both series advance. The path is
-    traced back through the grid of least costs. A grid beyond ``GRID_CELLS`` is halved again and
-    again, keeping only each half's first row, which finds the same path in little memory.
+    Each coin's days are scaled once, whatever the number of its pairs. Without ``daily`` the
+    whole history is warped as one stretch, which many tasks share if it is long.
     """
-    matched = np.full(len(a), len(b) - 1, dtype=np.int32)
-
-    def trace(first_row: np.ndarray, top: int, bottom: int) -> tuple[int, float]:
-        """From the last column of row ``bottom``, the column reached in ``top``, and the cost."""
-        rows = accumulate(a[top + 1 : bottom + 1], partial(_next_row, b), initial=first_row)
-        if bottom - top > max(GRID_CELLS // len(first_row), 1):
-            middle = (top + bottom) // 2
-            j, cost = trace(next(islice(rows, middle - top, None)), middle, bottom)
-            return trace(first_row[: j + 1], top, middle)[0], cost
-        least = list(rows)
-        i, j = bottom - top, len(first_row) - 1
-        while i:
-            above = least[i - 1][j]
-            left = least[i][j - 1] if j else np.inf
-            diagonal = least[i - 1][j - 1] + abs(a[top + i] - b[j]) if j else np.inf
-            if left < min(diagonal, above):
-                j -= 1
-            else:
-                i, j = i - 1, j - int(diagonal <= above)
-                matched[top + i] = j
-        return j, least[-1][-1]
-
-    _, cost = trace(np.cumsum(np.abs(b - a[0])), 0, len(a) - 1)
-    return matched, cost
-
-
-def _next_row(b: np.ndarray, least: np.ndarray, value: float) -> np.ndarray:
-    """Along a grid row the recurrence is a running minimum, so a row is a few array operations."""
-    cost = np.abs(b[: len(least)] - value)
-    entered = least + cost
-    np.minimum(entered[1:], least[:-1] + 2 * cost[1:], out=entered[1:])
-    walked = np.cumsum(cost)
-    return walked + np.minimum.accumulate(entered - walked)
+    shapes = _shapes(panel.only(coins_of(pairs)), daily)
+    if shapes.is_split or (not daily and panel.length > TILE_ROWS):
+        return _warp_in_tiles(shapes, pairs)
+    return _warp_days(pair_rows(materialize(_packed(shapes)), pairs, ["points"], on="day"))
 
 
-def _warp_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        results = []
-        for a, b in zip(batch["a"], batch["b"]):
-            a, b = floats(a.values), floats(b.values)
-            results.append((None, None) if np.isnan(a + b).any() else warp(a, b))
-        matches = pa.array([matched for matched, _ in results], pa.list_(pa.int32()))
-        costs = pa.array([cost for _, cost in results], pa.float64())
-        kept = batch.select([*PAIR, "times"])
-        yield kept.append_column("matches", matches).append_column("path_cost", costs)
+def with_anchor_warp(rows: DataFrame, panel: Panel, anchors: Sequence[str] = ANCHORS) -> DataFrame:
+    """Add ``warp_row``, the daily match of the two anchors, on both anchors' rows."""
+    shapes = _shapes(panel.only(anchors))
+    if shapes.is_split:
+        warped = _warp_in_tiles(shapes, rows.sparkSession.createDataFrame([anchors], list(PAIR)))
+    else:
+        sides = {}
+        for side, coin in zip("ab", map(literal, anchors), strict=True):
+            sides[f"coin_{side}"] = coin
+            sides[f"points_{side}"] = f"first(points) FILTER (WHERE symbol = {coin})"
+        warped = _warp_days(aggregate(_packed(shapes), ["day"], sides).dropna())
+    matches = warped.selectExpr(
+        "explode(array(coin_a, coin_b)) AS symbol", "ts", "matched_row AS warp_row"
+    )
+    return rows.join(broadcast_if_small(matches, 2 * panel.length), ["symbol", "ts"], "left")
 
 
-def _day_shapes(panel: Panel, daily: bool = True) -> DataFrame:
+def warp(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, float]:
+    """For each row of ``a`` the last row of ``b`` on one cheapest path, and that path's cost."""
+    path, cost = _trace(a, b, *_borders(a, b, NO_BORDER, NO_BORDER))
+    return path[np.unique(path[:, 0], return_index=True)[1][1:], 1].astype(np.int32) - 1, cost
+
+
+def _shapes(panel: Panel, daily: bool = True) -> Series:
+    return price_shapes(panel.series().restart_by("day", day_of("ts") if daily else "0"))
+
+
+def _packed(shapes: Series) -> DataFrame:
     """Per coin and ``day``, the ordered ``points`` of its shape."""
-    stretch = day_of("ts") if daily else "0"
-    shapes = price_shapes(panel.series().restart_by("day", stretch))
     points = {"points": "sort_array(collect_list(struct(ts, zscore)))"}
     return aggregate(shapes.frame, ["symbol", "day"], points)
 
 
 def _warp_days(paired: DataFrame) -> DataFrame:
     warped = (
-        paired.repartition(task_count(paired.sparkSession), *PAIR, "day")
+        paired.repartition(task_count(paired.sparkSession), *WARP)
         .selectExpr(*PAIR, "points_a.ts AS times", "points_a.zscore AS a", "points_b.zscore AS b")
         .mapInArrow(
             _warp_batches,
@@ -106,24 +97,143 @@ def _warp_days(paired: DataFrame) -> DataFrame:
     return rows.selectExpr(*PAIR, "ts", "matches[position] AS matched_row", "path_cost")
 
 
-def warp_pairs(panel: Panel, pairs: DataFrame, daily: bool = True) -> DataFrame:
-    """Per pair and time, coin_b's ``matched_row`` and the ``path_cost`` of that day.
+def _warp_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        results = []
+        for a, b in zip(batch["a"], batch["b"]):
+            a, b = floats(a.values), floats(b.values)
+            results.append((None, None) if np.isnan(a + b).any() else warp(a, b))
+        matches = pa.array([matched for matched, _ in results], pa.list_(pa.int32()))
+        costs = pa.array([cost for _, cost in results], pa.float64())
+        kept = batch.select([*PAIR, "times"])
+        yield kept.append_column("matches", matches).append_column("path_cost", costs)
 
-    Each coin's days are scaled once, whatever the number of its pairs. Without ``daily`` the
-    whole history is warped as one stretch.
+
+def _warp_in_tiles(shapes: Series, pairs: DataFrame) -> DataFrame:
+    """The same rows for stretches of any length; a task holds only one tile's sides and borders."""
+    side = min(TILE_ROWS, block_rows(pairs.sparkSession))
+    points = materialize(shapes.numbered().table("row_no", "zscore"))
+    extents = {"last": "max(row_no)", "is_whole": "count(zscore) = count(*)"}
+    whole = aggregate(points, ["symbol", "day"], extents).where("is_whole")
+    ends = materialize(pair_rows(whole, pairs, ["last"], on="day"))
+    with Scratch() as scratch:
+        tiled = with_columns(points, {"tile": f"row_no div {side}"})
+        values = {"piece": "sort_array(collect_list(struct(row_no, zscore))).zscore"}
+        pieces = scratch.keep(aggregate(tiled, ["symbol", "day", "tile"], values))
+        waves = list(_waves(pieces, ends, 2 * math.ceil(shapes.longest / side) - 1, scratch))
+        paths = materialize(union_all(_traced_back(waves, ends, side, scratch)))
+    cells = paths.selectExpr(*WARP, "inline(path)")
+    matches = aggregate(cells, [*WARP, "last_a"], {"matched_row": "int(max(last_b))"})
+    costs = aggregate(paths, WARP, {"path_cost": "max(cost)"})
+    rows = pair_rows(points, pairs, ["day", "row_no"])
+    placed = rows.withColumnsRenamed({"day_a": "day", "row_no_a": "last_a"})
+    matched = placed.join(matches, [*WARP, "last_a"], "left")
+    costed = matched.join(broadcast_if_small(costs), WARP, "left")
+    return costed.select(*PAIR, "ts", "matched_row", "path_cost")
+
+
+def _waves(
+    pieces: DataFrame, warps: DataFrame, count: int, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """The tiles by anti-diagonal, with the sides ``a`` and ``b`` and borders ``top`` and ``left``.
+
+    A tile needs only the one above it and the one before it, so all tiles of a wave, of all pairs,
+    run in one job.
     """
-    days = materialize(_day_shapes(panel.only(coins_of(pairs)), daily))
-    return _warp_days(pair_rows(days, pairs, ["points"], on="day"))
 
+    def cross(a: np.ndarray, b: np.ndarray, top: np.ndarray, left: np.ndarray) -> dict:
+        right = []
+        for bottom in _least_costs(a, b, *_borders(a, b, top, left)):
+            right.append(bottom[-1])
+        return {"bottom": bottom, "right": right[1:]}
+
+    far = array_function(cross, "struct<bottom array<double>, right array<double>>")
+    none = "CAST(array() AS array<double>)"
+    onward = [
+        {"tile_a": "tile_a + 1", "tile_b": "tile_b", "top": "far.bottom", "left": none},
+        {"tile_a": "tile_a", "tile_b": "tile_b + 1", "top": none, "left": "far.right"},
+    ]
+    ready = stack(warps, WARP, [{"tile_a": "0L", "tile_b": "0L", "top": none, "left": none}])
+    for _ in range(count):
+        for name in "ab":
+            place = [f"coin_{name}", "day", f"tile_{name}"]
+            ready = ready.join(pieces.toDF(*place, name), place)
+        dealt = ready.repartition(task_count(warps.sparkSession), *TILE)
+        yield (wave := scratch.keep(dealt.withColumn("far", far)))
+        ready = aggregate(stack(wave, WARP, onward), TILE, {"top": "max(top)", "left": "max(left)"})
+
+
+def _traced_back(
+    waves: list[DataFrame], ends: DataFrame, side: int, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """Follow each warp back from its last cell; per tile, its ``path`` and ``cost``."""
+
+    def retrace(
+        a: np.ndarray, b: np.ndarray, top: np.ndarray, left: np.ndarray, last_a: int, last_b: int
+    ) -> dict:
+        (top, left), rows, columns = _borders(a, b, top, left), last_a % side + 1, last_b % side + 1
+        path, cost = _trace(a[:rows], b[:columns], top[: columns + 1], left[:rows])
+        return {"path": path + [last_a - rows, last_b - columns], "cost": cost}
+
+    found = array_function(retrace, "struct<path array<array<bigint>>, cost double>").alias("found")
+    cells = "transform(found.path, cell -> struct(cell[0] AS last_a, cell[1] AS last_b)) AS path"
+    for wave in reversed(waves):
+        ends = with_columns(ends, {f"tile_{name}": f"last_{name} div {side}" for name in "ab"})
+        inside = ends.join(wave, TILE).repartition(task_count(ends.sparkSession), *WARP)
+        traced = scratch.keep(inside.select(*WARP, found).selectExpr(*WARP, "found.cost", cells))
+        yield traced
+        moved = traced.selectExpr(*WARP, "inline(slice(path, -1, 1))").where("last_a >= 0")
+        ends = scratch.keep(moved.union(ends.join(traced, WARP, "left_anti").select(moved.columns)))
+
+
+def _borders(a: np.ndarray, b: np.ndarray, top: np.ndarray, left: np.ndarray) -> tuple:
+    """The least costs on the row above a tile, from its corner on, and on the column before it.
+
+    Outside the grid they are infinite, but for the corner from which the first cell costs once.
+    """
+    corner = np.inf if len(left) else -abs(a[0] - b[0])
+    top = top if len(top) else np.append(corner, np.full(len(b), np.inf))
+    return top, left if len(left) else np.full(len(a), np.inf)
 
-def with_anchor_warp(rows: DataFrame, panel: Panel, anchors: Sequence[str] = ANCHORS) -> DataFrame:
-    """Add ``warp_row``, the daily match of the two anchors, on both anchors' rows."""
-    sides = {}
-    for side, coin in zip("ab", map(literal, anchors), strict=True):
-        sides[f"coin_{side}"] = coin
-        sides[f"points_{side}"] = f"first(points) FILTER (WHERE symbol = {coin})"
-    paired = aggregate(_day_shapes(panel.only(anchors)), ["day"], sides).dropna()
-    matches = _warp_days(paired).selectExpr(
-        "explode(array(coin_a, coin_b)) AS symbol", "ts", "matched_row AS warp_row"
-    )
-    return rows.join(broadcast_if_small(matches, 2 * panel.length), ["symbol", "ts"], "left")
+
+def _least_costs(a: np.ndarray, b: np.ndarray, top: np.ndarray, left: np.ndarray) -> Iterator:
+    """A tile's rows with their borders. Along a row, the recurrence is a running minimum."""
+    padded = np.append(0.0, b)
+
+    def next_row(above: np.ndarray, start: tuple[float, float]) -> np.ndarray:
+        cost = np.abs(padded - start[0])
+        entered = above + cost
+        np.minimum(entered[1:], above[:-1] + 2 * cost[1:], out=entered[1:])
+        cost[0], entered[0] = 0, start[1]
+        walked = np.cumsum(cost)
+        return walked + np.minimum.accumulate(entered - walked)
+
+    return accumulate(zip(a, left), next_row, initial=top)
+
+
+def _trace(
+    a: np.ndarray, b: np.ndarray, top: np.ndarray, left: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The path from a tile's last cell back to a border, at position 0, and that cell's cost.
+
+    A grid beyond ``GRID_CELLS`` is halved again and again, keeping only each half's top border,
+    which finds the same path in little memory.
+    """
+    rows = _least_costs(a, b, top, left)
+    if len(a) > max(GRID_CELLS // len(top), 1):
+        half = len(a) // 2
+        path, cost = _trace(a[half:], b, next(islice(rows, half, None)), left[half:])
+        path, j = path + [half, 0], path[-1, 1]
+        if j:
+            path = np.vstack([path[:-1], _trace(a[:half], b[:j], top[: j + 1], left[:half])[0]])
+        return path, cost
+    least, i, j = list(rows), len(a), len(b)
+    path = [(i, j)]
+    while i and j:
+        above, diagonal = least[i - 1][j], least[i - 1][j - 1] + abs(a[i - 1] - b[j - 1])
+        if least[i][j - 1] < min(diagonal, above):
+            j -= 1
+        else:
+            i, j = i - 1, j - int(diagonal <= above)
+        path.append((i, j))
+    return np.array(path), least[-1][-1]

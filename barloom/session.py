@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +82,58 @@ def save_state(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+class Scratch(AbstractContextManager):
+    """Checkpoints and caches that a loop needs only while it runs. It removes what it made."""
+
+    def __init__(self):
+        self._folders: dict[DataFrame, str] = {}
+        self._cached: list[DataFrame] = []
+
+    def keep(
+        self, frame: DataFrame, by: Sequence[str] = (), replacing: DataFrame | None = None
+    ) -> DataFrame:
+        """Checkpoint ``frame``, then free the shuffles that led to it and the table it replaces.
+
+        A table kept ``by`` some columns stays partitioned by them. Any other forgets its size
+        estimate, which would otherwise grow with every turn of the loop until planning stalls.
+        """
+        spark, frame = frame.sparkSession, frame.repartition(*by) if by else frame
+        stored = materialize(frame)
+        rows = stored._jdf.logicalPlan().rdd()
+        if not by:
+            unsized = spark._jsparkSession.internalCreateDataFrame(rows, frame._jdf.schema(), False)
+            stored = DataFrame(unsized, spark)
+        self._folders[stored] = rows.getCheckpointFile().get()
+        frame.rdd.cleanShuffleDependencies()
+        if replacing in self._folders:
+            self._remove(replacing)
+        return stored
+
+    def cache(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` into the executors' caches. A lost part is computed again."""
+        self._cached.append(frame.persist())
+        frame.count()
+        return frame
+
+    def __exit__(self, *problem) -> None:
+        for frame in self._cached:
+            lineage = frame.rdd
+            frame.unpersist()
+            lineage.cleanShuffleDependencies()
+        for frame in list(self._folders):
+            self._remove(frame)
+
+    def _remove(self, stored: DataFrame) -> None:
+        files, folder = hadoop_path(stored.sparkSession, self._folders.pop(stored))
+        files.delete(folder, True)
+
+
+def hadoop_path(spark: SparkSession, name: str) -> tuple:
+    """The file system that Spark would read a path with, and the path in its terms."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
     """Whether a table of this many narrow rows may be sent to every executor."""
     return rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, "1000000"))
@@ -96,9 +148,10 @@ def broadcast_if_small(frame: DataFrame, rows: int | None = None) -> DataFrame:
 
 
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session on the same cluster whose settings the caller's threads never see."""
+    """A session like the caller's, with further settings that the caller's threads never see."""
     session = spark.newSession()
-    for key, value in settings.items():
+    set_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in (set_since_start | dict(settings)).items():
         session.conf.set(key, value)
     return session
 
