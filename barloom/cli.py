@@ -11,18 +11,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 import barloom.queries
-from barloom.models.candidates import further_candidates
 from barloom.models.clustering import MOST_CLASSES
 from barloom.models.labels import HORIZONS
 from barloom.plans import backtests, comparison, features, loading, refresh, scoring, study, sweep
 from barloom.plans.market import Bars, FeatureStore, write_feature_store
+from barloom.plans.split_study import compare_split_lengths
 from barloom.plans.store_run import run_from_store
 from barloom.plans.training_table import write_training_table
+from barloom.plans.walk_forward import walk_forward
 from barloom.session import build_session
 from barloom.sources.tables import SCHEMAS, read_source, read_table
 
 JOBS = {
     "load": loading.load_bar_table,
+    "restate": loading.restate_days,
     "features": features.write_feature_table,
     "graph": features.write_lead_lag_graph,
     "store": write_feature_store,
@@ -30,15 +32,22 @@ JOBS = {
     "indicators": refresh.write_indicator_table,
     "refresh": refresh.refresh_indicator_table,
     "prepare": write_training_table,
+    "split-study": compare_split_lengths,
     "train": sweep.sweep_raw_bars,
     "compare": comparison.compare_candidates,
     "score": scoring.write_predictions,
+    "score-winners": comparison.score_winners,
+    "audit-models": scoring.audit_models,
     "backtest-rule": backtests.backtest_rule,
     "backtest-model-rule": backtests.backtest_model_rule,
     "backtest-saved": backtests.backtest_strategies,
+    "walk-forward": walk_forward,
     "study": study.run_study,
 }
 
+CLASSIFIERS = sweep.CANDIDATES | comparison.FURTHER_CANDIDATES
+WEEKS_OPTION = {"nargs": 3, "type": float, "metavar": ("TRAIN", "TEST", "HOLDOUT")}
+
 # How job parameters are read; all others are text, or input tables from the data folder.
 OPTIONS = {
     "start": {"type": date.fromisoformat},
@@ -48,8 +57,11 @@ OPTIONS = {
     "units": {"type": float},
     "coins": {"nargs": "+"},
     "horizons": {"nargs": "+", "type": int, "choices": HORIZONS},
-    "candidates": {"nargs": "+", "choices": [*sweep.CANDIDATES, "dt", "rf", "svm"]},
-    "weeks": {"nargs": 3, "type": float, "metavar": ("TRAIN", "TEST", "HOLDOUT")},
+    "candidates": {"nargs": "+", "choices": CLASSIFIERS},
+    "classifier": {"choices": CLASSIFIERS},
+    "weeks": WEEKS_OPTION,
+    "lengths": {"action": "append", **WEEKS_OPTION},
+    "fit_weeks": {"type": int},
     "classes": {"type": int, "choices": range(2, MOST_CLASSES + 1)},
 }
 TEXT_OPTIONS = {"header": "true"}
@@ -108,7 +120,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             given["raw"] = read_source(spark, "raw_bars", source, source_format, TEXT_OPTIONS)
         tables = {name: read_table(spark, data_dir, TABLES[name]) for name in needed - given.keys()}
         if "candidates" in given:
-            known = sweep.CANDIDATES | further_candidates()
-            given["candidates"] = {name: known[name] for name in given["candidates"]}
+            given["candidates"] = {name: CLASSIFIERS[name] for name in given["candidates"]}
+        if "classifier" in given:
+            given["classifier"] = CLASSIFIERS[given["classifier"]]
         result = JOBS[command](**tables, **given)
     (result.bars if isinstance(result, loading.Load) else result).show()

@@ -47,3 +47,8 @@ def when_present(value: str, *columns: str) -> str:
 def position_of_max(scores: str) -> str:
     """The position, from 1, of an array's largest element; the first one on ties."""
     return f"int(array_position({scores}, array_max({scores})))"
+
+
+def total(values: str) -> str:
+    """The sum of an array of doubles."""
+    return f"aggregate({values}, 0D, (sum, term) -> sum + term)"

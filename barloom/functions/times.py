@@ -3,6 +3,7 @@
 from datetime import date, datetime, time, timedelta
 
 EPOCH = datetime(1970, 1, 1)
+A_MONDAY = "DATE '1970-01-05'"
 
 
 def _as_datetime(moment: date) -> datetime:
@@ -31,6 +32,16 @@ def day_of(ts: str) -> str:
     return f"CAST({ts} AS date)"
 
 
+def week_number(ts: str) -> str:
+    """A running number of the week, from Monday to Sunday, that holds ``ts``."""
+    return f"int(floor(datediff({day_of(ts)}, {A_MONDAY}) / 7))"
+
+
+def week_start(number: str) -> str:
+    """Monday's midnight in the week of that number."""
+    return f"CAST(date_add({A_MONDAY}, 7 * {number}) AS timestamp_ntz)"
+
+
 def bucket_start(ts: str, minutes: int | str) -> str:
     """The start of the bucket that holds ``ts``, with buckets aligned to midnight."""
     elapsed = f"(hour({ts}) * 60 + minute({ts})) div {minutes} * {minutes}"

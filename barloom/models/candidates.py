@@ -1,204 +1,149 @@
-"""Let any MLlib classifier compete with the built-in ones, on the same rows and inputs."""
+"""Let any MLlib classifier compete with the built-in ones, on the same rows and inputs.
 
-from collections.abc import Callable, Mapping
+MLlib fits one model at a time, so these take jobs of their own for each model, several side by
+side. Keep them to the coins that you want to study.
+"""
+
+import json
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field, replace
-from typing import Self
-from urllib.parse import quote
+from dataclasses import dataclass
+from itertools import batched
 
-import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, RandomForestClassifier
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.classification import FMClassifier, GBTClassifier, LinearSVC, OneVsRest
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
-
-from barloom.functions.numbers import position_of_max
-from barloom.functions.text import literal, literals
-from barloom.models.evaluation import fold_metrics
-from barloom.models.fitting import ModelRows
-from barloom.models.machines import LINEAR_SCORES, fit_machines
-from barloom.models.parameters import parameter_cells
-from barloom.models.passes import CLASS_MEANS, Learner
-from barloom.models.tasks import MODEL_KEY, PREDICTIONS, PREPARED, UNSEEN_SCORE
-from barloom.operators.columns import aggregate, union_all, with_columns
-from barloom.session import materialize, run_folder
-from barloom.sources.storage import matching_paths, next_version, read_or_empty
+from pyspark.ml.param import Params
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from barloom.models.samples import Learner, Samples
+from barloom.operators.columns import aggregate, union_all
+from barloom.session import run_folder
+from barloom.sources.storage import read_or_empty, write_file
 
 Candidate = Learner | Estimator
 
-# What MLlib is not asked to learn: how to fill, scale and encode inputs, and which classes exist.
-PREPARATION = Learner([CLASS_MEANS], None).with_scaling()
-SAMPLE_KEY = ["symbol", "horizon", "fold"]
+TWO_CLASSES_ONLY = (FMClassifier, GBTClassifier, LinearSVC)
 
 
-def further_candidates() -> dict[str, Candidate]:
-    """A decision tree, a random forest and a linear SVM. MLlib needs a running session for them."""
-    return {
-        "dt": DecisionTreeClassifier(maxDepth=5, seed=1),
-        "rf": RandomForestClassifier(numTrees=100, maxDepth=3, seed=1),
-        "svm": LinearSVC(maxIter=20, regParam=0.01),
-    }
+def as_learners(candidates: Mapping[str, Candidate]) -> dict[str, Learner]:
+    """The candidates by name, with MLlib's behind the same interface as the built-in ones."""
+    return {n: one if isinstance(one, Learner) else Mllib(one) for n, one in candidates.items()}
 
 
 @dataclass(frozen=True)
-class CandidateRows(ModelRows):
-    """Model rows for candidates of both kinds.
-
-    The built-in ones and linear SVMs are fitted for all coins in a few jobs. Other MLlib estimators
-    take jobs of their own for each model, so those run side by side, each on a folder that holds
-    only that model's prepared rows. What they fit stays in ``pipelines``, so callers work on a
-    bounded batch of coins at a time.
-    """
-
-    machines: Mapping[str, LinearSVC] = field(default_factory=dict)
-    estimators: Mapping[str, Estimator | None] = field(default_factory=dict)
-    pipelines: dict[tuple, JavaObject] = field(default_factory=dict)
-
-    @classmethod
-    def of(cls, rows: DataFrame, candidates: Mapping[str, Candidate | None]) -> Self:
-        """A candidate that is None stands for MLlib models that are only loaded."""
-        machines = {name: one for name, one in candidates.items() if isinstance(one, LinearSVC)}
-        candidates = {**candidates, **dict.fromkeys(machines, LINEAR_SCORES)}
-        others = {name: one for name, one in candidates.items() if not isinstance(one, Learner)}
-        learners = {
-            name: PREPARATION if name in others else one.with_scaling()
-            for name, one in candidates.items()
-        }
-        return replace(super().of(rows, learners), machines=machines, estimators=others)
-
-    def on(self, rows: DataFrame) -> Self:
-        """The same candidates on one batch of the rows, without the models of any other."""
-        return replace(self, rows=rows.select(self.rows.columns), pipelines={})
-
-    def fit(self, models: DataFrame) -> DataFrame:
-        """As for the built-in candidates; an MLlib fit that fails gets its ``error`` too."""
-        prepared, failures = super().fit(models), []
-        for name, svm in self.machines.items():
-            prepared = fit_machines(self, prepared, name, svm)
-
-        def fit_sample(sample: Row, rows: DataFrame) -> None:
-            for name in sample.names:
-                key = (*sample[:3], name)
-                try:
-                    self.pipelines[key] = _fit(self.estimators[name], rows, sample.classes)
-                except (Py4JJavaError, PySparkException) as error:
-                    failures.append(dict(zip(MODEL_KEY, key), failure=str(error)[:300]))
-
-        self._each_sample(prepared, "target IS NOT NULL", fit_sample)
-        if not failures:
-            return prepared
-        failed = models.sparkSession.createDataFrame(pa.Table.from_pylist(failures))
-        marked = prepared.join(failed, list(MODEL_KEY), "left")
-        return materialize(with_columns(marked, {"error": "nvl(error, failure)"}).drop("failure"))
-
-    def scores(self, models: DataFrame, whole: bool | None = None) -> DataFrame:
-        """Per fitted model and row: ``target``, ``prediction``, ``score`` and all ``scores``."""
-        own = super().scores(models.where(f"NOT {self._is_mllib}"), whole)
-        return union_all([own, *self._mllib_scores(models)])
-
-    def evaluate(self, models: DataFrame) -> DataFrame:
-        """The metrics of each fitted model on its labelled rows."""
-        own = super().evaluate(models.where(f"NOT {self._is_mllib}"))
-        labelled = (rows.where("target IS NOT NULL") for rows in self._mllib_scores(models))
-        return union_all([own, *(fold_metrics(rows, self.span) for rows in labelled)])
-
-    def save(self, models: DataFrame, path: str) -> None:
-        """Write the MLlib models among ``models``, each as its coin and horizon's newest."""
-
-        def write(key: tuple) -> None:
-            self.pipelines[key].save(next_version(models.sparkSession, _place(path, key)))
-
-        self._side_by_side(write, self._mllib_keys(models))
-
-    def load(self, models: DataFrame, path: str) -> None:
-        """Read back what :meth:`save` wrote for ``models``."""
-
-        def read(key: tuple) -> None:
-            newest = matching_paths(models.sparkSession, f"{_place(path, key)}/v[0-9]*")[-1]
-            self.pipelines[key] = PipelineModel.load(newest)._to_java()
-
-        self._side_by_side(read, self._mllib_keys(models))
+class Mllib(Learner):
+    """An MLlib classifier. One that knows only two classes takes each against the rest."""
+
+    estimator: Estimator
+
+    @property
+    def kind(self) -> str:
+        return type(self.estimator).__name__
 
     @property
-    def _is_mllib(self) -> str:
-        return f"array_contains({literals(self.estimators)}, model_name)"
-
-    def _mllib_keys(self, models: DataFrame) -> list[tuple]:
-        chosen = models.where(f"{self._is_mllib} AND error IS NULL").select(*MODEL_KEY)
-        return list(map(tuple, chosen.collect())) if self.estimators else []
-
-    def _side_by_side(self, action: Callable, items: list) -> None:
-        with ThreadPoolExecutor(self.rows.sparkSession.sparkContext.defaultParallelism) as pool:
-            list(pool.map(action, items))
-
-    def _each_sample(self, models: DataFrame, condition: str, action: Callable) -> bool:
-        """Call ``action`` for each coin, horizon and fold with MLlib models; False without any."""
-        if not self._mllib_keys(models):
-            return False
-        spark, chosen = models.sparkSession, models.where(f"{self._is_mllib} AND error IS NULL")
-        folder, number = run_folder(spark, "samples"), {"sample": "xxhash64(symbol, horizon, fold)"}
-        prepared = self.prepared(chosen.dropDuplicates(SAMPLE_KEY)).where(condition)
-        ordered = with_columns(prepared, number).sortWithinPartitions("sample", "ts")
-        ordered.write.partitionBy("sample").parquet(folder)
-        described = {
-            "names": "collect_list(model_name)",
-            "classes": f"CAST(first({parameter_cells('classes')}) AS array<int>)",
-        }
-
-        def visit(sample: Row) -> None:
-            rows = read_or_empty(spark, f"{folder}/sample={sample['sample']}", PREPARED)
-            action(sample, rows.withColumn("features", array_to_vector("inputs")))
-
-        samples = with_columns(aggregate(chosen, SAMPLE_KEY, described), number)
-        self._side_by_side(visit, samples.collect())
-        return True
-
-    def _mllib_scores(self, models: DataFrame) -> list[DataFrame]:
-        """One table of scored rows, or none if there are no MLlib models."""
-        spark = models.sparkSession
-        folder = run_folder(spark, "scores")
-
-        def score_sample(sample: Row, rows: DataFrame) -> None:
-            scored = (
-                _scored(self.pipelines[*sample[:3], name], rows).selectExpr(
-                    *(*SAMPLE_KEY, f"{literal(name)} AS model_name", "ts", "target", "scores"),
-                    f"array({', '.join(map(str, sample.classes))}) AS classes",
-                )
-                for name in sample.names
-            )
-            union_all(scored).write.parquet(f"{folder}/{sample['sample']}")
-
-        if not self._each_sample(models, "true", score_sample):
-            return []
-        rows = read_or_empty(spark, f"{folder}/*", f"{PREDICTIONS}, classes array<int>")
-        own = f"nvl(get(scores, int(array_position(classes, k)) - 1), {UNSEEN_SCORE})"
-        every_class = f"transform(sequence(1, {self.highest_class(models)}), k -> {own})"
-        rows = with_columns(rows, {"scores": every_class}).drop("classes")
-        best = {"prediction": position_of_max("scores"), "score": "array_max(scores)"}
-        return [with_columns(rows, best)]
-
-
-def _place(path: str, key: tuple) -> str:
-    return f"{path}/coin={quote(key[0], safe='')}/horizon={key[1]}"
-
-
-def _fit(estimator: Estimator, rows: DataFrame, classes: list[int]) -> JavaObject:
-    """A ``PipelineModel`` of the classes' positions.
-
-    It stays in the JVM, because wrapping a forest for Python visits each of its trees.
-    """
-    position = F.expr(f"array_position(array({', '.join(map(str, classes))}), target) - 1D")
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-    labelled = rows.select("features", position.alias("label", metadata=nominal))
-    return Pipeline(stages=[estimator.copy()])._to_java().fit(labelled._jdf)
-
-
-def _scored(pipeline: JavaObject, rows: DataFrame) -> DataFrame:
-    """Add ``scores``, one for each class that the pipeline was fitted on."""
-    scored = DataFrame(pipeline.transform(rows._jdf), rows.sparkSession)
-    vector = "probability" if "probability" in scored.columns else "rawPrediction"
-    return scored.withColumn("scores", vector_to_array(vector))
+    def settings(self) -> str:
+        return json.dumps(self.estimator, sort_keys=True, default=_described)
+
+    def fit(self, samples: Samples) -> DataFrame:
+        """Each model's ``pipeline`` holds the files in which MLlib saved it."""
+        spark, estimator = samples.moments.sparkSession, self.estimator
+        if isinstance(estimator, TWO_CLASSES_ONLY):
+            estimator = OneVsRest(classifier=estimator)
+        rows_of, saved = _filed(_unpacked(samples)), run_folder(spark, "pipelines")
+
+        def fit_one(sample: Row) -> None:
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(sample.classes), 2)}}
+            rows = rows_of(sample).select("features", "label").withMetadata("label", nominal)
+            # The model stays in the JVM, because wrapping a forest for Python visits all its trees.
+            fitted = Pipeline(stages=[estimator.copy()])._to_java().fit(rows._jdf)
+            fitted.save(f"{saved}/model-{sample['sample']}")
+
+        errors = _attempts(spark, fit_one, samples.moments.select("sample", "classes"))
+        write_file(spark, f"{saved}/_SUCCESS", b"")
+        place = r"regexp_extract(path, r'.*/model-(-?\d+)/(.*)', {})".format
+        files = spark.read.load(saved, "binaryFile", recursiveFileLookup=True).selectExpr(
+            f"bigint({place(1)}) AS sample", f"struct({place(2)} AS name, content) AS file"
+        )
+        outcomes = {"pipeline": "sort_array(collect_list(file))", "error": "max(error)"}
+        return aggregate(union_all([files, errors]), ["sample"], outcomes)
+
+
+def pipeline_scores(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """The rows with ``scores`` in place of ``x``, by the ``pipeline`` of their ``sample``."""
+    spark, rows_of, kept = rows.sparkSession, _filed(rows), rows.drop("x")
+    folder = run_folder(spark, "scores")
+
+    def score_one(model: Row) -> None:
+        scored = DataFrame(_restored(spark, model).transform(rows_of(model)._jdf), spark)
+        vector = "probability" if "probability" in scored.columns else "rawPrediction"
+        shown = scored.select(*kept.columns, vector_to_array(vector).alias("scores"))
+        shown.write.parquet(f"{folder}/{model['sample']}")
+
+    _side_by_side(spark, score_one, models.toLocalIterator())
+    return read_or_empty(spark, f"{folder}/*", f"{kept.schema.toDDL()}, scores array<double>")
+
+
+def pipeline_errors(models: DataFrame) -> DataFrame:
+    """The ``error`` of each ``sample`` whose ``pipeline`` MLlib cannot load."""
+    spark = models.sparkSession
+    return _attempts(spark, lambda model: _restored(spark, model), models)
+
+
+def _described(value: object) -> object:
+    """Settings without what changes between sessions: ids, and default seeds, which hash them."""
+    if not isinstance(value, Params):
+        return repr(value)
+    given = {one.name: value.getOrDefault(one) for one in value.params if value.isSet(one)}
+    return {type(value).__name__: given}
+
+
+def _unpacked(samples: Samples) -> DataFrame:
+    rows = "inline(arrays_zip(x, CAST(labels AS array<double>))) AS (x, label)"
+    return samples.beside(samples.moments).selectExpr("sample", rows)
+
+
+def _filed(rows: DataFrame) -> Callable[[Row], DataFrame]:
+    """Write rows by ``sample``, and give a reader of one sample's, with ``x`` as ``features``."""
+    spark, folder = rows.sparkSession, run_folder(rows.sparkSession, "samples")
+    ordered = rows.selectExpr("*", "sample AS folder").sortWithinPartitions("folder", "x")
+    ordered.write.partitionBy("folder").parquet(folder)
+
+    def read(sample: Row) -> DataFrame:
+        own = read_or_empty(spark, f"{folder}/folder={sample['sample']}", rows.schema.toDDL())
+        return own.withColumn("features", array_to_vector("x"))
+
+    return read
+
+
+def _restored(spark: SparkSession, model: Row) -> JavaObject:
+    folder = run_folder(spark, "pipeline")
+    for name, content in model.pipeline:
+        if ".." in name.split("/"):
+            raise ValueError(f"the saved file {name} lies outside its model's folder")
+        write_file(spark, f"{folder}/{name}", content)
+    return spark._jvm.org.apache.spark.ml.PipelineModel.load(folder)
+
+
+def _attempts(spark: SparkSession, action: Callable[[Row], object], models: DataFrame) -> DataFrame:
+    """Try an action on every model, and list the ``error`` of each ``sample`` where it fails."""
+
+    def attempt(model: Row) -> tuple[int, str] | None:
+        try:
+            action(model)
+        except (Py4JJavaError, PySparkException, ValueError) as error:
+            return model["sample"], str(error)[:300]
+        return None
+
+    errors = filter(None, _side_by_side(spark, attempt, models.toLocalIterator()))
+    return spark.createDataFrame(list(errors), "sample bigint, error string")
+
+
+def _side_by_side(spark: SparkSession, action: Callable, models: Iterable[Row]) -> list:
+    """Only as many models as there are task slots are held at a time."""
+    slots = spark.sparkContext.defaultParallelism
+    with ThreadPoolExecutor(slots) as pool:
+        return [result for some in batched(models, slots) for result in pool.map(action, some)]

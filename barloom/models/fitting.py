@@ -1,164 +1,175 @@
-"""Fit and apply thousands of classifiers, one per coin, horizon, fold and kind, as a few jobs."""
+"""Fit, apply and judge thousands of classifiers, one per coin, horizon, fold and candidate.
+
+``rows`` have a ``symbol``, ``ts``, ``row_no``, the raw ``inputs`` and a ``target_<horizon>`` for
+each horizon. ``models`` have the ``MODEL_KEY`` and the inclusive ``start`` and ``end`` of the rows
+to fit on or to score.
+"""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from typing import Self
+import re
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
-from barloom.models import tasks
-from barloom.models.evaluation import area_under_curve, confusion_counts, metrics_from_counts
-from barloom.models.parameters import as_parameters, parameter
-from barloom.models.tasks import MODEL_KEY, Learners
-from barloom.operators.columns import cogroup, union_all, with_columns
-from barloom.session import block_rows, materialize, save_state, task_count
+from barloom.functions.numbers import finite, total
+from barloom.functions.text import literal
+from barloom.functions.times import week_number
+from barloom.models.candidates import Candidate, as_learners, pipeline_scores
+from barloom.models.evaluation import CANDIDATE, fold_metrics
+from barloom.models.inputs import categorical, learn_recipes, prepared
+from barloom.models.parameters import EVIDENCE, FIELDS, MODEL_TYPE, with_prediction, with_scores
+from barloom.models.samples import Learner, Samples
+from barloom.models.trees import leaf_sums
+from barloom.operators.arrays import array_function
+from barloom.operators.columns import aggregate, union_all, with_columns
+from barloom.session import in_session, materialize, task_count
 
 logger = logging.getLogger(__name__)
 
-BLOCK_KEY = ("symbol", "block")
+MODEL_KEY = (*CANDIDATE, "fold")
+SCORED = (*MODEL_KEY, "ts", "target", "classes")
+COIN_WEEK = ["symbol", "week"]
+STRETCH_ROWS = 1024
 
-# Blocks of rows with more inputs than this are shortened in proportion.
-INPUTS_PER_FULL_BLOCK = 2048
+# The score of a class that a model never saw, below any that it can give.
+UNSEEN_SCORE = -1e300
 
 
-@dataclass(frozen=True)
-class ModelRows:
-    """Rows with ``symbol``, ``ts``, ``row_no``, ``inputs`` and a ``target_<horizon>`` each.
+def fit_models(
+    rows: DataFrame, models: DataFrame, candidates: Mapping[str, Candidate]
+) -> DataFrame:
+    """Add to each of ``models`` the fitted ``model``, or else the ``error`` that prevented it.
 
-    A model is a row with the ``MODEL_KEY``, its ordered ``features``, and the inclusive ``start``
-    and ``end`` of the rows to fit on or apply to. A coin whose rows fit in one block has all its
-    models fitted in one task. Larger coins are cut into blocks, and each pass of all their models
-    is one job. Both ways run the same passes.
+    ``model_name`` picks the candidate, and ``features`` names the inputs. Models of one coin,
+    horizon and fold share their rows, from which they learn how to fill, scale and encode the
+    inputs, unless they bring a ``recipe``. The candidates' jobs run side by side.
     """
-
-    rows: DataFrame
-    learners: Learners
-    first_row: int
-    span: int
-    widest: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, learners: Learners) -> Self:
-        """Measure the range of row numbers and the most inputs, which bound every coin."""
-        measures = ("min(row_no)", "max(row_no)", "max(size(inputs))")
-        first, last, widest = rows.selectExpr(*(f"nvl({m}, 0)" for m in measures)).first()
-        targets = [name for name in rows.columns if name.startswith("target_")]
-        narrow = rows.select("symbol", "ts", "row_no", "inputs", *targets)
-        return cls(narrow, learners, first, last - first + 1, widest)
-
-    def where(self, condition: str) -> Self:
-        """Fewer rows, so that those outside every model's range are not shuffled."""
-        return replace(self, rows=self.rows.where(condition))
-
-    def fit(self, models: DataFrame) -> DataFrame:
-        """The models with their fitted ``parameters``, or with an ``error``.
-
-        Any ``parameters`` that they bring, such as the scaling of their inputs, are kept. Fits that
-        ran out of passes before they converged are kept too, and logged.
-        """
-        if "parameters" not in models.columns:
-            models = with_columns(models, {"parameters": as_parameters()})
-        models = materialize(models)
-        outcomes = self._apply(tasks.fit_whole, tasks.OUTCOMES, models, whole=True)
-        if self._has_large_coins:
-            outcomes = union_all([outcomes, *self._fit_in_blocks(models)])
-        outcomes = outcomes.drop("running")
-        fitted = materialize(models.drop("parameters").join(outcomes, list(MODEL_KEY)))
-        if unconverged := fitted.where(f"{parameter('converged')} = 0").count():
-            logger.warning("%d fits ran out of passes before they converged", unconverged)
-        return fitted
-
-    def predict(self, models: DataFrame) -> DataFrame:
-        """Per fitted model and row: ``target``, ``prediction`` and its ``score``."""
-        fitted = models.where("error IS NULL")
-        return self._apply(tasks.predict_block, tasks.PREDICTIONS, fitted, classes=0).drop("scores")
-
-    def scores(self, models: DataFrame, whole: bool | None = None) -> DataFrame:
-        """Like :meth:`predict`, with ``scores`` for every class from 1 to the highest in use."""
-        fitted, classes = models.where("error IS NULL"), self.highest_class(models)
-        return self._apply(tasks.predict_block, tasks.PREDICTIONS, fitted, whole, classes=classes)
-
-    def prepared(self, models: DataFrame) -> DataFrame:
-        """Per fitted model and row: ``target`` and the filled, scaled and encoded ``inputs``."""
-        return self._apply(tasks.prepare_block, tasks.PREPARED, models.where("error IS NULL"))
-
-    def highest_class(self, models: DataFrame) -> int:
-        """The highest class that any row has or any of the fitted models knows."""
-        targets = ", ".join(name for name in self.rows.columns if name.startswith("target_"))
-        seen = self.rows.selectExpr(f"greatest(1, {targets}) AS highest")
-        known = models.selectExpr(parameter("classes", -1))
-        return seen.union(known).selectExpr("int(nvl(max(highest), 1))").first()[0]
-
-    def evaluate(self, models: DataFrame) -> DataFrame:
-        """The metrics of each fitted model on its labelled rows.
-
-        A coin in one block is ranked in its task, so its scores are never shuffled.
-        """
-        fitted = models.where("error IS NULL")
-        counts = self._apply(tasks.tally_whole, tasks.TALLIES, fitted, whole=True)
-        if self._has_large_coins:
-            scored = materialize(self.scores(fitted, whole=False).where("target IS NOT NULL"))
-            areas = area_under_curve(scored, MODEL_KEY, self.span)
-            large = confusion_counts(scored, MODEL_KEY).join(areas, list(MODEL_KEY))
-            counts = counts.unionByName(large)
-        return metrics_from_counts(counts, MODEL_KEY)
-
-    @property
-    def _block_cells(self) -> int:
-        return block_rows(self.rows.sparkSession) * INPUTS_PER_FULL_BLOCK
-
-    @property
-    def _has_large_coins(self) -> bool:
-        return self.span * max(self.widest, INPUTS_PER_FULL_BLOCK) > self._block_cells
-
-    def _block_size(self, array: str) -> str:
-        width = f"greatest(size({array}), {INPUTS_PER_FULL_BLOCK})"
-        return f"greatest({self._block_cells}L div {width}, 1)"
-
-    def _is_whole(self, array: str) -> str:
-        return f"({self.span} <= {self._block_size(array)})"
-
-    def _apply(
-        self, task: Callable, schema: str, models: DataFrame, whole: bool | None = None, **options
-    ) -> DataFrame:
-        """Run a task on each block beside its coin's models; ``whole`` picks coins by size."""
-        if whole is not None:
-            models = models.where(f"{self._is_whole('features')} = {whole}")
-        return self._beside(self._blocks(whole), task, schema, models, **options)
-
-    def _blocks(self, whole: bool | None) -> DataFrame:
-        rows = self.rows
-        if whole is not None:
-            rows = rows.where(f"{self._is_whole('inputs')} = {whole}")
-        block = f"(row_no - {self.first_row}) div {self._block_size('inputs')} AS block"
-        # Coins differ much in cost, so extra partitions even out the load.
-        partitions = 4 * task_count(rows.sparkSession)
-        return rows.selectExpr("*", block).repartition(partitions, *BLOCK_KEY)
-
-    def _beside(
-        self, blocks: DataFrame, task: Callable, schema: str, models: DataFrame, **options
-    ) -> DataFrame:
-        learners, last = self.learners, f"{self.span - 1} div {self._block_size('features')}"
-        per_block = models.selectExpr("*", f"explode(sequence(0L, {last})) AS block")
-        return cogroup(blocks, per_block, BLOCK_KEY).applyInArrow(
-            lambda block, its_models: task(learners, block, its_models, **options), schema
-        )
-
-    def _fit_in_blocks(self, models: DataFrame) -> list[DataFrame]:
-        """The rows are dealt out once and cached, so a pass shuffles only models and summaries."""
-        learners, finished = self.learners, []
-        running = models.where(f"NOT {self._is_whole('features')}")
-        blocks = self._blocks(whole=False).sortWithinPartitions(*BLOCK_KEY).persist()
-        try:
-            while not running.isEmpty():
-                shares = self._beside(blocks, tasks.summarise_block, tasks.OUTCOMES, running)
-                updated = cogroup(running, shares, MODEL_KEY).applyInArrow(
-                    lambda model, parts: tasks.update_model(learners, model, parts), tasks.OUTCOMES
-                )
-                outcomes = save_state(union_all([updated, *finished]))
-                finished = [outcomes.where("NOT running")]
-                running = models.drop("parameters").join(outcomes.where("running"), list(MODEL_KEY))
-        finally:
-            blocks.unpersist()
-        return finished
+    models = materialize(with_columns(models, {"sample": "xxhash64(symbol, horizon, fold)"}))
+    scopes = models.dropDuplicates(["sample"])
+    if "recipe" not in models.columns:
+        kinds = with_columns(scopes, {"categorical": categorical("features")})
+        scopes = scopes.join(learn_recipes(_labelled(rows, kinds), "sample"), "sample")
+    scopes = materialize(scopes)
+
+    with Samples.of(with_columns(_labelled(rows, scopes), {"x": prepared("recipe")})) as samples:
+
+        def fit(name: str, learner: Learner) -> DataFrame:
+            own = samples.only(models.where(models["model_name"] == name))
+            if own.moments.isEmpty():
+                return own.moments.selectExpr("sample", "'' AS model_name", "'' AS error")
+            described = {"model_name": name, "kind": learner.kind, "settings": learner.settings}
+            return with_columns(learner.fit(own), {k: literal(v) for k, v in described.items()})
+
+        learners = as_learners(candidates)
+        with ThreadPoolExecutor(len(learners)) as pool:
+            fitted = union_all(pool.map(fit, learners, learners.values()))
+        fitted = fitted.join(samples.moments.select("sample", "classes", "counts"), "sample")
+        fitted = in_session(fitted, rows.sparkSession)
+        outcomes = _as_models(fitted.join(scopes.select("sample", "features", "recipe"), "sample"))
+        joined = models.drop("recipe").join(outcomes, ["sample", "model_name"], "left")
+        unexplained = "IF(model IS NULL, nvl(error, 'no rows to fit on'), NULL)"
+        result = materialize(with_columns(joined, {"error": unexplained}).drop("sample"))
+    if unconverged := result.where("NOT model.converged").count():
+        logger.warning("%d fits ran out of passes before they converged", unconverged)
+    return result
+
+
+def score_rows(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Per fitted model and row: ``target``, ``classes``, ``scores``, ``prediction``, ``score``."""
+    form = "CASE WHEN isnotnull(model.pipeline) THEN 2 ELSE int(isnotnull(model.trees)) END"
+    models = models.dropna(subset="model").selectExpr("*", "model.classes", f"{form} AS form")
+    forms = sorted(row.form for row in models.select("form").distinct().collect()) or [0]
+    ways = (_score_in_sql, _score_with_trees, _score_with_pipelines)
+    return with_prediction(union_all(ways[n](rows, models.where(f"form = {n}")) for n in forms))
+
+
+def evaluate_models(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """The metrics of each fitted model on its labelled rows."""
+    scored = materialize(score_rows(rows, models).where("target IS NOT NULL"))
+    extents = aggregate(scored, MODEL_KEY, {"n": "count(*)", "highest": "max(target)"})
+    longest, highest = extents.selectExpr("nvl(max(n), 0)", "nvl(max(highest), 1)").first()
+    own = f"nvl(get(scores, int(array_position(classes, k)) - 1), {UNSEEN_SCORE})"
+    every_class = f"transform(sequence(1, {highest}), k -> {own})"
+    return fold_metrics(with_columns(scored, {"scores": every_class}), longest)
+
+
+def _score_in_sql(rows: DataFrame, models: DataFrame) -> DataFrame:
+    ready = with_columns(_examples(rows, models), {"x": prepared("model.recipe")})
+    judged = ready.selectExpr(*SCORED, "model.intercepts", "model.link", f"{EVIDENCE} AS evidence")
+    return with_scores(judged)
+
+
+def _score_with_trees(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Rows go down all trees of a model a stretch at a time, which SQL would interpret per node."""
+    stretches = aggregate(
+        with_columns(_by_week(rows), {"stretch": f"row_no div {STRETCH_ROWS}"}),
+        [*COIN_WEEK, "stretch"],
+        {"members": f"collect_list(struct(ts, inputs, {', '.join(_targets(rows))}))"},
+    )
+    in_range = {"members": "filter(members, row -> row.ts BETWEEN start AND `end`)"}
+    beside = with_columns(_with_models(stretches, models), in_range).where("size(members) > 0")
+    ready = beside.selectExpr(
+        *(*MODEL_KEY, "classes", "model.intercepts", "model.link", "model.trees", "members.ts"),
+        f"{_own_target(rows, 'members.')} AS target",
+        # The generator keeps the nested lambdas out of the Python call, which Spark cannot plan.
+        f"explode(array(transform(members.inputs, inputs -> {prepared('model.recipe')}))) AS x",
+    )
+    summed = ready.withColumn("evidence", array_function(leaf_sums, "array<array<double>>"))
+    each = "inline(arrays_zip(ts, target, evidence))"
+    return with_scores(summed.selectExpr(*MODEL_KEY, "classes", "intercepts", "link", each))
+
+
+def _score_with_pipelines(rows: DataFrame, models: DataFrame) -> DataFrame:
+    models = with_columns(models, {"sample": f"xxhash64({', '.join(MODEL_KEY)})"})
+    ready = with_columns(_examples(rows, models), {"x": prepared("model.recipe")})
+    pipelines = models.select("sample", "model.pipeline")
+    return pipeline_scores(ready.select("sample", *SCORED, "x"), pipelines).drop("sample")
+
+
+def _targets(rows: DataFrame) -> dict[str, int]:
+    """The target columns with their horizons."""
+    found = (re.fullmatch(r"target_(\d+)", name) for name in rows.columns)
+    return {match[0]: int(match[1]) for match in found if match}
+
+
+def _own_target(rows: DataFrame, prefix: str = "") -> str:
+    cases = (f"WHEN {horizon} THEN {prefix}{name}" for name, horizon in _targets(rows).items())
+    return f"CASE horizon {' '.join(cases)} END"
+
+
+def _by_week(rows: DataFrame) -> DataFrame:
+    targets, week = (f"int({name}) AS {name}" for name in _targets(rows)), week_number("ts")
+    narrow = rows.selectExpr("symbol", "ts", "row_no", "inputs", *targets, f"{week} AS week")
+    return narrow.repartition(task_count(rows.sparkSession), *COIN_WEEK)
+
+
+def _with_models(weekly: DataFrame, models: DataFrame) -> DataFrame:
+    """Joining by coin and week spreads a long coin, and a row meets only the models near it."""
+    weeks = f"explode(sequence({week_number('start')}, {week_number('`end`')})) AS week"
+    return weekly.join(models.selectExpr("*", weeks).hint("merge"), COIN_WEEK)
+
+
+def _examples(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Each model beside each row of its coin and range, with its horizon's ``target``."""
+    joined = _with_models(_by_week(rows).sortWithinPartitions(*COIN_WEEK, "ts"), models)
+    return with_columns(joined.where("ts BETWEEN start AND `end`"), {"target": _own_target(rows)})
+
+
+def _labelled(rows: DataFrame, models: DataFrame) -> DataFrame:
+    return _examples(rows, models).where("target IS NOT NULL")
+
+
+def _as_models(fitted: DataFrame) -> DataFrame:
+    """Gather the columns that learners gave into a ``model``, which must be finite."""
+    absent = {name: kind for name, kind in FIELDS.items() if name not in fitted.columns}
+    absent |= {} if "error" in fitted.columns else {"error": "string"}
+    fitted = with_columns(fitted, {name: f"CAST(NULL AS {kind})" for name, kind in absent.items()})
+    matrix = "coalesce(weights, variances, flatten(trees.leaves))"
+    mass = total(f"concat(intercepts, flatten({matrix}))")
+    is_sound = f"pipeline IS NOT NULL OR {finite(mass)} IS NOT NULL"
+    checked = with_columns(
+        fitted, {"error": f"nvl(error, IF({is_sound}, NULL, 'the parameters are not finite'))"}
+    )
+    model = f"IF(error IS NULL, CAST(struct({', '.join(FIELDS)}) AS {MODEL_TYPE}), NULL) AS model"
+    return checked.selectExpr("sample", "model_name", model, "error")

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from barloom.functions.numbers import NEAR_ZERO
+from barloom.functions.numbers import NEAR_ZERO, finite
 from barloom.functions.text import literals
 from barloom.operators.arrays import in_order, lists
 from barloom.operators.columns import aggregate, union_all, with_columns
@@ -17,6 +17,49 @@ from barloom.session import broadcast_if_small, materialize, task_count
 
 PARCEL_ROWS = 2048
 
+# Each step of a recipe makes one prepared input from the raw input at ``slot``, whose gaps take
+# ``fill``: an indicator of the ``level``, or else the distance from the fill, times ``scale``.
+RECIPE_TYPE = "array<struct<slot int, level double, fill double, scale double>>"
+
+
+def categorical(names: str) -> str:
+    """SQL that says for each of some input names whether it is a class or an outlier flag."""
+    return rf"transform({names}, name -> name RLIKE r'(^|\.)(class_\d+|outlier)$')"
+
+
+def learn_recipes(rows: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the ``recipe`` for the ``inputs`` of its rows, which mark the ``categorical``.
+
+    Gaps take the mean or the commonest level. An input that does not vary is left out, but for
+    the first, which stays as a constant so that no recipe is empty.
+    """
+    cells = rows.selectExpr(key, "categorical", "posexplode(inputs) AS (slot, value)")
+    summaries = aggregate(
+        with_columns(cells, {"level": "IF(categorical[slot], value, NULL)"}),
+        [key, "slot", "level"],
+        {"n": "count(value)", "mean": finite("avg(value)"), "spread": finite("stddev_pop(value)")},
+    )
+    per_input = f"OVER (PARTITION BY {key}, slot)"
+    steps = with_columns(
+        summaries,
+        {
+            "fill": f"max_by(mean, struct(n, -level)) {per_input}",
+            "scale": f"IF(spread > {NEAR_ZERO}, 1 / spread, 0)",
+            "is_encoded": f"level IS NOT NULL AND count(level) {per_input} > 1",
+        },
+    )
+    recipe = "sort_array(collect_list(struct(slot, level, fill, scale)))"
+    return aggregate(steps.where("scale > 0 OR is_encoded OR slot = 0"), [key], {"recipe": recipe})
+
+
+def prepared(recipe: str) -> str:
+    """SQL for a row's ``inputs`` as a recipe prepares them."""
+    return f"""transform({recipe}, step -> IF(
+        step.level IS NULL,
+        nvl((inputs[step.slot] - step.fill) * step.scale, 0D),
+        double(nvl(inputs[step.slot], step.fill) = step.level)
+    ))"""
+
 
 def _by_feature(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per cell, with the column's position as ``slot``."""
@@ -76,13 +119,13 @@ def prepare_inputs(
     size = recipes.selectExpr("coalesce(sum(1 + size(recipe)), 0)").first()[0]
 
     value = "coalesce(cells[step.slot], step.fill_value)"
-    prepared = f"""transform(recipe, step -> IF(
+    encoded = f"""transform(recipe, step -> IF(
         step.level IS NULL, ({value} - step.fill_value) / step.spread, double({value} = step.level)
     ))"""
     cells = with_columns(rows, {"cells": f"array({', '.join(columns)})"})
     joined = cells.join(broadcast_if_small(recipes, size), "symbol")
     names = "transform(recipe, step -> concat_ws('=', step.feature, int(step.level))) AS features"
-    inputs = with_columns(joined, {"inputs": prepared}).drop("cells", "recipe")
+    inputs = with_columns(joined, {"inputs": encoded}).drop("cells", "recipe")
     return inputs, recipes.selectExpr("symbol", names)
 
 

@@ -1,163 +1,212 @@
-"""Classifiers that are fitted from class means, scatter matrices and gradients."""
+"""Classifiers that follow from class moments, scatter matrices and gradients."""
+
+from abc import abstractmethod
+from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-from barloom.models.passes import (
-    CLASS_MEANS,
-    Arrays,
-    Learner,
-    Pass,
-    Sample,
-    inputs,
-    log_loss,
-    memberships,
-    shared,
-    softmax,
-)
+from barloom.functions.numbers import INFINITY, total
+from barloom.models.samples import Learner, Samples
+from barloom.operators.arrays import array_function, softmax
+from barloom.operators.columns import with_columns
 
 # Added to variances, because some features are constant within a class or collinear.
 VARIANCE_FLOOR, COVARIANCE_FLOOR = 1e-9, 1e-6
 
-REMEMBERED_STEPS = 10
+# Intercepts are not penalised, so their curvature alone may be singular.
+LEAST_CURVATURE = 1e-8
+
+SOLUTION = "struct<weights array<array<double>>, intercepts array<double>, error string>"
+NEWTON_STATE = (
+    "struct<point array<array<double>>, trial array<array<double>>, loss double,"
+    " converged boolean, passes int, error string>"
+)
 
 
-@shared
-def _residuals(sample: Sample, model: Arrays) -> np.ndarray:
-    own_means = model["means"].T @ memberships(sample, model)
-    return np.subtract(inputs(sample, model), own_means, out=own_means)
+@dataclass(frozen=True)
+class NaiveBayes(Learner):
+    """Independent normal inputs within each class."""
 
+    def fit(self, samples: Samples) -> DataFrame:
+        floored = f"transform(variances, own -> transform(own, v -> v + {VARIANCE_FLOOR}))"
+        peak = f"ln(n) - {total('transform(own, v -> ln(v))')} / 2"
+        return with_columns(samples.moments, {"variances": floored}).selectExpr(
+            *("sample", "means", "variances", "'softmax' AS link"),
+            f"zip_with(counts, variances, (n, own) -> {peak}) AS intercepts",
+        )
 
-@shared
-def _within_scatter(sample: Sample, model: Arrays) -> Arrays:
-    residuals = _residuals(sample, model)
-    return {"scatter": residuals @ residuals.T}
 
+@dataclass(frozen=True)
+class Discriminant(Learner):
+    """Normal classes that share one covariance."""
 
-def _total_scatter(model: Arrays, within: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The overall mean input, and the scatter about it."""
-    centre = model["counts"] @ model["means"] / model["counts"].sum()
-    offsets = model["means"] - centre
-    return centre, within + (offsets.T * model["counts"]) @ offsets
+    def fit(self, samples: Samples) -> DataFrame:
+        def solve(totals: np.ndarray, counts: np.ndarray, means: np.ndarray) -> dict:
+            covariance = _unfold(totals, means.shape[1])[0] / counts.sum()
+            weights = np.linalg.solve(_plus_diagonal(covariance, COVARIANCE_FLOOR), means.T).T
+            return {"weights": weights, "intercepts": np.log(counts) - (weights * means).sum(1) / 2}
 
+        solved = _within_scatter(samples).withColumn("found", array_function(solve, SOLUTION))
+        return solved.selectExpr("sample", "found.*", "'softmax' AS link")
 
-def margins(sample: Sample, model: Arrays) -> np.ndarray:
-    """Each class's weighted sum of the inputs."""
-    return model["weights"] @ inputs(sample, model) + model["intercepts"][:, None]
 
+@dataclass(frozen=True)
+class Ridge(Learner):
+    """Penalised least squares on targets of 1 for a class and -1 for the rest."""
 
-def _probabilities(sample: Sample, model: Arrays) -> np.ndarray:
-    return softmax(margins(sample, model))
+    penalty: float = 1.0
 
+    def fit(self, samples: Samples) -> DataFrame:
+        penalty = self.penalty
 
-def naive_bayes() -> Learner:
-    """Independent normal inputs within each class."""
+        def solve(totals: np.ndarray, counts: np.ndarray, means: np.ndarray) -> dict:
+            centre = counts @ means / counts.sum()
+            pulls = counts * (means - centre).T
+            scatter = _unfold(totals, len(centre))[0] + pulls @ (means - centre)
+            weights = np.linalg.solve(_plus_diagonal(scatter, penalty), 2 * pulls).T
+            intercepts = 2 * counts / counts.sum() - 1 - weights @ centre
+            return {"weights": weights, "intercepts": intercepts}
 
-    def squares(sample: Sample, model: Arrays) -> Arrays:
-        return {"squares": memberships(sample, model) @ np.square(_residuals(sample, model)).T}
+        solved = _within_scatter(samples).withColumn("found", array_function(solve, SOLUTION))
+        return solved.select("sample", "found.*")
 
-    def set_variances(model: Arrays, totals: Arrays) -> None:
-        model["variances"] = totals["squares"] / model["counts"][:, None] + VARIANCE_FLOOR
 
-    def posteriors(sample: Sample, model: Arrays) -> np.ndarray:
-        x = inputs(sample, model)
-        distances = [
-            (1 / variances) @ np.square(x - means[:, None]) + np.log(variances).sum()
-            for means, variances in zip(model["means"], model["variances"])
-        ]
-        return softmax(np.log(model["counts"])[:, None] - np.array(distances) / 2)
+@dataclass(frozen=True)
+class NewtonLearner(Learner):
+    """Linear margins that minimise a loss plus ``penalty`` times half the squared weights.
 
-    return Learner([CLASS_MEANS, Pass(squares, set_variances)], posteriors)
+    A pass sums the loss, its gradient and its curvature at each model's ``trial`` point, whose rows
+    hold a class's weights and then its intercept. A trial that raised the loss is drawn back. Every
+    model stops on its own, when a step promises less than the share ``tolerance`` of its objective,
+    so the other models have no influence on it. One still moving after ``most_passes`` is kept
+    with ``converged`` false.
+    """
 
+    penalty: float = 1.0
+    tolerance: float = 1e-10
+    most_passes: int = 200
+
+    @staticmethod
+    @abstractmethod
+    def contrasts(classes: int) -> np.ndarray:
+        """Directions among the margins, one per row, along which the loss's curvature splits."""
+
+    @staticmethod
+    @abstractmethod
+    def derivatives(margins: np.ndarray, members: np.ndarray) -> tuple:
+        """The summed loss, and each row's slopes by class and curvatures by contrast."""
+
+    def descend(self, samples: Samples, first_intercept: str) -> DataFrame:
+        """Fit from weights of 0 and intercepts given as SQL of a class's ``share`` of the rows."""
+        shares = f"transform(counts, n -> n / {total('counts')})"
+        origin = f"array_append(array_repeat(0D, size(means[0])), {first_intercept})"
+        start = f"transform({shares}, share -> {origin})"
+        models = samples.moments.selectExpr(
+            *("sample", "blocks", f"{start} AS point", f"{start} AS trial", f"{INFINITY} AS loss"),
+            *("false AS converged", "0 AS passes", "string(NULL) AS error"),
+        )
+        share = array_function(self._share, "array<double>")
+        step = array_function(self._step, NEWTON_STATE)
+        moving = f"error IS NULL AND NOT converged AND passes < {self.most_passes}"
+        while not models.where(moving).isEmpty():
+            models = samples.advance(models, share, step, moving)
+        return models.selectExpr(
+            *("sample", "converged", "passes", "error"),
+            "transform(point, own -> slice(own, 1, size(own) - 1)) AS weights",
+            "transform(point, own -> element_at(own, -1)) AS intercepts",
+        )
+
+    def _share(self, x: np.ndarray, labels: np.ndarray, trial: np.ndarray) -> np.ndarray:
+        design, members = np.vstack([x.T, np.ones(len(labels))]), np.eye(len(trial))[:, labels]
+        loss, slopes, curvatures = self.derivatives(trial @ design, members)
+        scatters = (_scatter(design[:, own > 0] * np.sqrt(own[own > 0])) for own in curvatures)
+        return np.concatenate([[loss], (slopes @ design.T).ravel(), *scatters])
+
+    def _step(
+        self, totals: np.ndarray, point: np.ndarray, trial: np.ndarray, loss: float, passes: int
+    ) -> dict:
+        classes, width = trial.shape
+        penalties = np.append(np.full(width - 1, self.penalty), 0.0)
+        reached = totals[0] + (penalties * trial**2).sum() / 2
+        state = {"point": point, "loss": loss, "converged": False, "passes": passes + 1}
+        if not reached <= loss:
+            return state | {"trial": (2 * point + trial) / 3}
+        slope = totals[1 : 1 + trial.size] + (penalties * trial).ravel()
+        curvature = np.zeros((classes, width, classes, width))
+        for contrast, own in zip(self.contrasts(classes), _unfold(totals[1 + trial.size :], width)):
+            for a, b in np.argwhere(np.outer(contrast, contrast)):
+                curvature[a, :, b] += contrast[a] * contrast[b] * own
+        floors = np.tile(np.maximum(penalties, LEAST_CURVATURE), classes)
+        step = np.linalg.solve(_plus_diagonal(curvature.reshape(trial.size, -1), floors), slope)
+        state.update(point=trial, loss=reached, converged=slope @ step <= self.tolerance * reached)
+        return state | {"trial": trial - step.reshape(trial.shape)}
+
+
+@dataclass(frozen=True)
+class Logistic(NewtonLearner):
+    """Softmax regression on the summed log loss, starting from the classes' shares."""
+
+    def fit(self, samples: Samples) -> DataFrame:
+        return with_columns(self.descend(samples, "ln(share)"), {"link": "'softmax'"})
+
+    @staticmethod
+    def contrasts(classes: int) -> np.ndarray:
+        return np.array([a - b for a, b in combinations(np.eye(classes), 2)])
+
+    @staticmethod
+    def derivatives(margins: np.ndarray, members: np.ndarray) -> tuple:
+        loss = np.logaddexp.reduce(margins - (margins * members).sum(axis=0)).sum()
+        predicted = softmax(margins)
+        return loss, predicted - members, [a * b for a, b in combinations(predicted, 2)]
+
+
+@dataclass(frozen=True)
+class SupportVectors(NewtonLearner):
+    """A linear support vector machine for each class against the rest.
+
+    The loss is the squared hinge, on which Newton's method ends after finitely many steps (Keerthi
+    and DeCoste, 2005).
+    """
 
-def discriminant() -> Learner:
-    """Normal classes that share one covariance."""
+    penalty: float = 10.0
 
-    def solve(model: Arrays, totals: Arrays) -> None:
-        means, counts = model["means"], model["counts"]
-        covariance = totals["scatter"] / counts.sum() + COVARIANCE_FLOOR * np.eye(means.shape[1])
-        model["weights"] = np.linalg.solve(covariance, means.T).T
-        model["intercepts"] = np.log(counts) - (model["weights"] * means).sum(axis=1) / 2
+    def fit(self, samples: Samples) -> DataFrame:
+        return self.descend(samples, "2 * share - 1")
 
-    return Learner([CLASS_MEANS, Pass(_within_scatter, solve)], _probabilities)
+    @staticmethod
+    def contrasts(classes: int) -> np.ndarray:
+        return np.eye(classes)
 
+    @staticmethod
+    def derivatives(margins: np.ndarray, members: np.ndarray) -> tuple:
+        sides = 2 * members - 1
+        shortfalls = np.maximum(1 - sides * margins, 0)
+        return np.square(shortfalls).sum(), -2 * sides * shortfalls, 2.0 * (shortfalls > 0)
 
-def ridge(penalty: float = 1.0) -> Learner:
-    """Penalised least squares on targets of 1 for a class and -1 for the rest."""
 
-    def solve(model: Arrays, totals: Arrays) -> None:
-        counts = model["counts"]
-        centre, scatter = _total_scatter(model, totals["scatter"])
-        with_targets = 2 * counts * (model["means"] - centre).T
-        model["weights"] = np.linalg.solve(scatter + penalty * np.eye(len(centre)), with_targets).T
-        model["intercepts"] = 2 * counts / counts.sum() - 1 - model["weights"] @ centre
+def _within_scatter(samples: Samples) -> DataFrame:
+    """The class moments, with the scatter of all rows about their class's mean as ``totals``."""
 
-    return Learner([CLASS_MEANS, Pass(_within_scatter, solve)], margins)
+    def share(x: np.ndarray, labels: np.ndarray, means: np.ndarray) -> np.ndarray:
+        return _scatter((x - means[labels]).T)
 
+    return samples.totals(samples.moments, array_function(share, "array<double>"))
 
-def logistic(most_passes: int = 1000, tolerance: float = 1e-11) -> Learner:
-    """Softmax regression with half the squared weights as penalty, by L-BFGS (Nocedal, 1980).
 
-    The search starts from the class shares and takes the inputs' scatter as its first guess of the
-    curvature, so collinear features do not slow it. It ends when a step promises less than the
-    share ``tolerance`` of the objective; if it runs out of passes first, the model's ``converged``
-    is 0. A point holds the weights, then the centred intercept.
-    """
+def _scatter(columns: np.ndarray) -> np.ndarray:
+    """The summed outer products of some columns. Only the lower triangle is shuffled."""
+    return (columns @ columns.T)[np.tri(len(columns), dtype=bool)]
+
+
+def _unfold(triangles: np.ndarray, width: int) -> np.ndarray:
+    """The symmetric matrices of consecutive lower triangles."""
+    lower = np.tri(width, dtype=bool)
+    places = lower.cumsum().reshape(lower.shape) - 1
+    return triangles.reshape(-1, lower.sum()).take(np.where(lower, places, places.T), axis=1)
+
 
-    def coefficients(model: Arrays, point: np.ndarray) -> Arrays:
-        weights = point[:, :-1]
-        return {"weights": weights, "intercepts": point[:, -1] - weights @ model["_centre"]}
-
-    def start(model: Arrays, totals: Arrays) -> None:
-        counts = model["counts"]
-        centre, scatter = _total_scatter(model, totals["scatter"])
-        curvature = np.pad(scatter / len(counts) + np.eye(len(centre)), (0, 1))
-        curvature[-1, -1] = counts.sum() / len(counts)
-        point = np.column_stack([np.zeros_like(model["means"]), np.log(counts / counts.sum())])
-        history = np.empty((0, 2, *point.shape))
-        model.update(_centre=centre, _inverse=np.linalg.inv(curvature), _history=history)
-        model.update(_trial=point, _loss=np.inf)
-
-    def gradient(sample: Sample, model: Arrays) -> Arrays:
-        members = memberships(sample, model)
-        predicted = _probabilities(sample, model | coefficients(model, model["_trial"]))
-        errors = predicted - members
-        return {
-            "loss": log_loss(predicted, members),
-            "by_weight": errors @ inputs(sample, model).T,
-            "by_intercept": errors.sum(axis=1),
-        }
-
-    def descend(model: Arrays, totals: Arrays) -> bool:
-        trial, weights = model["_trial"], model["_trial"][:, :-1]
-        loss = totals["loss"] + np.square(weights).sum() / 2
-        if not loss <= model["_loss"]:
-            model["_trial"] = (3 * model["_point"] + trial) / 4
-            return False
-        by_weight = totals["by_weight"] - np.outer(totals["by_intercept"], model["_centre"])
-        slope = np.column_stack([by_weight + weights, totals["by_intercept"]])
-        change = np.array([trial - model.get("_point", trial), slope - model.get("_slope", slope)])
-        if np.vdot(*change) > 0:
-            model["_history"] = np.concatenate([model["_history"], [change]])[-REMEMBERED_STEPS:]
-        step = _quasi_newton_step(slope, model["_history"], model["_inverse"])
-        model.update(coefficients(model, trial), _point=trial, _slope=slope, _loss=loss)
-        model["_trial"] = trial - step
-        model["objective"] = min(loss / model["counts"].sum(), model["prior_log_loss"])
-        model["converged"] = np.vdot(slope, step) <= tolerance * loss
-        return model["converged"]
-
-    descent = [Pass(gradient, descend)] * most_passes
-    return Learner([CLASS_MEANS, Pass(_within_scatter, start), *descent], _probabilities)
-
-
-def _quasi_newton_step(slope: np.ndarray, history: np.ndarray, inverse: np.ndarray) -> np.ndarray:
-    """Apply the inverse curvature that the remembered moves and slope changes imply."""
-    shares = []
-    for moved, bent in history[::-1]:
-        shares.append(np.vdot(moved, slope) / np.vdot(moved, bent))
-        slope = slope - shares[-1] * bent
-    step = slope @ inverse
-    for moved, bent in history[-1:]:
-        step *= np.vdot(moved, bent) / np.vdot(bent, bent @ inverse)
-    for (moved, bent), share in zip(history, reversed(shares)):
-        step += (share - np.vdot(bent, step) / np.vdot(moved, bent)) * moved
-    return step
+def _plus_diagonal(square: np.ndarray, values: np.ndarray | float) -> np.ndarray:
+    square[np.diag_indices_from(square)] += values
+    return square

@@ -1,47 +1,68 @@
-"""Fitted models as table values: a list of named arrays, readable from both SQL and NumPy."""
+"""A fitted classifier as one table value, and the SQL that scores a row with it.
 
-import numpy as np
-import pyarrow as pa
+The value describes itself: it holds its kind and settings, the order and preparation of its
+inputs, its classes and its parameters. Scoring needs nothing else, not even the learner.
+"""
 
-from barloom.models.passes import Arrays
-from barloom.operators.arrays import floats
-
-ENTRY_TYPE = "struct<name string, shape array<int>, cells array<double>>"
-PARAMETERS_TYPE = f"array<{ENTRY_TYPE}>"
-ARROW_TYPE = pa.list_(
-    pa.struct({"name": pa.string(), "shape": pa.list_(pa.int32()), "cells": pa.list_(pa.float64())})
-)
+from pyspark.sql import DataFrame
 
+from barloom.functions.numbers import position_of_max, total
+from barloom.models.inputs import RECIPE_TYPE
+from barloom.operators.columns import with_columns
 
-def parameter_cells(name: str) -> str:
-    """SQL for all numbers of one entry of the column ``parameters``."""
-    return f"get(filter(parameters, entry -> entry.name = '{name}'), 0).cells"
+TREE_TYPE = "struct<slots array<int>, thresholds array<double>, leaves array<array<double>>>"
 
+# A class's margin is its intercept plus its evidence: its ``weights`` times the inputs, the log
+# density of its ``means`` and ``variances``, or the sum of its leaves in the ``trees``, which list
+# their splits level by level. The ``link`` makes scores of margins by softmax or as shares of their
+# sum; without one they are the scores. An MLlib model has its saved files in ``pipeline`` instead.
+PARAMETERS = {
+    "link": "string",
+    "intercepts": "array<double>",
+    "weights": "array<array<double>>",
+    "means": "array<array<double>>",
+    "variances": "array<array<double>>",
+    "trees": f"array<{TREE_TYPE}>",
+    "pipeline": "array<struct<name string, content binary>>",
+    "converged": "boolean",
+    "passes": "int",
+}
+DESCRIPTION = {
+    "kind": "string",
+    "settings": "string",
+    "features": "array<string>",
+    "recipe": RECIPE_TYPE,
+    "classes": "array<int>",
+    "counts": "array<double>",
+}
+FIELDS = DESCRIPTION | PARAMETERS
+MODEL_TYPE = f"struct<{', '.join(f'{name} {kind}' for name, kind in FIELDS.items())}>"
 
-def parameter(name: str, position: int = 1) -> str:
-    """SQL for one of those numbers; a negative position counts from the end."""
-    return f"element_at({parameter_cells(name)}, {position})"
-
+_PRODUCTS = total("zip_with(weights, x, (weight, value) -> weight * value)")
+_DISTANCE = total(
+    "zip_with(zip_with(x, means, (value, mean) -> value - mean), variances, (d, v) -> d * d / v)"
+)
 
-def as_parameters(**vectors: str) -> str:
-    """SQL for parameters that hold some array columns."""
-    entries = (f"struct('{name}', array(size({x})), {x})" for name, x in vectors.items())
-    typed = ", ".join(f"CAST({entry} AS {ENTRY_TYPE})" for entry in entries)
-    return f"CAST(array({typed}) AS {PARAMETERS_TYPE})"
+# SQL for the evidence that prepared inputs ``x`` give in a model without trees.
+EVIDENCE = f"""nvl(
+    transform(model.weights, weights -> {_PRODUCTS}),
+    zip_with(model.means, model.variances, (means, variances) -> -{_DISTANCE} / 2)
+)"""
 
 
-def pack(models: list[Arrays | None]) -> pa.Array:
-    """Models as an Arrow column."""
-    entries = [
-        model and [(name, np.shape(a), np.ravel(a).astype(float)) for name, a in model.items()]
-        for model in models
-    ]
-    return pa.array(entries, ARROW_TYPE)
+def with_scores(rows: DataFrame) -> DataFrame:
+    """Turn each row's ``evidence`` into ``scores``, by its model's ``intercepts`` and ``link``."""
+    odds = "transform(scores, margin -> exp(margin - array_max(scores)))"
+    for scores in (
+        "zip_with(intercepts, evidence, (a, b) -> a + b)",
+        f"IF(link = 'softmax', {odds}, scores)",
+        f"IF(link IS NULL, scores, transform(scores, own -> own / {total('scores')}))",
+    ):
+        rows = with_columns(rows, {"scores": scores})
+    return rows.drop("evidence", "intercepts", "link")
 
 
-def unpack(packed: pa.Scalar) -> Arrays:
-    """One value of such a column as a model."""
-    return {
-        entry["name"].as_py(): floats(entry["cells"].values).reshape(entry["shape"].as_py())
-        for entry in packed
-    }
+def with_prediction(scored: DataFrame) -> DataFrame:
+    """Add the best of ``classes`` as ``prediction``, the lowest on ties, and its ``score``."""
+    best = f"element_at(classes, {position_of_max('scores')})"
+    return with_columns(scored, {"prediction": best, "score": "array_max(scores)"})

@@ -2,14 +2,17 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from barloom.functions import frames
+from barloom.functions.times import instant, minutes_between
 from barloom.operators.arrays import floats, in_order
 from barloom.operators.blocks import OWN
-from barloom.operators.columns import aggregate, cogroup, union_all, with_columns
+from barloom.operators.columns import aggregate, cogroup, stack, union_all, with_columns
 from barloom.operators.joins import relay
 from barloom.operators.pairs import PAIR, pair_series
 from barloom.operators.panel import Panel
@@ -38,9 +41,51 @@ def lagged_correlations(
     """
     prices, longest, lags = panel.prices().where(period), panel.most_rows(period), whole_lags(lags)
     if longest <= block_rows(prices.sparkSession):
-        moments = _moments_by_bundle(prices, pairs, lags)
-    else:
-        moments = _merge_moments(_moments_by_block(prices, pairs, lags, longest))
+        return _correlations(_moments_by_bundle(prices, pairs, lags))
+    return pooled_correlations(_moments_by_block(prices, pairs, lags, longest))
+
+
+def daily_lag_moments(
+    prices: DataFrame, pairs: DataFrame, lags: Iterable[float], origin: datetime, longest: int
+) -> DataFrame:
+    """``MOMENTS`` per pair and ``lag``, by the ``early_day`` and ``late_day`` of the two rows.
+
+    Days count from ``origin``. A period's shared rows are an unbroken stretch of the pair's, so the
+    moments whose two days both lie in a period pool to exactly its correlations.
+    """
+    lags, day = whole_lags(lags), f"int(floor({minutes_between(instant(origin), 'ts')} / 1440))"
+    earlier = {
+        f"{name}_{rows}": frames.lag(name, rows)
+        for rows in sorted(set(map(abs, lags)))
+        for name in ("price_a", "price_b", "day")
+    }
+    couples = (
+        {
+            "lag": lag,
+            "early_day": f"day_{abs(lag)}",
+            "a": "price_a" if lag > 0 else f"price_a_{-lag}",
+            "b": f"price_b_{lag}" if lag > 0 else "price_b",
+        }
+        for lag in lags
+    )
+    shifted = pair_series(prices, pairs, longest).add([{"day": day}, earlier])
+    rows = stack(shifted.frame, [*PAIR, "day AS late_day"], couples).dropna(subset="early_day")
+    moments = {
+        "n": "double(count(*))",
+        # A constant side must keep its exact value, or pooling would give it a variance.
+        **{f"mean_{x}": f"IF(min({x}) = max({x}), min({x}), avg({x}))" for x in "ab"},
+        **{x + x: f"count(*) * var_pop({x})" for x in "ab"},
+        "ab": "count(*) * covar_pop(a, b)",
+    }
+    return aggregate(rows, [*PAIR, "lag", "early_day", "late_day"], moments)
+
+
+def pooled_correlations(moments: DataFrame) -> DataFrame:
+    """Per pair and ``lag``, ``corr`` and ``n_rows`` from the ``MOMENTS`` of disjoint couples."""
+    return _correlations(_merge_moments(moments))
+
+
+def _correlations(moments: DataFrame) -> DataFrame:
     corr = "try_divide(ab, sqrt(aa) * sqrt(bb)) AS corr"
     return moments.selectExpr(*PAIR, "lag", "bigint(n) AS n_rows", corr)
 

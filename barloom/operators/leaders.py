@@ -38,12 +38,16 @@ AUDITED_COINS = 24
 def lead_lag_edges(
     panel: Panel, pairs: DataFrame, period: str = "true", lags: Sequence[float] = LEAD_LAGS
 ) -> DataFrame:
+    """The pairs' :func:`best_lags` on the rows whose ``ts`` meets the condition ``period``."""
+    return best_lags(lagged_correlations(panel, pairs, lags, period))
+
+
+def best_lags(profile: DataFrame) -> DataFrame:
     """Per pair, the ``leader``, ``follower``, ``lag`` and ``corr`` of its best lag.
 
-    ``period`` is a condition on ``ts``. The best lag has the largest signed correlation, and the
-    lowest wins ties. A pair whose best lag is 0, or that has no correlation, gives no edge.
+    The best lag has the largest signed correlation, and the lowest wins ties. A pair whose best lag
+    is 0, or that has no correlation, gives no edge.
     """
-    profile = lagged_correlations(panel, pairs, lags, period)
     peaked = with_columns(profile, {"peak": "max(corr) OVER (PARTITION BY coin_a, coin_b)"})
     best = aggregate(
         peaked.where(f"corr >= peak - {TIED_CORRELATION}"),

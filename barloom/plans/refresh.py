@@ -15,7 +15,7 @@ from barloom.operators.columns import union_all
 from barloom.operators.ranges import earliest_changes, rows_since, warm_up_rows
 from barloom.operators.series import Series
 from barloom.session import materialize
-from barloom.sources.storage import DayTable
+from barloom.sources.days import DayTable
 
 PERIOD, MOMENTUM_PERIOD = 30, 10
 TABLE_SCHEMA = (
@@ -42,7 +42,7 @@ def write_indicator_table(raw: DataFrame, path: str) -> DataFrame:
     """Compute the table from all of ``raw``."""
     table = DayTable(raw.sparkSession, path, TABLE_SCHEMA)
     closes = bar_series(raw).select("close", "double(NULL) AS stored_ema")
-    table.replace_days(_indicator_rows(closes, refreshed="false"))
+    table.replace_range(_indicator_rows(closes, refreshed="false"), start=None)
     return table.read()
 
 

@@ -2,31 +2,34 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.text import literals
-from barloom.models import boosting, linear
-from barloom.models.candidates import Candidate, CandidateRows
+from barloom.functions.text import literal, literals
+from barloom.models.boosting import BoostedStumps, BoostedTrees
+from barloom.models.candidates import Candidate, as_learners
 from barloom.models.evaluation import EXPERIMENT, rank_candidates
+from barloom.models.fitting import evaluate_models, fit_models
 from barloom.models.labels import HORIZONS
-from barloom.models.parameters import PARAMETERS_TYPE
+from barloom.models.linear import Discriminant, Logistic, NaiveBayes, Ridge
 from barloom.models.splits import FOLDS, WEEKS, expanding_folds
 from barloom.operators.blocks import number_rows
 from barloom.operators.columns import aggregate, stack, with_columns
 from barloom.operators.series import Series
-from barloom.plans.market import Bars
-from barloom.plans.training_table import INPUT_NAMES, prepare_training_rows
+from barloom.plans.market import Bars, market_of
+from barloom.plans.training_table import INPUT_NAMES, prepare_generation
 from barloom.session import broadcast_if_small, materialize, run_folder, task_count
-from barloom.sources.storage import read_or_empty, replace_coins
+from barloom.sources.generations import Stage, fingerprint
+from barloom.sources.models import ModelStore
+from barloom.sources.storage import replace_coins
 
 CANDIDATES = {
-    "lr": linear.logistic(),
-    "lda": linear.discriminant(),
-    "nb": linear.naive_bayes(),
-    "ada": boosting.boosted_stumps(),
-    "gbt": boosting.boosted_trees(),
-    "ridge": linear.ridge(),
+    "lr": Logistic(),
+    "lda": Discriminant(),
+    "nb": NaiveBayes(),
+    "ada": BoostedStumps(),
+    "gbt": BoostedTrees(),
+    "ridge": Ridge(),
 }
 
 # Results are saved after each batch of this many coins per task slot; a stop loses at most one.
@@ -35,20 +38,13 @@ COINS_PER_SLOT = 8
 # A winner is fitted twice more under these fold numbers: on train, and on train plus test.
 TESTED_FOLD, FINAL_FOLD = -1, 0
 
-RESULT_COLUMNS = (
-    *EXPERIMENT,
-    *("n_train", "n_test", "status", "best_model", "cv_auc", "test_auc", "error"),
+# Failures that lie in the rows, and would only recur on a second attempt.
+TOO_FEW_ROWS, ONE_CLASS, NO_AUC = LASTING_FAILURES = (
+    f"fewer than {FOLDS + 1} train rows",
+    "fewer than two train classes",
+    "no validation fold has two classes",
 )
-STORE_SCHEMA = (
-    "symbol string, n_train bigint, n_test bigint, status string, best_model string, cv_auc double,"
-    " test_auc double, error string, source_symbols array<string>, features array<string>,"
-    f" parameters {PARAMETERS_TYPE}, coin string, horizon int"
-)
-
-
-def load_final_models(spark: SparkSession, model_dir: str) -> DataFrame:
-    """The saved outcome of each coin and horizon, with the winner's features and parameters."""
-    return read_or_empty(spark, f"{model_dir}/models", STORE_SCHEMA).drop("coin")
+STATUS = "IF(model_name IS NULL, 'failed', 'ok')"
 
 
 def write_experiment_log(ranking: DataFrame, path: str) -> None:
@@ -67,37 +63,51 @@ def sweep_raw_bars(
     weeks: Sequence[float] = WEEKS,
     classes: int | None = None,
 ) -> DataFrame:
-    """Go from raw bars or a feature store to the best model of each coin and horizon."""
-    table = materialize(prepare_training_rows(raw, watchlists, model_dir, weeks, classes))
-    return train_models(table, model_dir, coins, horizons, candidates)
+    """Go from raw bars or a feature store to the best model of each coin and horizon.
+
+    ``model_dir`` may already hold models. If bars, watchlists, ``weeks`` or ``classes`` differ from
+    theirs, everything is made anew, and scoring switches over only when it is all there. Otherwise
+    the run fits just what is still missing.
+    """
+    generation, table = prepare_generation(market_of(raw, watchlists), model_dir, weeks, classes)
+    outcomes = train_models(table, generation.path, coins, horizons, candidates)
+    generation.finish(Stage.TRAINED)
+    return outcomes
 
 
 def train_models(
     table: DataFrame,
-    model_dir: str,
+    folder: str,
     coins: Sequence[str] | None = None,
     horizons: Sequence[int] = HORIZONS,
     candidates: Mapping[str, Candidate] = CANDIDATES,
 ) -> DataFrame:
     """Cross-validate the candidates, then refit and save the winner, per coin and horizon.
 
-    One that cannot be trained is saved as ``failed`` with its error, and the others go on. Models
-    that ``model_dir`` already holds are kept, so a stopped sweep resumes where it left off.
+    One that cannot be trained is saved as ``failed`` with its error, and the others go on.
+    ``folder`` belongs to this one ``table``: outcomes that it holds for the same candidates are
+    kept, so a stopped sweep resumes where it left off.
     """
-    spark = table.sparkSession
+    store, keys = ModelStore(table.sparkSession, folder), list(EXPERIMENT)
     if coins is not None:
         table = table.where(F.col("symbol").isin(list(coins)))
-    experiments = materialize(_describe_experiments(table, horizons))
-    finished = load_final_models(spark, model_dir).where("status = 'ok'").select(*EXPERIMENT)
-    pending = materialize(experiments.join(finished, list(EXPERIMENT), "left_anti"))
+    field = {"candidates": literal(candidates_fingerprint(candidates))}
+    experiments = materialize(with_columns(_describe_experiments(table, horizons), field))
+    settled = store.index().where(F.isnull("error") | F.col("error").isin(*LASTING_FAILURES))
+    pending = materialize(experiments.join(settled, [*keys, "candidates"], "left_anti"))
+
+    for batch, rows in coin_batches(table.where("split != 'holdout'"), pending):
+        own = pending.join(batch, "symbol")
+        store.save(_train_batch(rows, own, horizons, candidates, f"{folder}/logs"))
+    return store.index().join(experiments, keys, "left_semi").selectExpr(
+        *(*keys, "n_train", "n_test", f"{STATUS} AS status", "model_name AS best_model"),
+        *("cv_auc", "test_auc", "error"),
+    )
+
 
-    known = table.where("split != 'holdout'")
-    data = CandidateRows.of(known, candidates)
-    for batch, rows in coin_batches(known, pending):
-        labels = labelled_times(rows.where("split = 'train'"), horizons)
-        _train_batch(data.on(rows), labels, pending.join(batch, "symbol"), model_dir)
-    saved = load_final_models(spark, model_dir)
-    return saved.join(experiments, list(EXPERIMENT), "left_semi").select(*RESULT_COLUMNS)
+def candidates_fingerprint(candidates: Mapping[str, Candidate]) -> str:
+    """A digest of the candidates' names, kinds and settings."""
+    return fingerprint({n: [one.kind, one.settings] for n, one in as_learners(candidates).items()})
 
 
 def coin_batches(table: DataFrame, wanted: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -141,48 +151,46 @@ def _describe_experiments(table: DataFrame, horizons: Sequence[int]) -> DataFram
         aggregate(labelled_times(table, horizons), EXPERIMENT, sizes), list(EXPERIMENT), "left"
     )
     obstacle = (
-        f"CASE WHEN n_train <= {FOLDS} THEN 'fewer than {FOLDS + 1} train rows'"
-        " WHEN NOT is_varied THEN 'fewer than two train classes' END"
+        f"CASE WHEN n_train <= {FOLDS} THEN '{TOO_FEW_ROWS}'"
+        f" WHEN NOT is_varied THEN '{ONE_CLASS}' END"
     )
     return with_columns(described.fillna(0, ["n_train", "n_test"]), {"obstacle": obstacle})
 
 
 def _train_batch(
-    data: CandidateRows, labels: DataFrame, experiments: DataFrame, model_dir: str
-) -> None:
+    rows: DataFrame,
+    experiments: DataFrame,
+    horizons: Sequence[int],
+    candidates: Mapping[str, Candidate],
+    log_path: str,
+) -> DataFrame:
+    """The experiments with their winner's final ``model`` and figures, or with an ``error``."""
     keys, viable = list(EXPERIMENT), experiments.where("obstacle IS NULL")
-    folds = expanding_folds(Series.of(labels, EXPERIMENT, longest=data.span))
-    trials = folds.join(viable.select(*keys, "features"), keys).selectExpr(
-        "*", f"explode({literals(data.learners)}) AS model_name"
+    labels = labelled_times(rows.where("split = 'train'"), horizons)
+    folds = expanding_folds(Series.of(labels, EXPERIMENT))
+    trials = with_columns(
+        folds.join(viable.select(*keys, "features"), keys),
+        {"model_name": f"explode({literals(candidates)})", "start": "fit_start", "end": "fit_end"},
     )
-    fitted = data.fit(with_columns(trials, {"start": "fit_start", "end": "fit_end"}))
-    metrics = data.evaluate(with_columns(fitted, {"start": "valid_start", "end": "valid_end"}))
-    ranking = materialize(rank_candidates(metrics))
-    write_experiment_log(ranking, f"{model_dir}/logs")
+    fitted = fit_models(rows, trials, candidates)
+    validating = with_columns(fitted, {"start": "valid_start", "end": "valid_end"})
+    ranking = materialize(rank_candidates(evaluate_models(rows, validating)))
+    write_experiment_log(ranking, log_path)
 
     winners = ranking.where("place = 1").selectExpr(*keys, "model_name", "auc AS cv_auc")
     ranges = [
         {"fold": TESTED_FOLD, "start": "train_start", "end": "train_end"},
         {"fold": FINAL_FOLD, "start": "train_start", "end": "nvl(test_end, train_end)"},
     ]
-    refits = data.fit(stack(viable.join(winners, keys), ["*"], ranges))
+    refits = fit_models(rows, stack(viable.join(winners, keys), ["*"], ranges), candidates)
     testable = refits.where(f"fold = {TESTED_FOLD} AND n_test > 0")
-    tests = data.evaluate(with_columns(testable, {"start": "test_start", "end": "test_end"}))
+    testing = with_columns(testable, {"start": "test_start", "end": "test_end"})
+    tests = evaluate_models(rows, testing).selectExpr(*keys, "auc AS test_auc")
 
     finals = refits.where(f"fold = {FINAL_FOLD} AND error IS NULL")
-    data.save(finals, f"{model_dir}/estimators")
-    models = finals.selectExpr(*keys, "model_name AS best_model", "cv_auc", "parameters").join(
-        tests.selectExpr(*keys, "auc AS test_auc"), keys, "left"
-    )
+    models = finals.select(*keys, "model_name", "cv_auc", "model").join(tests, keys, "left")
     attempts = fitted.select(*keys, "error").unionByName(refits.select(*keys, "error"))
     errors = aggregate(attempts, keys, {"error": "min(error)"})
-    failed, no_auc = "best_model IS NULL", "'no validation fold has two classes'"
-    outcomes = with_columns(
-        experiments.join(models, keys, "left").join(errors, keys, "left"),
-        {
-            "status": f"IF({failed}, 'failed', 'ok')",
-            "error": f"IF({failed}, coalesce(obstacle, error, {no_auc}), NULL)",
-        },
-    )
-    saved = outcomes.select(*RESULT_COLUMNS, "source_symbols", "features", "parameters")
-    replace_coins(saved, f"{model_dir}/models", ["horizon"])
+    outcomes = experiments.join(models, keys, "left").join(errors, keys, "left")
+    error = f"IF(model_name IS NULL, coalesce(obstacle, error, '{NO_AUC}'), NULL)"
+    return with_columns(outcomes, {"error": error})

@@ -10,6 +10,7 @@ from barloom.functions.text import literal, literals
 from barloom.models.forest import FOREST_SCHEMA, SAMPLE_ROWS
 from barloom.operators.columns import aggregate, union_all, with_columns
 from barloom.operators.features import FEATURES
+from barloom.sources.generations import served_folder
 from barloom.sources.storage import matching_paths, read_or_empty, replace_coins
 from barloom.sources.tables import TERMS_TYPE, read_table, table_path
 
@@ -38,7 +39,7 @@ def save_components(path: str, **components: DataFrame) -> None:
 
 
 def holds_trained_models(spark: SparkSession, path: str) -> bool:
-    """Whether training has written to this location, which then keeps its store in a subfolder."""
+    """Whether training has written to this folder, which then keeps its store in a subfolder."""
     return bool(matching_paths(spark, f"{path}/components"))
 
 
@@ -53,6 +54,7 @@ class Components:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Whatever coins a store holds; a model location or a release's tables also serve."""
+        path = served_folder(spark, path)
         if holds_trained_models(spark, path):
             path = f"{path}/components"
         if matching_paths(spark, table_path(path, "stored_classifiers")):
@@ -94,10 +96,14 @@ class Components:
         )
 
 
+def as_centres(stored_centres: DataFrame) -> DataFrame:
+    """A release's table of centres with the columns of a component."""
+    return stored_centres.withColumnsRenamed({"coin": "symbol", "return_period": "period"})
+
+
 def released_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres of a release that is kept as plain tables."""
-    stored = read_table(spark, data_dir, "stored_centres")
-    return stored.withColumnsRenamed({"coin": "symbol", "return_period": "period"})
+    return as_centres(read_table(spark, data_dir, "stored_centres"))
 
 
 def released_forests(spark: SparkSession, data_dir: str) -> DataFrame:

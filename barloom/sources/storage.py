@@ -1,28 +1,21 @@
 """Ways to store results so that a job can be stopped, resumed and repeated."""
 
-from collections.abc import Callable, Sequence
+import json
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from barloom.functions.times import day_of
 from barloom.operators.columns import with_columns
-from barloom.session import materialize, task_count
-
-# A file of this name in a day's folder says that the day no longer has rows.
-WITHDRAWN = "_WITHDRAWN"
-
-
-def _hadoop_path(spark: SparkSession, name: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(name)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+from barloom.session import hadoop_path, task_count
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can read."""
-    files, path = _hadoop_path(spark, pattern)
+    files, path = hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in files.globStatus(path) or [])
 
 
@@ -31,20 +24,31 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet table that may not have been written yet."""
+def read_or_empty(
+    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options
+) -> DataFrame:
+    """Read a table that may not have been written yet."""
     if matching_paths(spark, path):
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.load(path, file_format, schema, **options)
     return empty_table(spark, schema)
 
 
-def _encodings(frame: DataFrame) -> dict[str, str]:
+def encodings(frame: DataFrame) -> dict[str, str]:
     """Parquet dictionaries only for text and small integers; measures rarely repeat."""
     repeating = (name for name, kind in frame.dtypes if kind in ("string", "int"))
     chosen = {f"parquet.enable.dictionary#{name}": "true" for name in repeating}
     return {"parquet.enable.dictionary": "false", **chosen}
 
 
+def write_table(frame: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
+    """Write a new Parquet table, in folders ``by`` some columns.
+
+    Rebalancing gives a small folder one file and spreads a large one over many tasks.
+    """
+    spread = frame.hint("rebalance", *by) if by else frame
+    spread.write.partitionBy(*by).options(**encodings(frame)).parquet(folder)
+
+
 def next_version(spark: SparkSession, path: str) -> str:
     """The unused folder for the next snapshot under ``path``."""
     taken = [int(folder.rsplit("/v", 1)[1]) for folder in matching_paths(spark, f"{path}/v[0-9]*")]
@@ -63,8 +67,7 @@ def publish(frame: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     Earlier snapshots stay, so readers never meet a half-written table.
     """
     folder = next_version(frame.sparkSession, path)
-    spread = frame.hint("rebalance", *by) if by else frame
-    spread.write.partitionBy(*by).options(**_encodings(frame)).parquet(folder)
+    write_table(frame, folder, by)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
@@ -81,96 +84,73 @@ def publish_once(spark: SparkSession, path: str, build: Callable[[], DataFrame])
     return read_latest(spark, path) if latest_version(spark, path) else publish(build(), path)
 
 
-def _overwrite(
-    frame: DataFrame, path: str, columns: Sequence[str], file_format: str = "parquet", **options
-) -> None:
-    writer = frame.write.partitionBy(*columns).format(file_format).mode("overwrite")
-    writer.options(partitionOverwriteMode="dynamic", **_encodings(frame), **options).save(path)
-
-
-def replace_partitions(frame: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Write the partitions that ``frame`` has rows for, and leave all others as they are.
-
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    """
-    _overwrite(frame.hint("rebalance", *columns), path, columns)
-
-
 def replace_coins(
     frame: DataFrame, path: str, below: Sequence[str] = (), file_format: str = "parquet", **options
 ) -> None:
-    """The same with one small folder per coin. ``symbol`` stays in the files, exactly as it is."""
+    """Write a small folder per coin of ``frame``, and leave all other coins as they are.
+
+    ``below`` names further levels of folders. ``symbol`` stays in the files, exactly as it is.
+    """
     filed, folders = with_columns(frame, {"coin": "url_encode(symbol)"}), ["coin", *below]
     spread = filed.repartition(task_count(frame.sparkSession), *folders)
-    _overwrite(spread, path, folders, file_format, **options)
-
+    writer = spread.write.partitionBy(*folders).format(file_format).mode("overwrite")
+    writer.options(partitionOverwriteMode="dynamic", **encodings(frame), **options).save(path)
 
-def days_in(frame: DataFrame) -> list[date]:
-    """The calendar days on which a table has rows."""
-    return [row[0] for row in frame.selectExpr(day_of("ts")).distinct().collect()]
 
-
-def _day_of_file(path: str) -> date:
-    return date.fromisoformat(path.split("/")[-2].removeprefix("day="))
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    files, target = hadoop_path(spark, path)
+    with closing(files.create(target, False)) as stream:
+        stream.write(content)
 
 
 @dataclass(frozen=True)
-class DayTable:
-    """A Parquet table with one partition per UTC day of its ``ts`` column."""
+class Manifest:
+    """A small JSON record of which files under ``path`` count, changed in one atomic step.
+
+    Each change is the next numbered file, which gets its name only once it is complete.
+    """
 
     spark: SparkSession
     path: str
-    schema: str
-
-    def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        """All rows, or only those of some days."""
-        rows = read_or_empty(self.spark, self.path, f"{self.schema}, day date")
-        withdrawn = matching_paths(self.spark, f"{self.path}/day=*/{WITHDRAWN}")
-        rows = rows.where(~F.col("day").isin(list(map(_day_of_file, withdrawn))))
-        return (rows if days is None else rows.where(F.col("day").isin(list(days)))).drop("day")
 
-    def days(self) -> list[date]:
-        """The days that have been written, in order, from the names of their folders alone."""
-        folders = matching_paths(self.spark, f"{self.path}/day=*")
-        return [_day_of_file(f"{folder}/") for folder in folders]
+    def read(self) -> dict:
+        """The record as it was last committed; empty at first."""
+        return self._content(self._last_number())
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that ``rows`` covers."""
-        replace_partitions(with_columns(rows, {"day": day_of("ts")}), self.path, ["day"])
+    @contextmanager
+    def changing(self) -> Iterator[dict]:
+        """The record, to be changed inside a ``with`` block and committed at its end.
 
-    def replace_range(self, rows: DataFrame, start: date | None, end: date | None = None) -> None:
-        """Make ``rows`` the whole content of some days; both bounds are optional and inclusive.
-
-        A day that gets no rows is marked as withdrawn. Its files stay, for a retention rule to
-        remove, but :meth:`read` passes over them until the day is written again.
-        """
-        before = set(matching_paths(self.spark, f"{self.path}/day=*/part-*"))
-        self.replace_days(rows)
-        untouched = before.intersection(matching_paths(self.spark, f"{self.path}/day=*/part-*"))
-        for day in set(map(_day_of_file, untouched)):
-            if (start or day) <= day <= (end or day):
-                files, marker = _hadoop_path(self.spark, f"{self.path}/day={day}/{WITHDRAWN}")
-                files.createNewFile(marker)
-
-    def merge(
-        self, change: str, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Rewrite the days that ``updates`` touches as ``combine(stored rows, updates)``.
-
-        The new days are first staged under the name ``change``. Repeating a change that was
-        stopped half-way copies the staged days again, so nothing is lost or applied twice.
+        An error in the block commits nothing. If another writer has committed in the meantime,
+        this one fails, since it would undo that change.
         """
-
-        def changed_days() -> DataFrame:
-            fresh = materialize(updates)
-            return combine(self.read(days_in(fresh)), fresh)
-
-        self.replace_days(publish_once(self.spark, f"{self.path}/_changes/{change}", changed_days))
-
-    def upsert(self, change: str, updates: DataFrame) -> None:
-        """Insert or replace rows by ``symbol`` and ``ts``."""
-
-        def combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            return stored.join(fresh, ["symbol", "ts"], "left_anti").unionByName(fresh)
-
-        self.merge(change, updates, combine)
+        number = self._last_number()
+        content = self._content(number)
+        yield content
+        draft = f"{self.path}/_commits/draft-{uuid.uuid4().hex}"
+        write_file(self.spark, draft, json.dumps(content, sort_keys=True).encode())
+        files, target = self._file(number + 1)
+        if files.exists(target) or not files.rename(hadoop_path(self.spark, draft)[1], target):
+            raise FileExistsError(f"another job changed {self.path} while this one was writing")
+
+    def _file(self, number: int) -> tuple:
+        return hadoop_path(self.spark, f"{self.path}/_commits/{number:010d}.json")
+
+    def _is_unused(self, number: int) -> bool:
+        files, path = self._file(number)
+        return not files.exists(path)
+
+    def _last_number(self) -> int:
+        """Found by doubling and halving, so a stream's many commits are never listed."""
+        beyond = 1
+        while not self._is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=self._is_unused) - 1
+
+    def _content(self, number: int) -> dict:
+        if not number:
+            return {}
+        files, path = self._file(number)
+        with closing(files.open(path)) as stream:
+            return json.loads(stream.readAllBytes())

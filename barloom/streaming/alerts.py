@@ -10,7 +10,7 @@ from barloom.operators.ranges import earliest_changes, rows_since, warm_up_rows
 from barloom.operators.series import Series
 from barloom.operators.steps import together
 from barloom.session import materialize
-from barloom.sources.storage import DayTable
+from barloom.sources.days import DayTable
 from barloom.streaming.bars import KEY, KEY_SCHEMA, MergedBars
 from barloom.streaming.files import StreamedTable
 

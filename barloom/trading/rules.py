@@ -1,7 +1,7 @@
 """Trading rules: Spark SQL conditions on the standard features, and the signals they give."""
 
+import json
 import logging
-import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import batched
@@ -22,10 +22,10 @@ from barloom.session import in_session, materialize, side_session
 logger = logging.getLogger(__name__)
 
 STRATEGIES_PER_PASS = 16
-SUBQUERY = re.compile(r"\b(select|table|values|with)\b|\(\s*from\b", re.IGNORECASE)
-COMMENT = r"--[^\n]*|/\*.*?\*/"
-TEXT = r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*\""""
-OTHER_COIN = r"""\b(?i:coins)\s*\[\s*(?:'([^'\\]*)'|"([^"\\]*)")\s*\]"""
+
+# The kind of node that names a column, and those that read columns without naming them.
+COLUMN = "UnresolvedAttribute"
+WILDCARDS = ("UnresolvedStar", "ExpressionWithUnresolvedIdentifier")
 
 # Rules ignore the case of names, and a division by zero in one gives NULL instead of an error.
 RULE_DIALECT = {"spark.sql.ansi.enabled": "false", "spark.sql.caseSensitive": "false"}
@@ -58,9 +58,42 @@ def _bracketed(rule: str) -> str:
     return f"({rule}\n)"
 
 
-def _code(rule: str) -> str:
-    """A rule without its comments and text literals."""
-    return re.sub(f"{COMMENT}|{TEXT}", " ", rule, flags=re.DOTALL)
+class Part(NamedTuple):
+    """A node of a parsed rule. ``text`` is a literal's value, or a column's name in lower case."""
+
+    kind: str
+    text: str | None
+    children: list["Part"]
+    is_subquery: bool
+
+    @property
+    def is_coins(self) -> bool:
+        """Whether this is the map of the other coins."""
+        return (self.kind, self.text) == (COLUMN, "coins")
+
+
+def _parts(spark: SparkSession, rule: str) -> list[Part]:
+    """All nodes of the tree that Spark parses a rule into."""
+    tree = spark._jsparkSession.sessionState().sqlParser().parseExpression(rule)
+    parts, orphans = [], []
+    for node in reversed(json.loads(tree.toJSON())):
+        kind, text = node["class"].rpartition(".")[2], node.get("value")
+        if kind == COLUMN:
+            text = node["nameParts"].strip("[]").partition(",")[0].lower()
+        children = [orphans.pop() for _ in range(node["num-children"])]
+        parts.append(Part(kind, text, children, "plan" in node))
+        orphans.append(parts[-1])
+    return parts
+
+
+def _lookups(parts: list[Part]) -> list[list[Part]]:
+    """Both sides of every ``value.field`` and ``value['key']``."""
+    sides = (part.children for part in parts if part.kind == "UnresolvedExtractValue")
+    return [[value, key] for value, key in sides if key.kind == "Literal" and key.text is not None]
+
+
+def _coins(parts: list[Part]) -> list[str]:
+    return [key.text for value, key in _lookups(parts) if value.is_coins]
 
 
 @contextmanager
@@ -77,14 +110,18 @@ def _without_error_log() -> Iterator[None]:
 def rule_problem(probe: DataFrame, rule: str | None) -> str | None:
     """Why a rule is no row-wise condition on the columns of ``probe``, or None if it is one.
 
-    Spark's own analyser decides. Inside an aggregate it also refuses other aggregates, windows,
-    generators and functions that are not deterministic.
+    Spark's own parser and analyser decide, and a subquery is refused before it can read anything.
+    Inside an aggregate, the analyser also refuses other aggregates, windows, generators and
+    functions that are not deterministic.
     """
     if not rule or rule.isspace():
         return "the rule is missing"
-    if SUBQUERY.search(_code(rule)):
-        return "a rule cannot hold a subquery"
     try:
+        parts = _parts(probe.sparkSession, rule)
+        if any(part.is_subquery for part in parts):
+            return "a rule cannot hold a subquery"
+        if "coins" in probe.columns and len(_coins(parts)) < sum(part.is_coins for part in parts):
+            return "another coin must be named by a text, as in coins['X']"
         if [kind for _, kind in probe.selectExpr(rule).dtypes] != ["boolean"]:
             return "the rule is not a condition"
         probe.selectExpr(f"max({_bracketed(rule)})")
@@ -129,18 +166,20 @@ def valid_strategies(table: DataFrame) -> list[Strategy]:
     return sorted(strategy for strategy, problem in problems.items() if not problem)
 
 
-def features_named(strategies: Sequence[Strategy], columns: Sequence[str] = FEATURES) -> list[str]:
-    """The columns that some strategies read, so that no others need computing."""
-    rules = " ".join(_code(rule) for strategy in strategies for rule in strategy.rules)
-    words = set(re.findall(r"[a-z]\w*", rules.lower()))
-    return [name for name in columns if name in words]
+def features_named(
+    spark: SparkSession, strategies: Sequence[Strategy], columns: Sequence[str] = FEATURES
+) -> list[str]:
+    """The columns that some valid strategies read, so that no others need computing."""
+    parts = [part for one in strategies for rule in one.rules for part in _parts(spark, rule)]
+    reads_all = any(part.kind.startswith(WILDCARDS) for part in parts)
+    named = {part.text for part in parts if part.kind == COLUMN}
+    named.update(field.text.lower() for _, field in _lookups(parts))
+    return [name for name in columns if reads_all or name in named]
 
 
-def coins_named(strategy: Strategy) -> list[str]:
-    """The coins whose columns a strategy reads as ``coins['X'].column``."""
-    pattern = re.compile(f"{OTHER_COIN}|{COMMENT}|{TEXT}", re.DOTALL)
-    found = (match for rule in strategy.rules for match in pattern.finditer(rule))
-    return sorted({match[match.lastindex] for match in found if match.lastindex})
+def coins_named(spark: SparkSession, strategy: Strategy) -> list[str]:
+    """The coins whose columns a valid strategy reads as ``coins['X'].column``."""
+    return sorted({coin for rule in strategy.rules for coin in _coins(_parts(spark, rule))})
 
 
 def trade_events(prefix: str = "") -> Calculation:

@@ -3,18 +3,29 @@ import math
 import numpy as np
 import pandas as pd
 
-from barloom.models.passes import Sample
+from barloom.models.trees import EDGES
 from barloom.operators.features import FEATURES
 
 
-def fit_alone(learner, x, y, categorical=None, prepared=False):
-    """Run a learner's passes on one sample, without Spark; ``prepared`` inputs are not scaled."""
-    model, sample = {"fill": np.zeros(len(x)), "scale": np.ones(len(x))}, Sample(x, y)
-    model["_categorical"] = np.zeros(len(x)) if categorical is None else categorical
-    for step in (learner if prepared else learner.with_scaling()).passes:
-        if step.update(model, step.summarise(sample, model)):
-            break
-    return model
+def prepare(raw, unseen, categorical=False):
+    """Both sets of rows filled, scaled and encoded by what the first one holds."""
+    raw, unseen, columns = pd.DataFrame(raw, dtype=float), pd.DataFrame(unseen, dtype=float), []
+    for name, is_category in zip(raw, np.broadcast_to(categorical, raw.shape[1])):
+        known, both = raw[name].dropna(), pd.concat([raw[name], unseen[name]])
+        if is_category and known.nunique() > 1:
+            columns += [both.fillna(known.mode()[0]) == level for level in np.unique(known)]
+        elif not is_category and known.std(ddof=0) > 1e-8:
+            columns.append(((both - known.mean()) / known.std(ddof=0)).fillna(0))
+    return np.split(np.column_stack(columns).astype(float), [len(raw)])
+
+
+def pairwise_auc(scores, classes, y):
+    total = 0.0
+    for number in np.unique(y):
+        own = scores[:, list(classes).index(number)] if number in classes else np.zeros(len(y))
+        wins = np.sign(own[y == number][:, None] - own[y != number]) / 2 + 0.5
+        total += wins.mean() * (y == number).mean()
+    return total
 
 
 def nearest_class(values, centres):
@@ -135,8 +146,12 @@ def ridge(x, y, unseen):
     return _with_intercept(unseen)[0] @ weights
 
 
-def least_logistic_objective(x, y):
-    """The minimum of the penalised log loss per row, by Newton's method."""
+def logistic(x, y, unseen):
+    return softmax(_with_intercept(unseen)[0] @ logistic_minimum(x, y)[0])
+
+
+def logistic_minimum(x, y):
+    """The weights at which the penalised log loss is least, and that loss per row."""
     (design, penalty), members = _with_intercept(x), y[:, None] == np.unique(y)
     classes = range(members.shape[1])
 
@@ -157,4 +172,90 @@ def least_logistic_objective(x, y):
         weights = min((weights - step / 2**k for k in range(4)), key=objective)
         if np.vdot(step, slope) < 1e-7:
             break
-    return objective(weights) / len(y)
+    return weights, objective(weights) / len(y)
+
+
+def support_vectors(x, y, unseen):
+    """The squared hinge is least where ridge regression on the rows inside the margin stays put."""
+    (design, penalty), columns = _with_intercept(x), []
+    for sides in np.where(np.unique(y)[:, None] == y, 1.0, -1.0):
+        weights = np.zeros(design.shape[1])
+        for _ in range(80):
+            inside = design.T * (sides * (design @ weights) < 1)
+            refitted = np.linalg.solve(inside @ design + 5 * penalty, inside @ sides)
+            weights += (refitted - weights) / 3
+        columns.append(weights)
+    return _with_intercept(unseen)[0] @ np.column_stack(columns)
+
+
+def _answers(rows):
+    """For every input and threshold, whether each row lies above it."""
+    return (rows[:, :, None] > EDGES).reshape(len(rows), -1).astype(float)
+
+
+def _first_best(merits):
+    return np.flatnonzero(merits >= merits.max() * (1 - 1e-9))[0]
+
+
+def boosted_stumps(x, y, unseen, stages=50):
+    above, later, members = _answers(x), _answers(unseen), y[:, None] == np.unique(y)
+    weights, votes = np.ones(len(y)), np.zeros((len(unseen), members.shape[1]))
+    for _ in range(stages):
+        upper = (members.T * weights) @ above
+        lower = (members.T @ weights)[:, None] - upper
+        best = _first_best(lower.max(axis=0) + upper.max(axis=0))
+        picks = np.array([lower[:, best].argmax(), upper[:, best].argmax()])
+        wrong = picks[above[:, best].astype(int)] != members.argmax(axis=1)
+        error = max(weights @ wrong / weights.sum(), 1e-12)
+        vote = np.log((1 - error) / error) + np.log(members.shape[1] - 1)
+        votes[np.arange(len(unseen)), picks[later[:, best].astype(int)]] += vote
+        weights *= np.exp(vote * wrong)
+    return votes / votes.sum(axis=1, keepdims=True)
+
+
+def boosted_trees(x, y, unseen, stages=100, depth=3, fresh=1):
+    above, members, splits = _answers(np.vstack([x, unseen])), y[:, None] == np.unique(y), []
+    margins = np.log(members.sum(axis=0)) + np.zeros((len(above), 1))
+    for _ in range(stages):
+        p, splits = softmax(margins[: len(x)]), splits[fresh:]
+        terms = np.column_stack([(p * (1 - p)).sum(axis=1) / (p.shape[1] - 1), members - p])
+        while len(splits) < depth:
+            node, gains = above[: len(x), splits] @ 2 ** np.arange(len(splits)), 0
+            for rows in (node == number for number in np.unique(node)):
+                upper = terms[rows].T @ above[: len(x)][rows]
+                for side in (upper, terms[rows].sum(axis=0)[:, None] - upper):
+                    gains = gains + (side[1:] ** 2).sum(axis=0) / (side[0] + 1)
+            splits.append(_first_best(gains))
+        leaf = above[:, splits] @ 2 ** np.arange(depth)
+        for rows in (leaf == number for number in np.unique(leaf)):
+            sums = terms[rows[: len(x)]].sum(axis=0)
+            margins[rows] += 0.1 * np.clip(sums[1:] / (sums[0] + 1), -5, 5)
+    return softmax(margins[len(x) :])
+
+
+def decision_tree(x, y, unseen, depth=5):
+    def shares(above, members, later, depth):
+        upper = members.T @ above
+        sides = np.stack([members.sum(axis=0)[:, None] - upper, upper])
+        purity = ((sides**2).sum(axis=1) / np.maximum(sides.sum(axis=1), 1)).sum(axis=0)
+        is_last = np.arange(len(purity)) % len(EDGES) == len(EDGES) - 1
+        best = _first_best(purity * (sides.sum(axis=1).all(axis=0) | is_last))
+        found = np.tile(members.mean(axis=0), (len(later), 1))
+        for answer in np.unique(above[:, best]) if depth else ():
+            own, asked = above[:, best] == answer, later[:, best] == answer
+            found[asked] = shares(above[own], members[own], later[asked], depth - 1)
+        return found
+
+    return shares(_answers(x), y[:, None] == np.unique(y), _answers(unseen), depth)
+
+
+SOLVERS = {
+    "lr": logistic,
+    "lda": discriminant,
+    "nb": naive_bayes,
+    "ridge": ridge,
+    "svm": support_vectors,
+    "ada": boosted_stumps,
+    "gbt": boosted_trees,
+    "dt": decision_tree,
+}

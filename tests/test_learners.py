@@ -3,146 +3,163 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
+from pyspark.ml.classification import LinearSVC, NaiveBayes, RandomForestClassifier
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
-from barloom.models import boosting, linear
-from barloom.models.candidates import CandidateRows
-from barloom.models.estimators import compare_estimators, predict
-from barloom.models.fitting import ModelRows
+from barloom.models import boosting, samples
+from barloom.models.boosting import BoostedStumps, BoostedTrees
+from barloom.models.fitting import evaluate_models, score_rows
 from barloom.models.inputs import input_statistics, prepare_inputs
-from barloom.models.parameters import unpack
-from barloom.models.passes import CLASS_MEANS, Learner, Pass, Sample
-from tests.plain.models import fit_alone as fit
+from barloom.models.linear import Logistic, Ridge, SupportVectors
+from barloom.plans.comparison import FURTHER_CANDIDATES
+from barloom.plans.sweep import CANDIDATES
+from barloom.session import side_session
+from tests.learning import between, blobs, fit, model_rows
+from tests.plain import models as plain
 from tests.tables import as_frame, assert_same, collected
 
-TIMES = pd.date_range("2022-01-01", periods=600, freq="min")
-LEARNERS = {
-    "lr": linear.logistic(),
-    "lda": linear.discriminant(),
-    "nb": linear.naive_bayes(),
-    "ridge": linear.ridge(),
-    "ada": boosting.boosted_stumps(),
-    "gbt": boosting.boosted_trees(),
-}
+LEARNERS = CANDIDATES | FURTHER_CANDIDATES
+
+
+def odd_coins():
+    wide, useless = np.random.default_rng(2).normal(size=(200, 300)), [[1.0, np.nan]] * 4
+    steps, bits = np.arange(8.0)[:, None], np.arange(64)[:, None] >> np.arange(5, -1, -1) & 1
+    # Two bits select which of four others decides, so splits shared by a level would fall short.
+    selected = 1 + 2 * (np.arange(64) // 16) + bits[np.arange(64), 2 + np.arange(64) // 16]
+    return {
+        "ONE_CLASS": (useless, [3, 3, 3, 3]),
+        "USELESS": (useless, [2, 3, 3, 3]),
+        "PERFECT": (steps, [1, 1, 1, 2, 2, 2, 2, 2]),
+        "STEPS": (steps, [1, 1, 1, 2, 2, 2, 2, 3]),
+        "WIDE": (wide, 1 + (wide[:, 211] > 0)),
+        "BITS": (bits.astype(float), selected),
+    }
 
 
-def blobs():
-    """Classes 1, 2 and 4, with a noisy, a constant and an always missing input and some gaps."""
-    random = np.random.default_rng(1)
-    y = random.choice([1, 2, 4], len(TIMES))
-    x = random.normal(size=(5, len(y))) + [4 * (y == 2), 4 * (y == 4), 0 * y, 0 * y, 0 * y]
-    x[0], x[3], x[4] = 1e6 + 1e3 * x[0], 7, np.nan
-    x[2, ::9] = np.nan
-    return x, y
+@pytest.fixture(scope="module")
+def rows(spark):
+    return model_rows(spark, {"BLOBS": blobs(), **odd_coins()})
 
 
-@pytest.mark.parametrize("name", LEARNERS)
-def test_held_out_accuracy(name):
-    x, y = blobs()
-    model = fit(LEARNERS[name], x[:, :400], y[:400])
-    scores = LEARNERS[name].scores(Sample(x[:, 400:], y[400:]), model)
-    assert (model["classes"][scores.argmax(axis=0)] == y[400:]).mean() > 0.92
+@pytest.fixture(scope="module")
+def fitted(rows):
+    return fit(rows, LEARNERS)
+
+
+@pytest.fixture(scope="module")
+def scored(rows, fitted):
+    every = collected(score_rows(rows, between(fitted, 0, 599))).sort_values("ts")
+    return every.groupby(["symbol", "model_name"]).get_group
+
+
+@pytest.fixture(scope="module")
+def models(fitted):
+    return {(row.symbol, row.model_name): row.model for row in fitted.collect()}
+
+
+@pytest.mark.parametrize("name", [*CANDIDATES, "rf", "svm"])
+def test_held_out_accuracy(scored, name):
+    later = scored(("BLOBS", name))[400:]
+    assert (later.prediction == later.target).mean() > 0.92
+
+
+@pytest.mark.parametrize("name", plain.SOLVERS)
+def test_scores_equal_a_plain_solution(scored, name):
+    raw, y = blobs()
+    x, every = plain.prepare(raw[:400], raw)
+    expected = plain.SOLVERS[name](x, y[:400], every)
+    np.testing.assert_allclose(np.stack(scored(("BLOBS", name)).scores), expected, atol=1e-5)
 
 
 @pytest.mark.parametrize("name", LEARNERS)
-@pytest.mark.parametrize("y", [[3, 3, 3, 3], [2, 3, 3, 3]])
-def test_useless_inputs_predict_the_commonest_class(name, y):
-    x, y = np.array([[1.0] * 4, [np.nan] * 4]), np.array(y)
-    model = fit(LEARNERS[name], x, y)
-    assert set(model["classes"][LEARNERS[name].scores(Sample(x, y), model).argmax(axis=0)]) == {3}
+@pytest.mark.parametrize("coin", ["ONE_CLASS", "USELESS"])
+def test_useless_inputs_predict_the_commonest_class(scored, name, coin):
+    assert set(scored((coin, name)).prediction) == {3}
 
 
-def test_stump_votes_follow_the_weighted_error():
-    x = np.array([[0.0, 1, 2, 3, 4, 5, 6, 7]])
-    assert len(fit(LEARNERS["ada"], x, np.array([1, 1, 1, 2, 2, 2, 2, 2]))["stumps"]) == 1
-    votes = fit(LEARNERS["ada"], x, np.array([1, 1, 1, 2, 2, 2, 2, 3]))["stumps"][:2, 4]
+def test_stump_votes_follow_the_weighted_error(models):
+    assert len(models["PERFECT", "ada"].trees) == 1
+    votes = [np.max(tree.leaves) for tree in models["STEPS", "ada"].trees[:2]]
     assert votes == pytest.approx([np.log(7 * 2), np.log(18 / 3 * 2)])
 
 
-def test_a_split_can_use_any_of_very_many_inputs():
-    x = np.random.default_rng(2).normal(size=(300, 200))
-    y = 1 + (x[211] > 0)
-    assert fit(LEARNERS["ada"], x, y)["stumps"][0, 0] == 211
-    assert fit(boosting.boosted_trees(stages=1), x, y)["splits"][0, 0] == 211
+def test_a_split_can_use_any_of_very_many_inputs(models):
+    assert [models["WIDE", name].trees[0].slots[0] for name in ("ada", "gbt", "dt")] == [211] * 3
 
 
-def test_all_hundred_rounds_are_the_same_from_blocks():
-    x, y = blobs()
-    model = {"_categorical": np.zeros(len(x))}
-    blocks = [Sample(x[:, rows], y[rows]) for rows in np.array_split(np.arange(600), 3)]
-    for step in LEARNERS["gbt"].with_scaling().passes:
-        shares = [step.summarise(block, model) for block in blocks]
-        step.update(model, {name: sum(share[name] for share in shares) for name in shares[0]})
-    whole = fit(LEARNERS["gbt"], x, y)
-    assert len(model["leaves"]) == 100 and np.array_equal(model["splits"], whole["splits"])
-    np.testing.assert_allclose(model["leaves"], whole["leaves"], atol=1e-9)
+def test_the_decision_tree_gives_each_node_its_own_split(scored):
+    assert scored(("BITS", "dt")).eval("prediction == target").all()
 
 
-def model_rows(spark):
-    x, y = blobs()
-    rows = pd.DataFrame({"symbol": "X", "ts": TIMES, "row_no": range(600), "inputs": list(x.T)})
-    return as_frame(spark, rows.assign(target_5=np.where(np.arange(600) % 50, y, np.nan)))
+def test_a_forest_has_a_hundred_different_trees(models):
+    trees = models["WIDE", "rf"].trees
+    assert len({tuple(tree.slots) for tree in trees}) == len(models["WIDE", "gbt"].trees) == 100
 
 
-def models_for(spark, names, start, end):
-    rows = pd.DataFrame({"model_name": list(names), "features": [list("abcde")] * len(names)})
-    described = as_frame(spark, rows.assign(symbol="X", start=TIMES[start], end=TIMES[end]))
-    return described.selectExpr("*", "5 AS horizon", "0 AS fold")
+def test_every_model_stops_on_its_own_whatever_shares_its_batch(rows, fitted, models):
+    iterative = {name: LEARNERS[name] for name in ("lr", "svm")}
+    alone = fit(rows.where("symbol = 'BLOBS'"), iterative)
+    for name, model in alone.select("model_name", "model").collect():
+        in_batch = models["BLOBS", name]
+        assert model.converged and model.passes == in_batch.passes
+        assert model.passes != models["ONE_CLASS", name].passes
+        np.testing.assert_allclose(model.weights, in_batch.weights, rtol=1e-12)
+    among_all = evaluate_models(rows, fitted.join(alone, ["symbol", "model_name"], "left_semi"))
+    assert_same(evaluate_models(rows, alone), among_all, ["model_name"], rtol=0, atol=1e-12)
 
 
-def test_fitting_in_blocks_gives_the_same_models_and_errors(spark, at_scale):
-    broken = Learner([CLASS_MEANS, Pass(lambda sample, model: {"x": 1 / 0}, dict.update)], None)
+def test_fitting_in_blocks_gives_the_same_models_and_errors(rows, at_scale, monkeypatch, caplog):
     short = {
-        "lr": linear.logistic(most_passes=4),
-        "ada": boosting.boosted_stumps(stages=4),
-        "gbt": boosting.boosted_trees(stages=2, depth=1),
-        "broken": broken,
+        "lr": Logistic(most_passes=4),
+        "svm": SupportVectors(most_passes=2),
+        "ada": BoostedStumps(stages=7),
+        "gbt": BoostedTrees(stages=5),
+        "greedy": BoostedTrees(stages=3, depth=2, fresh=2),
+        "singular": Ridge(penalty=0),
     }
-    learners = {name: learner.with_scaling() for name, learner in (LEARNERS | short).items()}
-
-    def fit_and_evaluate():
-        data = ModelRows.of(model_rows(spark), learners)
-        models = data.fit(models_for(spark, learners, 0, 549))
-        fitted = models.selectExpr("model_name", "error", "flatten(parameters.cells) AS cells")
-        return collected(fitted), collected(data.evaluate(models))
-
-    whole = fit_and_evaluate()
+    rows = rows.where("symbol IN ('BLOBS', 'USELESS')")
+
+    def fit_and_score():
+        models = fit(rows, LEARNERS | short, last=549)
+        errors = models.where("error IS NOT NULL").select("symbol", "model_name")
+        assert errors.collect() == [("USELESS", "singular")]
+        return collected(score_rows(rows, models))
+
+    whole = fit_and_score()
+    assert "2 fits ran out of passes" in caplog.text
+    monkeypatch.setattr(boosting, "PASSES_PER_SAVE", 3)
+    monkeypatch.setattr(samples, "FAN_IN", 2)
     with at_scale(250):
-        in_blocks = fit_and_evaluate()
-    assert list(whole[0].dropna(subset="error").model_name) == ["broken"]
-    for actual, expected in zip(in_blocks, whole):
-        assert_same(actual, expected, ["model_name"])
-
-
-def test_a_candidate_fits_the_same_beside_its_variants(spark, caplog):
-    variants = {
-        "ada": boosting.boosted_stumps(),
-        "ada_short": boosting.boosted_stumps(stages=9),
-        "gbt": boosting.boosted_trees(),
-        "gbt_deep": boosting.boosted_trees(depth=4),
-        "lr": linear.logistic(),
-        "lr_short": linear.logistic(most_passes=2),
+        assert_same(fit_and_score(), whole, ["symbol", "model_name", "ts"])
+
+
+def test_a_pass_shuffles_no_rows_and_leaves_nothing_behind(spark):
+    columns = "id % 3 sample", "id row_no", "id ts", "int(id % 2) target", "array(id / 9) x"
+    with samples.Samples.of(spark.range(60).selectExpr(*columns)) as dealt:
+        counted = dealt.totals(dealt.moments, F.expr("array(double(size(x)))"))
+        assert [row.totals for row in counted.collect()] == [[20]] * 3
+        plan = counted._jdf.queryExecution().executedPlan().toString().splitlines()
+        scan = next(n for n, line in enumerate(plan) if "InMemoryTableScan" in line)
+        assert "Exchange" not in plan[scan - 1]
+    assert not dealt.blocks.storageLevel.useMemory
+    with pytest.raises(Exception, match="does not exist"):
+        dealt.moments.collect()
+
+
+def test_mllib_classifiers_compete_also_where_metrics_were_observed(spark):
+    session = side_session(spark, {})
+    session.range(1).observe(Observation(), F.count("id")).collect()
+    rows = model_rows(session, {"BLOBS": blobs()})
+    candidates = {
+        "forest": RandomForestClassifier(numTrees=5, seed=1),
+        "svc": LinearSVC(maxIter=5),
+        "refuses_negative_inputs": NaiveBayes(),
     }
-    data = ModelRows.of(model_rows(spark), {n: one.with_scaling() for n, one in variants.items()})
-    saved = data.fit(models_for(spark, variants, 0, 599)).toArrow()
-    assert "1 fits ran out of passes" in caplog.text
-    x, y = (values[..., np.arange(600) % 50 > 0] for values in blobs())
-    for name, packed in zip(saved["model_name"].to_pylist(), saved["parameters"]):
-        model, learner = unpack(packed), variants[name]
-        scores = learner.scores(Sample(x, y), model)
-        np.testing.assert_allclose(scores, learner.scores(Sample(x, y), fit(learner, x, y)))
-        if "train_log_loss" in model:
-            loss = -np.log(scores[model["classes"][:, None] == y]).mean()
-            assert model["train_log_loss"] == pytest.approx(loss)
-
-
-def test_an_svm_that_runs_out_of_iterations_says_so(spark, caplog):
-    machines = {"cut": LinearSVC(maxIter=2), "full": LinearSVC(regParam=0.1, tol=1e-3)}
-    data = CandidateRows.of(model_rows(spark), machines)
-    saved = data.fit(models_for(spark, machines, 0, 599)).orderBy("model_name").toArrow()
-    assert [unpack(packed)["converged"] for packed in saved["parameters"]] == [0, 1]
-    assert caplog.text.count("1 SVMs ran out of iterations") == 1
+    models = fit(rows, candidates)
+    assert [row.model_name for row in models.dropna(subset="error").collect()] == [*candidates][2:]
+    held_out = evaluate_models(rows, between(models, 400, 599)).collect()
+    assert len(held_out) == 2 and all(row.accuracy > 0.9 for row in held_out)
 
 
 def test_prepared_inputs_use_train_statistics_only(spark):
@@ -153,17 +170,3 @@ def test_prepared_inputs_use_train_statistics_only(spark):
     assert order.first().features == ["x", "kind=2", "kind=5"]
     inputs = [row.inputs for row in prepared.orderBy("n").collect()]
     assert inputs == [[-1, 1, 0], [1, 0, 1], [0, 0, 1], [4, 0, 1]]
-
-
-def test_any_mllib_classifier_can_be_compared_and_saved(spark, tmp_path):
-    x, y = blobs()
-    split = np.repeat(["train", "test", "holdout"], [400, 100, 100])
-    table = pd.DataFrame({"ts": TIMES, "split": split, "target": y, "inputs": list(x[:2].T)})
-    rows = as_frame(spark, table.assign(symbol="X", horizon=5))
-    trees = {name: DecisionTreeClassifier(maxDepth=n) for name, n in (("stump", 1), ("tree", 2))}
-    ranking, model = compare_estimators(rows, trees, folds=2)
-    assert [row.model_name for row in ranking.orderBy("place").collect()] == ["tree", "stump"]
-    model.save(str(tmp_path / "model"))
-    reloaded = PipelineModel.load(str(tmp_path / "model"))
-    holdout = collected(predict(reloaded, rows.where("split = 'holdout'")))
-    assert (holdout.prediction == holdout.target).mean() > 0.9

@@ -22,7 +22,13 @@ from barloom.operators.spectral import Butterworth, filter_series, synchrony
 from barloom.operators.warping import warp_pairs
 from barloom.queries import candles, features, indicators
 from barloom.session import save_state
-from barloom.trading.rules import Strategy, check_strategies, run_strategies
+from barloom.trading.rules import (
+    Strategy,
+    check_strategies,
+    coins_named,
+    features_named,
+    run_strategies,
+)
 from tests.market import FIRST, FOLLOWER
 from tests.tables import as_frame, assert_same, collected
 
@@ -216,6 +222,16 @@ def test_a_long_day_warps_in_little_memory_along_the_same_path(spark, monkeypatc
     assert len(rows) == 6001 and rows.path_cost.max() == pytest.approx(0, abs=1e-6)
 
 
+def test_a_warp_in_tiles_equals_the_warp_in_one_task(spark, at_scale):
+    a, b = np.random.default_rng(9).normal(size=(2, 230)).cumsum(axis=1)
+    pairs = pair_table(spark, ("A", "B"), ("B", "A"), ("A", "A"), ("A", "FLAT"))
+    whole = collected(warp_pairs(panel_of(spark, A=a, B=b, FLAT=0 * a), pairs, daily=False))
+    with at_scale(100):
+        tiled = warp_pairs(panel_of(spark, A=a, B=b, FLAT=0 * a), pairs, daily=False)
+        assert_same(tiled, whole, ["coin_a", "coin_b", "ts"])
+    assert whole.matched_row.count() == 3 * len(a)
+
+
 def test_a_series_that_stops_early_takes_no_more_passes(spark, at_scale, monkeypatch):
     x = np.where(np.arange(10_000) < 500, np.arange(10_000) % 17, np.nan)
     x[-3:] = 4
@@ -239,16 +255,29 @@ def test_the_copies_of_one_heavy_row_are_made_in_many_tasks(spark):
 def test_rules_must_be_row_wise_conditions_on_features(spark):
     valid = ["RSI > 1 and price is not distinct from mid", "price / 0 > 1 -- never", "true"]
     valid += ["rsi < 30 /* go with trend */", "rsi < length('select it\\'s values') -- table"]
+    valid += ["rsi < 30 /* a /* b */ go with c */", "exists(array(rsi), values -> values > 1)"]
     invalid = [
         *(None, " ", "price", "price >", "symbol = 'X'", "price > 0) OR (rsi > 0", "price > 0 x"),
         *("max(price) > 1", "lag(price) OVER (ORDER BY rsi) > 1", "rand() > 0.5"),
         *("price > (SELECT 1)", "explode(array(true))", "price > 0 & rsi > 0"),
-        "'--' = '' OR price > (SELECT 1)",
+        *("'--' = '' OR price > (SELECT 1)", "price IN (VALUES 1D)", "EXISTS (FROM range(1))"),
+        "price /* /* */ ' */ > (SELECT 1) -- '",
     ]
     problems = check_strategies(spark, [Strategy(str(rule), rule) for rule in valid + invalid])
     assert [strategy.enter_expr for strategy, problem in problems.items() if not problem] == valid
 
 
+def test_columns_and_coins_are_read_from_the_parsed_rule(spark):
+    entry = "`RSI` < COINS['it\\'s'].mid /* /* coins['X'] */ adx */ AND 'dx' != ''"
+    strategy = Strategy("s", entry, 'coins["A, B"].price > 1')
+    assert features_named(spark, [strategy]) == ["price", "rsi", "mid"]
+    assert coins_named(spark, strategy) == ["A, B", "it's"]
+    assert len(features_named(spark, [Strategy("all", "hash(*) > 0")])) == 36
+    unnamed = Strategy("u", "element_at(coins, 'X').rsi > 1")
+    problems = check_strategies(spark, [strategy, unnamed], other_coins=True)
+    assert not problems[strategy] and "named by a text" in problems[unnamed]
+
+
 def test_exit_wins_and_any_number_of_strategies_runs(spark):
     rows = Series.of(series_table(spark, A=range(5)))
     strategies = [Strategy(f"s{n:02}", "x IN (1, 3)", "x = 3") for n in range(17)]

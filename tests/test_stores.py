@@ -6,12 +6,14 @@ import pytest
 
 from barloom.cli import main
 from barloom.functions.times import epoch_millis
-from barloom.plans.loading import load_bar_table
-from barloom.plans.refresh import refresh_indicator_table, write_indicator_table
+from barloom.plans.loading import bar_table, load_bar_table, restate_days
+from barloom.plans.refresh import TABLE_SCHEMA, refresh_indicator_table, write_indicator_table
 from barloom.queries.bars import time_key_audit
+from barloom.sources import days
 from barloom.sources.components import Components, save_components
+from barloom.sources.days import DayTable
 from barloom.sources.market_csv import parse_market_csv, read_csv_lines
-from barloom.sources.storage import publish, publish_once, read_latest
+from barloom.sources.storage import Manifest, publish, publish_once, read_latest, write_table
 from barloom.sources.strategies import load_strategies, save_strategies, with_validity
 from barloom.sources.tables import SCHEMAS, read_source, table_path
 from barloom.trading.rules import Strategy, valid_strategies
@@ -61,6 +63,54 @@ def test_a_day_that_the_source_has_lost_is_emptied_until_it_returns(raw_table, t
     assert days_after(rows) == [1, 2, 3]
 
 
+@pytest.mark.parametrize("days_written", [1, 2])
+def test_readers_see_all_old_days_or_all_new_ones(spark, raw_table, tmp_path, days_written):
+    old = raw_table([raw_row("A", datetime(2022, 4, day), "1") for day in (1, 2, 3)])
+    new = raw_table([raw_row("A", datetime(2022, 4, day), "2") for day in (1, 2)])
+    opened_before = load_bar_table(old, str(tmp_path)).bars
+    table = bar_table(spark, str(tmp_path))
+
+    def opens(bars):
+        return [row.open for row in bars.collect()]
+
+    def write_and_stop(rows, folder, by):
+        write_table(rows.where(f"day(ts) <= {days_written}"), folder, by)
+        assert opens(table.read()) == [1, 1, 1]
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(days, "write_table", write_and_stop)
+        load_bar_table(new, str(tmp_path))
+    assert opens(table.read()) == [1, 1, 1] and len(table.superseded()) == days_written
+    for _ in range(2):
+        assert opens(load_bar_table(new, str(tmp_path)).bars) == [2, 2]
+    assert opens(opened_before) == [1, 1, 1]
+
+
+def test_a_restatement_reports_late_and_revised_bars(raw_table, tmp_path):
+    early, first, second = (datetime(2022, 4, day, hour) for day, hour in [(1, 0), (2, 0), (2, 1)])
+    known = [raw_row("A", early, "1"), raw_row("A", first, "4"), raw_row("a", first, "x")]
+    late = [raw_row("A", early, "9"), raw_row("A", first, "7"), *[raw_row("A", second, "5")] * 2]
+    load_bar_table(raw_table(known), str(tmp_path))
+    report = restate_days(raw_table(known + late), str(tmp_path), first.date())
+    assert sorted(report.collect()) == [
+        ("A", early.date(), 1, 1, 0, 0, 1, 1, 0),
+        ("A", first.date(), 1, 4, 1, 1, 1, 2, 1.5),
+        ("a", first.date(), 1, 1, 0, 0, 1, 1, None),
+    ]
+
+
+def test_a_manifest_counts_its_commits_and_refuses_a_stale_writer(spark, tmp_path):
+    manifest = Manifest(spark, str(tmp_path))
+    for number in range(20):
+        assert manifest.read().get("commits", 0) == number
+        with manifest.changing() as content:
+            content["commits"] = number + 1
+    with pytest.raises(FileExistsError), manifest.changing() as slow, manifest.changing() as quick:
+        slow["commits"], quick["commits"] = -1, 21
+    assert manifest.read() == {"commits": 21}
+
+
 def test_a_refresh_leaves_earlier_days_and_can_be_repeated(raw_table, tmp_path):
     late, stored = datetime(2022, 5, 1), str(tmp_path / "stored")
     rows = [
@@ -70,11 +120,12 @@ def test_a_refresh_leaves_earlier_days_and_can_be_repeated(raw_table, tmp_path):
     ]
     raw = raw_table(rows)
     write_indicator_table(raw.where("month(loaded_at) = 4"), stored)
-    untouched = set((tmp_path / "stored" / "day=2022-04-01").iterdir())
+    table = DayTable(raw.sparkSession, stored, TABLE_SCHEMA)
+    untouched = table.read([date(2022, 4, 1)]).inputFiles()
     expected = collected(write_indicator_table(raw, str(tmp_path / "whole")).drop("refreshed"))
     for _ in range(2):
         assert_same(refresh_indicator_table(raw, stored, late), expected)
-    assert set((tmp_path / "stored" / "day=2022-04-01").iterdir()) == untouched
+    assert table.read([date(2022, 4, 1)]).inputFiles() == untouched != []
 
 
 def test_saving_a_coin_again_replaces_only_that_coin(spark, market, tmp_path, caplog):
@@ -137,7 +188,7 @@ def test_sources_in_other_formats_get_the_declared_types(spark, tmp_path):
 def test_command_line_runs_jobs_and_queries(spark, market, tmp_path, monkeypatch):
     monkeypatch.setattr("barloom.cli.build_session", lambda: spark)
     main(["--data", market.folder, "load", "--path", f"{tmp_path}/bars", "--start", "2022-06-04"])
-    assert [path.name for path in tmp_path.glob("bars/day=*")] == ["day=2022-06-04"]
+    assert bar_table(spark, f"{tmp_path}/bars").days() == [date(2022, 6, 4)]
     main(["--data", market.folder, "query", "time_key_audit", "--output", f"{tmp_path}/audit"])
     assert spark.read.parquet(f"{tmp_path}/audit").count() == len(market.expected("time_key_audit"))
 
@@ -149,5 +200,6 @@ def test_command_line_loads_other_formats(spark, raw_table, tmp_path, monkeypatc
     raw.write.format(source_format).option("header", True).save(f"{tmp_path}/raw")
     source = ["--source", f"{tmp_path}/raw", "--source-format", source_format]
     main(["--data", str(tmp_path), *source, "load", "--path", f"{tmp_path}/bars"])
-    loaded = spark.read.parquet(f"{tmp_path}/bars").orderBy("open").select("symbol", "ts", "open")
+    bars = bar_table(spark, f"{tmp_path}/bars").read()
+    loaded = bars.orderBy("open").select("symbol", "ts", "open")
     assert loaded.collect() == [("007", datetime(2022, 4, 1), price) for price in (None, 2)]
