@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from barloom.operators.columns import aggregate, with_columns
 from barloom.operators.steps import Overall, Running
-from barloom.session import block_rows, broadcast_if_small, materialize, task_count
+from barloom.session import block_rows, broadcast_if_small, materialize
 
 ROW = "row_no"
 GROUP = "_group"
 OWN = "_own"
 
+# The column in which a stored table has its rows' block numbers.
+BLOCK = "block"
+
 
 def _group(keys: Sequence[str], block: str) -> str:
     return f"struct(struct({', '.join(keys)}) AS series, {block} AS block)"
@@ -50,21 +53,41 @@ def cut(frame: DataFrame, keys: Sequence[str], before: int = 0, after: int = 0)
     return with_columns(copies, tags).drop("_block")
 
 
-def accumulate(frame: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
-    """Running aggregates: run within each block, then continue from the blocks before it."""
+def cut_in_place(
+    stored: DataFrame, keys: Sequence[str], buckets: int, before: int, after: int
+) -> DataFrame:
+    """The same for a table that is bucketed by its keys and ``BLOCK``: only the copies move."""
+    # A union keeps its partitioning only if the columns have lost their table's name.
+    own = with_columns(stored.toDF(*stored.columns), {GROUP: _group(keys, BLOCK), OWN: "true"})
+    if not before + after:
+        return own
+    copies = cut(stored, keys, before, after).where(f"NOT {OWN}")
+    borrowed = materialize(with_columns(copies, {BLOCK: f"{GROUP}.block"}))
+    return own.unionByName(borrowed.repartition(buckets, *keys, BLOCK))
+
+
+def accumulate(
+    rows: DataFrame, group: Sequence[str], columns: dict[str, Running], before: int, after: int
+) -> DataFrame:
+    """Running aggregates on cut rows: within each ``group``, and carried over from the others.
+
+    They also hold on ``before`` and ``after`` borrowed rows, because every block's stretch is moved
+    by that many. Only the blocks' totals are shuffled.
+    """
+    size = block_rows(rows.sparkSession)
     totals, carries, within, continued = {}, {}, {}, {}
     for name, running in columns.items():
-        carry = f"_carried_{name}"
-        totals[carry] = _block_total(running)
+        carry, offset = f"_carried_{name}", f"({ROW} - {GROUP}.block * {size})"
+        place = f"{size + after - 1} - {offset}" if running.backward else f"{offset} + {before}"
+        own = replace(running, x=f"IF({place} BETWEEN 0 AND {size - 1}, {running.x}, NULL)")
+        totals[carry] = _block_total(own)
         earlier = replace(running, x=carry, exclusive=True)
         carries[carry] = earlier.over([f"{GROUP}.series"], [f"{GROUP}.block"])
-        within[name] = running.over([GROUP], [ROW])
+        within[name] = replace(running, x=f"IF({place} >= 0, {running.x}, NULL)").over(group, [ROW])
         both = {"sum": f"{carry} + {name}", "product": f"{carry} * {name}", "last": name}
         continued[name] = f"coalesce({both[running.function]}, {name}, {carry})"
-    rows = materialize(cut(frame, keys).drop(OWN))
     carried = broadcast_if_small(with_columns(aggregate(rows, [GROUP], totals), carries))
-    local = with_columns(rows.repartition(task_count(frame.sparkSession), GROUP), within)
-    return with_columns(local.join(carried, GROUP), continued).drop(GROUP, *carries)
+    return with_columns(with_columns(rows, within).join(carried, GROUP), continued).drop(*carries)
 
 
 def _block_total(running: Running) -> str | Column:
@@ -74,16 +97,15 @@ def _block_total(running: Running) -> str | Column:
     return getattr(F, running.function)(F.expr(running.x))
 
 
-def attach_overall(frame: DataFrame, keys: Sequence[str], columns: dict[str, Overall]) -> DataFrame:
-    """Whole-series aggregates on every row, joined per block so that no join key is hot."""
-    rows = materialize(cut(frame, keys).drop(OWN))
+def attach_overall(rows: DataFrame, columns: dict[str, Overall]) -> DataFrame:
+    """Whole-series aggregates on cut rows, joined per block so that no join key is hot."""
     calls = {name: overall.call for name, overall in columns.items()}
     totals = aggregate(
-        with_columns(rows, {"_series": f"{GROUP}.series"}),
+        with_columns(rows.where(OWN), {"_series": f"{GROUP}.series"}),
         ["_series"],
         {"_blocks": f"sequence(min({GROUP}.block), max({GROUP}.block))", **calls},
     )
     per_block = totals.selectExpr("*", "explode(_blocks) AS _block").selectExpr(
         f"struct(_series AS series, _block AS block) AS {GROUP}", *columns
     )
-    return rows.join(broadcast_if_small(per_block), GROUP).drop(GROUP)
+    return rows.join(broadcast_if_small(per_block), GROUP)

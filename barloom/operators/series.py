@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from barloom.functions.frames import WINDOW_MARKER, lag
 from barloom.functions.numbers import all_present
 from barloom.operators import blocks, recurrences
-from barloom.operators.blocks import GROUP, OWN, ROW
+from barloom.operators.blocks import BLOCK, GROUP, OWN, ROW
 from barloom.operators.columns import aggregate, cogroup, union_all, with_columns
 from barloom.operators.steps import (
     Calculation,
@@ -46,7 +46,8 @@ class Series:
     one shuffle by ``keys``. Otherwise the long series are cut into blocks that run in parallel,
     and the results are the same. ``is_numbered`` says that ``row_no`` counts each series' rows
     without gaps, ``is_clustered`` that the table is already partitioned by series, and
-    ``is_even`` that no series is known to be much shorter than the longest.
+    ``is_even`` that no series is known to be much shorter than the longest. A stored table of long
+    series is clustered by series and block instead, into so many ``buckets``.
     """
 
     frame: DataFrame
@@ -56,6 +57,7 @@ class Series:
     is_numbered: bool = False
     is_clustered: bool = False
     is_even: bool = False
+    buckets: int = 0
 
     @classmethod
     def of(
@@ -97,7 +99,8 @@ class Series:
 
     def select(self, *columns: str) -> Self:
         """Keep only these values. Spark cannot prune the input of a Python pass by itself."""
-        return self.with_frame(self.table(*[ROW] * self.is_numbered, *columns))
+        places = [ROW] * self.is_numbered + [BLOCK] * self._is_stored_in_blocks
+        return self.with_frame(self.table(*places, *columns))
 
     def with_frame(self, frame: DataFrame) -> Self:
         """The same rows, or whole series of them, with other columns."""
@@ -163,6 +166,10 @@ class Series:
             return self.frame
         return self.frame.repartition(task_count(self.frame.sparkSession), *self.keys)
 
+    @property
+    def _is_stored_in_blocks(self) -> bool:
+        return self.is_clustered and self.buckets > 0
+
     def _by_length(self) -> list[Self]:
         """The long series and the short ones apart, so that only the former pay for blocks."""
         size, series = block_rows(self.frame.sparkSession), f"struct({', '.join(self.keys)})"
@@ -189,24 +196,27 @@ class Series:
         return replace(self, frame=frame, is_clustered=self.is_clustered or windowed)
 
     def _add_in_blocks(self, layers: Sequence[Layer]) -> Self:
-        """Bounded frames share one shuffle; an unbounded column first needs those before it."""
-        frame, bounded = self.frame, []
-        for layer in layers:
-            running, overall = _of_type(layer, Running), _of_type(layer, Overall)
-            if running or overall:
-                frame, bounded = self._slide_in_blocks(frame, bounded), []
-            if running:
-                frame = blocks.accumulate(frame, self.keys, running)
-            if overall:
-                frame = blocks.attach_overall(frame, self.keys, overall)
-            bounded.append(_of_type(layer, str))
-        return self.with_frame(self._slide_in_blocks(frame, bounded))
-
-    def _slide_in_blocks(self, frame: DataFrame, layers: Sequence[Layer]) -> DataFrame:
+        """Rows are cut once, with all that the frames reach. Unbounded columns join totals."""
         if not any(map(reads_other_rows, layers)):
-            return _add_layers(frame, layers, self.keys, self.order)
-        copies = self._cut(frame, reach(layers, "back"), reach(layers, "ahead"))
-        return _add_layers(copies, layers, [GROUP], [ROW]).where(OWN).drop(GROUP, OWN)
+            return self._add_whole(layers)
+        framed = [_of_type(layer, str) for layer in layers]
+
+        def borrowed(done: int) -> tuple[int, int]:
+            return reach(framed[done:], "back"), reach(framed[done:], "ahead")
+
+        if self._is_stored_in_blocks:
+            rows = blocks.cut_in_place(self.frame, self.keys, self.buckets, *borrowed(0))
+            group = [*self.keys, BLOCK]
+        else:
+            source = self.frame if framed == layers else materialize(self.frame)
+            rows, group = self._cut(source, *borrowed(0)), [GROUP]
+        for done, layer in enumerate(layers, start=1):
+            if running := _of_type(layer, Running):
+                rows = blocks.accumulate(rows, group, running, *borrowed(done))
+            if overall := _of_type(layer, Overall):
+                rows = blocks.attach_overall(rows, overall)
+            rows = _add_layers(rows, [_of_type(layer, str)], group, [ROW])
+        return self.with_frame(rows.where(OWN).drop(GROUP, OWN))
 
     def _recur(self, steps: Sequence[Recurrence], still_read: set[str]) -> Self:
         def needed(names: Iterable[str]) -> list[str]:
