@@ -53,7 +53,8 @@ class Mllib(Learner):
         spark, estimator = samples.moments.sparkSession, self.estimator
         if isinstance(estimator, TWO_CLASSES_ONLY):
             estimator = OneVsRest(classifier=estimator)
-        rows_of, saved = _filed(_unpacked(samples)), run_folder(spark, "pipelines")
+        labelled = samples.rows().selectExpr("sample", "x", "double(labels) AS label")
+        rows_of, saved = _filed(labelled), run_folder(spark, "pipelines")
 
         def fit_one(sample: Row) -> None:
             nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(sample.classes), 2)}}
@@ -101,11 +102,6 @@ def _described(value: object) -> object:
     return {type(value).__name__: given}
 
 
-def _unpacked(samples: Samples) -> DataFrame:
-    rows = "inline(arrays_zip(x, CAST(labels AS array<double>))) AS (x, label)"
-    return samples.beside(samples.moments).selectExpr("sample", rows)
-
-
 def _filed(rows: DataFrame) -> Callable[[Row], DataFrame]:
     """Write rows by ``sample``, and give a reader of one sample's, with ``x`` as ``features``."""
     spark, folder = rows.sparkSession, run_folder(rows.sparkSession, "samples")

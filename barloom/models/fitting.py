@@ -30,7 +30,7 @@ logger = logging.getLogger(__name__)
 MODEL_KEY = (*CANDIDATE, "fold")
 SCORED = (*MODEL_KEY, "ts", "target", "classes")
 COIN_WEEK = ["symbol", "week"]
-STRETCH_ROWS = 1024
+STRETCH_ROWS = 256
 
 # The score of a class that a model never saw, below any that it can give.
 UNSEEN_SCORE = -1e300

@@ -2,6 +2,7 @@
 
 from abc import abstractmethod
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.numbers import INFINITY, total
 from barloom.models.samples import Learner, Samples
-from barloom.operators.arrays import array_function, softmax
+from barloom.operators.arrays import softmax
 from barloom.operators.columns import with_columns
 
 # Added to variances, because some features are constant within a class or collinear.
@@ -18,10 +19,10 @@ VARIANCE_FLOOR, COVARIANCE_FLOOR = 1e-9, 1e-6
 # Intercepts are not penalised, so their curvature alone may be singular.
 LEAST_CURVATURE = 1e-8
 
-SOLUTION = "struct<weights array<array<double>>, intercepts array<double>, error string>"
+SOLUTION = "weights array<array<double>>, intercepts array<double>, error string"
 NEWTON_STATE = (
-    "struct<point array<array<double>>, trial array<array<double>>, loss double,"
-    " converged boolean, passes int, error string>"
+    "point array<array<double>>, trial array<array<double>>, loss double, converged boolean,"
+    " passes int, error string"
 )
 
 
@@ -48,8 +49,8 @@ class Discriminant(Learner):
             weights = np.linalg.solve(_plus_diagonal(covariance, COVARIANCE_FLOOR), means.T).T
             return {"weights": weights, "intercepts": np.log(counts) - (weights * means).sum(1) / 2}
 
-        solved = _within_scatter(samples).withColumn("found", array_function(solve, SOLUTION))
-        return solved.selectExpr("sample", "found.*", "'softmax' AS link")
+        solved = samples.solve(samples.moments, _within_scatter, solve, SOLUTION)
+        return solved.selectExpr("sample", "weights", "intercepts", "error", "'softmax' AS link")
 
 
 @dataclass(frozen=True)
@@ -69,8 +70,8 @@ class Ridge(Learner):
             intercepts = 2 * counts / counts.sum() - 1 - weights @ centre
             return {"weights": weights, "intercepts": intercepts}
 
-        solved = _within_scatter(samples).withColumn("found", array_function(solve, SOLUTION))
-        return solved.select("sample", "found.*")
+        solved = samples.solve(samples.moments, _within_scatter, solve, SOLUTION)
+        return solved.select("sample", "weights", "intercepts", "error")
 
 
 @dataclass(frozen=True)
@@ -107,11 +108,10 @@ class NewtonLearner(Learner):
             *("sample", "blocks", f"{start} AS point", f"{start} AS trial", f"{INFINITY} AS loss"),
             *("false AS converged", "0 AS passes", "string(NULL) AS error"),
         )
-        share = array_function(self._share, "array<double>")
-        step = array_function(self._step, NEWTON_STATE)
+        one_pass = partial(samples.solve, share=self._share, step=self._step, fields=NEWTON_STATE)
         moving = f"error IS NULL AND NOT converged AND passes < {self.most_passes}"
         while not models.where(moving).isEmpty():
-            models = samples.advance(models, share, step, moving)
+            models = samples.advance(models, one_pass, moving)
         return models.selectExpr(
             *("sample", "converged", "passes", "error"),
             "transform(point, own -> slice(own, 1, size(own) - 1)) AS weights",
@@ -186,13 +186,8 @@ class SupportVectors(NewtonLearner):
         return np.square(shortfalls).sum(), -2 * sides * shortfalls, 2.0 * (shortfalls > 0)
 
 
-def _within_scatter(samples: Samples) -> DataFrame:
-    """The class moments, with the scatter of all rows about their class's mean as ``totals``."""
-
-    def share(x: np.ndarray, labels: np.ndarray, means: np.ndarray) -> np.ndarray:
-        return _scatter((x - means[labels]).T)
-
-    return samples.totals(samples.moments, array_function(share, "array<double>"))
+def _within_scatter(x: np.ndarray, labels: np.ndarray, means: np.ndarray) -> np.ndarray:
+    return _scatter((x - means[labels]).T)
 
 
 def _scatter(columns: np.ndarray) -> np.ndarray:

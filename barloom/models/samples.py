@@ -8,24 +8,28 @@ sample, and the models, which are rows of a table, move on from those totals.
 import json
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import wraps
 from typing import Self
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barloom.functions.numbers import total
-from barloom.operators.columns import aggregate, union_all, with_columns
+from barloom.operators.arrays import apply_to_groups, parameter_names
+from barloom.operators.columns import aggregate, with_columns
 from barloom.session import Scratch, block_rows, in_session, side_session
 
-BLOCK = ["sample", "block"]
+BLOCK, PART = ["sample", "block"], ["sample", "part", "length"]
 
-# A block holds at most so many inputs in all its rows, and a task about so many.
-BLOCK_CELLS, TASK_CELLS = 1 << 21, 1 << 24
+# The numbers in one part of a share and in all rows of a block, at most, and in a task, about.
+PART_CELLS, BLOCK_CELLS, TASK_CELLS = 1 << 13, 1 << 21, 1 << 24
 
 # So many shares at most are added up in one place; more are added in several steps.
 FAN_IN = 16
@@ -36,8 +40,8 @@ PASS_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.codegen.wholeStage": "false",
     "spark.sql.constraintPropagation.enabled": "false",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4",
+    "spark.sql.execution.useObjectHashAggregateExec": "false",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "128",
 }
 
 _SUM_OF_SHARES = """reduce(
@@ -51,10 +55,9 @@ class Samples:
     """Many samples, each under its number ``sample``.
 
     ``moments`` has a row per sample: its ascending ``classes``, their ``counts``, the ``means`` and
-    ``variances`` of their inputs, and the numbers of its ``blocks``. A row of ``blocks`` holds the
-    inputs of some consecutive rows as the matrix ``x``, their ``labels``, which are positions in
-    ``classes``, and ``lots``, which are hashes of their times. ``most_blocks`` bounds the range of
-    a sample's block numbers.
+    ``variances`` of their inputs, and the numbers of its ``blocks``, whose range ``most_blocks``
+    bounds. Of a block's rows, a pass can read the inputs ``x``, the ``labels``, which are positions
+    in ``classes``, and the ``lots``, which are hashes of their times.
     """
 
     moments: DataFrame
@@ -71,7 +74,8 @@ class Samples:
         """
         spark = rows.sparkSession
         length = f"greatest(least({block_rows(spark)}, {BLOCK_CELLS} div size(x)), 1)"
-        rows = with_columns(rows, {"block": f"row_no div {length}"})
+        block = f"row_no div {length} AS block"
+        rows = rows.selectExpr("sample", block, "row_no", "ts", "target", "x")
         with Scratch() as scratch:
             moments = scratch.keep(_class_moments(rows))
             n_blocks, most_blocks, cells = moments.selectExpr(
@@ -83,7 +87,7 @@ class Samples:
             tasks = {"spark.sql.shuffle.partitions": str(max(slots, math.ceil(cells / TASK_CELLS)))}
             passes = side_session(spark, PASS_SETTINGS | tasks)
             moments = in_session(moments, passes)
-            blocks = scratch.cache(_packed(in_session(rows, passes), moments))
+            blocks = scratch.cache(_dealt(in_session(rows, passes), moments))
             yield cls(moments, blocks, most_blocks, scratch)
 
     def only(self, wanted: DataFrame) -> Self:
@@ -92,42 +96,73 @@ class Samples:
         moments = self.scratch.keep(self.moments.join(wanted, "sample", "left_semi"))
         return replace(self, moments=moments)
 
-    def beside(self, models: DataFrame) -> DataFrame:
-        """The blocks of the samples that have a row in ``models``, each with that row."""
-        return _beside(self.blocks, models)
+    def rows(self, models: DataFrame | None = None) -> DataFrame:
+        """The rows of these samples, or of those among them that have a row in ``models``."""
+        wanted = _each_block(self.moments if models is None else models)
+        return self.blocks.join(wanted.hint("shuffle_hash"), BLOCK, "left_semi")
 
-    def totals(self, models: DataFrame, share: Column, active: str = "true") -> DataFrame:
-        """Add ``totals`` to ``models``: the sum of an array that ``share`` gives for each block.
+    def per_block(self, models: DataFrame, compute: Callable, fields: str) -> DataFrame:
+        """The rows of ``fields`` that ``compute`` gives for each block of the models' samples.
 
-        ``share`` may read the columns of the block and of the model. Models that are not ``active``
-        get NULL. Shares are added in the order of their blocks, so reruns agree to the last bit.
+        Its parameters name the columns that it gets, of the block's rows or of the model.
         """
-        shares = self.beside(models.where(active)).select(*BLOCK, share.alias("cells"))
-        in_order = "sort_array(collect_list(struct(block, cells)) FILTER (WHERE block IS NOT NULL))"
+        sides = (_asked(side, BLOCK, compute) for side in (self.rows(models), _each_block(models)))
+        return apply_to_groups(*sides, BLOCK, compute, fields).select(*BLOCK, "found.*")
+
+    def totals(self, models: DataFrame, share: Callable) -> DataFrame:
+        """Per ``sample``, the sum of the arrays that ``share`` gives for its blocks.
+
+        An array of ``length`` cells travels in parts, so no row is large however wide the model.
+        Shares are added in the order of their blocks, so reruns agree to the last bit.
+        """
+
+        @wraps(share)
+        def in_parts(**columns) -> Iterator[dict]:
+            cells = share(**columns)
+            parts = math.ceil(len(cells) / PART_CELLS)
+            for part, own in enumerate(np.pad(cells, (0, -len(cells) % parts)).reshape(parts, -1)):
+                yield {"part": part, "length": len(cells), "cells": own}
+
+        def summed(shares: DataFrame, *keys: str) -> DataFrame:
+            in_order = {"shares": "sort_array(collect_list(struct(block, cells)))"}
+            grouped = aggregate(shares, [*PART, *keys], in_order)
+            return grouped.selectExpr(*PART, *keys, f"{_SUM_OF_SHARES} AS cells")
+
+        shares = self.per_block(models, in_parts, "part int, length int, cells array<double>")
         for _ in range(math.ceil(math.log(self.most_blocks, FAN_IN)) - 1):
-            coarser = with_columns(shares, {"block": f"block div {FAN_IN}"})
-            shares = aggregate(coarser, BLOCK, {"shares": in_order})
-            shares = shares.selectExpr(*BLOCK, f"{_SUM_OF_SHARES} AS cells")
-        # The models ride in the same shuffle, which spares a join.
-        both = union_all([shares, models.selectExpr("sample", "struct(*) AS model")])
-        summed = aggregate(both, ["sample"], {"model": "first(model, true)", "shares": in_order})
-        return summed.selectExpr("model.*", f"{_SUM_OF_SHARES} AS totals")
+            runs = summed(with_columns(shares, {"run": f"block div {FAN_IN}"}), "run")
+            shares = runs.withColumnRenamed("run", "block")
+        return summed(shares.repartition("sample").sortWithinPartitions(*PART))
 
-    def advance(
-        self, models: DataFrame, share: Column, update: Column, active: str = "true", **derived: str
-    ) -> DataFrame:
-        """One pass: the models with the fields of the struct ``update`` as their new columns.
+    def solve(self, models: DataFrame, share: Callable, step: Callable, fields: str) -> DataFrame:
+        """One pass: the models with the ``fields`` that ``step`` finds, added or replaced.
 
-        ``update`` reads a model and its ``totals``, and ``derived`` columns follow from the result.
-        The new table is checkpointed and takes the place of the old one.
+        ``step`` gets the ``totals`` and the model's columns that it names. If ``error`` is among
+        the fields, arithmetic that fails is reported there and stops no other model.
         """
-        updated = self.totals(models, share, active).withColumn("new", update)
-        fields = {
-            name: f"IF({active}, new.{name}, {name})" if name in models.columns else f"new.{name}"
-            for name in updated.schema["new"].dataType.names
-        }
-        moved = with_columns(with_columns(updated, fields), derived).selectExpr(*models.columns)
-        return self.scratch.keep(moved, replacing=models)
+        names = StructType.fromDDL(fields).names
+
+        def finish(part: np.ndarray, length: np.ndarray, cells: np.ndarray, **model) -> list[dict]:
+            try:
+                return [step(totals=cells[np.argsort(part)].ravel()[: length[0]], **model)]
+            except (ArithmeticError, ValueError) as error:
+                if "error" not in names:
+                    raise
+                return [{"error": f"{type(error).__name__}: {error}"}]
+
+        unchanged = F.struct(models.drop(*names).columns)
+        heads = _asked(models.withColumn("unchanged", unchanged), ["sample", "unchanged"], step)
+        totals = self.totals(models, share)
+        solved = apply_to_groups(totals, heads, ["sample"], finish, fields, carried=["unchanged"])
+        return solved.select("unchanged.*", "found.*")
+
+    def advance(
+        self, models: DataFrame, one_pass: Callable[[DataFrame], DataFrame], active: str = "true"
+    ) -> DataFrame:
+        """Take the ``active`` models through a pass. A checkpoint takes the old table's place."""
+        moved = one_pass(models.where(active)).select(models.columns)
+        both = moved.unionByName(models.where(f"NOT ({active})"))
+        return self.scratch.keep(both.repartition("sample"), replacing=models)
 
 
 class Learner(ABC):
@@ -148,9 +183,12 @@ class Learner(ABC):
         return json.dumps(vars(self), sort_keys=True, default=repr)
 
 
-def _beside(blocks: DataFrame, models: DataFrame) -> DataFrame:
-    per_block = models.selectExpr("*", "explode(blocks) AS block")
-    return blocks.join(per_block.hint("shuffle_hash"), BLOCK)
+def _asked(table: DataFrame, keys: list[str], compute: Callable) -> DataFrame:
+    return table.select(*keys, *(one for one in parameter_names(compute) if one in table.columns))
+
+
+def _each_block(models: DataFrame) -> DataFrame:
+    return models.selectExpr("*", "explode(blocks) AS block")
 
 
 def _class_moments(rows: DataFrame) -> DataFrame:
@@ -170,8 +208,8 @@ def _class_moments(rows: DataFrame) -> DataFrame:
     )
 
 
-def _packed(rows: DataFrame, moments: DataFrame) -> DataFrame:
-    members = "sort_array(collect_list(struct(row_no, xxhash64(ts) AS lot, target, x)))"
-    grouped = aggregate(rows.repartition(*BLOCK), BLOCK, {"members": members})
-    labels = "transform(members.target, own -> int(array_position(classes, own)) - 1) AS labels"
-    return _beside(grouped, moments).selectExpr(*BLOCK, "members.x", labels, "members.lot AS lots")
+def _dealt(rows: DataFrame, moments: DataFrame) -> DataFrame:
+    classes = _each_block(moments).select(*BLOCK, "classes").hint("shuffle_hash")
+    ordered = rows.join(classes, BLOCK).sortWithinPartitions(*BLOCK, "row_no")
+    labels = "int(array_position(classes, target)) - 1 AS labels"
+    return ordered.selectExpr(*BLOCK, "x", labels, "xxhash64(ts) AS lots")

@@ -6,12 +6,12 @@ and the last bin that goes left, listed level by level.
 
 import math
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from barloom.models.samples import BLOCK, Learner, Samples
-from barloom.operators.arrays import array_function
 
 BINS = 32
 
@@ -26,15 +26,14 @@ GROWN_TREE = "struct<splits array<array<int>>, leaves array<array<double>>>"
 
 
 def binned(samples: Samples) -> Samples:
-    """The samples with ``bins`` in place of ``x``, stored once for all passes."""
+    """The samples with ``bins``, input by input, in place of ``x``, stored once for all passes."""
 
-    def to_bins(x: np.ndarray) -> np.ndarray:
-        return sum((x > edge).view(np.uint8) for edge in EDGES).T
+    def pack(x: np.ndarray, labels: np.ndarray, lots: np.ndarray) -> list[dict]:
+        bins = sum((x > edge).view(np.uint8) for edge in EDGES)
+        return [{"bins": bins.T, "labels": labels, "lots": lots}]
 
-    wanted = samples.beside(samples.moments.select("sample", "blocks"))
-    bins = array_function(to_bins, "binary").alias("bins")
-    blocks = samples.scratch.keep(wanted.select(*BLOCK, "labels", "lots", bins), by=BLOCK)
-    return replace(samples, blocks=samples.scratch.cache(blocks))
+    packed = samples.per_block(samples.moments, pack, "bins binary, labels binary, lots binary")
+    return replace(samples, blocks=samples.scratch.cache(samples.scratch.keep(packed, by=BLOCK)))
 
 
 def nodes_reached(bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
@@ -100,10 +99,11 @@ class DecisionTree(Learner):
         models = samples.moments.selectExpr(
             "sample", "blocks", "counts", "size(counts) AS classes", "size(means[0]) AS width", bare
         )
-        share = array_function(self._class_histograms, "array<double>")
-        deepen = array_function(self._deepen, f"struct<trees {forest}>")
+        deepen = partial(
+            samples.solve, share=self._class_histograms, step=self._deepen, fields=f"trees {forest}"
+        )
         for _ in range(self.depth):
-            models = samples.advance(models, share, deepen)
+            models = samples.advance(models, deepen)
         return as_models(models, "shares")
 
     @property

@@ -1,15 +1,17 @@
 """Conversions between the Arrow columns that tasks receive and NumPy arrays."""
 
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
+
+from barloom.operators.columns import cogroup
 
 
 def in_order(table: pa.Table, order: Sequence[str]) -> pa.Table:
@@ -46,31 +48,53 @@ def softmax(margins: np.ndarray) -> np.ndarray:
 
 
 def array_function(compute: Callable, result_type: str) -> Column:
-    """Apply NumPy code to a table whose rows are whole blocks or models.
+    """Apply NumPy code to a table whose rows hold whole arrays, such as a stretch of a series.
 
     ``compute`` gets the columns that its parameters name. Nested lists and binary tensors arrive as
-    arrays, and a list of structs as a dict of arrays. A NULL argument gives NULL. If the result has
-    a field ``error``, arithmetic that fails is reported there and stops no other row.
+    arrays, and a struct or a list of structs as a dict of them.
     """
     wanted = to_arrow_type(DataType.fromDDL(result_type))
-    reports = pa.types.is_struct(wanted) and wanted.get_field_index("error") >= 0
-
-    def attempt(*cells: pa.Scalar) -> object:
-        if not all(cell.is_valid for cell in cells):
-            return None
-        try:
-            with np.errstate(all="ignore"):
-                return _storable(compute(*map(_loaded, cells)), wanted)
-        except (ArithmeticError, ValueError) as error:
-            if not reports:
-                raise
-            return {"error": f"{type(error).__name__}: {error}"}
 
     @F.arrow_udf(result_type)
     def each(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(attempt, *columns)), wanted)
+        results = (compute(*map(_loaded, cells)) for cells in zip(*columns))
+        return pa.array([_storable(result, wanted) for result in results], wanted)
+
+    return each(*parameter_names(compute))
+
+
+def apply_to_groups(
+    rows: DataFrame,
+    heads: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[..., Iterable[dict]],
+    fields: str,
+    carried: Sequence[str] = (),
+) -> DataFrame:
+    """Apply NumPy code to bounded groups of ``rows``, each of which has one row in ``heads``.
+
+    ``compute`` gets the columns of both by name, the group's stacked, but for the keys and the
+    ``carried`` ones. Those come first in the result, beside the struct ``found`` with the
+    ``fields`` of each dict that it gives.
+    """
+    kept, found = [*keys, *carried], StructType.fromDDL(fields)
+    schema = heads.select(kept).schema.toNullable().add("found", found)
+    wanted, declared = to_arrow_type(found), to_arrow_schema(schema)
+
+    def once(group: pa.Table, head: pa.Table) -> pa.Table:
+        given = {n: _loaded(head[n][0]) for n in head.column_names if n not in kept}
+        given |= {n: _stacked(group[n].combine_chunks()) for n in group.drop(keys).column_names}
+        with np.errstate(all="ignore"):
+            results = pa.array([_storable(one, wanted) for one in compute(**given)], wanted)
+        repeated = head.select(kept).take([0] * len(results))
+        return repeated.append_column("found", results).cast(declared)
+
+    return cogroup(rows, heads, keys).applyInArrow(once, schema)
+
 
-    return each(*inspect.signature(compute).parameters)
+def parameter_names(compute: Callable) -> list[str]:
+    """The columns that a function asks for."""
+    return list(inspect.signature(compute).parameters)
 
 
 def _loaded(cell: pa.Scalar) -> object:
@@ -87,6 +111,8 @@ def _stacked(values: pa.Array) -> np.ndarray | dict:
     if pa.types.is_list(values.type):
         inner = _stacked(values.flatten())
         return inner.reshape(len(values), len(inner) // max(len(values), 1), *inner.shape[1:])
+    if pa.types.is_binary(values.type):
+        return np.concatenate([_loaded(tensor) for tensor in values])
     return values.to_numpy(zero_copy_only=False)
 
 

@@ -94,11 +94,11 @@ class Scratch(AbstractContextManager):
     ) -> DataFrame:
         """Checkpoint ``frame``, then free the shuffles that led to it and the table it replaces.
 
-        A table kept ``by`` some columns stays partitioned by them. Any other forgets its size
-        estimate, which would otherwise grow with every turn of the loop until planning stalls.
+        A table kept ``by`` some columns stays partitioned and sorted by them. Any other forgets its
+        size estimate, which would grow with every turn of the loop until planning stalls.
         """
-        spark, frame = frame.sparkSession, frame.repartition(*by) if by else frame
-        stored = materialize(frame)
+        frame = frame.repartition(*by).sortWithinPartitions(*by) if by else frame
+        spark, stored = frame.sparkSession, materialize(frame)
         rows = stored._jdf.logicalPlan().rdd()
         if not by:
             unsized = spark._jsparkSession.internalCreateDataFrame(rows, frame._jdf.schema(), False)

@@ -137,11 +137,11 @@ def test_fitting_in_blocks_gives_the_same_models_and_errors(rows, at_scale, monk
 def test_a_pass_shuffles_no_rows_and_leaves_nothing_behind(spark):
     columns = "id % 3 sample", "id row_no", "id ts", "int(id % 2) target", "array(id / 9) x"
     with samples.Samples.of(spark.range(60).selectExpr(*columns)) as dealt:
-        counted = dealt.totals(dealt.moments, F.expr("array(double(size(x)))"))
-        assert [row.totals for row in counted.collect()] == [[20]] * 3
-        plan = counted._jdf.queryExecution().executedPlan().toString().splitlines()
-        scan = next(n for n, line in enumerate(plan) if "InMemoryTableScan" in line)
-        assert "Exchange" not in plan[scan - 1]
+        counted = dealt.totals(dealt.moments, lambda x: [len(x)])
+        assert [row.cells for row in counted.collect()] == [[20]] * 3
+        plan = counted._jdf.queryExecution().executedPlan().toString()
+        above_the_cache = plan[plan.index("FlatMapCoGroups") : plan.index("InMemoryTableScan")]
+        assert "Exchange" not in above_the_cache and "Sort" not in above_the_cache
     assert not dealt.blocks.storageLevel.useMemory
     with pytest.raises(Exception, match="does not exist"):
         dealt.moments.collect()
