@@ -2,24 +2,36 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.arrays import offsets_of, union_of_spans
-from barloom.llm.batches import annotate, quoted, text_chunks
+from barloom.llm.arrays import owners, ranges, run_heads, scramble, slabs, union_of_spans
+from barloom.llm.batches import binary_column, byte_view, group_slices, quoted, text_chunks
 from barloom.llm.tables import rows_for, settle
 from barloom.llm.words import LETTERS_AND_DIGITS, Words, fold_unicode
+from barloom.operators.columns import aggregate, with_columns
 from barloom.session import broadcast_if_small
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+# A seed is three words in order, with at most one word skipped between neighbours. So it outlives
+# edits that leave no three words in a row.
+SEED_WORDS = 3
+SPACINGS = np.array([(0, first, first + second) for first, second in product((1, 2), repeat=2)])
+
+# Scripts that are written without spaces. Each of their characters counts as a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
 # A table of so many bits marks the benchmark's seeds. It takes 8 MB for any benchmark; a fuller
 # one only lets more n-grams through to the join.
 FILTER_BITS = 26
+ALIGNED_WORDS = 1 << 15
 
 MATCHES = "array<struct<item_id bigint, score bigint, coverage double, start bigint, end bigint>>"
 
@@ -27,51 +39,44 @@ MATCHES = "array<struct<item_id bigint, score bigint, coverage double, start big
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
-    seed_words: int = 3,
     min_coverage: float = 0.5,
     sure_words: int = 13,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``matches``, the ``benchmark`` items ``(item_id, text)`` in a text, and ``contaminated``.
 
-    Words are runs of letters and digits, in any case. The items' runs of ``seed_words`` words are
-    the seeds that join passages to items. Wherever a text holds two seeds of an item, or its only
-    one, the passages around them are aligned with it by Smith-Waterman: 2 for a matching word, -1
-    for a changed, added or missing one. Every seed counts, however often the corpus holds it, so a
-    text's result does not depend on the other texts.
+    Words are runs of letters and digits in any case, or single characters of unspaced scripts. All
+    seeds of the items are counted in the corpus, and only each item's rare ones join passages to
+    it. Wherever two of them lie close together, the passage is aligned with the item by
+    Smith-Waterman: 2 for a matching word, -1 for a changed, added or missing one.
 
     An alignment counts if its ``score`` reaches ``min_coverage`` of a whole copy's, or that of
-    ``sure_words`` matching words. ``matches`` lists each item's best, highest coverage first, then
-    by id; ``start`` and ``end`` are half-open word positions.
-
-    NULL texts, and items of fewer than ``seed_words`` words or without an id, match nothing. Rows
-    are told apart by id and text together, so NULL and repeated ids are checked like any other.
+    ``sure_words`` matching words, but never on fewer than four unless they are the whole item. An
+    item of one or two words could stand anywhere by chance, and matches only a text that consists
+    of it. ``matches`` lists each item's best, highest coverage first, then by id; ``start`` and
+    ``end`` are half-open word positions.
+
+    Texts of any length are searched whole. NULL and empty ones, and items without an id, match
+    nothing. Rows are told apart by id and text together, so NULL and repeated ids are checked like
+    any other.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna()
-    items = settle(items.distinct().withColumn("item", _row_key("item_id")))
-    texts = docs.select(_row_key("doc_id").alias("row"), F.col("text").cast("string"))
-    texts = texts.dropna(subset="text")
-
-    seeds = _seeds(items, seed_words)
-    scanner = SeedScanner(seed_words, _seed_filter(seeds))
-    hits = texts.mapInArrow(scanner.places, "row binary, seed bigint, at bigint")
-    seeded = hits.join(broadcast_if_small(seeds, seeds.count()), "seed").groupBy("row", "item")
-    seeded = seeded.agg(
-        F.collect_set(F.col("at") - F.col("item_at")).alias("origins"),
-        F.expr("min(seed) < max(seed) OR any(alone)").alias("enough"),
-    )
-    passages = seeded.where("enough").join(items, "item").groupBy("row")
-    passages = settle(passages.agg(F.expr("collect_list(struct(item_id, text, origins)) AS near")))
-
-    suspects = rows_for(texts, passages, "row").join(passages, "row")
-    align = Aligner(min_coverage, sure_words).matches
-    found = annotate(suspects, f"matches {MATCHES}", align, keep=["row"], using=["near"])
-    found = settle(found.where("size(matches) > 0").dropDuplicates(["row"]))
+    rule = MatchRule(min_coverage, sure_words)
+    named = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna()
+    named = settle(named.distinct().withColumn("item", F.xxhash64("text")))
+    items = named.select("item", "text").distinct()
+    texts = docs.select(_row_key().alias("row"), F.col("text").cast("string")).dropna()
+
+    aligned = _aligned(_passages(texts, seeded_places(texts, items, rule)), items, rule)
+    best = "min_by(struct(score, coverage, start, end), struct(-score, start))"
+    per_item = aggregate(aligned, ["row", "item"], {"best": best}).join(named.drop("text"), "item")
+    match = "struct(item_id, best.score, best.coverage, best.start, best.end) AS match"
+    listed = f"sort_array(collect_list(struct(-best.coverage, {match}))).match"
+    found = settle(aggregate(per_item, ["row"], {"matches": f"CAST({listed} AS {MATCHES})"}))
     found = broadcast_if_small(found, found.select(F.explode("matches")).count())
 
     # The key borrows the name of a column that is replaced anyway, so it cannot clash.
     kept = [F.col(quoted(name)) for name in (docs.columns if keep is None else keep)]
-    marked = docs.withColumn("contaminated", _row_key("doc_id")).drop("matches")
+    marked = docs.withColumn("contaminated", _row_key()).drop("matches")
     marked = marked.join(found.toDF("contaminated", "matches"), "contaminated", "left")
     marked = marked.withColumn("contaminated", F.col("matches").isNotNull())
     own = marked.select(kept).drop("contaminated", "matches").columns
@@ -79,42 +84,173 @@ def find_contamination(
     return marked.select(*map(quoted, own), "contaminated", matches)
 
 
-def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The best local alignment's score, and its start and end in the passage.
+@dataclass(frozen=True)
+class MatchRule:
+    """Which alignments count, and so which seeds an item can do without."""
+
+    min_coverage: float = 0.5
+    sure_words: int = 13
+
+    def least_score(self, length: int) -> float:
+        """The score that an alignment with an item of this many words must reach."""
+        words = min(self.min_coverage * length, self.sure_words)
+        return MATCH * max(words, min(length, SEED_WORDS + 1))
+
+    def rare_seeds(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of each item's ``seeds``, given commonest first, those that it keeps.
+
+        A seed goes if its words, with those of the seeds gone before, would still lack two matching
+        words to count. Stock phrases and filler words thus join nothing, while a passage that does
+        count keeps two seeds however often it has been copied.
+        """
+        for items in batches:
+            seeds, kept = items["seeds"].flatten(), []
+            places = seeds.field("at").to_numpy()[:, None] + SPACINGS[seeds.field("spacing")]
+            per_item = np.split(places, items["seeds"].value_lengths().to_numpy().cumsum())
+            for length, own in zip(items["length"].to_pylist(), per_item):
+                kept.extend(self._is_needed(own, length))
+            item = items.select(["item", "length"]).take(items["seeds"].value_parent_indices())
+            columns = [*item.columns, seeds.field("seed"), seeds.field("at")]
+            yield pa.record_batch(columns, ["item", "length", "seed", "at"]).filter(kept)
+
+    def alignments(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The passages whose ``words`` align well enough with their item's ``text``."""
+        for batch in batches:
+            data, offsets = byte_view(batch["words"])
+            words, sizes = data.view(np.uint64), np.diff(offsets) // 8
+            # Passages of one item and a like length are padded and aligned together.
+            kinds = run_heads(batch["item"].to_numpy()) | run_heads(np.frexp(sizes)[1])
+            for group in group_slices(kinds.cumsum()):
+                item = _words(batch["text"][group][:1]).hashes()
+                for slab in slabs(sizes[group], ALIGNED_WORDS):
+                    rows = np.arange(group.start, group.stop)[slab]
+                    padded = np.zeros((len(rows), sizes[rows].max()), np.uint64)
+                    places = owners(sizes[rows]), ranges(0, sizes[rows])
+                    padded[places] = words[ranges(offsets[rows] // 8, sizes[rows])]
+                    score, start, end = smith_waterman(item, padded)
+                    found = {"score": score, "coverage": score / (MATCH * len(item))}
+                    found |= {"start": start, "end": end, "passage": batch["passage"].take(rows)}
+                    yield pa.record_batch(found).filter(score >= self.least_score(len(item)))
+
+    def _is_needed(self, seeds: np.ndarray, length: int) -> Iterator[bool]:
+        limit, reach = self.least_score(length) - 2 * MATCH, 8 * self.sure_words
+        gains = np.full(length + SEED_WORDS, MISMATCH)
+        for places in seeds:
+            before, gains[places] = gains[places], MATCH
+            nearby = gains[max(places[0] - reach, 0) : places[0] + reach]
+            sums = np.cumulative_sum(nearby, include_initial=True)
+            if is_needed := bool((sums - np.minimum.accumulate(sums)).max() > limit):
+                gains[places] = before
+            yield is_needed
+
+
+def seeded_places(texts: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
+    """The words from ``low`` to ``high`` of a ``row`` that are worth aligning with an ``item``.
+
+    They hold two rare seeds within two lengths of the item, or the only seed of a short one, and
+    reach one length past a copy on both sides to allow for insertions.
+    """
+    rare = _rare_seeds(texts, items, rule)
+    hits = texts.mapInArrow(SeedScanner(_seed_filter(rare)).places, _places_of("row binary"))
+    joined = hits.select("row", "seed", "at").join(broadcast_if_small(rare, rare.count()), "seed")
+    stretch = {"stretch": "explode(array(at div length, at div length + 1))"}
+    bounds = {
+        "low": "greatest(min(at - last_at - length), 0)",
+        "high": "max(at - first_at + 2 * length)",
+        "enough": f"min(seed) < max(seed) OR max(length) <= {SEED_WORDS} OR any(repeated)",
+    }
+    places = aggregate(with_columns(joined, stretch), ["row", "item", "stretch"], bounds)
+    return places.where("enough").select("row", "item", "low", "high")
+
+
+def smith_waterman(item: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The best local alignment's score, start and end in a passage, or in each row of several.
 
     Only one row of the matrix is held. A cell carries its alignment's start in its low bits, and
     gaps along the row are a running maximum.
     """
-    columns = np.arange(len(passage) + 1)
-    gaps, row, best = (GAP << 32) * columns, columns, (0, 0, 0)
+    columns = np.arange(passages.shape[-1] + 1)
+    gaps, row = (GAP << 32) * columns, columns + np.zeros((*passages.shape[:-1], 1), np.int64)
+    best = row
     for word in item:
-        diagonal = row[:-1] + np.where(passage == word, MATCH << 32, MISMATCH << 32)
+        diagonal = row[..., :-1] + np.where(passages == word, MATCH << 32, MISMATCH << 32)
         row = np.maximum(row + (GAP << 32), columns)
-        np.maximum(row[1:], diagonal, out=row[1:])
-        row = np.maximum.accumulate(row - gaps) + gaps
-        end = int(row.argmax())
-        score, start = divmod(int(row[end]), 1 << 32)
-        if score > best[0]:
-            best = score, start, end
-    return best
+        np.maximum(row[..., 1:], diagonal, out=row[..., 1:])
+        row = np.maximum.accumulate(row - gaps, axis=-1) + gaps
+        best = np.maximum(best, row)
+    end = (best >> 32).argmax(axis=-1)
+    return *np.divmod(np.take_along_axis(best, end[..., None], -1)[..., 0], 1 << 32), end
+
+
+@dataclass(frozen=True)
+class SeedScanner:
+    """Finds the seeds of texts that a filter lets through; without one, all."""
+
+    seed_filter: Broadcast | None = None
+
+    def places(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each seed with its text's key, from the first column, and with that text's length."""
+        for chunk in text_chunks(batches):
+            words = _words(chunk["text"])
+            for spacing, (seeds, starts) in enumerate(self._scan(words)):
+                text_no = np.searchsorted(words.offsets, starts, side="right") - 1
+                found = {"key": chunk.column(0).take(text_no), "length": words.counts[text_no]}
+                found |= {"seed": seeds, "at": starts - words.offsets[text_no]}
+                yield pa.record_batch(found | {"spacing": np.full(len(seeds), spacing)})
+
+    def counts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How often each seed occurs, per batch of texts."""
+        for batch in batches:
+            scans = (self._scan(_words(chunk["text"])) for chunk in text_chunks([batch]))
+            found = np.concatenate([seeds for scan in scans for seeds, _ in scan])
+            yield pa.record_batch(list(np.unique(found, return_counts=True)), ["seed", "n"])
+
+    def _scan(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per spacing, the seeds and their first words. A shorter text is one seed as a whole."""
+        counts, padding = words.counts, SPACINGS.max()
+        spread = np.zeros(len(words.starts) + padding * (len(counts) + 1), np.uint64)
+        places = np.arange(len(words.starts)) + padding * owners(counts)
+        spread[places] = words.hashes()
+        first, second = scramble(scramble(spread[:-padding])), scramble(spread)
+        following = np.repeat(np.maximum(counts, SEED_WORDS), counts) - ranges(1, counts)
+        for _, middle, last in SPACINGS:
+            hashes = (first + second[middle:][: len(first)] + spread[last:][: len(first)])[places]
+            wanted = following >= last
+            if self.seed_filter is not None:
+                slots = (hashes >> (64 - FILTER_BITS)).view(np.int64)
+                wanted &= self.seed_filter.value[slots >> 6] >> (slots & 63) & 1 > 0
+            yield hashes[wanted].view(np.int64), np.flatnonzero(wanted)
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words.of(fold_unicode(texts), LETTERS_AND_DIGITS)
+    spaced = pc.replace_substring_regex(fold_unicode(texts), UNSPACED, r" \1 ")
+    return Words.of(spaced, LETTERS_AND_DIGITS)
+
+
+def _places_of(key: str) -> str:
+    return f"{key}, length bigint, seed bigint, at bigint, spacing bigint"
 
 
-def _row_key(identifier: str) -> Column:
-    named = F.coalesce(F.col(identifier).cast("string"), F.lit(""))
+def _row_key() -> Column:
+    named = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     return F.unhex(F.md5(F.concat_ws(":", named, F.xxhash64(F.col("text").cast("string")))))
 
 
-def _seeds(items: DataFrame, seed_words: int) -> DataFrame:
-    """Rows ``(seed, item, item_at, alone)``; ``alone`` marks an item with one distinct seed."""
-    every_seed = SeedScanner(seed_words, None).places
-    seeds = items.select("item", "text")
-    seeds = settle(seeds.mapInArrow(every_seed, "item binary, seed bigint, item_at bigint"))
-    alone = seeds.groupBy("item").agg(F.expr("min(seed) = max(seed) AS alone"))
-    return settle(seeds.join(alone, "item").select("seed", "item", "item_at", "alone"))
+def _rare_seeds(texts: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
+    """Per item and kept ``seed``, where it first and last stands in the item.
+
+    A seed is the commoner, the more pairs of a place in the corpus and an item it would join.
+    """
+    seeds = settle(items.mapInArrow(SeedScanner().places, _places_of("item bigint")))
+    tally = SeedScanner(_seed_filter(seeds)).counts
+    in_corpus = texts.select("text").mapInArrow(tally, "seed bigint, n bigint")
+    both = in_corpus.unionByName(seeds.select("seed", "item"), allowMissingColumns=True)
+    costs = settle(aggregate(both, ["seed"], {"cost": "sum(n) * count(item)"}).where("cost > 0"))
+    ranked = {"seeds": "sort_array(collect_list(struct(cost, at, spacing, seed)), false)"}
+    per_item = aggregate(seeds.join(costs, "seed"), ["item", "length"], ranked)
+    kept = per_item.mapInArrow(rule.rare_seeds, seeds.drop("spacing").schema)
+    places = {"first_at": "min(at)", "last_at": "max(at)", "repeated": "min(at) < max(at)"}
+    return settle(aggregate(kept, ["item", "length", "seed"], places))
 
 
 def _seed_filter(seeds: DataFrame) -> Broadcast:
@@ -126,72 +262,36 @@ def _seed_filter(seeds: DataFrame) -> Broadcast:
     return seeds.sparkSession.sparkContext.broadcast(table)
 
 
-@dataclass(frozen=True)
-class SeedScanner:
-    """Lists the n-grams of texts that a filter lets through; without one, all."""
+def _passages(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The hashed ``words`` at the places, merged where they overlap, under a ``passage`` digest."""
 
-    width: int
-    seed_filter: Broadcast | None
-
-    def places(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each n-gram with its text's key, from the first column, and its word position."""
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            seeds, chosen, offsets = self._scan(chunk["text"])
-            text_no = np.searchsorted(offsets, chosen, side="right") - 1
-            key, at = chunk.column(0).take(text_no), chosen - offsets[text_no]
-            yield pa.record_batch({"key": key, "seed": seeds, "at": at})
-
-    def _scan(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        hashes, sizes = _words(texts).ngrams(self.width)
-        chosen = np.arange(len(hashes))
-        if self.seed_filter is not None:
-            slots = (hashes >> (64 - FILTER_BITS)).view(np.int64)
-            chosen = np.flatnonzero(self.seed_filter.value[slots >> 6] >> (slots & 63) & 1)
-        return hashes[chosen].view(np.int64), chosen, offsets_of(sizes)
-
-
-@dataclass(frozen=True)
-class Aligner:
-    """Aligns each text with the items that seeds have placed in it."""
-
-    min_coverage: float
-    sure_words: int
-
-    def matches(self, texts: pa.Array, near: pa.Array) -> dict:
-        """``near`` lists per text the items, each with the positions where a copy would start."""
-        entries = near.flatten()
-        in_texts, in_items = (
-            np.split(words.hashes(), words.offsets[1:-1])
-            for words in (_words(texts), _words(entries.field("text")))
-        )
-        ids, origins = (entries.field(name).to_pylist() for name in ("item_id", "origins"))
-        found = [[] for _ in range(len(texts))]
-        for entry, text_no in enumerate(near.value_parent_indices().to_pylist()):
-            item = in_items[entry]
-            score, start, end = self._best(item, in_texts[text_no], np.sort(origins[entry]))
-            if self._suffices(score, item):
-                coverage = score / (MATCH * len(item))
-                found[text_no].append((ids[entry], score, coverage, start, end))
-        return {"matches": [sorted(one, key=lambda match: (-match[2], match)) for one in found]}
-
-    def _suffices(self, score: int, item: np.ndarray) -> bool:
-        return score / (MATCH * len(item)) >= self.min_coverage or score >= MATCH * self.sure_words
-
-    def _best(
-        self, item: np.ndarray, text: np.ndarray, origins: np.ndarray
-    ) -> tuple[int, int, int]:
-        """Passages reach one item's length past a copy on both sides, to allow for insertions.
-
-        One that holds too few of the item's words for any alignment to count is not aligned.
-        """
-        words = item.tolist()
-        best = (0, 0, 0)
-        passages = union_of_spans(np.maximum(origins - len(item), 0), origins + 2 * len(item))
-        for low, high in np.transpose(passages).tolist():
-            held = set(text[low:high].tolist())
-            if not self._suffices(MATCH * sum(word in held for word in words), item):
-                continue
-            score, start, end = smith_waterman(item, text[low:high])
-            if score > best[0]:
-                best = score, low + start, low + end
-        return best
+            words, text_no = _words(chunk["text"]), chunk["near"].value_parent_indices().to_numpy()
+            item, low, high = (field.to_numpy() for field in chunk["near"].flatten().flatten())
+            heads = run_heads(text_no) | run_heads(item)
+            apart = heads.cumsum() - 1 << 32
+            low, high = union_of_spans(apart + low, apart + np.minimum(high, words.counts[text_no]))
+            entry, low, sizes = np.flatnonzero(heads)[low >> 32], low & 0xFFFFFFFF, high - low
+            hashes, starts = words.hashes(), words.offsets[text_no[entry]] + low
+            for slab in slabs(sizes, ALIGNED_WORDS):
+                cells = hashes[ranges(starts[slab], sizes[slab])].view(np.uint8)
+                found = {"row": chunk["row"].take(text_no[entry[slab]]), "item": item[entry[slab]]}
+                found |= {"low": low[slab], "words": binary_column(cells, 8 * sizes[slab])}
+                yield pa.record_batch(found)
+
+    near = {"near": "sort_array(collect_set(struct(item, low, high)))"}
+    per_text = settle(aggregate(places, ["row"], near))
+    suspects = rows_for(texts, per_text, "row").join(per_text, "row")
+    passages = suspects.mapInArrow(cut, "row binary, item bigint, low bigint, words binary")
+    return settle(passages.withColumn("passage", F.xxhash64("item", "words")))
+
+
+def _aligned(passages: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
+    """The alignments that count, with positions in the whole text. Equal passages share one."""
+    distinct = passages.select("passage", "item", "words").distinct().join(items, "item")
+    fields = "score bigint, coverage double, start bigint, end bigint, passage bigint"
+    in_order = distinct.sortWithinPartitions("item", F.length("words"))
+    found = broadcast_if_small(in_order.mapInArrow(rule.alignments, fields))
+    placed = passages.drop("words").join(found, "passage")
+    return with_columns(placed, {"start": "low + start", "end": "low + `end`"})

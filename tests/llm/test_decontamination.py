@@ -5,7 +5,12 @@ from hypothesis import given as for_all
 from hypothesis import strategies as st
 
 from barloom.llm import queries
-from barloom.llm.decontamination import find_contamination, smith_waterman
+from barloom.llm.decontamination import (
+    MatchRule,
+    find_contamination,
+    seeded_places,
+    smith_waterman,
+)
 from barloom.llm.tables import read_corpus
 from tests.llm.corpus import by_id, edited, prose, table
 
@@ -45,7 +50,7 @@ def test_copies_and_edits_are_found_and_clean_texts_are_not(spark):
     benchmark = table(spark, [*items, "ka lo", None, (0, items[0]), (None, items[5])], ITEMS)
     rows = by_id(find_contamination(table(spark, texts), benchmark))
     found = {number: [match.item_id for match in row.matches] for number, row in rows.items()}
-    assert found == dict.fromkeys(range(11), []) | {n: [n] for n in range(5)} | {7: [0, 1]}
+    assert found == dict.fromkeys(range(11), []) | {n: [n] for n in range(5)} | {7: [0, 1], 8: [6]}
     assert all(row.contaminated == bool(row.matches) for row in rows.values())
     assert tuple(rows[0].matches[0]) == (0, 80, 1.0, 50, 90)
     for number in (2, 3, 4):
@@ -85,6 +90,54 @@ def test_an_excerpt_gets_the_same_verdict_in_one_text_and_in_a_thousand(spark):
             assert row.contaminated == bool(row.matches)
 
 
+def reworded(rng, words):
+    """Copies with substitutions, insertions and deletions, both regular and at random."""
+    yield ["other" if at % 3 == 2 else word for at, word in enumerate(words)]
+    yield [f"{word} added" if at % 2 else word for at, word in enumerate(words)]
+    yield [word for at, word in enumerate(words) if at % 4]
+    for rate in (0.1, 0.2, 0.3, 0.4, 0.5):
+        edits = [rng.choice(["other", "", f"{word} added"]) for word in words]
+        yield [edit if rng.random() < rate else word for word, edit in zip(words, edits)]
+
+
+def test_recall_against_aligning_every_text_with_every_item(spark):
+    rng, rule = random.Random(30), MatchRule()
+    items = [prose(rng, rng.choice([8, 15, 25, 41, 70])).split() for _ in range(30)]
+    copies = [" ".join(copy) for item in items for copy in reworded(rng, item)]
+    texts = [f"{prose(rng, 30)} {copy} {prose(rng, 150)}".split()[:150] for copy in copies]
+    expected = set()
+    for item_id, item in enumerate(items):
+        scores = smith_waterman(np.array(item), np.array(texts))[0]
+        counting = np.flatnonzero(scores >= rule.least_score(len(item)))
+        expected |= {(doc_id, item_id, scores[doc_id]) for doc_id in counting}
+
+    tables = table(spark, map(" ".join, texts)), table(spark, map(" ".join, items), ITEMS)
+    rows = find_contamination(*tables).collect()
+    found = {(row.doc_id, match.item_id, match.score) for row in rows for match in row.matches}
+    assert found <= expected and len(found) >= 0.98 * len(expected) > 150
+
+
+def test_unspaced_scripts_are_matched_by_their_characters(spark):
+    # A made-up question, copied whole and with two characters changed.
+    item = "下列哪一种动物属于哺乳动物，请说明你的理由"
+    texts = [f"第三题：{item}。", item.replace("说明", "解释"), "今天的天气很好，我们去看动物"]
+    rows = by_id(find_contamination(table(spark, texts), table(spark, [item], ITEMS)))
+    assert [list(map(tuple, rows[number].matches)) for number in range(3)] == [
+        [(0, 40, 1.0, 3, 23)],
+        [(0, 34, 0.85, 0, 20)],
+        [],
+    ]
+
+
+def test_a_shared_stock_phrase_pairs_no_text_with_any_item(spark):
+    def stock(prefix, count):
+        own = (" ".join(f"{prefix}{number}w{n}" for n in range(25)) for number in range(count))
+        return table(spark, [f"which of the following is {words}" for words in own])
+
+    texts = stock("text", 300).selectExpr("binary(string(doc_id)) AS row", "text")
+    assert seeded_places(texts, stock("item", 100).toDF("item", "text"), MatchRule()).isEmpty()
+
+
 def test_report_on_supplied_documents(given, supplied_texts):
     items = [row.text for row in read_corpus(given.spark, given.folder, "benchmark").collect()]
     leaks = {n for n, text in supplied_texts.items() if any(item in (text or "") for item in items)}
