@@ -27,11 +27,18 @@ from barloom.llm.arrays import (
     scramble,
     sorted_distinct,
 )
-from barloom.llm.batches import list_column, map_groups, packed_rows, text_chunks, unpacked_rows
+from barloom.llm.batches import (
+    annotate,
+    list_column,
+    map_groups,
+    packed_rows,
+    text_chunks,
+    unpacked_rows,
+)
 from barloom.llm.tables import one_per_id, rows_for, settle
 from barloom.llm.words import LOWER_CASE, WORD_PATTERN, Words, set_digests
-from barloom.operators.columns import union_all
-from barloom.session import broadcast_if_small
+from barloom.operators.columns import aggregate, union_all, with_columns
+from barloom.session import broadcast_if_small, save_state
 
 # Tokens beyond this many commonest count as equally rare. Any one order gives the same result.
 RANKED_TOKENS = 1 << 20
@@ -44,11 +51,20 @@ FIRST_BAND_LANES = 2
 # One line in so many is counted to find crowded tokens. That only decides how work is dealt out.
 LOAD_SAMPLE = 32
 
+# Lines that crowd under one token are told apart by up to so many shared tokens in all. Any that
+# still crowd then meet block by block.
+SHARED_TOKENS = 8
+
 LINE = ["doc_id", "line_no"]
 SIGNATURES = (
     "doc_id bigint, line_no int, digest_a bigint, digest_b bigint, band int, size int,"
     " bitmap binary, prefix array<bigint>"
 )
+POSTING = (*LINE, "size", "bitmap", "token", "place", "reach", "asks")
+
+# The rows that it takes for each block of a token's asking lines to meet each block of its lines.
+MEETINGS = "sum(IF(asks, blocks, turns))"
+
 CANDIDATES = "doc_id bigint, line_no int, earlier_doc bigint, earlier_line int"
 
 
@@ -65,8 +81,9 @@ def remove_similar_lines(
     Equal sets are reduced to their first line before the join, and the lines that post one token
     are compared in blocks of about ``block_rows``, which changes no result.
 
-    A NULL text stays NULL and has no lines. A row without an id is compared with nothing, and of
-    rows that repeat an id only the one whose text sorts last is used and returned.
+    Texts and lines of any length are compared whole. A NULL text stays NULL and has no lines. A row
+    without an id is compared with nothing, and of rows that repeat an id only the one whose text
+    sorts last is used and returned.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -168,7 +185,7 @@ class PrefixJoin:
             return matched
         asking = in_blocks(lines.join(broadcast_if_small(unsure, how_many), LINE))
         asking = settle(asking.where("has_more OR blocks > 1").drop("has_more"))
-        rest = settle(self._all_candidates(asking, postings))
+        rest = settle(self._all_candidates(asking, postings, texts))
         return matched.unionByName(settle(self._verified(rest, texts)))
 
     def _postings(self, lines: DataFrame) -> DataFrame:
@@ -178,10 +195,13 @@ class PrefixJoin:
         overlap, and so the partner's size. That is the positional filter; at place 0 it is the
         length filter.
         """
-        top, bottom = self.threshold.as_integer_ratio()
         placed = lines.select("*", F.posexplode("prefix").alias("place", "token"))
-        reach = F.expr(f"(size - place) * {top + bottom}L div {top} - size")
-        return placed.withColumn("reach", reach).drop("prefix", "place")
+        return placed.withColumn("reach", self._reach(shared=1)).drop("prefix")
+
+    def _reach(self, shared: int) -> Column:
+        """The largest partner for which the token at ``place`` is the last of so many shared."""
+        top, bottom = self.threshold.as_integer_ratio()
+        return F.expr(f"({shared - 1} + size - place) * {top + bottom}L div {top} - size")
 
     def _crowded_tokens(self, lines: DataFrame) -> DataFrame:
         every = max(min(LOAD_SAMPLE, self.block_rows // LOAD_SAMPLE), 1)
@@ -189,25 +209,80 @@ class PrefixJoin:
         blocks = F.ceil(F.count("*") * every / self.block_rows).alias("blocks")
         return sample.groupBy("token").agg(blocks).where("blocks > 1")
 
-    def _all_candidates(self, asking: DataFrame, postings: DataFrame) -> DataFrame:
-        """Each block of a token's asking lines meets each block of all its lines."""
-        demand = asking.groupBy("token").agg(
-            F.ceil(F.count("*") / self.block_rows).alias("turns"),
-            F.min("size").alias("least_size"),
-            F.max("reach").alias("most_reach"),
-        )
-        demand = broadcast_if_small(demand)
-        fitting = "size <= most_reach AND least_size <= reach"
-        offering = postings.join(demand, "token").where(fitting)
-        offering = offering.selectExpr("*", "false AS asks", "explode(sequence(1, turns)) AS turn")
-        asking = asking.join(demand, "token").drop("block").selectExpr(
-            *("*", "true AS asks", "pmod(xxhash64(doc_id, line_no), turns) + 1 AS turn"),
-            "explode(sequence(0, blocks - 1)) AS block",
-        )
-        cell = F.xxhash64("token", "block", "turn")
-        pairs = self._candidates(offering.unionByName(asking), cell, F.col("asks"), False)
+    def _all_candidates(
+        self, asking: DataFrame, postings: DataFrame, texts: DataFrame
+    ) -> DataFrame:
+        """The asking lines with every line that passes the filters under one of their tokens.
+
+        Where both sides fill several blocks, they are partitioned again by their following tokens
+        as long as that saves work. Lines that share no more than a template thus never meet.
+        """
+        asked = broadcast_if_small(asking.select("token").distinct())
+        sides = (asking, True), (postings.join(asked, "token", "left_semi"), False)
+        members = union_all(s.withColumn("asks", F.lit(asks)).select(*POSTING) for s, asks in sides)
+        found, members = [], self._facing(members.withColumn("parent", F.col("token")))
+        for shared in range(2, SHARED_TOKENS + 1):
+            crowded = members.where("turns > 1 AND blocks > 1")
+            onward = f"sum({self._last_place(shared)} - place) < {MEETINGS} AND every(place < size)"
+            trying = aggregate(crowded, ["token"], {"before": MEETINGS, "may_pay": onward})
+            trying = settle(trying.where("may_pay").drop("may_pay"))
+            if not (how_many := trying.count()):
+                break
+            trying = broadcast_if_small(trying, how_many)
+            finer = self._facing(self._by_next_token(crowded.join(trying, "token"), texts, shared))
+            after = aggregate(finer, ["parent"], {"after": MEETINGS}).toDF("token", "after")
+            paying = trying.join(after, "token", "left").where("nvl(after, 0) < before")
+            paying = broadcast_if_small(paying.select("token"))
+            found.append(members.join(paying, "token", "left_anti"))
+            members = finer.join(paying.toDF("parent"), "parent", "left_semi")
+
+        dealt = union_all([*found, members])
+        for name, side in (("turn", "asks"), ("block", "NOT asks")):
+            own = f"array(pmod(xxhash64(doc_id, line_no), {name}s))"
+            visited = f"IF({side}, {own}, sequence(0, {name}s - 1))"
+            dealt = dealt.selectExpr("*", f"explode({visited}) AS {name}")
+        pairs = self._candidates(dealt, F.xxhash64("token", "block", "turn"), F.col("asks"), False)
         return pairs.select(*LINE, _earlier().alias("of")).distinct()
 
+    def _facing(self, members: DataFrame) -> DataFrame:
+        """The postings that face one of a fitting size, with the token's ``turns`` and ``blocks``.
+
+        Two postings that both reach only smaller partners cannot match. Such offers therefore get a
+        token of their own, under which such lines do not ask.
+        """
+        kinds = "CASE WHEN NOT asks THEN array(reach < size) WHEN reach < size THEN array(false)"
+        split = members.selectExpr("*", f"explode({kinds} ELSE array(false, true) END) AS kind")
+        members = save_state(split.withColumn("token", F.xxhash64("token", "kind")).drop("kind"))
+        limits = {"least_size": "min(size)", "most_reach": "max(reach)"}
+        opposite = aggregate(members.withColumn("asks", ~F.col("asks")), ["token", "asks"], limits)
+        facing = members.join(broadcast_if_small(opposite), ["token", "asks"])
+        facing = facing.where("size <= most_reach AND least_size <= reach").drop(*limits)
+        sides = {"turns": "asks", "blocks": "NOT asks"}
+        loads = {name: f"ceil(count_if({one}) / {self.block_rows})" for name, one in sides.items()}
+        loaded = aggregate(facing, ["token"], loads).where("turns > 0 AND blocks > 0")
+        return facing.join(broadcast_if_small(loaded), "token")
+
+    def _by_next_token(self, members: DataFrame, texts: DataFrame, shared: int) -> DataFrame:
+        """Post lines again under each token that can be the next that they share with a partner.
+
+        One place past a line's last token stands for sharing no further one.
+        """
+
+        def ordered_tokens(lines: pa.Array) -> dict:
+            tokens, sizes = self._ordered_sets(lines)
+            return {"tokens": list_column(tokens.view(np.int64), sizes)}
+
+        sets = annotate(_line_texts(members, texts), "tokens array<bigint>", ordered_tokens, LINE)
+        places = {"place": f"explode(sequence(place + 1, {self._last_place(shared)}))"}
+        further = with_columns(members.join(sets, LINE), {"parent": "token", **places})
+        posted = {"token": "xxhash64(token, get(tokens, place))", "reach": self._reach(shared)}
+        return with_columns(further, posted).select(*POSTING, "parent")
+
+    def _last_place(self, shared: int) -> str:
+        """SQL for the last place at which a line can have the last of so many shared tokens."""
+        top, bottom = self.threshold.as_integer_ratio()
+        return f"int(least({shared - 1} + size * {bottom - top}L div {bottom}, size))"
+
     def _candidates(
         self, postings: DataFrame, cell: Column, asks: Column, nearest_only: bool
     ) -> DataFrame:
@@ -219,11 +294,7 @@ class PrefixJoin:
         """The lines whose candidate ``of`` is similar enough, judged on the words themselves."""
         pairs = candidates.select(*LINE, "of.earlier_doc", "of.earlier_line")
         wanted = pairs.select(LINE).union(pairs.select("earlier_doc", "earlier_line"))
-        wanted = settle(wanted.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")))
-        split = rows_for(texts, wanted, "doc_id").join(wanted, "doc_id")
-        split = split.select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
-        lines = split.select("doc_id", "lines", F.explode("numbers").alias("line_no"))
-        lines = settle(lines.select(*LINE, F.get("lines", "line_no").alias("text")))
+        lines = _line_texts(wanted, texts)
         earlier = lines.toDF("earlier_doc", "earlier_line", "earlier_text")
         both = pairs.join(earlier, ["earlier_doc", "earlier_line"]).join(lines, LINE)
         return both.mapInArrow(self._similar, "doc_id bigint, line_no int")
@@ -342,6 +413,15 @@ class PrefixJoin:
             yield order[small[near]], order[large[near]], apart[near]
 
 
+def _line_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text`` of each line that a table names."""
+    wanted = settle(wanted.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")))
+    split = rows_for(texts, wanted, "doc_id").join(wanted, "doc_id")
+    split = split.select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
+    lines = split.select("doc_id", "lines", F.explode("numbers").alias("line_no"))
+    return settle(lines.select(*LINE, F.get("lines", "line_no").alias("text")))
+
+
 def _earlier() -> Column:
     return F.struct("apart", "earlier_doc", "earlier_line")
 

@@ -58,6 +58,29 @@ def test_blocks_unranked_tokens_and_shuffled_joins_change_nothing(
         assert_exact(spark, texts, "0.8", block_rows=8)
 
 
+def one_free_word(number):
+    return f"please sign in to read about this item{number}"
+
+
+def few_values_per_slot(number):
+    """Any two of these lines differ in two slots or more."""
+    digits = [number // 9**place % 9 for place in range(3)]
+    return " ".join(f"slot{n}={value}" for n, value in enumerate([*digits, sum(digits) % 9]))
+
+
+@pytest.mark.parametrize("template", [one_free_word, few_values_per_slot])
+def test_lines_of_one_template_meet_in_linear_work(spark, template, monkeypatch):
+    def counted(rows, *arguments):
+        shuffled.append(rows.count())
+        return batches.map_groups(rows, *arguments)
+
+    monkeypatch.setattr(lines, "map_groups", counted)
+    shuffled, made = [], [template(number) for number in random.Random(1).sample(range(729), 720)]
+    made.insert(360, made[0].rpartition(" ")[0])
+    assert_exact(spark, dict(enumerate([*made, f"{made[9]} more"])), "0.8", block_rows=8)
+    assert sum(shuffled) <= 4 * len(made)
+
+
 def test_a_very_long_text_loses_only_its_repeats(spark):
     rng = random.Random(14)
     distinct, wide = [f"line {number}" for number in range(50_000)], prose(rng, 20_000)
