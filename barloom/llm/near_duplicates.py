@@ -15,12 +15,18 @@ from barloom.llm.chosen_path import Forest, min_hashes
 from barloom.llm.components import smallest_reachable, unite
 from barloom.llm.tables import one_per_id, rows_for, settle
 from barloom.llm.words import LOWER_CASE, Words, set_digests
+from barloom.operators.columns import aggregate, union_all
+from barloom.session import broadcast_if_small
 
 # Comparing all pairs costs more than holding the sets, so each document weighs this much extra.
 DOCUMENT_WEIGHT = 2000
 MATRIX_CELLS = 1 << 21
 RINGS = 10
 
+# Pages of one template branch on this many of the least shingles that their pivot lacks. Two that
+# have this share of such shingles in common miss each other with odds of one in 80,000.
+MARKS, MARKED_SHARE = 96, 0.2
+
 
 def group_near_duplicates(
     docs: DataFrame,
@@ -41,8 +47,9 @@ def group_near_duplicates(
     probability of at least ``recall``, and every link is confirmed on the full sets, so none is
     false. ``capacity`` bounds the shingles that a task compares at once, to about twice as many.
 
-    A text that is NULL or has no words is linked with nothing. Rows without an id are left out,
-    and of rows that repeat an id only the one whose text sorts last counts.
+    Texts of any length are compared whole. One that is NULL or has no words is linked with nothing.
+    Rows without an id are left out, and of rows that repeat an id only the one whose text sorts
+    last counts.
     """
     if not (0.5 <= threshold <= 1 and 0 < recall < 1 and shingle_words > 0):
         raise ValueError("need shingle_words > 0, 0.5 <= threshold <= 1 and 0 < recall < 1")
@@ -96,14 +103,20 @@ def _sketch(width: int, texts: pa.Array) -> dict:
 
 
 def _confirmed_links(
-    groups: DataFrame, texts: DataFrame, width: int, threshold: float, capacity: int
+    groups: DataFrame,
+    texts: DataFrame,
+    width: int,
+    threshold: float,
+    capacity: int,
+    may_branch: bool = True,
 ) -> DataFrame:
     """Links ``(node, root)`` that connect all documents that are linked within any group.
 
     A group too heavy for one task is dealt into blocks that each hold its pivot. Members that
     reach the pivot are connected and need not meet, which makes a crowd of near copies linear
-    work. Only the others go on to meet further blocks, and by the triangle inequality only blocks
-    at a like distance from the pivot.
+    work. Where many miss it, they branch once more, on what they do not share with it. Only those
+    that are still ``loose`` then go on to meet further blocks, and by the triangle inequality only
+    blocks at a like distance from the pivot.
     """
     texts = settle(rows_for(texts, groups, "doc_id"))
     compare = partial(_compare_cells, width, Fraction(threshold).limit_denominator(10_000))
@@ -111,27 +124,94 @@ def _confirmed_links(
 
     def compared(cells: DataFrame) -> DataFrame:
         rows = cells.select("cell", "pivot", "doc_id", "weight", "split").join(texts, "doc_id")
-        added = "root bigint, settled boolean, ring bigint"
+        added = "root bigint, settled boolean, ring bigint, own bigint, marks array<bigint>"
         return settle(map_groups(rows, "cell", compare, f"{schema}, {added}"))
 
     dealt = _in_blocks(groups, ["pivot"], capacity)
     blocks = F.expr("explode(if(doc_id = pivot, sequence(0, blocks - 1), array(block)))")
     cells = dealt.withColumn("block", blocks).withColumn("split", F.expr("blocks > 1"))
     found = compared(cells.withColumn("cell", F.xxhash64("pivot", "block")))
-
-    if found.where("split AND NOT settled").count():
-        rings = ["pivot", "settled", "ring"]
-        dealt = _in_blocks(found.where("split AND doc_id <> pivot"), rings, capacity)
-        dealt = settle(dealt.withColumn("block", F.xxhash64(*rings, "block")).drop("cell"))
-        blocks = dealt.select(*rings, "block").distinct()
-        stray = blocks.where("NOT settled").selectExpr("pivot", "ring AS own_ring", "block AS own")
-        meetings = stray.join(blocks, "pivot").where(
-            f"(settled OR own <= block) AND abs(ring - own_ring) <= {_reach(threshold)}"
-        )
-        sides = F.explode(F.array_distinct(F.array("own", "block"))).alias("block")
-        cells = meetings.select(F.xxhash64("own", "block").alias("cell"), sides)
-        found = found.unionByName(compared(dealt.join(cells, "block")))
-    return found.selectExpr("doc_id AS node", "root")
+    links, members = [found], found.where("split AND doc_id <> pivot")
+
+    if members.where("NOT settled").count():
+        strays = aggregate(members.where("NOT settled"), ["pivot"], {"load": "sum(weight)"})
+        crowds = settle(strays.where(F.lit(may_branch) & (F.col("load") > capacity)))
+        judged = members.join(crowds, "pivot", "left_anti").withColumn("loose", F.lit(True))
+        if crowds.count():
+            crowded = members.join(crowds, "pivot", "left_semi")
+            leaves, crowded = _branch_on_marks(crowded, threshold, capacity // DOCUMENT_WEIGHT)
+            in_leaves = _confirmed_links(leaves, texts, width, threshold, capacity, False)
+            links.append(in_leaves.toDF("doc_id", "root"))
+            judged = union_all([judged, crowded])
+        links.append(compared(_meetings(judged.drop("cell", "marks"), threshold, capacity)))
+    return union_all(one.selectExpr("doc_id AS node", "root") for one in links)
+
+
+def _meetings(members: DataFrame, threshold: float, capacity: int) -> DataFrame:
+    """The members in a ``cell`` for every two blocks between which a link may still be unknown."""
+    kinds = ["pivot", "settled", "loose", "ring"]
+    dealt = _in_blocks(members, kinds, capacity)
+    dealt = settle(dealt.withColumn("block", F.xxhash64(*kinds, "block")))
+    blocks = dealt.select(*kinds, "block").distinct()
+    own = blocks.toDF("pivot", "own_settled", "own_loose", "own_ring", "own")
+    stray, loose = own.where("NOT own_settled"), blocks.where("loose")
+    meetings = union_all(
+        [
+            stray.where("own_loose").join(blocks, "pivot"),
+            stray.where("NOT own_loose").join(loose.where("settled"), "pivot"),
+        ]
+    ).where(f"abs(ring - own_ring) <= {_reach(threshold)}")
+    meetings = meetings.where("settled OR NOT loose OR own <= block")
+    sides = F.explode(F.array_distinct(F.array("own", "block"))).alias("block")
+    return dealt.join(meetings.select(F.xxhash64("own", "block").alias("cell"), sides), "block")
+
+
+def _branch_on_marks(
+    members: DataFrame, threshold: float, leaf_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Groups of members that share enough ``marks``, and the members, some marked as ``loose``.
+
+    A member's ``own`` shingles are those that its pivot lacks, and to link it has to share ``need``
+    of them. Each mark is a node. A member is loose if the marks of nodes too large to be leaves
+    could nearly meet its need. Two members that are not can link only by sharing a leaf.
+    """
+    size, dice = f"(weight - {DOCUMENT_WEIGHT})", 2 * threshold / (1 + threshold)
+    members = members.withColumn("need", F.expr(f"own - {1 - dice}D * {size}"))
+    nodes = members.selectExpr("*", "explode(transform(marks, mark -> xxhash64(pivot, mark))) node")
+    sizes = settle(aggregate(nodes, ["node"], {"n": "count(*)"}).where("n > 1"))
+    large = nodes.join(broadcast_if_small(sizes.where(f"n > {leaf_rows}")), "node")
+    lost = aggregate(large, ["pivot", "doc_id"], {"lost": "count(*) / max(size(marks))"})
+    is_loose = F.expr(f"need <= own * (nvl(lost, 0) + {MARKED_SHARE})")
+    judged = members.drop("marks").join(lost, ["pivot", "doc_id"], "left")
+    judged = settle(judged.withColumn("loose", is_loose))
+
+    firm = nodes.join(judged.where("NOT loose"), ["pivot", "doc_id"], "left_semi")
+    in_leaves = firm.join(broadcast_if_small(sizes.where(f"n <= {leaf_rows}")), "node")
+    narrow = in_leaves.select("node", "doc_id", "weight", "own", "need", "marks")
+    groups = map_groups(narrow, "node", _alike_marks, "pivot bigint, doc_id bigint, weight bigint")
+    return settle(groups.distinct()), judged
+
+
+def _alike_marks(leaves: pa.RecordBatch) -> pa.RecordBatch:
+    """Within each leaf, the clusters of members whose common marks allow for a link.
+
+    The least of two members' own shingles are a sample of them all. A pair passes unless its common
+    marks lie four deviations below what a link would give, which is exact for few shingles.
+    """
+    leaves = leaves.sort_by([("node", "ascending"), ("doc_id", "ascending")])
+    own, need, roots = leaves["own"].to_numpy(), leaves["need"].to_numpy(), np.arange(len(leaves))
+    marks = leaves["marks"].to_numpy(zero_copy_only=False)
+    for rows in group_slices(leaves["node"].to_numpy()):
+        needed = (need[rows] + need[rows, None]) / 2
+        either = own[rows] + own[rows, None] - needed
+        sampled = np.minimum(MARKS / either, 1)
+        spread = np.sqrt(needed * sampled * (1 - sampled) * (1 - needed / either))
+        alike = _intersections(list(marks[rows])) >= np.floor(needed * sampled - 4 * spread)
+        within = np.arange(len(alike))
+        unite(within, *np.nonzero(np.triu(alike, 1)))
+        roots[rows] = rows.start + within
+    found = leaves.select(["doc_id", "weight"]).add_column(0, "pivot", leaves["doc_id"].take(roots))
+    return found.filter(np.bincount(roots)[roots] > 1)
 
 
 def _reach(threshold: float) -> int:
@@ -152,8 +232,9 @@ def _compare_cells(width: int, threshold: Fraction, cells: pa.RecordBatch) -> pa
     doc_ids, pivots = cells["doc_id"].to_numpy(), cells["pivot"].to_numpy()
     all_sets = (one for part in text_chunks([cells]) for one in shingle_sets(part["text"], width))
     root, settled, ring = doc_ids.copy(), np.zeros(len(cells), bool), np.zeros_like(doc_ids)
+    own, marks = np.zeros_like(doc_ids), [None] * len(cells)
     for rows in group_slices(cells["cell"].to_numpy()):
-        shared = _intersections([next(all_sets) for _ in doc_ids[rows]])
+        shared = _intersections(sets := [next(all_sets) for _ in doc_ids[rows]])
         either = shared.diagonal() + shared.diagonal()[:, None] - shared
         linked = shared * threshold.denominator >= either * threshold.numerator
         roots = np.arange(len(shared))
@@ -162,8 +243,13 @@ def _compare_cells(width: int, threshold: Fraction, cells: pa.RecordBatch) -> pa
         for pivot in np.flatnonzero(doc_ids[rows] == pivots[rows]):
             settled[rows] = roots == roots[pivot]
             ring[rows] = RINGS * shared[pivot] // either[pivot]
+            own[rows] = shared.diagonal() - shared[pivot]
+            if cells["split"][rows.start].as_py():
+                lacking = (np.setdiff1d(one, sets[pivot], assume_unique=True) for one in sets)
+                marks[rows] = [one[:MARKS].view(np.int64) for one in lacking]
     given = {name: cells[name] for name in ("cell", "pivot", "doc_id", "weight", "split")}
-    return pa.record_batch(given | {"root": root, "settled": settled, "ring": ring})
+    found = {"root": root, "settled": settled, "ring": ring, "own": own}
+    return pa.record_batch(given | found | {"marks": pa.array(marks, pa.list_(pa.int64()))})
 
 
 def _intersections(sets: list[np.ndarray]) -> np.ndarray:

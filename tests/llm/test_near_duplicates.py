@@ -4,7 +4,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from barloom.llm import chosen_path, queries
+from barloom.llm import batches, chosen_path, near_duplicates, queries
 from barloom.llm.components import smallest_reachable
 from barloom.llm.near_duplicates import group_near_duplicates
 from tests.llm.corpus import by_id, edited, prose, table
@@ -81,6 +81,38 @@ def test_pairs_at_the_threshold_reach_the_recall_on_the_deepest_paths(spark, mon
     assert pairs - met.count() <= allowed + 3 * allowed**0.5
 
 
+@pytest.mark.parametrize("words", [100, 700])
+def test_pages_of_one_template_meet_in_linear_work(spark, words, monkeypatch):
+    rng, shuffled = random.Random(22), []
+
+    def invented(count):
+        return [f"w{rng.randrange(10**9)}" for _ in range(count)]
+
+    def counted(rows, *arguments):
+        shuffled[-1] += rows.count() * ("text" in rows.columns)
+        return batches.map_groups(rows, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", counted)
+    template = invented(words)
+    for count in (100, 400):
+        tails = [invented(words // 5) for _ in range(count)]
+        tails += [tail[: words // 12] + invented(words // 5 - words // 12) for tail in tails[:5]]
+        texts = {number: " ".join(template + tail) for number, tail in enumerate(tails)}
+        shuffled.append(0)
+        found = found_groups(group_near_duplicates(table(spark, texts.items()), 2, capacity=40_000))
+        assert found == plain_groups(texts, 2)
+        assert len({root for _, root in found.values()}) == count
+    assert shuffled[1] <= 5 * shuffled[0]
+
+
+def test_very_long_texts_are_compared_whole(spark):
+    rng = random.Random(23)
+    start, end = prose(rng, 100_000), prose(rng, 100_000)
+    texts = dict(enumerate([f"{start} {end}", f"{start} {edited(rng, end, 500)}", start]))
+    found = group_near_duplicates(table(spark, texts.items()))
+    assert found_groups(found) == plain_groups(texts, 5)
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = random.Random(16).sample(range(100), 100)
     links = [*pairwise(path), *((500, leaf) for leaf in range(200, 300)), (7, 7), (900, 900)]
