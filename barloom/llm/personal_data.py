@@ -2,39 +2,10 @@
 
 import ipaddress
 import re
-from collections.abc import Iterator, Sequence
-from itertools import takewhile
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
-# Common given names by script and gender. A surrogate is drawn from its original's own list.
-GIVEN_NAMES = {
-    ("latin", "female"): (
-        "Alice Amelia Anna Barbara Camille Carmen Chloe Claire Claudia Elizabeth Emily Emma Hannah"
-        " Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucia Margaret Maria Marie Mary"
-        " Monika Olivia Patricia Sarah Sofia Sophie Susan Ursula"
-    ).split(),
-    ("latin", "male"): (
-        "Andreas Andrew Antonio Bob Carlos Charles Daniel David Diego Edward George Hans Henry"
-        " Jacques James Javier John Joseph Juan Klaus Louis Lukas Manuel Matthew Michael Pablo Paul"
-        " Peter Pierre Richard Robert Stefan Thomas William Wolfgang"
-    ).split(),
-    ("cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
-    ("cyrillic", "male"): (
-        "Александр Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей"
-    ).split(),
-    ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
-    ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος".split(),
-}
-NAME_LISTS = {name: names for names in GIVEN_NAMES.values() for name in names}
-
-# Forms of address, after which a capitalised word is a name.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
-
-# Phrases with which people give their name, in any case.
-INTRODUCTIONS = (
-    *("my name is", "full name:", "surname:", "mein Name ist", "ich heiße", "je m'appelle"),
-    *("me llamo", "mi nombre es", "меня зовут", "με λένε"),
-)
+from barloom.llm.names import NAME_HINT, Person, name_spans, people
 
 # In the syntax that RE2 and ``re`` share. Where matches overlap, the earlier kind wins.
 PATTERNS = {
@@ -49,18 +20,9 @@ PATTERNS = {
     ),
     "card": r"\b(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})\b",
 }
-_TITLE, _GIVEN = rf"(?:{'|'.join(TITLES)})\.? ", f"(?:{'|'.join(NAME_LISTS)})"
-_WORD = re.compile(r"[^\W\d_]+")
-_BEFORE_SURNAME = rf"\b(?:(?:{_TITLE})+(?:{_GIVEN} )*|(?:{_GIVEN} )+)"
-_SURNAME = r"[^\W\d_]{1,64}"
-_NAME_WORD = f"{_SURNAME}(?:-{_SURNAME})?"
-_FULL_NAME = re.compile(f"{_BEFORE_SURNAME}{_NAME_WORD}")
-_INTRODUCTION = f"(?i:{'|'.join(INTRODUCTIONS)}) "
-_ANNOUNCED = re.compile(rf"\b(?:{_INTRODUCTION}|{_TITLE})(?=({_NAME_WORD}(?: {_NAME_WORD})?))")
-_TWO_WORDS = re.compile(rf"\b(?![a-z])({_SURNAME}) (?=(?![a-z])({_SURNAME})\b)")
 
 # Every text that holds personal data matches this, so RE2 can pass over all others at once.
-HINT = f"[0-9@]|[A-Fa-f]::?[A-Fa-f]|{_TITLE}|{_GIVEN}|{_INTRODUCTION}"
+HINT = f"[0-9@]|[A-Fa-f]::?[A-Fa-f]|{NAME_HINT}"
 
 
 class Mention(NamedTuple):
@@ -82,11 +44,20 @@ def iban_residue(iban: str) -> int:
     return int("".join(str(int(char, 36)) for char in iban[4:] + iban[:4])) % 97
 
 
-def mentions(text: str) -> list[Mention]:
-    """All personal data in a text, in order and without overlaps."""
-    taken, found, structured = bytearray(len(text)), [], list(_structured(text))
-    addresses = [text[start:end] for start, end, kind in structured if kind == "email"]
-    for mention in (*structured, *_names(text, addresses)):
+def people_in(text: str) -> list[Person]:
+    """The people whom a text names, also where only their e-mail address gives them away."""
+    return people(text, re.findall(PATTERNS["email"], text) if "@" in text else [])
+
+
+def mentions(text: str, known_names: Collection[str] = ()) -> list[Mention]:
+    """All personal data in a text, in order and without overlaps.
+
+    ``known_names`` are full names that count although this text says nothing about them.
+    """
+    taken, found = bytearray(len(text)), []
+    named = [*people_in(text), *(Person(tuple(name.split())) for name in known_names)]
+    names = (Mention(*span, "name") for span in name_spans(text, named))
+    for mention in (*_structured(text), *names):
         if not any(taken[mention.start : mention.end]):
             taken[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
             found.append(mention)
@@ -117,34 +88,3 @@ def _plausible(kind: str, value: str) -> bool:
         except ValueError:
             return False
     return True
-
-
-def _is_capitalised(word: str) -> bool:
-    return word[0].isupper() and len(word) > 1
-
-
-def _address_holders(text: str, addresses: Sequence[str]) -> Iterator[str]:
-    """The words of names that one of the text's e-mail addresses spells out or abbreviates."""
-    mailboxes = {"".join(_WORD.findall(one.partition("@")[0])).lower() for one in addresses}
-    for given, family in _TWO_WORDS.findall(text) if mailboxes else ():
-        spellings = (given + family, family + given, given[0] + family)
-        is_name = given != family and _is_capitalised(given) and _is_capitalised(family)
-        if is_name and not mailboxes.isdisjoint(map(str.lower, spellings)):
-            yield from (given, family)
-
-
-def _names(text: str, addresses: Sequence[str]) -> Iterator[Mention]:
-    """Each word of a name, wherever it occurs: "Smith" alone refers back to "John Smith".
-
-    A name is known by a listed given name, a title, an introduction or its owner's address.
-    """
-    known = set(_address_holders(text, addresses))
-    for match in _FULL_NAME.finditer(text):
-        if len(named := set(filter(_is_capitalised, _WORD.findall(match[0])))) > 1:
-            known |= named
-    for announced in _ANNOUNCED.findall(text):
-        known.update(takewhile(_is_capitalised, _WORD.findall(announced)))
-    known -= set(TITLES)
-    for match in _WORD.finditer(text) if known else ():
-        if match[0] in known or (match[0].isupper() and match[0].title() in known):
-            yield Mention(*match.span(), "name")

@@ -1,27 +1,54 @@
 """Replace personal data with keyed look-alikes, so that texts stay natural and consistent.
 
-Every value is read as a number within the set of all values of its format, and moved along a
-secret cycle through that set. So one key gives one value the same surrogate in every document and
-run, different values never share one, and no table of originals is built or shuffled.
+A value is read as a number within the set of all values of its format, and moved along a secret
+cycle through that set. So one key gives one value the same surrogate in every document and run, and
+different values never share one. Given names take more than their format: what all texts say about
+them is gathered first, and their surrogates are checked against each other across the corpus.
 """
 
 import hashlib
 import math
 import re
 import string
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import batched, count, takewhile
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.llm.batches import annotate
-from barloom.llm.personal_data import HINT, NAME_LISTS, iban_residue, luhn_residue, mentions
+from barloom.llm.names import (
+    GENDERS,
+    GIVEN_NAMES,
+    HAN_SURNAMES,
+    NAME_HINT,
+    WORD,
+    capitalised_pairs,
+    script_of,
+)
+from barloom.llm.personal_data import (
+    HINT,
+    PATTERNS,
+    iban_residue,
+    luhn_residue,
+    mentions,
+    people_in,
+)
+from barloom.operators.columns import aggregate, with_columns
+from barloom.session import broadcast_if_small, save_state
 
 FEISTEL_ROUNDS = 8
-REDRAWS = 64
+
+# The consonants and vowels of the syllables that set a surrogate given name apart from real ones.
+SYLLABLES = {
+    "latin": ("bdfgjklmnprstvz", "aeiou"),
+    "cyrillic": ("бвгдзклмнпрст", "аеиоу"),
+    "greek": ("βγδζθκλμνπρτφ", "αειο"),
+}
 
 # Vowels and consonants of the Latin, Cyrillic and Greek scripts, and digits. A character is
 # replaced within its class, which keeps a word's script and leaves it pronounceable.
@@ -35,6 +62,7 @@ CHARACTER_CLASSES = (
     "αεηιουω",
     "άέήίόύώ",
     "βγδζθκλμνξπρτφχψ",
+    HAN_SURNAMES,
     string.digits,
 )
 CLASS_OF = {char: members for members in CHARACTER_CLASSES for char in members}
@@ -48,6 +76,8 @@ OCTETS = {
 }
 
 ENTITIES = "array<struct<kind string, start bigint, end bigint, surrogate string>>"
+TEXT_KEY = "xxhash64(string(text))"
+VOTES = {"female": 1, None: 0, "male": -1}
 
 
 def replace_personal_data(
@@ -61,38 +91,96 @@ def replace_personal_data(
     address, get one surrogate. Adds ``entities``, with positions in code points of the original
     text, and ``n_collisions``.
 
-    A collision is a surrogate that equals a real value of the same text. That value is redrawn,
-    for this text only, until it differs from all real values and other surrogates there. If a
-    small set such as a list of names has nothing left, the first draw stays, and is still distinct.
+    A full name that any text shows to be a person's is replaced in all. A given name whose gender
+    is listed, or follows from titles and pronouns in the corpus, becomes a listed name of that
+    gender behind invented syllables. One that would equal a real name or another's surrogate gets
+    a further syllable, in every text alike, so these never run out.
+
+    Any other surrogate that equals a real value of the same text is redrawn, for this text only,
+    until it differs from all real values and other surrogates there; ``n_collisions`` counts them.
 
-    A NULL text stays NULL, and a text without personal data is unchanged. Rows are rewritten
-    alone, so repeated rows agree. Whoever has ``key`` can undo the replacement.
+    Texts of any length are rewritten whole. A NULL text stays NULL, a text without personal data is
+    unchanged, and repeated rows agree. Whoever has ``key`` can undo the replacement.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
     generator = Surrogates(hashlib.blake2b(key).digest())
 
-    def rewrite(texts: pa.Array, missing: pa.Array) -> dict:
+    def rewrite(texts: pa.Array, missing: pa.Array, learned: pa.Array) -> dict:
         rewritten = [None if null else t for t, null in zip(texts.to_pylist(), missing.to_pylist())]
         entities, collisions = [[]] * len(texts), [0] * len(texts)
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, HINT)).to_pylist():
-            rewritten[row], entities[row], collisions[row] = generator.rewrite(rewritten[row])
+            own = replace(generator, names=dict(learned[row].as_py() or ()))
+            rewritten[row], entities[row], collisions[row] = own.rewrite(rewritten[row])
         return {"text": rewritten, "entities": entities, "n_collisions": collisions}
 
-    marked = docs.withColumn("entities", docs["text"].isNull())
+    # The join borrows the names of two columns that are replaced anyway, so it cannot clash.
+    learned = broadcast_if_small(_names_by_text(docs, generator).toDF("entities", "n_collisions"))
+    keyed = docs.drop("n_collisions").withColumn("entities", F.expr(TEXT_KEY))
+    marked = keyed.join(learned, "entities", "left").withColumn("entities", F.isnull("text"))
     fields = f"text string, entities {ENTITIES}, n_collisions bigint"
-    return annotate(marked, fields, rewrite, keep, using=["entities"])
+    return annotate(marked, fields, rewrite, keep, using=["entities", "n_collisions"])
+
+
+def _names_by_text(docs: DataFrame, generator: "Surrogates") -> DataFrame:
+    """Per distinct text, what the corpus knows of its full names and given names."""
+
+    def sightings(texts: pa.Array) -> dict:
+        hinted = pc.match_substring_regex(texts, f"@|{NAME_HINT}").to_pylist()
+        return {"seen": [_sightings(t.as_py()) if hint else [] for t, hint in zip(texts, hinted)]}
+
+    def drawn(names: pa.Array, genders: pa.Array, steps: pa.Array) -> dict:
+        columns = (column.to_pylist() for column in (names, genders, steps))
+        return {"surrogate": list(map(generator.given_name, *columns))}
+
+    texts = docs.selectExpr(f"{TEXT_KEY} AS key", "text")
+    fields = "seen array<struct<name string, is_sure boolean, vote int>>"
+    seen = save_state(annotate(texts, fields, sightings, ["key"]).selectExpr("key", "inline(seen)"))
+    gender = "CASE signum(sum(vote)) WHEN 1 THEN 'female' WHEN -1 THEN 'male' END"
+    names = aggregate(seen.where("is_sure"), ["name"], {"gender": gender, "step": "1"})
+    while True:
+        named, using = names.withColumn("text", F.col("name")), ["gender", "step"]
+        names = save_state(annotate(named, "surrogate string", drawn, names.columns, using))
+        claims = names.select("surrogate", "name").union(names.selectExpr("name", "''")).dropna()
+        owners = aggregate(claims, ["surrogate"], {"owner": "min(name)"})
+        checked = names.join(owners, "surrogate", "left")
+        if checked.where("name != owner").isEmpty():
+            break
+        redrawn = with_columns(checked, {"step": "IF(name != owner, step + 1, step)"})
+        names = redrawn.select("name", "gender", "step")
+    entries = {"names": "map_from_entries(collect_set(struct(name, struct(gender, step))))"}
+    return aggregate(seen.join(names, "name"), ["key"], entries)
+
+
+def _sightings(text: str) -> list[tuple[str, bool, int]]:
+    """Possible full names, and single ones in lower case: if each is sure, and its gender."""
+    mailboxes = (one.partition("@")[0] for one in re.findall(PATTERNS["email"], text))
+    in_addresses = WORD.findall(" ".join(mailboxes).lower()) if "@" in text else []
+    seen = {(name, name in GENDERS, VOTES[GENDERS.get(name)]) for name in in_addresses}
+    for pair in capitalised_pairs(text):
+        seen.update((name, False, 0) for name in (" ".join(pair), *map(str.lower, pair)))
+    for person in people_in(text):
+        seen.add((" ".join(person.words[:2]), True, 0))
+        for place, name in enumerate(map(str.lower, person.words)):
+            implied = person.gender if place == 0 < len(person.words) - 1 else None
+            seen.add((name, True, VOTES[GENDERS.get(name, implied)]))
+    return list(seen)
 
 
 @dataclass(frozen=True)
 class Surrogates:
-    """Draws surrogates under one key. Draw number ``step`` lies that far along the cycle."""
+    """Draws surrogates under one key. Draw number ``step`` lies that far along the cycle.
+
+    ``names`` holds what other texts have shown: full names, and in lower case single ones, each
+    with its ``gender`` and the ``step`` of its surrogate.
+    """
 
     key: bytes
+    names: Mapping[str, dict] = field(default_factory=dict)
 
     def rewrite(self, text: str) -> tuple[str, list[tuple], int]:
         """The text with surrogates, its entities, and how many values had to be redrawn."""
-        found = mentions(text)
+        found = mentions(text, [name for name in self.names if " " in name])
         values = {(kind, text[start:end]) for start, end, kind in found}
         steps = self._free_steps({_identity(*value): value for value in sorted(values)})
         drawn = {value: self.draw(*value, steps[_identity(*value)]) for value in values}
@@ -104,7 +192,10 @@ class Surrogates:
         return "".join(pieces) + text[position:], entities, sum(s > 1 for s in steps.values())
 
     def _free_steps(self, real: dict[tuple, tuple[str, str]]) -> dict[tuple, int]:
-        """For each real value, the first draw that is neither real nor another's surrogate."""
+        """For each real value, the first draw that is neither real nor another's surrogate.
+
+        Only a text that holds every value of a format leaves none; the first draws then stay.
+        """
 
         def drawn(identity: tuple, step: int) -> tuple:
             return _identity(identity[0], self.draw(*real[identity], step))
@@ -112,8 +203,8 @@ class Surrogates:
         first = {identity: drawn(identity, 1) for identity in real}
         steps, taken = dict.fromkeys(real, 1), real.keys() | first.values()
         for identity in sorted(one for one in real if first[one] in real):
-            free = (step for step in range(2, REDRAWS) if drawn(identity, step) not in taken)
-            steps[identity] = next(free, 1)
+            cycle = takewhile(identity.__ne__, map(partial(drawn, identity), count(2)))
+            steps[identity] = next((n for n, one in enumerate(cycle, 2) if one not in taken), 1)
             taken.add(drawn(identity, steps[identity]))
         return steps
 
@@ -145,16 +236,25 @@ class Surrogates:
     def _words(self, value: str, step: int) -> str:
         return re.sub(r"[^\W\d_]+|[0-9]+", lambda run: self._word(run[0], step), value)
 
+    def given_name(self, name: str, gender: str | None, step: int) -> str | None:
+        """A given name's lower-case surrogate; None without a list for its gender and script."""
+        if not (listed := GIVEN_NAMES.get((script := script_of(name), gender))):
+            return None
+        choices = [*SYLLABLES[script] * (step + 1), listed]
+        noise = hashlib.shake_256(self.key + f"given:{step}:{name}".encode())
+        picks = map(int.from_bytes, batched(noise.digest(4 * len(choices)), 4))
+        return "".join(own[pick % len(own)] for own, pick in zip(choices, picks)).lower()
+
     def _word(self, word: str, step: int) -> str:
-        """A listed name moves within its list; any other word among those of its own shape."""
-        if names := NAME_LISTS.get(word.title()):
-            [moved] = self._moved("given", [word.title()], [names], step)
-            return moved.upper() if word.isupper() else moved.lower() if word.islower() else moved
+        """A given name keeps its gender; any other word moves among those of its own shape."""
+        known = self.names.get(name := word.lower(), {"gender": GENDERS.get(name), "step": 1})
+        if moved := self.given_name(name, known["gender"], known["step"] + step - 1):
+            return moved.upper() if word.isupper() else moved if word.islower() else moved.title()
         moved = _symbols(word)
         ending = _ending(moved)
         while step:
             moved = self._characters("word", moved.removesuffix(ending), 1) + ending
-            step -= moved.title() not in NAME_LISTS and _ending(moved) == ending
+            step -= moved not in GENDERS and _ending(moved) == ending
         return _written_like(word, moved)
 
     def _characters(self, kind: str, symbols: str, step: int) -> str:
@@ -206,7 +306,8 @@ def _class_of(char: str) -> Sequence[str]:
     if char in CLASS_OF or char.lower() != char.upper():
         return CLASS_OF.get(char, char)
     block = map(chr, range(ord(char) & ~127, (ord(char) | 127) + 1))
-    return [other for other in block if other.isalnum() and other.lower() == other.upper()]
+    caseless = (other for other in block if other.isalnum() and other.lower() == other.upper())
+    return [other for other in caseless if other not in CLASS_OF]
 
 
 def _ending(word: str) -> str:

@@ -10,8 +10,9 @@ from hypothesis import settings
 from hypothesis import strategies as st
 
 from barloom.llm import batches, queries
-from barloom.llm.personal_data import GIVEN_NAMES, iban_residue, luhn_residue, mentions
-from barloom.llm.surrogates import Surrogates, replace_personal_data
+from barloom.llm.names import GIVEN_NAMES, HAN_SURNAMES
+from barloom.llm.personal_data import iban_residue, luhn_residue, mentions
+from barloom.llm.surrogates import SYLLABLES, Surrogates, replace_personal_data
 from tests.llm.corpus import by_id, table
 
 GENERATOR = Surrogates(b"made up")
@@ -32,6 +33,10 @@ def surrogates(text: str) -> list[str]:
     return [entity[-1] for entity in GENERATOR.rewrite(text)[1]]
 
 
+def is_named_like(surrogate: str, gender: str, script: str = "latin") -> bool:
+    return surrogate.endswith(tuple(map(str.lower, GIVEN_NAMES[script, gender])))
+
+
 def test_surrogates_keep_type_and_format():
     rewritten, entities, _ = GENERATOR.rewrite("é " + ", or ".join(VALUES) + ".")
     new = dict(zip(VALUES, (entity[-1] for entity in entities)))
@@ -47,7 +52,7 @@ def test_names_keep_gender_and_script():
     families = {"latin": "Müller", "cyrillic": "Петрова", "greek": "Παππάς"}
     for (script, gender), names in GIVEN_NAMES.items():
         given, family = surrogates(f"with {names[0]} {families[script]} today")
-        assert given in GIVEN_NAMES[script, gender][1:] and family != families[script]
+        assert is_named_like(given, gender, script) and family != families[script]
         assert all(unicodedata.name(char).startswith(script.upper()) for char in family)
         assert family.istitle() and (script != "cyrillic" or family.endswith("ова"))
 
@@ -69,6 +74,11 @@ def test_mentions_of_one_value_share_their_surrogate():
         ("Ask Prof. Dr. Xanthe Okoro-Lind about it.", "Xanthe Okoro Lind"),
         ("Ask Xanthe Okoro <xanthe.okoro7@post.example> in New York", "Xanthe Okoro"),
         ("xokoro@post.example belongs to Xanthe Okoro", "Xanthe Okoro"),
+        ("Yesterday Xanthe Okoro met Tiberius Quill in Cape Town", "Xanthe Okoro Tiberius Quill"),
+        ("Dear Xanthe Okoro, ask for Yevgenia Nguyen", "Xanthe Okoro Yevgenia Nguyen"),
+        ("The Mayor said that The Smith Company wrote", ""),
+        ("My name is 王伟.", "王伟"),
+        ("我叫李小龙，大家都认识李小龙。请问张伟先生在吗", "李小龙 李小龙 张伟"),
         ("Xanthe Okoro, info@post.example", ""),
         ("my name is not Important", ""),
         ("Anna Anna Anna", ""),
@@ -100,7 +110,8 @@ def test_a_surrogate_that_is_real_in_the_same_text_is_redrawn():
     rewritten, _, collisions = GENERATOR.rewrite(" ".join(real))
     assert collisions == 3 and len(set(rewritten.split()) - set(real)) == 4
     everyone = GIVEN_NAMES["greek", "male"]
-    assert sorted(surrogates(", ".join(f"Dr. {name}" for name in everyone))) == sorted(everyone)
+    drawn = set(surrogates(", ".join(f"Dr. {name}" for name in everyone)))
+    assert len(drawn - set(everyone)) == len(everyone)
 
 
 @settings(deadline=None)
@@ -120,6 +131,38 @@ def test_the_key_alone_decides_across_documents(spark, monkeypatch):
     assert (one[1].text, one[2].text, one[2].entities) == ("plain é 12 words", None, [])
 
 
+def test_a_caseless_name_stays_in_its_script_with_a_real_surname():
+    [name] = surrogates("My name is 王伟")
+    assert name[0] in HAN_SURNAMES.replace("王", "") and "CJK" in unicodedata.name(name[1])
+
+
+def test_one_person_has_one_surrogate_of_their_gender_in_all_documents(spark):
+    everyone = ", ".join(f"{name} Holt" for name in GIVEN_NAMES["latin", "male"])
+    texts = [
+        "Ms. Xanthe Okoro is here.",
+        "Xanthe Okoro",
+        "xanthe.okoro@post.example",
+        "Tiberius Quill said that he would come.",
+        "John Holt",
+        f"John Holt, {everyone}",
+    ]
+    rows = by_id(replace_personal_data(table(spark, texts), b"made up"))
+    drawn = [[entity.surrogate for entity in rows[number].entities] for number in range(6)]
+    assert drawn[0] == drawn[1] and drawn[2][0].startswith(".".join(drawn[0]).lower())
+    assert is_named_like(drawn[0][0], "female") and is_named_like(drawn[3][0], "male")
+    assert drawn[4] == drawn[5][:2]
+
+
+def test_given_names_stay_distinct_across_the_corpus_when_draws_collide(spark, monkeypatch):
+    monkeypatch.setitem(SYLLABLES, "greek", ("κ", "α"))
+    everyone = GIVEN_NAMES["greek", "male"]
+    assert len({GENERATOR.draw("name", name) for name in everyone}) < len(everyone)
+    docs = table(spark, [f"Dr. {name}" for name in everyone] * 2)
+    rows = by_id(replace_personal_data(docs, b"made up"))
+    assert len({row.text for row in rows.values()}) == len(everyone)
+    assert all(rows[n].text == rows[n + len(everyone)].text for n in range(len(everyone)))
+
+
 def test_report_on_supplied_documents(given, supplied_texts):
     planted = re.compile(r"\S+@\S+\.com|\+1 \(\d+\) [\d-]+|\b\d{16}\b|(?:\d+\.){3}\d+", re.I)
     rows = by_id(queries.personal_data_surrogates(given.spark, given.folder))
