@@ -29,7 +29,13 @@ STEM_LENGTHS = range(3, 9)
 ECHO_MARKS = ["~0", "~1", "~2", "~3"]
 
 MAX_DOMAINS = 64
-THINNING_ROUNDS = 3
+
+# Near copies share runs of so many terms. Shorter ones, such as "of the ,", stand in any text.
+SHINGLE_TERMS = 6
+
+# A list is made in so many sections, each from the texts that the earlier ones leave undecided.
+# It ends early if all but a negligible share of those are of one domain.
+SECTIONS, NEGLIGIBLE_SHARE = 2, 0.02
 
 # A stem gives a rule only if it is this many times as common in one domain as in the others.
 MIN_RATIO = 10
@@ -63,15 +69,18 @@ class DomainClassifier:
         return F.get(table, _first_rule(list(self.rules), _with_echo_mark(terms)))
 
 
-def fit_domain_classifier(labelled: DataFrame, max_rules: int = 256) -> DomainClassifier:
+def fit_domain_classifier(
+    labelled: DataFrame, max_rules: int = 256, thinning_rounds: int = 3
+) -> DomainClassifier:
     """Fit on rows ``(text, domain)``, where a domain may be a source, a topic or a grade.
 
-    A rule's probabilities are the domains' shares among the labelled texts that it decides. Rows
-    with a NULL text or domain are ignored, and repeated rows and near copies count about once.
-    Without any rows, the classifier has no domains.
+    Each section of the list holds the ``max_rules`` best attested stems at most. A rule's
+    probabilities are the domains' shares among the labelled texts that it decides. Rows with a NULL
+    text or domain are ignored. Repeated rows and near copies count about once, unless there are no
+    ``thinning_rounds``. Without any rows, the classifier has no domains.
     """
     rows = labelled.select(F.col("text").cast("string"), F.col("domain").cast("string")).dropna()
-    sample = materialize(_without_near_copies(rows))
+    sample = materialize(_without_near_copies(rows, thinning_rounds))
     sizes = dict(sample.groupBy("domain").count().orderBy("domain").take(MAX_DOMAINS + 1))
     if len(sizes) > MAX_DOMAINS:
         raise ValueError(f"a classifier holds at most {MAX_DOMAINS} domains")
@@ -80,10 +89,15 @@ def fit_domain_classifier(labelled: DataFrame, max_rules: int = 256) -> DomainCl
 
     totals = list(sizes.values())
     having = F.array(*(F.count_if(F.col("domain") == domain) for domain in sizes)).alias("having")
-    present = sample.select("domain", F.explode(_stems(F.col("terms"))).alias("stem"))
-    holding = _telling_stems(present.groupBy("stem").agg(having), totals, max_rules)
-    ruled = sample.withColumn("rule", _first_rule(list(holding), F.col("terms")))
-    decided = dict(ruled.groupBy("rule").agg(having).collect())
+    holding, undecided, left = {}, sample, totals
+    for _ in range(SECTIONS):
+        present = undecided.select("domain", F.explode(_stems(F.col("terms"))).alias("stem"))
+        holding |= _telling_stems(present.groupBy("stem").agg(having), left, max_rules)
+        ruled = sample.withColumn("rule", _first_rule(list(holding), F.col("terms")))
+        decided = dict(ruled.groupBy("rule").agg(having).collect())
+        undecided, left = ruled.where("rule = 0"), decided.get(0, [0])
+        if sum(left) - max(left) <= sum(left) * NEGLIGIBLE_SHARE:
+            break
     default, *shares = (
         _shares(decided.get(rule, [0] * len(totals)), overall)
         for rule, overall in enumerate([totals, *holding.values()])
@@ -134,7 +148,7 @@ def _telling_stems(counts: DataFrame, totals: list[int], limit: int) -> dict[str
 
     def against_others(hits: Column, texts: Column) -> Column:
         elsewhere = sum(F.col("having")[place] for place in range(len(totals))) - hits
-        return hits / texts * (sum(totals) - texts) / (elsewhere + 1)
+        return F.try_divide(hits, texts) * (sum(totals) - texts) / (elsewhere + 1)
 
     def extends(stem: str, start: str) -> bool:
         return stem.rstrip(" ")[:-1].startswith(start)
@@ -161,18 +175,19 @@ def _shares(decided: Sequence[int], overall: Sequence[int]) -> tuple[float, ...]
     return tuple(count / sum(counts) for count in counts)
 
 
-def _without_near_copies(rows: DataFrame) -> DataFrame:
+def _without_near_copies(rows: DataFrame, rounds: int) -> DataFrame:
     """Each ``domain`` with the distinct ``terms`` of its texts, thinned by MinHash.
 
     The words of one much-copied text would otherwise all pass for signs of its domain. Each round
-    keeps one of the texts that share their least hash of three terms in a row.
+    keeps one of the texts that share their least hash of ``SHINGLE_TERMS`` terms in a row.
     """
     split = rows.select("domain", terms_of(F.col("text")).alias("terms"))
-    triples = "transform(terms, (term, i) -> xxhash64(term, get(terms, i + 1), get(terms, i + 2)))"
+    starts = f"sequence(1, greatest(size(terms) - {SHINGLE_TERMS - 1}, 1))"
+    shingles = f"transform({starts}, start -> xxhash64(slice(terms, start, {SHINGLE_TERMS})))"
     distinct = F.array_distinct(_with_echo_mark(F.col("terms")))
-    hashed = split.withColumns({"terms": distinct, "triples": F.expr(triples)})
-    turns = range(THINNING_ROUNDS)
-    least = (f"array_min(transform(triples, one -> xxhash64(one, {turn})))" for turn in turns)
+    hashed = split.withColumns({"terms": distinct, "shingles": F.expr(shingles)})
+    turns = range(rounds)
+    least = (f"array_min(transform(shingles, one -> xxhash64(one, {turn})))" for turn in turns)
     kept = hashed.selectExpr("domain", f"struct(array({', '.join(least)}) AS keys, terms) AS row")
     for turn in turns:
         kept = kept.groupBy("domain", F.col("row.keys")[turn]).agg(F.min("row").alias("row"))
