@@ -25,7 +25,10 @@ SMOOTHING = 0.1
 SEGMENT_BYTES = 32
 EM_STEPS, EM_TOLERANCE = 200, 1e-4
 
-PREDICTIONS = "lang_pred string, score double, languages array<struct<lang string, share double>>"
+PREDICTIONS = (
+    "lang_pred string, score double, languages array<struct<lang string, share double>>,"
+    " converged boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,8 @@ def identify_languages(
 
     - ``languages``: the chosen set with its shares, largest first;
     - ``lang_pred``: the learned language with the largest share, the first by name on ties;
-    - ``score``: that share, times the probability that its segments are in no other language.
+    - ``score``: that share, times the probability that its segments are in no other language;
+    - ``converged``: false if any of the text's fits was still moving after ``EM_STEPS``.
 
     A NULL text or one without a letter gets ``und``, a score of 0 and no languages; so does every
     text if the model has learned none. Rows are judged alone, so repeated rows agree.
@@ -81,18 +85,19 @@ def identify_languages(
 
     def predict(texts: pa.Array) -> dict:
         best, score = np.full(len(texts), -1), np.zeros(len(texts))
-        shares = np.zeros((len(texts), len(names)))
+        shares, converged = np.zeros((len(texts), len(names))), np.ones(len(texts), bool)
         rows = np.flatnonzero(_has_letter(texts))
         if len(rows) and len(names) > 1:
             segments = _segments(texts.take(rows), shared.value)
-            shares[rows] = segments.select(penalty)
+            shares[rows], converged[rows] = segments.select(penalty)
             best[rows], score[rows] = segments.main_language(shares[rows])
         order = np.argsort(-shares, axis=1, kind="stable")
         ranked = np.take_along_axis(shares, order, axis=1)
         used = ranked > 0
         entries = pa.StructArray.from_arrays([names[order[used]], ranked[used]], ["lang", "share"])
         languages = list_column(entries, used.sum(axis=1))
-        return {"lang_pred": names[best], "score": score, "languages": languages}
+        found = {"lang_pred": names[best], "score": score, "languages": languages}
+        return found | {"converged": converged}
 
     return annotate(docs, PREDICTIONS, predict, keep)
 
@@ -170,8 +175,8 @@ class Segments:
         """Sum values over the segments of each text."""
         return np.add.reduceat(values, offsets_of(self.counts)[:-1])
 
-    def fit(self, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's most likely shares of its allowed languages, and that log-likelihood.
+    def fit(self, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The likeliest shares of allowed languages, their log-likelihoods, and unsettled texts.
 
         A text stops when its own shares do, so its result does not depend on its neighbours.
         """
@@ -190,23 +195,26 @@ class Segments:
             moving = moving[changed]
             if not len(moving):
                 break
-        return shares, self.per_text(peaks + np.log((likelihoods * shares[text_no]).sum(axis=1)))
-
-    def select(self, penalty: float) -> np.ndarray:
-        """Each text's shares under the set of languages that penalised likelihood chooses."""
-        alone = self.per_text(self.logs)
-        everything, _ = self.fit(np.ones(alone.shape, bool))
+        reached = self.per_text(peaks + np.log((likelihoods * shares[text_no]).sum(axis=1)))
+        return shares, reached, moving
+
+    def select(self, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's shares in the set that penalised likelihood picks, and if they settled."""
+        alone, converged = self.per_text(self.logs), np.ones(len(self.counts), bool)
+        everything, _, unsettled = self.fit(np.ones(alone.shape, bool))
+        converged[unsettled] = False
         places = np.argsort(np.argsort(-everything, axis=1, kind="stable"), axis=1)
         shares, reached = (places == 0).astype(float), alone[places == 0]
         growing = np.arange(len(shares))
         for size in range(2, shares.shape[1] + 1):
-            trial, likelihood = self.of_texts(growing).fit(places[growing] < size)
+            trial, likelihood, unsettled = self.of_texts(growing).fit(places[growing] < size)
+            converged[growing[unsettled]] = False
             better = likelihood - reached[growing] > penalty * np.log1p(self.counts[growing])
             growing = growing[better]
             if not len(growing):
                 break
             shares[growing], reached[growing] = trial[better], likelihood[better]
-        return shares
+        return shares, converged
 
     def main_language(self, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's leading learned language, and its score."""

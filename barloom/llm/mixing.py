@@ -33,6 +33,12 @@ class Mixture:
     expected_tokens: dict[str, float]
     converged: bool
 
+    @property
+    def residual(self) -> float:
+        """The most that a domain misses its target, as a share of all tokens wanted."""
+        misses = (abs(aim - self.expected_tokens[name]) for name, aim in self.target_tokens.items())
+        return max(misses, default=0.0) / (sum(self.target_tokens.values()) or 1.0)
+
     def sample(self) -> DataFrame:
         """The mixed corpus: each document as often as it was drawn, numbered by ``copy``."""
         drawn = self.docs.where("copies > 0")
@@ -60,9 +66,10 @@ def mix_domains(
     - ``copies``: the rate rounded up or down by a hash of ``doc_id``, with the rate as its mean.
 
     Fitting ends when every total is within ``tolerance`` of all tokens. If targets are out of
-    reach, it ends at the best rates found, warns, and ``converged`` is false. A NULL or empty text
-    has no tokens and gets the rate of a text without telling terms. Every row is rated on its own;
-    repeated rows count again and, like all rows without an id, share one draw.
+    reach, it ends at the best rates found, warns, and ``converged`` is false. Texts of any length
+    are read whole. A NULL or empty one has no tokens and gets the rate of a text without telling
+    terms. Every row is rated on its own; repeated rows count again and, like all rows without an
+    id, share one draw.
     """
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("weights must not be negative")

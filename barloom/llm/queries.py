@@ -75,16 +75,23 @@ def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
         held_out.alias("held_out"),
         *("lang_pred", "score"),
         F.array_join(shares, ",").alias("mixture"),
+        "converged",
     )
 
 
 def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how likely it is clean, noisy or toxic, and how often the mixture draws it."""
+    """Per document, how likely it is clean, noisy or toxic, and how often the mixture draws it.
+
+    Every row also tells whether the fit ``converged``, and its ``residual``: the most that a
+    domain's expected tokens miss their target, as a share of all tokens.
+    """
     classifier = fit_grade_classifier(spark, data_dir)
     docs = read_corpus(spark, data_dir)
     mixture = mix_domains(docs, classifier, GRADE_WEIGHTS, keep=["doc_id", "source"])
     shares = (F.col("posterior")[n].alias(f"p_{name}") for n, name in enumerate(classifier.domains))
-    return mixture.docs.select("doc_id", "source", "n_tokens", *shares, "rate", "copies")
+    rated = mixture.docs.select("doc_id", "source", "n_tokens", *shares, "rate", "copies")
+    fit = {"converged": F.lit(mixture.converged), "residual": F.lit(mixture.residual)}
+    return rated.withColumns(fit)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,8 +60,9 @@ def remove_repeated_substrings(
     - ``kept_bytes``: what is left, and ``n_bytes``: the length before;
     - ``text``, replaced by what is left, without the characters that a cut has split.
 
-    A NULL text counts as empty. A row without an id is compared with nothing, and of rows that
-    repeat an id only the one whose text sorts last is used and returned.
+    Texts of any length are compared whole, and a NULL one counts as empty. A row without an id is
+    compared with nothing, and of rows that repeat an id only the one whose text sorts last is used
+    and returned.
     """
     if not 1 <= length <= MAX_LENGTH:
         raise ValueError(f"length must be from 1 to {MAX_LENGTH}")

@@ -1,10 +1,11 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
 
-from barloom.llm import queries
-from barloom.llm.languages import fit_language_model, identify_languages, keep_identified
+from barloom.llm import languages, queries
+from barloom.llm.languages import Segments, fit_language_model, identify_languages, keep_identified
 from barloom.llm.tables import read_corpus
 from tests.llm.corpus import by_id, prose, table
 
@@ -54,6 +55,23 @@ def test_a_text_is_judged_the_same_beside_any_others(spark, model):
     assert forward == backward
 
 
+def test_the_shares_are_the_likeliest_on_a_fine_grid():
+    logs = np.random.default_rng(24).normal(size=(40, 3)) * 2
+    steps = np.linspace(0, 1, 201)
+    grid = np.array([(a, b, 1 - a - b) for a in steps for b in steps if a + b <= 1])
+    likelihoods = np.log(np.exp(logs) @ grid.T).sum(axis=0)
+    shares, reached, unsettled = Segments(logs, np.array([40])).fit(np.ones((1, 3), bool))
+    assert shares[0] == pytest.approx(grid[likelihoods.argmax()], abs=0.01)
+    assert reached[0] >= likelihoods.max() - 1e-4 and not len(unsettled)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, model, monkeypatch):
+    docs = table(spark, [prose(random.Random(25), 99, TONGUES["ka"]), None])
+    assert [row.converged for row in identify_languages(docs, model).collect()] == [True, True]
+    monkeypatch.setattr(languages, "EM_STEPS", 1)
+    assert [row.converged for row in identify_languages(docs, model).collect()] == [False, True]
+
+
 def test_a_model_without_examples_determines_nothing(spark):
     model = fit_language_model(table(spark, [], "text string, lang string"))
     assert identify_languages(table(spark, ["kalo"]), model).first().lang_pred == "und"

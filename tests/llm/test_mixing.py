@@ -120,6 +120,12 @@ def test_rates_equal_projected_gradient_descent_on_single_documents(soft_docs):
 def test_targets_out_of_reach_are_reported(spark, caplog):
     mixture = mix_domains(table(spark, ["w w", "w"]), SOFT, {"a": 1})
     assert not mixture.converged and "domains expect" in caplog.text
+    assert mixture.residual == pytest.approx(0.5)
+
+
+def test_a_very_long_text_is_read_to_its_end(spark):
+    row = mix_domains(table(spark, ["w " * 300_000 + "ay"]), SOFT, {}).docs.first()
+    assert (row.n_tokens, row.posterior[0]) == (300_001, round(SHARES["ay "], 4))
 
 
 def test_without_labels_every_rate_is_one(spark):

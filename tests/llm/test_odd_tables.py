@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barloom.llm.chat_layouts import canonical_turns
+from barloom.llm.chat_template import format_chats, gather_turns, read_chats
 from barloom.llm.credentials import scan_credentials
 from barloom.llm.decontamination import find_contamination
 from barloom.llm.domains import DomainClassifier
@@ -75,3 +76,13 @@ def test_odd_rows_and_columns_pass_through(spark, name):
         "near_duplicates": [(1, TEXT), *ROWS[4:]],
     }.get(name, ROWS)
     assert sorted(((row.doc_id, row.text) for row in rows), key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("rows", [[], ROWS], ids=["empty", "odd"])
+def test_odd_turns_are_gathered_formatted_and_read_back(spark, rows):
+    said = odd_table(spark, rows).selectExpr("*", "doc_id conv_id", "1 turn", "'user' role")
+    chats = gather_turns(said).withColumns(dict.fromkeys(["loss_spans", *PASSING], F.lit(0)))
+    read = read_chats(format_chats(chats)).collect()
+    found = [(row.conv_id, turn.text) for row in read for turn in row.turns]
+    assert sorted(found, key=str) == sorted(((key, text or "") for key, text in rows), key=str)
+    assert all(row[column] == 0 for row in read for column in PASSING)

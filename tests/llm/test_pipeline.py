@@ -49,3 +49,13 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, folder, tmp_pa
 def test_a_stage_takes_an_empty_table_with_further_columns(spark, folder, name, stage):
     docs = table(spark, [], SCHEMAS["documents"]).withColumn("kept", F.lit(name))
     assert stage(spark, docs, folder).collect() == []
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_keeps_a_very_long_text_beside_clashing_columns(spark, folder, name, stage):
+    text = prose(random.Random(27), 150_000)
+    clashing = "kept score matches removed_lines contaminated rate copy posterior".split()
+    docs = table(spark, [(1, text, "ka", None, None), (None,) * 5], SCHEMAS["documents"])
+    result = stage(spark, docs.withColumns(dict.fromkeys(clashing, F.lit(name))), folder)
+    assert result.columns[:5] == corpus_pipeline.COLUMNS
+    assert {row.text for row in result.where("doc_id = 1").collect()} == {text}

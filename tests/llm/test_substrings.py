@@ -79,3 +79,9 @@ def test_report_on_supplied_documents(given, supplied_texts):
         size = len((supplied_texts[doc_id] or "").encode())
         digest = hashlib.sha256(left).hexdigest()
         assert tuple(rows[doc_id]) == (doc_id, size, size - len(left), len(runs), digest)
+
+
+def test_a_repeat_at_the_end_of_a_very_long_text_is_cut(spark):
+    rng = random.Random(26)
+    first, second, repeated = prose(rng, 80_000), prose(rng, 80_000), prose(rng, 30)
+    assert_exact(spark, {1: f"{first} {repeated}", 2: f"{second} {repeated}"}, 50)
