@@ -1,8 +1,8 @@
 """From raw documents to a training mixture, in five stages.
 
 Each stage takes the session, all that its predecessor kept and the data folder. All but the last
-return the columns of ``documents``; other input columns are dropped. NULLs, repeated rows and
-empty tables are treated as each stage's operator states.
+return the columns of ``documents``; other input columns are dropped. Texts of any length are
+processed whole. NULLs, repeated rows and empty tables are treated as each stage's operator states.
 """
 
 from pyspark.sql import DataFrame, SparkSession
