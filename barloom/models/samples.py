@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from barloom.functions.numbers import total
 from barloom.operators.arrays import apply_to_groups, parameter_names
 from barloom.operators.columns import aggregate, with_columns
-from barloom.session import Scratch, block_rows, in_session, side_session
+from barloom.session import Scratch, block_rows, broadcast_if_small, in_session, side_session
 
 BLOCK, PART = ["sample", "block"], ["sample", "part", "length"]
 
@@ -73,9 +73,9 @@ class Samples:
         The blocks are cached, and all that passes over them store is removed at the end.
         """
         spark = rows.sparkSession
-        length = f"greatest(least({block_rows(spark)}, {BLOCK_CELLS} div size(x)), 1)"
-        block = f"row_no div {length} AS block"
-        rows = rows.selectExpr("sample", block, "row_no", "ts", "target", "x")
+        length = f"greatest(least({block_rows(spark)}, {BLOCK_CELLS} div size(x)), 1) AS length"
+        narrow = rows.selectExpr("sample", "row_no", "ts", "target", "x", length)
+        rows = with_columns(narrow, {"block": "row_no div length"})
         with Scratch() as scratch:
             moments = scratch.keep(_class_moments(rows))
             n_blocks, most_blocks, cells = moments.selectExpr(
@@ -87,11 +87,11 @@ class Samples:
             tasks = {"spark.sql.shuffle.partitions": str(max(slots, math.ceil(cells / TASK_CELLS)))}
             passes = side_session(spark, PASS_SETTINGS | tasks)
             moments = in_session(moments, passes)
-            blocks = scratch.cache(_dealt(in_session(rows, passes), moments))
+            blocks = scratch.cache(_dealt(in_session(rows, passes), moments, n_blocks))
             yield cls(moments, blocks, most_blocks, scratch)
 
     def only(self, wanted: DataFrame) -> Self:
-        """The samples whose numbers a table lists."""
+        """The samples whose numbers a table lists; ``blocks`` still holds the rows of all."""
         wanted = in_session(wanted, self.moments.sparkSession)
         moments = self.scratch.keep(self.moments.join(wanted, "sample", "left_semi"))
         return replace(self, moments=moments)
@@ -194,22 +194,25 @@ def _each_block(models: DataFrame) -> DataFrame:
 def _class_moments(rows: DataFrame) -> DataFrame:
     summary = Summarizer.metrics("mean", "variance").summary(array_to_vector("x"))
     measures = {"n": "double(count(*))", "summary": summary, "blocks": "collect_set(block)"}
-    per_class = aggregate(rows, ["sample", "target"], measures).withColumns(
+    per_class = aggregate(rows, ["sample", "length", "target"], measures).withColumns(
         {name: vector_to_array(F.col("summary")[name]) for name in ("mean", "variance")}
     )
     moments = "struct(target, n, mean, transform(variance, v -> v * (n - 1) / n) AS variance)"
     gathered = {
         "each": f"sort_array(collect_list({moments}))",
-        "blocks": "array_distinct(flatten(collect_list(blocks)))",
+        # A sample that would fit in one block stays whole, wherever its rows begin.
+        "blocks": "IF(sum(n) <= length, array(0L), array_distinct(flatten(collect_list(blocks))))",
     }
-    return aggregate(per_class, ["sample"], gathered).selectExpr(
+    return aggregate(per_class, ["sample", "length"], gathered).selectExpr(
         *("sample", "blocks", "each.target AS classes", "each.n AS counts"),
         *("each.mean AS means", "each.variance AS variances"),
     )
 
 
-def _dealt(rows: DataFrame, moments: DataFrame) -> DataFrame:
-    classes = _each_block(moments).select(*BLOCK, "classes").hint("shuffle_hash")
-    ordered = rows.join(classes, BLOCK).sortWithinPartitions(*BLOCK, "row_no")
+def _dealt(rows: DataFrame, moments: DataFrame, n_blocks: int) -> DataFrame:
+    layouts = moments.selectExpr("sample", "classes", "IF(size(blocks) = 1, blocks[0], NULL) whole")
+    placed = rows.join(broadcast_if_small(layouts, n_blocks), "sample")
+    dealt = with_columns(placed, {"block": "nvl(whole, block)"}).repartition(*BLOCK)
+    ordered = dealt.sortWithinPartitions(*BLOCK, "row_no")
     labels = "int(array_position(classes, target)) - 1 AS labels"
     return ordered.selectExpr(*BLOCK, "x", labels, "xxhash64(ts) AS lots")

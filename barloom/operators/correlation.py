@@ -19,6 +19,10 @@ from barloom.operators.panel import Panel
 from barloom.session import block_rows, materialize, task_count
 
 PAIRS_PER_BUNDLE = 64
+
+# Unless a coin can be in more bundles than this, one task makes all the copies of its prices.
+DIRECT_COPIES = 64
+
 MOMENTS = ("n", "mean_a", "mean_b", "aa", "bb", "ab")
 MOMENTS_SCHEMA = "coin_a string, coin_b string, lag int, " + ", ".join(
     f"{name} double" for name in MOMENTS
@@ -133,13 +137,17 @@ def _moments_by_bundle(prices: DataFrame, pairs: DataFrame, lags: Sequence[int])
         return _moments_table(bundle, lags, moments)
 
     tasks, pairs = task_count(prices.sparkSession), materialize(pairs)
-    sides = math.ceil(math.sqrt(max(pairs.count() / PAIRS_PER_BUNDLE, tasks)))
+    full_bundles = pairs.count() / PAIRS_PER_BUNDLE
+    sides = math.ceil(math.sqrt(max(full_bundles, tasks)))
     tile = f"pmod(hash(coin_a), {sides}), pmod(hash(coin_b), {sides})"
     place = f"row_number() OVER (PARTITION BY {tile} ORDER BY coin_a, coin_b)"
     bundles = with_columns(pairs, {"bundle": f"xxhash64({tile}, {place} div {PAIRS_PER_BUNDLE})"})
     needs = bundles.selectExpr("bundle", "explode(array(coin_a, coin_b)) AS symbol").distinct()
     packed = aggregate(prices, ["symbol"], {"points": "collect_list(struct(row_no, price))"})
-    coins = relay(packed, needs, "symbol")
+    if full_bundles + 4 * sides > DIRECT_COPIES:
+        coins = relay(packed, needs, "symbol")
+    else:
+        coins = packed.join(needs.hint("shuffle_hash"), "symbol")
     both = cogroup(bundles, coins.repartition(tasks, "bundle"), ["bundle"])
     return both.applyInArrow(correlate, MOMENTS_SCHEMA)
 
