@@ -59,7 +59,8 @@ def fit_models(
             if own.moments.isEmpty():
                 return own.moments.selectExpr("sample", "'' AS model_name", "'' AS error")
             described = {"model_name": name, "kind": learner.kind, "settings": learner.settings}
-            return with_columns(learner.fit(own), {k: literal(v) for k, v in described.items()})
+            found = samples.scratch.keep(learner.fit(own))
+            return with_columns(found, {field: literal(text) for field, text in described.items()})
 
         learners = as_learners(candidates)
         with ThreadPoolExecutor(len(learners)) as pool:

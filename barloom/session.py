@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,8 +111,8 @@ class Scratch(AbstractContextManager):
         return stored
 
     def cache(self, frame: DataFrame) -> DataFrame:
-        """Compute ``frame`` into the executors' caches. A lost part is computed again."""
-        self._cached.append(frame.persist())
+        """Compute ``frame`` onto the executors' disks, off their heaps. A lost part is redone."""
+        self._cached.append(frame.persist(StorageLevel.DISK_ONLY))
         frame.count()
         return frame
 

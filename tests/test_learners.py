@@ -142,7 +142,7 @@ def test_a_pass_shuffles_no_rows_and_leaves_nothing_behind(spark):
         plan = counted._jdf.queryExecution().executedPlan().toString()
         above_the_cache = plan[plan.index("FlatMapCoGroups") : plan.index("InMemoryTableScan")]
         assert "Exchange" not in above_the_cache and "Sort" not in above_the_cache
-    assert not dealt.blocks.storageLevel.useMemory
+    assert not dealt.blocks.storageLevel.useDisk
     with pytest.raises(Exception, match="does not exist"):
         dealt.moments.collect()
 
