@@ -86,14 +86,15 @@ def train_models(
 
     One that cannot be trained is saved as ``failed`` with its error, and the others go on.
     ``folder`` belongs to this one ``table``: outcomes that it holds for the same candidates are
-    kept, so a stopped sweep resumes where it left off.
+    kept, so a stopped sweep resumes where it left off. A damaged model is trained again.
     """
     store, keys = ModelStore(table.sparkSession, folder), list(EXPERIMENT)
     if coins is not None:
         table = table.where(F.col("symbol").isin(list(coins)))
     field = {"candidates": literal(candidates_fingerprint(candidates))}
     experiments = materialize(with_columns(_describe_experiments(table, horizons), field))
-    settled = store.index().where(F.isnull("error") | F.col("error").isin(*LASTING_FAILURES))
+    is_final = f"error IS NULL OR array_contains({literals(LASTING_FAILURES)}, error)"
+    settled = store.load().where(f"problem IS NULL AND ({is_final})")
     pending = materialize(experiments.join(settled, [*keys, "candidates"], "left_anti"))
 
     for batch, rows in coin_batches(table.where("split != 'holdout'"), pending):

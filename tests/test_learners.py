@@ -134,6 +134,12 @@ def test_fitting_in_blocks_gives_the_same_models_and_errors(rows, at_scale, monk
         assert_same(fit_and_score(), whole, ["symbol", "model_name", "ts"])
 
 
+def test_a_model_without_labelled_rows_gets_an_error(rows):
+    models = fit(rows.withColumn("target_5", F.lit(None).cast("int")), LEARNERS)
+    assert {(row.model, row.error) for row in models.collect()} == {(None, "no rows to fit on")}
+    assert evaluate_models(rows, models).isEmpty()
+
+
 def test_a_pass_shuffles_no_rows_and_leaves_nothing_behind(spark):
     columns = "id % 3 sample", "id row_no", "id ts", "int(id % 2) target", "array(id / 9) x"
     with samples.Samples.of(spark.range(60).selectExpr(*columns)) as dealt:

@@ -83,7 +83,7 @@ def test_only_a_change_refits_and_a_stop_switches_nothing(spark, bars, tmp_path,
     assert served() == ("NaiveBayes", 2, 2)
 
 
-def test_a_stopped_sweep_keeps_its_finished_batches(bars, tmp_path, monkeypatch):
+def test_a_stopped_sweep_keeps_its_sound_models(bars, tmp_path, monkeypatch):
     train_batch, attempts = sweep._train_batch, []
 
     def stop_second(rows, experiments, *options):
@@ -94,6 +94,7 @@ def test_a_stopped_sweep_keeps_its_finished_batches(bars, tmp_path, monkeypatch)
     monkeypatch.setattr(sweep, "_train_batch", stop_second)
     with pytest.raises(InterruptedError):
         train(bars, tmp_path)
+    next(tmp_path.glob(f"generations/*/models/coin={FOLLOWER}/*/*/part-*")).unlink()
     outcomes = train(bars, tmp_path)
     finished, stopped, resumed = attempts
-    assert resumed == stopped == set(outcomes.symbol) - finished
+    assert stopped == set(outcomes.symbol) - finished and resumed == stopped | {FOLLOWER}
