@@ -7,8 +7,9 @@ to fit on or to score.
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -18,10 +19,11 @@ from barloom.functions.times import week_number
 from barloom.models.candidates import Candidate, as_learners, pipeline_scores
 from barloom.models.evaluation import CANDIDATE, fold_metrics
 from barloom.models.inputs import categorical, learn_recipes, prepared
+from barloom.models.linear import quadratic_evidence
 from barloom.models.parameters import EVIDENCE, FIELDS, MODEL_TYPE, with_prediction, with_scores
 from barloom.models.samples import Learner, Samples
 from barloom.models.trees import leaf_sums
-from barloom.operators.arrays import array_function
+from barloom.operators.arrays import array_function, parameter_names
 from barloom.operators.columns import aggregate, union_all, with_columns
 from barloom.session import in_session, materialize, task_count
 
@@ -78,11 +80,17 @@ def fit_models(
 
 def score_rows(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Per fitted model and row: ``target``, ``classes``, ``scores``, ``prediction``, ``score``."""
-    form = "CASE WHEN isnotnull(model.pipeline) THEN 2 ELSE int(isnotnull(model.trees)) END"
-    models = models.dropna(subset="model").selectExpr("*", "model.classes", f"{form} AS form")
-    forms = sorted(row.form for row in models.select("form").distinct().collect()) or [0]
-    ways = (_score_in_sql, _score_with_trees, _score_with_pipelines)
-    return with_prediction(union_all(ways[n](rows, models.where(f"form = {n}")) for n in forms))
+    ways = {
+        "pipeline": _score_with_pipelines,
+        "trees": partial(_score_by_stretch, evidence=leaf_sums),
+        "whiteners": partial(_score_by_stretch, evidence=quadratic_evidence),
+    }
+    cases = " ".join(f"WHEN isnotnull(model.{name}) THEN '{name}'" for name in ways)
+    form = f"CASE {cases} ELSE 'plain' END AS form"
+    models = models.dropna(subset="model").selectExpr("*", "model.classes", form)
+    forms = sorted(row.form for row in models.select("form").distinct().collect()) or ["plain"]
+    scored = (ways.get(one, _score_in_sql)(rows, models.where(f"form = '{one}'")) for one in forms)
+    return with_prediction(union_all(scored))
 
 
 def evaluate_models(rows: DataFrame, models: DataFrame) -> DataFrame:
@@ -101,8 +109,12 @@ def _score_in_sql(rows: DataFrame, models: DataFrame) -> DataFrame:
     return with_scores(judged)
 
 
-def _score_with_trees(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Rows go down all trees of a model a stretch at a time, which SQL would interpret per node."""
+def _score_by_stretch(rows: DataFrame, models: DataFrame, evidence: Callable) -> DataFrame:
+    """Rows meet a large model a stretch at a time, where SQL would interpret it for each row.
+
+    ``evidence`` gets their prepared inputs, and then the parameters of the model that it names.
+    """
+    parameters = [f"model.{name}" for name in parameter_names(evidence)[1:]]
     stretches = aggregate(
         with_columns(_by_week(rows), {"stretch": f"row_no div {STRETCH_ROWS}"}),
         [*COIN_WEEK, "stretch"],
@@ -111,12 +123,12 @@ def _score_with_trees(rows: DataFrame, models: DataFrame) -> DataFrame:
     in_range = {"members": "filter(members, row -> row.ts BETWEEN start AND `end`)"}
     beside = with_columns(_with_models(stretches, models), in_range).where("size(members) > 0")
     ready = beside.selectExpr(
-        *(*MODEL_KEY, "classes", "model.intercepts", "model.link", "model.trees", "members.ts"),
+        *(*MODEL_KEY, "classes", "model.intercepts", "model.link", *parameters, "members.ts"),
         f"{_own_target(rows, 'members.')} AS target",
         # The generator keeps the nested lambdas out of the Python call, which Spark cannot plan.
         f"explode(array(transform(members.inputs, inputs -> {prepared('model.recipe')}))) AS x",
     )
-    summed = ready.withColumn("evidence", array_function(leaf_sums, "array<array<double>>"))
+    summed = ready.withColumn("evidence", array_function(evidence, "array<array<double>>"))
     each = "inline(arrays_zip(ts, target, evidence))"
     return with_scores(summed.selectExpr(*MODEL_KEY, "classes", "intercepts", "link", each))
 
@@ -166,7 +178,7 @@ def _as_models(fitted: DataFrame) -> DataFrame:
     absent = {name: kind for name, kind in FIELDS.items() if name not in fitted.columns}
     absent |= {} if "error" in fitted.columns else {"error": "string"}
     fitted = with_columns(fitted, {name: f"CAST(NULL AS {kind})" for name, kind in absent.items()})
-    matrix = "coalesce(weights, variances, flatten(trees.leaves))"
+    matrix = "coalesce(weights, variances, flatten(whiteners), flatten(trees.leaves))"
     mass = total(f"concat(intercepts, flatten({matrix}))")
     is_sound = f"pipeline IS NOT NULL OR {finite(mass)} IS NOT NULL"
     checked = with_columns(

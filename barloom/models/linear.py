@@ -26,6 +26,17 @@ NEWTON_STATE = (
 )
 
 
+@dataclass(frozen=True)
+class Baseline(Learner):
+    """Scores each class by its share of the fitted rows, whatever the inputs: the mark to beat."""
+
+    def fit(self, samples: Samples) -> DataFrame:
+        return samples.moments.selectExpr(
+            *("sample", "counts AS intercepts", "'shares' AS link"),
+            "transform(means, own -> array_repeat(0D, size(own))) AS weights",
+        )
+
+
 @dataclass(frozen=True)
 class NaiveBayes(Learner):
     """Independent normal inputs within each class."""
@@ -53,6 +64,36 @@ class Discriminant(Learner):
         return solved.selectExpr("sample", "weights", "intercepts", "error", "'softmax' AS link")
 
 
+@dataclass(frozen=True)
+class QuadraticDiscriminant(Learner):
+    """Normal classes with a covariance each, which tells calm classes from volatile ones.
+
+    ``shrinkage`` draws every covariance toward that of independent scaled inputs (Friedman, 1989),
+    so a class may have fewer rows than inputs.
+    """
+
+    shrinkage: float = 0.1
+
+    def __post_init__(self):
+        if not 0 < self.shrinkage <= 1:
+            raise ValueError("the shrinkage must exceed 0 and be at most 1")
+
+    def fit(self, samples: Samples) -> DataFrame:
+        shrinkage = self.shrinkage
+
+        def solve(totals: np.ndarray, counts: np.ndarray, means: np.ndarray) -> dict:
+            covariances = _unfold(totals, means.shape[1]) / counts[:, None, None]
+            shrunk = (1 - shrinkage) * covariances + shrinkage * np.eye(means.shape[1])
+            roots = np.linalg.cholesky(shrunk)
+            log_volumes = np.log(np.linalg.diagonal(roots)).sum(axis=1)
+            return {"whiteners": np.linalg.inv(roots), "intercepts": np.log(counts) - log_volumes}
+
+        fields = "whiteners array<array<array<double>>>, intercepts array<double>, error string"
+        return samples.solve(samples.moments, _class_scatters, solve, fields).selectExpr(
+            "sample", "means", "whiteners", "intercepts", "error", "'softmax' AS link"
+        )
+
+
 @dataclass(frozen=True)
 class Ridge(Learner):
     """Penalised least squares on targets of 1 for a class and -1 for the rest."""
@@ -186,6 +227,16 @@ class SupportVectors(NewtonLearner):
         return np.square(shortfalls).sum(), -2 * sides * shortfalls, 2.0 * (shortfalls > 0)
 
 
+def quadratic_evidence(x: np.ndarray, means: np.ndarray, whiteners: np.ndarray) -> np.ndarray:
+    """For each row of prepared inputs and each class, minus half its squared whitened distance."""
+    whitened = (x - means[:, None]) @ whiteners.mT
+    return -np.square(whitened).sum(axis=2).T / 2
+
+
+def _class_scatters(x: np.ndarray, labels: np.ndarray, means: np.ndarray) -> np.ndarray:
+    return np.concatenate([_scatter((x[labels == n] - mean).T) for n, mean in enumerate(means)])
+
+
 def _within_scatter(x: np.ndarray, labels: np.ndarray, means: np.ndarray) -> np.ndarray:
     return _scatter((x - means[labels]).T)
 

@@ -14,14 +14,17 @@ TREE_TYPE = "struct<slots array<int>, thresholds array<double>, leaves array<arr
 
 # A class's margin is its intercept plus its evidence: its ``weights`` times the inputs, the log
 # density of its ``means`` and ``variances``, or the sum of its leaves in the ``trees``, which list
-# their splits level by level. The ``link`` makes scores of margins by softmax or as shares of their
-# sum; without one they are the scores. An MLlib model has its saved files in ``pipeline`` instead.
+# their splits level by level. Correlated inputs have ``whiteners`` in place of variances: a matrix
+# per class that turns deviations from its means into independent standard ones. The ``link`` makes
+# scores of margins by softmax or as shares of their sum; without one they are the scores. An MLlib
+# model has its saved files in ``pipeline`` instead.
 PARAMETERS = {
     "link": "string",
     "intercepts": "array<double>",
     "weights": "array<array<double>>",
     "means": "array<array<double>>",
     "variances": "array<array<double>>",
+    "whiteners": "array<array<array<double>>>",
     "trees": f"array<{TREE_TYPE}>",
     "pipeline": "array<struct<name string, content binary>>",
     "converged": "boolean",

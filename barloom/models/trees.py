@@ -1,4 +1,4 @@
-"""Decision trees and random forests, grown from histograms for all samples at once.
+"""Decision trees and forests of them, grown from histograms for all samples at once.
 
 Inputs are binned once, to a byte each. While it grows, a tree's ``splits`` are pairs of an input
 and the last bin that goes left, listed level by level.
@@ -118,6 +118,10 @@ class DecisionTree(Learner):
         """How often each row counts in a tree."""
         return np.ones(len(lots))
 
+    def _tried(self, divides: np.ndarray, tree: int) -> np.ndarray:
+        """Per node, offered input and bin, which of the cuts that divide the rows may be taken."""
+        return divides
+
     def _class_histograms(
         self, bins: np.ndarray, labels: np.ndarray, lots: np.ndarray, classes: int, trees: dict
     ) -> np.ndarray:
@@ -136,11 +140,12 @@ class DecisionTree(Learner):
         nodes, grown = np.arange(trees["splits"].shape[1] + 1), []
         histograms = totals.reshape(self._size, classes, len(nodes), -1, BINS)
         offers = self._offered(len(nodes), width)
-        for own, offered, above in zip(histograms, offers, trees["splits"]):
+        for tree, (own, offered, above) in enumerate(zip(histograms, offers, trees["splits"])):
             children = sides(own)
             sizes = children.sum(axis=1, keepdims=True)
             shares = children / np.maximum(sizes, 1)
-            is_allowed = (sizes > 0).all(axis=(0, 1)) | (np.arange(BINS) == BINS - 1)
+            is_tried = self._tried((sizes > 0).all(axis=(0, 1)), tree)
+            is_allowed = is_tried | (np.arange(BINS) == BINS - 1)
             place, cut = best_splits((shares * children).sum(axis=(0, 1)) * is_allowed)
             leaves = shares[:, :, nodes, place, cut].transpose(2, 0, 1).reshape(-1, classes)
             splits = [*above, *np.column_stack([offered[nodes, place], cut])]
@@ -170,3 +175,17 @@ class RandomForest(DecisionTree):
     def _draws(self, lots: np.ndarray, tree: int) -> np.ndarray:
         odd = np.random.default_rng([self.seed, 0, tree]).integers(1 << 64, dtype=np.uint64) | 1
         return np.searchsorted(POISSON_STEPS, lots.view(np.uint64) * odd / 2.0**64)
+
+
+@dataclass(frozen=True)
+class ExtraTrees(RandomForest):
+    """Trees on all rows that try one random cut of each offered input (Geurts et al., 2006)."""
+
+    depth: int = 4
+
+    def _draws(self, lots: np.ndarray, tree: int) -> np.ndarray:
+        return np.ones(len(lots))
+
+    def _tried(self, divides: np.ndarray, tree: int) -> np.ndarray:
+        lots = np.random.default_rng([self.seed, len(divides), tree, 1]).random(divides.shape)
+        return divides & (lots == (lots * divides).max(axis=-1, keepdims=True))

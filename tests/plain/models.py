@@ -249,7 +249,22 @@ def decision_tree(x, y, unseen, depth=5):
     return shares(_answers(x), y[:, None] == np.unique(y), _answers(unseen), depth)
 
 
+def quadratic(x, y, unseen, shrinkage=0.1):
+    margins = []
+    for own in (x[y == label] for label in np.unique(y)):
+        covariance = (1 - shrinkage) * np.cov(own.T, bias=True) + shrinkage * np.eye(x.shape[1])
+        distances = np.array([d @ np.linalg.solve(covariance, d) for d in unseen - own.mean(0)])
+        margins.append(np.log(len(own)) - (np.linalg.slogdet(covariance)[1] + distances) / 2)
+    return np.exp(margins - np.logaddexp.reduce(margins)).T
+
+
+def class_shares(x, y, unseen):
+    return np.tile(np.unique(y, return_counts=True)[1] / len(y), (len(unseen), 1))
+
+
 SOLVERS = {
+    "qda": quadratic,
+    "baseline": class_shares,
     "lr": logistic,
     "lda": discriminant,
     "nb": naive_bayes,

@@ -11,15 +11,15 @@ from barloom.models import boosting, samples
 from barloom.models.boosting import BoostedStumps, BoostedTrees
 from barloom.models.fitting import evaluate_models, score_rows
 from barloom.models.inputs import input_statistics, prepare_inputs
-from barloom.models.linear import Logistic, Ridge, SupportVectors
-from barloom.plans.comparison import FURTHER_CANDIDATES
+from barloom.models.linear import Baseline, Logistic, Ridge, SupportVectors
+from barloom.plans.comparison import CHALLENGERS, FURTHER_CANDIDATES
 from barloom.plans.sweep import CANDIDATES
 from barloom.session import side_session
 from tests.learning import between, blobs, fit, model_rows
 from tests.plain import models as plain
 from tests.tables import as_frame, assert_same, collected
 
-LEARNERS = CANDIDATES | FURTHER_CANDIDATES
+LEARNERS = CANDIDATES | FURTHER_CANDIDATES | CHALLENGERS | {"baseline": Baseline()}
 
 
 def odd_coins():
@@ -27,7 +27,11 @@ def odd_coins():
     steps, bits = np.arange(8.0)[:, None], np.arange(64)[:, None] >> np.arange(5, -1, -1) & 1
     # Two bits select which of four others decides, so splits shared by a level would fall short.
     selected = 1 + 2 * (np.arange(64) // 16) + bits[np.arange(64), 2 + np.arange(64) // 16]
+    # Two classes with the same mean, of which one is six times as volatile.
+    kinds = 1 + np.arange(600) % 2
+    swings = np.random.default_rng(3).normal(size=(600, 3)) * (5 * kinds[:, None] - 4)
     return {
+        "SWINGS": (swings, kinds),
         "ONE_CLASS": (useless, [3, 3, 3, 3]),
         "USELESS": (useless, [2, 3, 3, 3]),
         "PERFECT": (steps, [1, 1, 1, 2, 2, 2, 2, 2]),
@@ -58,7 +62,7 @@ def models(fitted):
     return {(row.symbol, row.model_name): row.model for row in fitted.collect()}
 
 
-@pytest.mark.parametrize("name", [*CANDIDATES, "rf", "svm"])
+@pytest.mark.parametrize("name", [*CANDIDATES, *CHALLENGERS, "rf", "svm"])
 def test_held_out_accuracy(scored, name):
     later = scored(("BLOBS", name))[400:]
     assert (later.prediction == later.target).mean() > 0.92
@@ -97,6 +101,19 @@ def test_a_forest_has_a_hundred_different_trees(models):
     assert len({tuple(tree.slots) for tree in trees}) == len(models["WIDE", "gbt"].trees) == 100
 
 
+def test_only_a_covariance_per_class_tells_calm_from_volatile(scored):
+    def accuracy(name):
+        return scored(("SWINGS", name))[400:].eval("prediction == target").mean()
+
+    assert accuracy("qda") > 0.9 and accuracy("lda") < 0.7
+
+
+def test_extra_trees_draw_their_cuts_and_count_every_row(models, scored):
+    trees = models["PERFECT", "et"].trees
+    assert len({tree.thresholds[0] for tree in trees}) > 10
+    assert np.stack(scored(("PERFECT", "et")).scores).sum(axis=0) == pytest.approx([3, 5])
+
+
 def test_every_model_stops_on_its_own_whatever_shares_its_batch(rows, fitted, models):
     iterative = {name: LEARNERS[name] for name in ("lr", "svm")}
     alone = fit(rows.where("symbol = 'BLOBS'"), iterative)
