@@ -15,7 +15,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 import barloom
-from barloom.sources.storage import Manifest, publish_once, read_latest
+from barloom.sources.storage import Manifest, latest_version, publish_once, read_latest
 
 
 class Stage(StrEnum):
@@ -64,6 +64,10 @@ class Generation:
         """The folder of this generation's tables."""
         return f"{self.location}/generations/{self.fingerprint}"
 
+    def holds(self, name: str) -> bool:
+        """Whether a run has stored this table."""
+        return latest_version(self.spark, f"{self.path}/{name}") is not None
+
     def store(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         """One of this generation's tables, made first unless an earlier run has stored it."""
         return publish_once(self.spark, f"{self.path}/{name}", make)
@@ -74,8 +78,8 @@ class Generation:
 
     def finish(self, stage: Stage) -> None:
         """Switch the location's readers over to this generation, in one step."""
-        with Manifest(self.spark, self.location).changing() as content:
-            content[stage] = self.fingerprint
+        named = {stage: self.fingerprint}
+        Manifest(self.spark, self.location).update(lambda content: content.update(named))
 
 
 def served_folder(spark: SparkSession, location: str) -> str:

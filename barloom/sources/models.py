@@ -11,13 +11,7 @@ from barloom.models.evaluation import EXPERIMENT
 from barloom.models.parameters import MODEL_TYPE
 from barloom.operators.columns import union_all, with_columns
 from barloom.session import materialize
-from barloom.sources.storage import (
-    empty_table,
-    latest_version,
-    publish,
-    read_or_empty,
-    replace_coins,
-)
+from barloom.sources.storage import LENIENT, latest_or_empty, publish, read_or_empty, replace_coins
 
 INDEX_SCHEMA = (
     "symbol string, horizon int, model_name string, error string, n_train bigint, n_test bigint,"
@@ -41,9 +35,7 @@ class ModelStore:
 
     def index(self) -> DataFrame:
         """The outcomes that have been saved, without their models."""
-        if folder := latest_version(self.spark, f"{self.path}/index"):
-            return self.spark.read.schema(INDEX_SCHEMA).parquet(folder)
-        return empty_table(self.spark, INDEX_SCHEMA)
+        return latest_or_empty(self.spark, f"{self.path}/index", INDEX_SCHEMA)
 
     def save(self, outcomes: DataFrame) -> None:
         """Put rows with a ``model`` and columns of the index in place of their earlier outcomes.
@@ -64,11 +56,10 @@ class ModelStore:
     def load(self) -> DataFrame:
         """The index with each winner's ``model``, or else the ``problem`` that keeps it unread."""
         folder, index = f"{self.path}/models", self.index()
-        lenient = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
         listing = "path string, modificationTime timestamp, length bigint, content binary"
         files = read_or_empty(self.spark, folder, f"{listing}, {PLACE_SCHEMA}", "binaryFile")
         saved = f"symbol string, model {MODEL_TYPE}, {PLACE_SCHEMA}"
-        read = read_or_empty(self.spark, folder, saved, **lenient)
+        read = read_or_empty(self.spark, folder, saved, **LENIENT)
         read = read.selectExpr(*PLACE, "model", f"{CHECKSUM} AS checksum_found")
         found = with_columns(index, {"coin": "url_encode(symbol)"})
         for side in (files.select(*PLACE, "length"), read):

@@ -4,14 +4,20 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.columns import with_columns
 from barloom.session import hadoop_path, task_count
 
+RECORD = "record.json"
+
+# Reader options for stores that check what they read against an index.
+LENIENT = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can read."""
@@ -50,9 +56,10 @@ def write_table(frame: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
 
 
 def next_version(spark: SparkSession, path: str) -> str:
-    """The unused folder for the next snapshot under ``path``."""
+    """Reserve the folder for the next snapshot under ``path``; no other job gets the same."""
     taken = [int(folder.rsplit("/v", 1)[1]) for folder in matching_paths(spark, f"{path}/v[0-9]*")]
-    return f"{path}/v{max(taken, default=0) + 1:08d}"
+    names = (f"v{number:08d}" for number in count(max(taken, default=0) + 1))
+    return next(f"{path}/{name}" for name in names if create_once(spark, f"{path}/_claims/{name}"))
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
@@ -79,6 +86,12 @@ def read_latest(spark: SparkSession, path: str, schema: str | None = None) -> Da
     return (spark.read.schema(schema) if schema else spark.read).parquet(folder)
 
 
+def latest_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest finished snapshot under ``path``, or no rows before the first."""
+    folder = latest_version(spark, path)
+    return spark.read.schema(schema).parquet(folder) if folder else empty_table(spark, schema)
+
+
 def publish_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The finished snapshot under ``path``, built first if an earlier run left none."""
     return read_latest(spark, path) if latest_version(spark, path) else publish(build(), path)
@@ -104,11 +117,24 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def create_once(spark: SparkSession, folder: str, record: dict | None = None) -> bool:
+    """Make a folder with its ``RECORD`` in one step, and tell whether this call was the first.
+
+    A finished draft is renamed, which needs a file system that renames atomically. A file could
+    replace an earlier one that way, whereas a folder that comes too late lands inside the first.
+    """
+    (files, target), name = hadoop_path(spark, folder), f"draft-{uuid.uuid4().hex}"
+    draft = f"{folder.rpartition('/')[0]}/{name}"
+    write_file(spark, f"{draft}/{RECORD}", json.dumps(record or {}, sort_keys=True).encode())
+    is_moved = files.rename(hadoop_path(spark, draft)[1], target)
+    return is_moved and not files.exists(hadoop_path(spark, f"{folder}/{name}")[1])
+
+
 @dataclass(frozen=True)
 class Manifest:
     """A small JSON record of which files under ``path`` count, changed in one atomic step.
 
-    Each change is the next numbered file, which gets its name only once it is complete.
+    Each change is the next numbered folder, which gets its name only once it is complete.
     """
 
     spark: SparkSession
@@ -128,17 +154,22 @@ class Manifest:
         number = self._last_number()
         content = self._content(number)
         yield content
-        draft = f"{self.path}/_commits/draft-{uuid.uuid4().hex}"
-        write_file(self.spark, draft, json.dumps(content, sort_keys=True).encode())
-        files, target = self._file(number + 1)
-        if files.exists(target) or not files.rename(hadoop_path(self.spark, draft)[1], target):
+        if not create_once(self.spark, self._folder(number + 1), content):
             raise FileExistsError(f"another job changed {self.path} while this one was writing")
 
-    def _file(self, number: int) -> tuple:
-        return hadoop_path(self.spark, f"{self.path}/_commits/{number:010d}.json")
+    def update(self, edit: Callable[[dict], None]) -> None:
+        """Commit an edit that suits any record. It is made again on top of a faster writer's."""
+        while True:
+            with suppress(FileExistsError):
+                with self.changing() as content:
+                    edit(content)
+                return
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}"
 
     def _is_unused(self, number: int) -> bool:
-        files, path = self._file(number)
+        files, path = hadoop_path(self.spark, self._folder(number))
         return not files.exists(path)
 
     def _last_number(self) -> int:
@@ -151,6 +182,6 @@ class Manifest:
     def _content(self, number: int) -> dict:
         if not number:
             return {}
-        files, path = self._file(number)
+        files, path = hadoop_path(self.spark, f"{self._folder(number)}/{RECORD}")
         with closing(files.open(path)) as stream:
             return json.loads(stream.readAllBytes())
