@@ -35,6 +35,7 @@ JOBS = {
     "split-study": compare_split_lengths,
     "train": sweep.sweep_raw_bars,
     "compare": comparison.compare_candidates,
+    "compare-baseline": comparison.compare_with_baseline,
     "score": scoring.write_predictions,
     "score-winners": comparison.score_winners,
     "audit-models": scoring.audit_models,
@@ -45,7 +46,7 @@ JOBS = {
     "study": study.run_study,
 }
 
-CLASSIFIERS = sweep.CANDIDATES | comparison.FURTHER_CANDIDATES
+CLASSIFIERS = sweep.CANDIDATES | comparison.FURTHER_CANDIDATES | comparison.CHALLENGERS
 WEEKS_OPTION = {"nargs": 3, "type": float, "metavar": ("TRAIN", "TEST", "HOLDOUT")}
 
 # How job parameters are read; all others are text, or input tables from the data folder.

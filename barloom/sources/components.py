@@ -1,6 +1,12 @@
-"""A store of each coin's fitted centres, forest and linear classifiers."""
+"""A store of each coin's fitted centres, forest and linear classifiers.
+
+Every save adds a file to the folder of each of its coins. An index, written last, names the file
+that counts and its checksum. A stopped save therefore changes nothing, and a coin whose file is
+lost or altered is reported and left out while all others load.
+"""
 
 import logging
+import uuid
 from dataclasses import dataclass
 from typing import Self
 
@@ -10,8 +16,17 @@ from barloom.functions.text import literal, literals
 from barloom.models.forest import FOREST_SCHEMA, SAMPLE_ROWS
 from barloom.operators.columns import aggregate, union_all, with_columns
 from barloom.operators.features import FEATURES
+from barloom.session import materialize
 from barloom.sources.generations import served_folder
-from barloom.sources.storage import matching_paths, read_or_empty, replace_coins
+from barloom.sources.storage import (
+    LENIENT,
+    empty_table,
+    latest_or_empty,
+    matching_paths,
+    publish,
+    read_or_empty,
+    replace_coins,
+)
 from barloom.sources.tables import TERMS_TYPE, read_table, table_path
 
 logger = logging.getLogger(__name__)
@@ -25,48 +40,96 @@ KINDS = {
 }
 STORE_SCHEMA = (
     f"{FOREST_SCHEMA}, period int, centres array<double>, horizon int, class_no int,"
-    f" intercept double, terms {TERMS_TYPE}, kind string, coin string"
+    f" intercept double, terms {TERMS_TYPE}, kind string, coin string, batch string"
 )
+INDEX_SCHEMA = "symbol string, batch string, checksum decimal(38)"
+PROBLEM_SCHEMA = "symbol string, problem string"
+
+_CONTENT = ", ".join(name for names in KINDS.values() for name in names)
+CHECKSUM = f"sum(CAST(xxhash64(kind, to_json(struct({_CONTENT}))) AS decimal(28)))"
 
 
 def save_components(path: str, **components: DataFrame) -> None:
-    """Write ``centres``, ``forests`` or ``classifiers``, replacing only the coins they name."""
-    tagged = (
-        table.selectExpr("symbol", *KINDS[kind], f"{literal(kind)} AS kind")
+    """Write ``centres``, ``forests`` or ``classifiers``, replacing only the coins they name.
+
+    Readers get the new components of all these coins together.
+    """
+    batch = literal(uuid.uuid4().hex)
+    rows = union_all(
+        table.selectExpr("symbol", *KINDS[kind], f"{literal(kind)} AS kind", f"{batch} AS batch")
         for kind, table in components.items()
     )
-    replace_coins(union_all(tagged), path)
+    replace_coins(rows, path, ["batch"])
+    written = _stored_rows(rows.sparkSession, path).where(f"batch = {batch}")
+    entries = aggregate(written, ["symbol", "batch"], {"checksum": CHECKSUM})
+    others = saved_coins(rows.sparkSession, path).join(entries, "symbol", "left_anti")
+    publish(others.unionByName(entries), f"{path}/_index")
+
+
+def saved_coins(spark: SparkSession, path: str) -> DataFrame:
+    """The index of a store: each ``symbol``, its current ``batch`` and that one's ``checksum``."""
+    return latest_or_empty(spark, f"{path}/_index", INDEX_SCHEMA)
 
 
 def holds_trained_models(spark: SparkSession, path: str) -> bool:
-    """Whether training has written to this folder, which then keeps its store in a subfolder."""
-    return bool(matching_paths(spark, f"{path}/components"))
+    """Whether training has written to this folder, which then keeps its stores in subfolders."""
+    return bool(matching_paths(spark, f"{path}/{{components,index}}"))
+
+
+def _stored_rows(spark: SparkSession, path: str, **options) -> DataFrame:
+    """The rows of all saves, but for any that lie in another coin's folder."""
+    stored = read_or_empty(spark, path, STORE_SCHEMA, **options)
+    return stored.where("nvl(coin, '') = url_encode(symbol)")
+
+
+def _checked_rows(index: DataFrame, path: str) -> DataFrame:
+    """The rows that the index names, read once, with their coin's ``problem`` if it has one."""
+    stored = _stored_rows(index.sparkSession, path, **LENIENT)
+    problem = f"""CASE
+        WHEN kind IS NULL THEN 'its components are missing or cannot be read'
+        WHEN checksum != {CHECKSUM} OVER (PARTITION BY symbol)
+            THEN 'its components are not those that were saved'
+    END"""
+    found = index.join(stored, ["symbol", "batch"], "left")
+    return materialize(with_columns(found, {"problem": problem}))
 
 
 @dataclass(frozen=True)
 class Components:
-    """Three tables keyed by ``symbol``, with the columns listed in ``KINDS``."""
+    """Three tables keyed by ``symbol``, with the columns listed in ``KINDS``.
+
+    ``problems`` says for each coin that was saved but is not in them why it could not be loaded.
+    """
 
     centres: DataFrame
     forests: DataFrame
     classifiers: DataFrame
+    problems: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Whatever coins a store holds; a model location or a release's tables also serve."""
         path = served_folder(spark, path)
+        if matching_paths(spark, table_path(path, "stored_classifiers")):
+            tables = (read(spark, path) for read in RELEASE_READERS)
+            return cls(*tables, empty_table(spark, PROBLEM_SCHEMA))
         if holds_trained_models(spark, path):
             path = f"{path}/components"
-        if matching_paths(spark, table_path(path, "stored_classifiers")):
-            return cls(*(read(spark, path) for read in RELEASE_READERS))
-        if not matching_paths(spark, f"{path}/coin=*"):
+        if (index := saved_coins(spark, path)).isEmpty():
             logger.warning("the component store at %s is empty", path)
-        stored = read_or_empty(spark, path, STORE_SCHEMA)
-        return cls(*(stored.where(f"kind = '{k}'").select("symbol", *KINDS[k]) for k in KINDS))
+        rows = _checked_rows(index, path)
+        sound = rows.where("problem IS NULL")
+        tables = (sound.where(f"kind = '{kind}'").select("symbol", *KINDS[kind]) for kind in KINDS)
+        return cls(*tables, rows.select("symbol", "problem").dropna().distinct())
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        """The three tables by their kind."""
+        return {kind: getattr(self, kind) for kind in KINDS}
 
     def save(self, path: str) -> None:
         """Write all three kinds, in one folder per coin."""
-        save_components(path, **vars(self))
+        save_components(path, **self.tables)
 
     def describe(self) -> DataFrame:
         """Per coin, counts and checksums by which two releases can be compared."""
@@ -84,7 +147,7 @@ class Components:
             "weight_mass": mass("terms.weight"),
         }
         totals = aggregate(
-            with_columns(union_all(vars(self).values()), sums),
+            with_columns(union_all(self.tables.values()), sums),
             ["symbol"],
             {name: f"nvl(sum({name}), 0)" for name in sums}
             | {"horizons": "sort_array(collect_set(horizon))"},

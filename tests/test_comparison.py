@@ -10,10 +10,10 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from barloom.models.fitting import score_rows
-from barloom.models.linear import NaiveBayes, Ridge
+from barloom.models.linear import NaiveBayes, QuadraticDiscriminant, Ridge
 from barloom.models.samples import Learner
 from barloom.operators.features import FEATURES
-from barloom.plans.comparison import compare_candidates, score_winners
+from barloom.plans.comparison import compare_candidates, compare_with_baseline, score_winners
 from barloom.plans.market import RawMarket
 from barloom.queries.bars import load_bars
 from barloom.sources.generations import Generation, Stage
@@ -22,14 +22,7 @@ from barloom.sources.storage import read_latest
 from tests.learning import between, blobs, fit, model_rows
 from tests.market import FIRST, SECOND
 from tests.plain import models as plain
-from tests.tables import assert_same, collected
-
-
-def overwrite(folder, pattern, content):
-    """Deliberately corrupt a saved file, and take away the checksum that would give it away."""
-    (file,) = folder.glob(f"{pattern}/*/part-*")
-    file.with_name(f".{file.name}.crc").unlink()
-    file.write_bytes(content)
+from tests.tables import assert_same, collected, overwrite
 
 
 def test_further_classifiers_are_ranked_logged_and_saved_after_a_load(spark, market, tmp_path):
@@ -62,6 +55,23 @@ def test_further_classifiers_are_ranked_logged_and_saved_after_a_load(spark, mar
     assert tuple(winner.model.features) == FEATURES
 
 
+def test_accuracy_is_measured_against_the_commonest_class(market, tmp_path):
+    inputs = market.read("raw_bars"), market.read("stored_centres"), str(tmp_path), [FIRST], [10]
+    ranking = compare_with_baseline(*inputs, {"qda": QuadraticDiscriminant()})
+    baseline, quadratic = ranking.orderBy("model_name").collect()
+
+    own = f"symbol == '{FIRST}' and horizon == 10"
+    folds = market.expected("time_series_folds").query(f"{own} and fit_classes > 1 < valid_classes")
+    rows, hits = market.expected("future_class_labels").query(own), []
+    for fold in folds.itertuples():
+        commonest = rows[rows.ts <= fold.fit_end].target.mode().min()
+        judged = rows[rows.ts.between(fold.valid_start, fold.valid_end)]
+        hits.append((judged.target == commonest).mean())
+    assert (baseline.auc, baseline.accuracy) == pytest.approx((0.5, np.mean(hits)))
+    assert quadratic.accuracy_gain == pytest.approx(quadratic.accuracy - np.mean(hits))
+    assert baseline.accuracy_gain == 0 and baseline.winner == (quadratic.auc <= 0.5)
+
+
 def test_winners_score_the_holdout_although_one_is_unreadable(spark, market, tmp_path):
     bars, own = RawMarket(market.read("raw_bars")), {"mine": NaiveBayes()}
     inputs = bars, market.read("stored_centres"), f"{tmp_path}/models"
@@ -109,6 +119,7 @@ class NearestMean(Learner):
 
 def test_any_kind_of_model_reloads_from_its_folder_alone(spark, tmp_path):
     kinds = {"OWN": NearestMean(2.0), "MLLIB": DecisionTreeClassifier(maxDepth=2)}
+    kinds["QUADRATIC"] = QuadraticDiscriminant()
     rows = model_rows(spark, dict.fromkeys(kinds, blobs()))
     models = fit(rows, kinds).where("symbol = model_name")
     before = collected(score_rows(rows, models))

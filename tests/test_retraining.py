@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from barloom.models.linear import NaiveBayes, Ridge
 from barloom.plans import sweep, training_table
 from barloom.plans.market import RawMarket
-from barloom.plans.scoring import audit_models
+from barloom.plans.scoring import audit_models, write_predictions
 from barloom.sources.components import Components
 from barloom.sources.generations import served_folder, table_fingerprint
 from barloom.sources.models import ModelStore
+from barloom.sources.storage import read_latest
 from tests.market import FIRST, FOLLOWER, PEGGED
-from tests.tables import assert_same, collected
+from tests.tables import assert_same, collected, overwrite
 
 RIDGE = {"ridge": Ridge()}
 
@@ -98,3 +99,32 @@ def test_a_stopped_sweep_keeps_its_sound_models(bars, tmp_path, monkeypatch):
     outcomes = train(bars, tmp_path)
     finished, stopped, resumed = attempts
     assert stopped == set(outcomes.symbol) - finished and resumed == stopped | {FOLLOWER}
+
+
+def test_damaged_components_silence_only_their_users_until_the_next_sweep(
+    spark, bars, tmp_path, monkeypatch
+):
+    models, scores, key = tmp_path / "models", f"{tmp_path}/scores", ["symbol", "horizon", "ts"]
+
+    def score():
+        scored = collected(write_predictions(bars, str(models), scores))
+        return scored, read_latest(spark, f"{scores}/unreadable").collect()
+
+    train(bars, models, classes=2)
+    sound, _ = score()
+    index = ModelStore(spark, served_folder(spark, str(models))).index().collect()
+    users = [row.symbol for row in index if FOLLOWER in row.source_symbols]
+    assert sound[sound.symbol.isin(users)].prediction.notna().any()
+    assert sound[~sound.symbol.isin(users)].prediction.notna().any()
+
+    overwrite(models, f"generations/*/components/coin={FOLLOWER}", b"junk")
+    damaged, report = score()
+    assert report == [(FOLLOWER, None, None, "its components are missing or cannot be read")]
+    assert damaged[damaged.symbol.isin(users)].prediction.isna().all()
+    assert_same(*(rows[~rows.symbol.isin(users)] for rows in (damaged, sound)), key)
+
+    monkeypatch.setattr(sweep, "fit_models", stop)
+    train(bars, models, classes=2)
+    mended, report = score()
+    assert report == []
+    assert_same(mended, sound, key)

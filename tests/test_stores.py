@@ -1,6 +1,8 @@
 """Stored tables: what a rerun replaces, what it leaves, and what is reported."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from threading import Barrier
 
 import pytest
 
@@ -9,7 +11,7 @@ from barloom.functions.times import epoch_millis
 from barloom.plans.loading import bar_table, load_bar_table, restate_days
 from barloom.plans.refresh import TABLE_SCHEMA, refresh_indicator_table, write_indicator_table
 from barloom.queries.bars import time_key_audit
-from barloom.sources import days
+from barloom.sources import components, days
 from barloom.sources.components import Components, save_components
 from barloom.sources.days import DayTable
 from barloom.sources.market_csv import parse_market_csv, read_csv_lines
@@ -18,7 +20,7 @@ from barloom.sources.strategies import load_strategies, save_strategies, with_va
 from barloom.sources.tables import SCHEMAS, read_source, table_path
 from barloom.trading.rules import Strategy, valid_strategies
 from tests.market import FIRST, SECOND, write_rows
-from tests.tables import assert_same, collected
+from tests.tables import assert_same, collected, overwrite
 
 
 def raw_row(coin, opened, price, loaded=datetime(2022, 4, 1)):
@@ -111,6 +113,36 @@ def test_a_manifest_counts_its_commits_and_refuses_a_stale_writer(spark, tmp_pat
     assert manifest.read() == {"commits": 21}
 
 
+def test_racing_writers_lose_no_update(spark, tmp_path):
+    manifest = Manifest(spark, str(tmp_path))
+
+    def sign(writer):
+        manifest.update(lambda content: content.setdefault("writers", []).append(writer))
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(sign, range(24)))
+    assert sorted(manifest.read()["writers"]) == list(range(24))
+
+
+def test_loads_of_different_days_can_run_at_once(spark, raw_table, tmp_path, monkeypatch):
+    rows = [raw_row("A", datetime(2022, 4, day), str(day)) for day in (1, 2, 3)]
+    raw, all_written = raw_table([*rows, raw_row("A", None, "1")]), Barrier(3, timeout=120)
+
+    def write_and_wait(*arguments, **options):
+        write_table(*arguments, **options)
+        all_written.wait()
+
+    def load(day):
+        return load_bar_table(raw, str(tmp_path), date(2022, 4, day), date(2022, 4, day))
+
+    monkeypatch.setattr(days, "write_table", write_and_wait)
+    with ThreadPoolExecutor(3) as pool:
+        assert [one.rejected.count() for one in pool.map(load, (1, 2, 3))] == [1, 1, 1]
+    table = bar_table(spark, str(tmp_path))
+    assert sorted(row.open for row in table.read().collect()) == [1, 2, 3]
+    assert table.superseded() == []
+
+
 def test_a_refresh_leaves_earlier_days_and_can_be_repeated(raw_table, tmp_path):
     late, stored = datetime(2022, 5, 1), str(tmp_path / "stored")
     rows = [
@@ -135,7 +167,9 @@ def test_saving_a_coin_again_replaces_only_that_coin(spark, market, tmp_path, ca
 
     released = Components.load(spark, market.folder)
     released.save(store)
-    for saved, loaded in zip(vars(released).values(), vars(Components.load(spark, store)).values()):
+    reloaded = Components.load(spark, store)
+    assert reloaded.problems.isEmpty()
+    for saved, loaded in zip(released.tables.values(), reloaded.tables.values()):
         assert saved.count() == loaded.count() and saved.exceptAll(loaded).isEmpty()
 
     names = [FIRST, "007", "a/b=c ", ""]
@@ -146,6 +180,41 @@ def test_saving_a_coin_again_replaces_only_that_coin(spark, market, tmp_path, ca
     assert described[SECOND].n_trees > 0
 
 
+def centres_of(spark, coins, centre):
+    rows = [(coin, period, [centre]) for coin in coins for period in (1, 5)]
+    return spark.createDataFrame(rows, "symbol string, period int, centres array<double>")
+
+
+def test_a_stopped_save_leaves_every_coin_as_it_was(spark, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    save_components(str(tmp_path), centres=centres_of(spark, "AB", 1.0))
+    monkeypatch.setattr(components, "publish", stop)
+    with pytest.raises(InterruptedError):
+        save_components(str(tmp_path), centres=centres_of(spark, "BC", 2.0))
+    loaded = Components.load(spark, str(tmp_path))
+    assert sorted(loaded.centres.collect()) == centres_of(spark, "AB", 1.0).collect()
+
+
+def test_each_damaged_coin_is_reported_and_the_others_load(spark, tmp_path):
+    store, other = tmp_path / "store", tmp_path / "other"
+    coins = ["SOUND", "LOST", "JUNK", "SWAPPED", "ALTERED"]
+    for folder, centre in ((store, 1.0), (other, 2.0)):
+        save_components(str(folder), centres=centres_of(spark, coins, centre))
+
+    next(store.glob("coin=LOST/*/part-*")).unlink()
+    overwrite(store, "coin=JUNK", b"PAR1 junk PAR1")
+    overwrite(store, "coin=SWAPPED", next(store.glob("coin=SOUND/*/part-*")).read_bytes())
+    overwrite(store, "coin=ALTERED", next(other.glob("coin=ALTERED/*/part-*")).read_bytes())
+    loaded = Components.load(spark, str(store))
+    assert sorted(loaded.centres.collect()) == centres_of(spark, ["SOUND"], 1.0).collect()
+    assert dict(loaded.problems.collect()) == {
+        **dict.fromkeys(coins[1:4], "its components are missing or cannot be read"),
+        "ALTERED": "its components are not those that were saved",
+    }
+
+
 def test_a_half_written_snapshot_is_ignored(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_latest(spark, str(tmp_path))
