@@ -26,6 +26,9 @@ LATIN_WORD = r"[A-Za-zÀ-ÿ]+"
 # The band looks one code point before a word and up to three past it.
 PADDING = 4
 
+# A scan that is still alive this far past the first difference moves on in doubling strides.
+STRIDE_AFTER = 16
+
 NEIGHBOURS = "word string, n_near bigint, form string, form_n bigint"
 
 
@@ -160,6 +163,9 @@ class SortedLists:
             other = other + (is_spelt | is_hopeless)
             other[is_hopeless] = self._past_prefix(other[is_hopeless], depth[is_hopeless])
             depth = np.where(is_spelt | is_hopeless, self.shared[other], depth)
+            far = np.flatnonzero(~(is_spelt | is_hopeless) & (depth - agreed >= STRIDE_AFTER))
+            if len(far):
+                depth[far] += self._stride(rows, word[far], other[far], depth[far], agreed[far])
             scans = word, other, depth, np.minimum(agreed, depth)
             word, other, depth, agreed = np.compress(depth >= 0, scans, axis=1)
 
@@ -170,6 +176,31 @@ class SortedLists:
         level = np.minimum(level, np.minimum(above[2], before) + 1)
         return np.array([before, level, np.minimum(ahead, level + 1)])
 
+    def _stride(
+        self,
+        rows: np.ndarray,
+        word: np.ndarray,
+        other: np.ndarray,
+        depth: np.ndarray,
+        agreed: np.ndarray,
+    ) -> np.ndarray:
+        """Store the next rows that equal each scan's last one, and tell how many there are.
+
+        Once the edit is spent, a row stays as it is while the code points match on its live
+        diagonals. A scan looks as far ahead as it has come, so a long word takes few steps.
+        """
+        remaining = np.minimum(self.lengths[word], self.lengths[other]) - depth - 1
+        strides = np.clip(remaining, 0, depth - agreed)
+        scan, step = owners(strides), ranges(1, strides)
+        at = (self.origins[word] + depth)[scan]
+        point = self.points[(self.origins[other] + depth)[scan] + step]
+        differs = self.points[at + step + np.array([[-1], [0], [1]])] != point
+        breaks = (differs & (rows[:, at] == 1)).any(axis=0)
+        np.minimum.at(strides, scan[breaks], step[breaks] - 1)
+        passed = step <= strides[scan]
+        rows[:, (at + step)[passed]] = rows[:, at[passed]]
+        return strides
+
     def _past_prefix(self, positions: np.ndarray, depths: np.ndarray) -> np.ndarray:
         """From each position on, the first word that lacks the prefix of the one before it."""
         inside = np.flatnonzero(self.shared[positions] >= depths)

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from barloom.llm import spelling
 from barloom.llm.spelling import SortedLists, _deal_into_lists, count_words, group_spellings
 from tests.llm.corpus import table
 
@@ -109,3 +110,31 @@ def test_words_are_counted_over_whole_texts_whatever_the_other_columns(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert group_spellings(count_words(table(spark, []))).collect() == []
+
+
+def scanned(words: list[str]) -> tuple[list[tuple], int]:
+    """The near pairs of one sorted list, and the steps that it took to find them."""
+    steps = list(SortedLists(pa.array(words), np.arange(len(words)) == 0).near_pairs())
+    return sorted(pair for first, second, _ in steps for pair in zip(first, second)), len(steps)
+
+
+@pytest.mark.parametrize("stride_after", [1, spelling.STRIDE_AFTER])
+def test_strides_neither_lose_nor_invent_a_pair(monkeypatch, stride_after):
+    monkeypatch.setattr(spelling, "STRIDE_AFTER", stride_after)
+    rng = random.Random(7)
+    for pieces in (["a", "b"], ["ab"], ["aaaaaaaaa", "b"], list("abcdef")) * 4:
+        family = ["".join(rng.choices(pieces, k=45))[:45]]
+        for _ in range(20):
+            parent, place = rng.choice(family), rng.randrange(46)
+            rest = parent[place + rng.randrange(2) :]
+            family.append(parent[:place] + rng.choice(["", "a", "b"]) + rest)
+        words = sorted(set(family))
+        pairs = combinations(range(len(words)), 2)
+        near = [(i, j) for i, j in pairs if edit_distance(words[i], words[j]) == 1]
+        assert scanned(words)[0] == near
+
+
+def test_very_long_words_that_differ_early_take_few_steps():
+    body = "".join(random.Random(1).choices("acgt", k=100_000))
+    pairs, steps = scanned([body, f"x{body}", f"y{body}", f"z{body[:-1]}z"])
+    assert pairs == [(0, 1), (0, 2), (1, 2)] and steps < 200
