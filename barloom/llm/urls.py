@@ -24,7 +24,7 @@ RULE_TYPE = "struct<length int, host_length int, verdict string, rule string>"
 # About what one edge of the trie takes in a Python worker, beside its text.
 EDGE_BYTES = 300
 
-# The tasks over which the addresses below one node are spread when the rules are joined instead.
+# The tasks over which the addresses of one domain are spread when the rules are joined instead.
 SLICES = 1024
 
 
@@ -54,7 +54,7 @@ def judge_urls(
     with a NULL path fits every path; one without a host or a verdict is ignored.
 
     Every row is judged on its own, so repeated pages stay. The rules are broadcast as a trie, and
-    the pages are not shuffled. If the trie would exceed ``trie_bytes``, its nodes are joined with
+    the pages are not shuffled. If the trie would exceed ``trie_bytes``, the rules are joined with
     the addresses instead, which gives the same result.
     """
     if default not in ("allow", "block"):
@@ -138,30 +138,28 @@ def _by_trie(located: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _by_join(located: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each distinct address asks for the nodes on its way, as deep as any rule lies.
+    """Each distinct address looks up the starts of its path under each of its domains.
 
-    A node's rules are copied only to the slices that ask for it, so a popular domain is spread
-    over many tasks while a rare one is sent once.
+    It tries only the lengths that the domain's rules have, and a lookup finds at most one rule, so
+    a site with very many rules and pages costs their sum and not their product.
     """
-    depths = ("max(size(split(host, '[.]')))", "max(size(split(path, '/')))")
-    labels, segments = rules.selectExpr(*depths).first()
+    labels = rules.selectExpr("max(size(split(host, '[.]')))").first()[0]
     domains = f"""transform(
         sequence(1, least(size(split(host, '[.]')), {labels})), n -> substring_index(host, '.', -n)
     )"""
-    folders = f"""transform(
-        sequence(0, least(size(split(path, '/')), {segments}) - 1),
-        n -> slice(split(path, '/'), 1, n)
-    )"""
-    addresses = save_state(located.select("host", "path").distinct())
-    asking = addresses.selectExpr("*", f"explode({domains}) AS domain").selectExpr(
-        "*", f"explode({folders}) AS folders", f"pmod(hash(host, path), {SLICES}) AS slice"
-    )
-    nodes = rules.selectExpr(
-        *("host AS domain", "path AS start", "entry"),
-        "slice(split(path, '/'), 1, regexp_count(path, '/')) AS folders",
+    starts = "transform(filter(widths, width -> width <= length(path)), width -> left(path, width))"
+    entries = rules.selectExpr("host AS domain", "path AS start", "entry")
+    sites = aggregate(entries, ["domain"], {"widths": "collect_set(length(start))"})
+    addresses = save_state(located.select("host", "path").distinct()).selectExpr(
+        "*", f"explode({domains}) AS domain", f"pmod(hash(host, path), {SLICES}) AS slice"
     )
-    place = ["domain", "folders", "slice"]
-    offered = nodes.join(asking.select(*place).distinct(), place[:2])
-    fitting = asking.join(offered, place).where("startswith(path, start)")
+    asking = _looked_up(addresses, sites, ["domain"]).selectExpr("*", f"explode({starts}) AS start")
+    fitting = _looked_up(save_state(asking.drop("widths")), entries, ["domain", "start"])
     winners = save_state(aggregate(fitting, ["host", "path"], {"verdict": "max(entry)"}))
     return located.join(winners, ["host", "path"], "left")
+
+
+def _looked_up(asking: DataFrame, answers: DataFrame, keys: list[str]) -> DataFrame:
+    """An answer is copied to just the slices that ask for it, which spreads a popular key."""
+    place = [*keys, "slice"]
+    return asking.join(answers.join(asking.select(*place).distinct(), keys), place)

@@ -82,6 +82,19 @@ def test_empty_tables_repeated_pages_and_clashing_columns(spark, trie_bytes):
     assert result.collect() == [(1, "a://com/", 0, 0, "com", "/", "com/", "block")] * 2
 
 
+@BOTH_WAYS
+def test_one_site_may_hold_very_many_rules_and_pages(spark, trie_bytes):
+    """Pairing the rules of this one folder with its pages would take five billion comparisons."""
+    user = "'/user' || lpad(id, 6, '0')"
+    rules = spark.range(0, 100_000, 2).selectExpr(
+        "'example.com' AS host", f"{user} AS path", "'block' AS verdict"
+    )
+    pages = spark.range(100_000).selectExpr("id", f"'a://m.example.com' || {user} || '/a' AS url")
+    result = judge_urls(pages, rules, trie_bytes=trie_bytes)
+    outcomes = result.selectExpr("id % 2", "verdict", f"rule = 'example.com' || {user}")
+    assert sorted(outcomes.distinct().collect()) == [(0, "block", True), (1, "allow", None)]
+
+
 def test_the_trie_shuffles_no_pages(spark):
     rules = table(spark, [("com", "", "block")], RULES)
     result = judge_urls(table(spark, ["a://com/"], PAGES), rules)
