@@ -15,10 +15,12 @@ from barloom.operators.blocks import OWN
 from barloom.operators.columns import aggregate, cogroup, stack, union_all, with_columns
 from barloom.operators.joins import relay
 from barloom.operators.pairs import PAIR, pair_series
-from barloom.operators.panel import Panel
-from barloom.session import block_rows, materialize, task_count
+from barloom.operators.panel import LINE_CODEC, Panel
+from barloom.session import block_rows, materialize
 
-PAIRS_PER_BUNDLE = 64
+# A bundle holds the pairs between two groups of coins: about so many at most, and about so many
+# bytes of prices from each group.
+PAIRS_PER_BUNDLE, GROUP_BYTES = 1 << 14, 1 << 26
 
 # Unless a coin can be in more bundles than this, one task makes all the copies of its prices.
 DIRECT_COPIES = 64
@@ -45,7 +47,7 @@ def lagged_correlations(
     """
     prices, longest, lags = panel.prices().where(period), panel.most_rows(period), whole_lags(lags)
     if longest <= block_rows(prices.sparkSession):
-        return _correlations(_moments_by_bundle(prices, pairs, lags))
+        return _correlations(_moments_by_bundle(panel.price_lines(period), pairs, lags))
     return pooled_correlations(_moments_by_block(prices, pairs, lags, longest))
 
 
@@ -118,37 +120,43 @@ def _moments_table(pairs: pa.Table, lags: Sequence[int], moments: list[np.ndarra
     return pa.table(columns | dict(zip(MOMENTS, np.concatenate(moments).T)))
 
 
-def _moments_by_bundle(prices: DataFrame, pairs: DataFrame, lags: Sequence[int]) -> DataFrame:
-    """For series that fit in a block: bundle pairs that share coins, and ship each coin once."""
+def _moments_by_bundle(lines: DataFrame, pairs: DataFrame, lags: Sequence[int]) -> DataFrame:
+    """For series that fit in a block: bundle pairs by the groups of their two coins.
+
+    A coin's line is shipped at most once per group, however many partners it has.
+    """
 
     def correlate(bundle: pa.Table, coins: pa.Table) -> pa.Table:
-        points = [series.values for series in coins["points"]]
-        rows = [series.field("row_no").to_numpy() for series in points]
-        first = min((row_no.min() for row_no in rows), default=0)
-        absent = np.full(max((row_no.max() - first + 1 for row_no in rows), default=0), np.nan)
-        dense = {symbol: absent.copy() for symbol in coins["symbol"].to_pylist()}
-        for line, row_no, series in zip(dense.values(), rows, points):
-            line[row_no - first] = floats(series.field("price"))
+        places = {symbol: at for at, symbol in enumerate(coins["symbol"].to_pylist())}
+        firsts, lengths = coins["first"].to_pylist(), coins["length"].to_pylist()
+
+        def unpack(at: int, start: int, end: int) -> np.ndarray:
+            line = pa.decompress(coins["line"][at].as_buffer(), 8 * lengths[at], LINE_CODEC)
+            return np.frombuffer(line)[start - firsts[at] : max(start, end) - firsts[at]]
+
         moments = []
         for pair in bundle.select(PAIR).to_pylist():
-            a, b = (dense.get(pair[side], absent) for side in PAIR)
+            sides, a, b = [places.get(pair[side]) for side in PAIR], np.empty(0), np.empty(0)
+            if None not in sides:
+                start = max(firsts[at] for at in sides)
+                end = min(firsts[at] + lengths[at] for at in sides)
+                a, b = (unpack(at, start, end) for at in sides)
             shared = ~(np.isnan(a) | np.isnan(b))
             moments.append(_lagged_moments(a[shared], b[shared], lags, 0))
         return _moments_table(bundle, lags, moments)
 
-    tasks, pairs = task_count(prices.sparkSession), materialize(pairs)
-    full_bundles = pairs.count() / PAIRS_PER_BUNDLE
-    sides = math.ceil(math.sqrt(max(full_bundles, tasks)))
-    tile = f"pmod(hash(coin_a), {sides}), pmod(hash(coin_b), {sides})"
-    place = f"row_number() OVER (PARTITION BY {tile} ORDER BY coin_a, coin_b)"
-    bundles = with_columns(pairs, {"bundle": f"xxhash64({tile}, {place} div {PAIRS_PER_BUNDLE})"})
+    pairs, cores = materialize(pairs), lines.sparkSession.sparkContext.defaultParallelism
+    least_bundles = max(pairs.count() / PAIRS_PER_BUNDLE, 2 * cores)
+    size = lines.selectExpr("nvl(sum(length(line)), 0)").first()[0]
+    groups = math.ceil(max(math.sqrt(2 * least_bundles), size / GROUP_BYTES))
+    sides = ", ".join(f"pmod(xxhash64({side}), {groups})" for side in PAIR)
+    bundles = with_columns(pairs, {"bundle": f"least({sides}) * {groups} + greatest({sides})"})
     needs = bundles.selectExpr("bundle", "explode(array(coin_a, coin_b)) AS symbol").distinct()
-    packed = aggregate(prices, ["symbol"], {"points": "collect_list(struct(row_no, price))"})
-    if full_bundles + 4 * sides > DIRECT_COPIES:
-        coins = relay(packed, needs, "symbol")
+    if groups > DIRECT_COPIES:
+        coins = relay(lines, needs, "symbol")
     else:
-        coins = packed.join(needs.hint("shuffle_hash"), "symbol")
-    both = cogroup(bundles, coins.repartition(tasks, "bundle"), ["bundle"])
+        coins = lines.join(needs.hint("shuffle_hash"), "symbol")
+    both = cogroup(bundles, coins.repartition(groups**2, "bundle"), ["bundle"])
     return both.applyInArrow(correlate, MOMENTS_SCHEMA)
 
 

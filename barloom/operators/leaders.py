@@ -17,7 +17,7 @@ from barloom.operators.joins import fan_out
 from barloom.operators.pairs import PAIR
 from barloom.operators.panel import ANCHORS, Panel
 from barloom.operators.ranking import top_rows
-from barloom.session import materialize, save_state, task_count
+from barloom.session import broadcast_if_small, materialize, save_state, task_count
 
 logger = logging.getLogger(__name__)
 
@@ -194,8 +194,10 @@ def _proposals(sketches: DataFrame, centres: np.ndarray, probes: int, partners:
     offered = filed.selectExpr("symbol AS leader", "explode(early) AS cell")
     met = fan_out(asking, offered, "cell", spread="follower").where("leader != follower")
     met = met.drop("cell").repartition(task_count(met.sparkSession), "follower").distinct()
+    points = sketches.count() * 2 * SKETCH_POINTS
     for role in ("leader", "follower"):
-        met = met.join(sketches.toDF(role, f"{role}_late", f"{role}_early"), role)
+        curves = sketches.toDF(role, f"{role}_late", f"{role}_early")
+        met = met.join(broadcast_if_small(curves, points), role)
     both = {"forth": estimate("follower", "leader"), "back": estimate("leader", "follower")}
     # A pair that fits better the other way round is unlikely to give an edge this way.
     promise = {"promise": "round(forth - 3 * greatest(back - forth, 0), 6)"}

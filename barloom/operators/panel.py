@@ -1,16 +1,19 @@
 """All coins on one shared time axis, so that a window of n rows means the same for each."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from itertools import accumulate
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import all_present
 from barloom.functions.text import literal
+from barloom.operators.arrays import floats
 from barloom.operators.bars import merge_raw_bars
 from barloom.operators.columns import aggregate, with_columns
 from barloom.operators.joins import fan_out
@@ -23,6 +26,8 @@ MEASURES = ("price", "volume", "trades")
 # The market's two leading coins, whose features every model may use.
 ANCHORS = ("ZORQUSDT", "VELJUSDT")
 
+LINE_CODEC = "zstd"
+
 
 @dataclass(frozen=True)
 class Panel:
@@ -30,6 +35,7 @@ class Panel:
 
     ``bars`` holds only the bars that exist; :meth:`series` adds the empty rows between them.
     ``axis`` has each ``ts`` with its ``row_no`` and the mean price of the coins, ``basket``.
+    ``n_coins`` only sizes the tasks, so it may be an estimate.
     """
 
     bars: DataFrame
@@ -37,6 +43,8 @@ class Panel:
     axis: DataFrame
     length: int
     last_ts: datetime | None
+    n_coins: int = 0
+    _lines: dict[str, DataFrame] = field(default_factory=dict, init=False, compare=False)
 
     @classmethod
     def from_raw(cls, raw: DataFrame, quote: str = DOLLAR_QUOTE) -> Self:
@@ -62,22 +70,45 @@ class Panel:
         axis, length, last_ts = _number_axis(ranked.where("ts IS NOT NULL"))
         positions = broadcast_if_small(axis.select("ts", "row_no"), length)
         symbols = ranked.where(in_panel).select("symbol")
-        return cls(bars.where(in_panel).join(positions, "ts"), symbols, axis, length, last_ts)
+        placed = bars.where(in_panel).join(positions, "ts")
+        return cls(placed, symbols, axis, length, last_ts, symbols.count())
 
     def only(self, symbols: DataFrame | Sequence[str]) -> Self:
         """The same axis and basket with fewer coins."""
         if isinstance(symbols, DataFrame):
-            wanted = broadcast_if_small(symbols.distinct())
+            listed = materialize(symbols.distinct())
+            wanted = broadcast_if_small(listed, most := listed.count())
             bars, kept = (side.join(wanted, "symbol") for side in (self.bars, self.symbols))
         else:
-            wanted = F.col("symbol").isin(list(symbols))
+            wanted, most = F.col("symbol").isin(list(symbols)), len(symbols)
             bars, kept = self.bars.where(wanted), self.symbols.where(wanted)
-        return replace(self, bars=bars, symbols=kept)
+        return replace(self, bars=bars, symbols=kept, n_coins=min(self.n_coins, most))
 
     def prices(self) -> DataFrame:
         """The unfilled prices: ``symbol``, ``ts``, ``row_no`` and ``price``."""
         return self.bars.where("price IS NOT NULL").select("symbol", "ts", "row_no", "price")
 
+    def price_lines(self, period: str) -> DataFrame:
+        """Each coin's prices within a period that fits in a block, packed once into one row.
+
+        The compressed ``line`` holds ``length`` doubles from the row ``first`` on, NaN in the gaps.
+        """
+
+        def pack(points: pa.Table) -> pa.Table:
+            rows = points["row_no"].to_numpy()
+            line = np.full(np.ptp(rows) + 1, np.nan)
+            line[rows - rows.min()] = floats(points["price"])
+            packed = pa.compress(line.tobytes(), LINE_CODEC, asbytes=True)
+            extent = {"first": [rows.min()], "length": [len(line)]}
+            return pa.table({"symbol": points["symbol"][:1], **extent, "line": [packed]})
+
+        if period not in self._lines:
+            tasks = task_count(self.bars.sparkSession, self.n_coins * self.length)
+            prices = self.prices().where(period).drop("ts").repartition(tasks, "symbol")
+            schema = "symbol string, first bigint, length bigint, line binary"
+            self._lines[period] = materialize(prices.groupBy("symbol").applyInArrow(pack, schema))
+        return self._lines[period]
+
     def most_rows(self, period: str) -> int:
         """A bound on the axis rows that meet a condition, counted only if it could matter."""
         is_short = self.length <= block_rows(self.axis.sparkSession)

@@ -1,5 +1,6 @@
 """Session settings, the shared working folder and size checks."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 BLOCK_ROWS_SETTING = "spark.barloom.blockRows"
 BROADCAST_ROWS_SETTING = "spark.barloom.broadcastRows"
 
+# About so many rows go to one task, which can then sort even wide ones without spilling.
+TASK_ROWS = 250_000
+
 SESSION_DEFAULTS = {
     # The JVM never compiles a method above 8000 bytes, which wide feature rows would reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -41,10 +45,13 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, "100000"))
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for steps whose cost lies in computing, which byte sizes understate."""
+def task_count(spark: SparkSession, rows: int = 0) -> int:
+    """Partitions for steps whose cost lies in computing, which byte sizes understate.
+
+    Given the table's ``rows``, there are enough that a task's share does not grow with the table.
+    """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return max(configured, 2 * spark.sparkContext.defaultParallelism)
+    return max(configured, 2 * spark.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS))
 
 
 def shared_folder(spark: SparkSession) -> str:
