@@ -57,3 +57,18 @@ def test_sparse_pairs_share_compressed_prices_that_are_packed_once(spark):
     assert_same(profile, pd.DataFrame(expected, columns=[*keys, "corr"]), keys)
     assert panel.price_lines("true") is panel.price_lines("true")
     assert panel.only(names[:2]).price_lines("true").count() == 2
+
+
+def test_features_are_never_shuffled(spark):
+    assert shuffles_after_features(feature_rows(panel_of(spark, **walks(2, 200)))) == 0
+
+
+def test_a_python_pass_in_place_keeps_every_value(spark):
+    odd = ("IF(x < 3, NULL, 9007199254740993) AS big", "IF(x < 2, NULL, x > 5) AS flag")
+    rows = series_table(spark, A=range(9), B=[1]).selectExpr("*", *odd, "double('NaN') AS nan")
+    nameless = rows.replace("B", None, "symbol")
+    both = Series.of(nameless).add([*ema("x", 2), *sma("ema", 2)])
+    apart = Series.of(nameless).add(ema("x", 2)).add(sma("ema", 2))
+    assert shuffles_after_features(both.frame) == 0
+    assert both.frame.dtypes == apart.frame.dtypes
+    assert sorted(map(repr, both.frame.collect())) == sorted(map(repr, apart.frame.collect()))
