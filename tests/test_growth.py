@@ -72,3 +72,7 @@ def test_a_python_pass_in_place_keeps_every_value(spark):
     assert shuffles_after_features(both.frame) == 0
     assert both.frame.dtypes == apart.frame.dtypes
     assert sorted(map(repr, both.frame.collect())) == sorted(map(repr, apart.frame.collect()))
+
+
+def test_prepared_inputs_come_straight_from_the_bars(market):
+    assert shuffles_after_features(labels.prepared_model_inputs(market.spark, market.folder)) == 0
