@@ -76,3 +76,18 @@ def test_a_python_pass_in_place_keeps_every_value(spark):
 
 def test_prepared_inputs_come_straight_from_the_bars(market):
     assert shuffles_after_features(labels.prepared_model_inputs(market.spark, market.folder)) == 0
+
+
+def test_a_row_is_shuffled_once_however_many_coins_read_it(spark):
+    rows = Series.of(series_table(spark, A=[1, 2], B=[3, None], C=[5, 6])).numbered().frame
+    named = [("A", "A"), ("A", "C"), ("A", "GONE"), ("B", "B"), ("B", "A"), ("B", "C")]
+    links = as_frame(spark, pd.DataFrame(named, columns=["symbol", "source"]))
+    gathered = gather_sources(session.materialize(rows), links, ["x", "-x"], own_values=["10 * x"])
+    assert physical_plan(gathered).count("Exchange hashpartitioning") == 1
+    found = gathered.orderBy("symbol", "ts").select("source_symbols", "inputs", "n_inputs")
+    assert list(map(tuple, found.collect())) == [
+        (["A", "C"], [1, -1, 5, -5, 10], 5),
+        (["A", "C"], [2, -2, 6, -6, 20], 5),
+        (["A", "B", "C"], [1, -1, 3, -3, 5, -5, 30], 7),
+        (["A", "B", "C"], [2, -2, None, None, 6, -6, None], 4),
+    ]
