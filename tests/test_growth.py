@@ -1,5 +1,6 @@
 """What a job shuffles, stores and holds in one task, on made-up prices."""
 
+import re
 from pathlib import Path
 
 import numpy as np
@@ -15,10 +16,9 @@ from barloom.operators.steps import Recurrence
 from barloom.plans import classification, sweep
 from barloom.plans.features import feature_rows
 from barloom.plans.loading import restatements
-from barloom.queries import classifiers, features, labels
+from barloom.queries import candles, classifiers, features, labels
 from barloom.sources import days
 from barloom.streaming import features as streamed
-from barloom.trading.accounts import drawdown
 from tests.tables import as_frame, assert_same, collected
 from tests.test_operators import pair_table, panel_of, series_table
 
@@ -78,6 +78,22 @@ def test_prepared_inputs_come_straight_from_the_bars(market):
     assert shuffles_after_features(labels.prepared_model_inputs(market.spark, market.folder)) == 0
 
 
+def test_classifiers_take_coins_in_bounded_batches(market, monkeypatch):
+    whole, batches, fit = market.run(classifiers.ridge_classifier), [], classification.fit_models
+
+    def counted(rows, *others):
+        batches.append(rows.select("symbol").distinct().count())
+        return fit(rows, *others)
+
+    train_rows = (market.expected("split_times").split == "train").sum()
+    half = (whole.symbol.nunique() + 1) // 2
+    cores = market.spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sweep, "CELLS_PER_CORE", half * train_rows * 36 * 4 / cores)
+    monkeypatch.setattr(classification, "fit_models", counted)
+    assert_same(market.run(classifiers.ridge_classifier), whole, ["symbol", "horizon", "ts"])
+    assert len(batches) > 1 and max(batches) == half
+
+
 def test_a_row_is_shuffled_once_however_many_coins_read_it(spark):
     rows = Series.of(series_table(spark, A=[1, 2], B=[3, None], C=[5, 6])).numbered().frame
     named = [("A", "A"), ("A", "C"), ("A", "GONE"), ("B", "B"), ("B", "A"), ("B", "C")]
