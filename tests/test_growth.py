@@ -107,3 +107,10 @@ def test_a_row_is_shuffled_once_however_many_coins_read_it(spark):
         (["A", "B", "C"], [1, -1, 3, -3, 5, -5, 30], 7),
         (["A", "B", "C"], [2, -2, None, None, 6, -6, None], 4),
     ]
+
+
+def test_a_merge_leaves_no_copy_of_its_updates(spark, tmp_path):
+    table = days.DayTable(spark, str(tmp_path), "symbol string, ts timestamp_ntz, x double")
+    before = checkpoints(spark)
+    table.upsert("first", series_table(spark, A=range(5)))
+    assert checkpoints(spark) <= before and table.read().count() == 5
