@@ -114,3 +114,9 @@ def test_a_merge_leaves_no_copy_of_its_updates(spark, tmp_path):
     before = checkpoints(spark)
     table.upsert("first", series_table(spark, A=range(5)))
     assert checkpoints(spark) <= before and table.read().count() == 5
+
+
+@pytest.mark.parametrize("kind", [Average.EMA, Average.KAMA, Average.T3])
+def test_a_variable_average_needs_no_column_per_period(kind):
+    steps = variable_period_average(kind=kind)
+    assert sum(len(one.outputs if isinstance(one, Recurrence) else one) for one in steps) == 3
