@@ -120,3 +120,10 @@ def test_a_merge_leaves_no_copy_of_its_updates(spark, tmp_path):
 def test_a_variable_average_needs_no_column_per_period(kind):
     steps = variable_period_average(kind=kind)
     assert sum(len(one.outputs if isinstance(one, Recurrence) else one) for one in steps) == 3
+
+
+def test_batches_shrink_with_the_copies_that_fits_hold(spark, monkeypatch):
+    rows = spark.range(60).selectExpr("string(id % 6) AS symbol", "array(1D, 2D) AS inputs")
+    monkeypatch.setattr(sweep, "CELLS_PER_CORE", 120 / spark.sparkContext.defaultParallelism)
+    for copies, sizes in ((1, [60]), (3, [20, 20, 20])):
+        assert [own.count() for _, own in sweep.coin_batches(rows, rows, copies)] == sizes
