@@ -127,3 +127,19 @@ def test_batches_shrink_with_the_copies_that_fits_hold(spark, monkeypatch):
     monkeypatch.setattr(sweep, "CELLS_PER_CORE", 120 / spark.sparkContext.defaultParallelism)
     for copies, sizes in ((1, [60]), (3, [20, 20, 20])):
         assert [own.count() for _, own in sweep.coin_batches(rows, rows, copies)] == sizes
+
+
+def test_many_streamed_features_are_written_where_they_are_made(spark, tmp_path, monkeypatch):
+    fields, writes, write = ("x AS open", "1D AS volume", "1D AS trades"), [], days.write_table
+    bars = series_table(spark, **walks(3, 1500)).selectExpr("*", *fields)
+
+    def watched(frame, *arguments, **options):
+        writes.append((shuffles_after_features(frame), options.get("stay")))
+        write(frame, *arguments, **options)
+
+    monkeypatch.setattr(days, "write_table", watched)
+    monkeypatch.setattr(streamed, "FILE_ROWS", 100)
+    job = streamed.DailyFeatures(spark, str(tmp_path))
+    job.update(lambda day: bars, min(days.days_in(bars)))
+    assert writes == [(0, True)]
+    assert_same(job.table.read(), feature_rows(panel_of(spark, **walks(3, 1500))))
