@@ -143,3 +143,7 @@ def test_many_streamed_features_are_written_where_they_are_made(spark, tmp_path,
     job.update(lambda day: bars, min(days.days_in(bars)))
     assert writes == [(0, True)]
     assert_same(job.table.read(), feature_rows(panel_of(spark, **walks(3, 1500))))
+
+
+def test_outliers_are_fitted_and_flagged_without_moving_features(market):
+    assert shuffles_after_features(labels.outlier_forest_fit(market.spark, market.folder)) == 0
