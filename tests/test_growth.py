@@ -147,3 +147,10 @@ def test_many_streamed_features_are_written_where_they_are_made(spark, tmp_path,
 
 def test_outliers_are_fitted_and_flagged_without_moving_features(market):
     assert shuffles_after_features(labels.outlier_forest_fit(market.spark, market.folder)) == 0
+
+
+@pytest.mark.parametrize("query", [features.daily_zscores, features.gap_filling])
+def test_tasks_grow_in_number_with_the_panel(market, monkeypatch, query):
+    rows = len(market.expected("aligned_panel"))
+    monkeypatch.setattr(session, "TASK_ROWS", -(-rows // 9))
+    assert query(market.spark, market.folder).rdd.getNumPartitions() == 9
