@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.indicators import candles, patterns
 from barloom.indicators.outcomes import pattern_outcomes
 from barloom.queries.inputs import read_bars
+from barloom.session import materialize_summary
 
 PRICES = ("open", "high", "low", "close")
 
@@ -67,4 +68,4 @@ def candles_hikkake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candle_pattern_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the price did after each of the 61 patterns, pooled over all coins."""
-    return pattern_outcomes(read_bars(spark, data_dir, *PRICES))
+    return materialize_summary(pattern_outcomes(read_bars(spark, data_dir, *PRICES)))

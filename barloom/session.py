@@ -16,9 +16,11 @@ BROADCAST_ROWS_SETTING = "spark.barloom.broadcastRows"
 # About so many rows go to one task, which can then sort even wide ones without spilling.
 TASK_ROWS = 250_000
 
+# The JVM never compiles a method above 8000 bytes, which wide feature rows would reach.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SESSION_DEFAULTS = {
-    # The JVM never compiles a method above 8000 bytes, which wide feature rows would reach.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **SHORT_METHODS,
     # Raw bars cost far more to parse than to open, so small files are worth splitting too.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -79,6 +81,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_summary(frame: DataFrame) -> DataFrame:
+    """Compute a small summary of very wide rows, with ``SHORT_METHODS`` in whatever session."""
+    spark = frame.sparkSession
+    return in_session(materialize(in_session(frame, side_session(spark, SHORT_METHODS))), spark)
+
+
 def save_state(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for the small tables that a loop feeds back into its own joins.
 

@@ -154,3 +154,17 @@ def test_tasks_grow_in_number_with_the_panel(market, monkeypatch, query):
     rows = len(market.expected("aligned_panel"))
     monkeypatch.setattr(session, "TASK_ROWS", -(-rows // 9))
     assert query(market.spark, market.folder).rdd.getNumPartitions() == 9
+
+
+def test_wide_summaries_run_as_short_methods_in_any_session(market, monkeypatch):
+    setting, limits, keep = "spark.sql.codegen.hugeMethodLimit", [], session.materialize
+
+    def watched(frame):
+        limits.append(frame.sparkSession.conf.get(setting))
+        return keep(frame)
+
+    monkeypatch.setattr(session, "materialize", watched)
+    with session.session_settings(market.spark, {setting: "65535"}):
+        summary = candles.candle_pattern_outcomes(market.spark, market.folder)
+        assert limits[-1:] == ["8000"] and market.spark.conf.get(setting) == "65535"
+    assert summary.sparkSession is market.spark
