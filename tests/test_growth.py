@@ -168,3 +168,11 @@ def test_wide_summaries_run_as_short_methods_in_any_session(market, monkeypatch)
         summary = candles.candle_pattern_outcomes(market.spark, market.folder)
         assert limits[-1:] == ["8000"] and market.spark.conf.get(setting) == "65535"
     assert summary.sparkSession is market.spark
+
+
+def test_restatements_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
+    bars = series_table(spark, **walks(3, 30)).selectExpr("*", "x AS open", "1D AS volume")
+    usual = restatements(bars.where("x > 500"), bars)
+    monkeypatch.setattr(session, "TASK_ROWS", 20)
+    assert re.search(r"rangepartitioning\(symbol.*, 9\)", physical_plan(restatements(bars, bars)))
+    assert_same(restatements(bars.where("x > 500"), bars), collected(usual), ["symbol", "day"])
