@@ -15,7 +15,7 @@ from barloom.operators.columns import aggregate, union_all, with_columns
 from barloom.session import broadcast_if_small, materialize, task_count
 
 # About so many rows of source coins are put side by side at once.
-GATHERED_ROWS = 1 << 16
+PARCEL_ROWS = 1 << 16
 
 # Each step of a recipe makes one prepared input from the raw input at ``slot``, whose gaps take
 # ``fill``: an indicator of the ``level``, or else the distance from the fill, times ``scale``.
@@ -183,7 +183,7 @@ def gather_sources(
     listed = {"_sources": "sort_array(collect_set(source))"}
     per_coin = materialize(aggregate(involved, ["symbol"], listed))
     size = per_coin.selectExpr("nvl(sum(1 + size(_sources)), 1)").first()[0]
-    stretch = {"stretch": f"row_no div {max(GATHERED_ROWS // size, 1)}"}
+    stretch = {"stretch": f"row_no div {max(PARCEL_ROWS // size, 1)}"}
     offered = with_columns(rows, cells | stretch).select(*kept.names, *cells, "stretch")
     linked = offered.join(broadcast_if_small(per_coin, size), "symbol")
     added = "source_symbols array<string>, inputs array<double>, n_inputs int"
