@@ -130,18 +130,18 @@ def test_batches_shrink_with_the_copies_that_fits_hold(spark, monkeypatch):
 
 
 def test_many_streamed_features_are_written_where_they_are_made(spark, tmp_path, monkeypatch):
-    fields, writes, write = ("x AS open", "1D AS volume", "1D AS trades"), [], days.write_table
+    fields, writes, write = ("x AS open", "1D AS volume", "1D AS trades"), [], days.write_in_place
     bars = series_table(spark, **walks(3, 1500)).selectExpr("*", *fields)
 
     def watched(frame, *arguments, **options):
-        writes.append((shuffles_after_features(frame), options.get("stay")))
+        writes.append(shuffles_after_features(frame))
         write(frame, *arguments, **options)
 
-    monkeypatch.setattr(days, "write_table", watched)
+    monkeypatch.setattr(days, "write_in_place", watched)
     monkeypatch.setattr(streamed, "FILE_ROWS", 100)
     job = streamed.DailyFeatures(spark, str(tmp_path))
     job.update(lambda day: bars, min(days.days_in(bars)))
-    assert writes == [(0, True)]
+    assert writes == [0]
     assert_same(job.table.read(), feature_rows(panel_of(spark, **walks(3, 1500))))
 
 
