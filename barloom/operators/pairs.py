@@ -34,17 +34,21 @@ def coins_of(pairs: DataFrame) -> DataFrame:
 
 
 def pair_rows(
-    rows: DataFrame, pairs: DataFrame, columns: Sequence[str], on: str = "ts"
+    rows: DataFrame, pairs: DataFrame, columns: Sequence[str], on: str = "ts", tasks: int = 0
 ) -> DataFrame:
     """``<column>_a`` and ``<column>_b`` wherever both coins of a pair have a row with equal ``on``.
 
-    Both joins are keyed by time as well as by coin, so a coin in many pairs is no hot key.
+    Both joins are keyed by time as well as by coin, so a coin in many pairs is no hot key. A
+    number of ``tasks`` spreads the sorts of the second join, for rows that are heavy.
     """
     first, second = (
         rows.selectExpr(f"symbol AS coin_{side}", on, *(f"{c} AS {c}_{side}" for c in columns))
         for side in "ab"
     )
-    return fan_out(first, pairs, "coin_a", spread=on).join(second, ["coin_b", on])
+    first = fan_out(first, pairs, "coin_a", spread=on)
+    if tasks:
+        first, second = (side.repartition(tasks, "coin_b", on) for side in (first, second))
+    return first.join(second, ["coin_b", on])
 
 
 def pair_series(prices: DataFrame, pairs: DataFrame, longest: int) -> Series:

@@ -47,7 +47,9 @@ def warp_pairs(panel: Panel, pairs: DataFrame, daily: bool = True) -> DataFrame:
     shapes = _shapes(panel.only(coins_of(pairs)), daily)
     if shapes.is_split or (not daily and panel.length > TILE_ROWS):
         return _warp_in_tiles(shapes, pairs)
-    return _warp_days(pair_rows(materialize(_packed(shapes)), pairs, ["points"], on="day"))
+    n_rows = pairs.count() * panel.length
+    days, tasks = materialize(_packed(shapes)), task_count(pairs.sparkSession, n_rows)
+    return _warp_days(pair_rows(days, pairs, ["points"], "day", tasks), n_rows)
 
 
 def with_anchor_warp(rows: DataFrame, panel: Panel, anchors: Sequence[str] = ANCHORS) -> DataFrame:
@@ -83,9 +85,9 @@ def _packed(shapes: Series) -> DataFrame:
     return aggregate(shapes.frame, ["symbol", "day"], points)
 
 
-def _warp_days(paired: DataFrame) -> DataFrame:
+def _warp_days(paired: DataFrame, n_rows: int = 0) -> DataFrame:
     warped = (
-        paired.repartition(task_count(paired.sparkSession), *WARP)
+        paired.repartition(task_count(paired.sparkSession, n_rows), *WARP)
         .selectExpr(*PAIR, "points_a.ts AS times", "points_a.zscore AS a", "points_b.zscore AS b")
         .mapInArrow(
             _warp_batches,
