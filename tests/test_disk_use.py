@@ -7,8 +7,9 @@ import pytest
 
 from barloom.models.linear import Ridge
 from barloom.plans import sweep, training_table
-from barloom.plans.market import RawMarket
+from barloom.plans.market import FeatureStore, RawMarket
 from barloom.plans.training_table import write_training_table
+from barloom.sources import storage
 from tests.tables import assert_same, collected
 
 
@@ -51,3 +52,32 @@ def test_a_sweep_holds_the_rows_of_one_batch_at_a_time(bars, prepared, tmp_path,
     for step in ("fit_centres", "fit_forests", "assemble_rows"):
         monkeypatch.setattr(training_table, step, stop)
     assert_same(train(str(tmp_path)), expected, ["symbol"])
+
+
+def shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
+def test_stored_features_are_assembled_a_stretch_at_a_time(bars, prepared, tmp_path, monkeypatch):
+    store = FeatureStore.build(bars.raw, bars.watchlists, f"{tmp_path}/store")
+    assemble, sizes, whole = training_table.assemble_rows, [], prepared[1].count()
+
+    def watched(features, *others):
+        sizes.append(features.frame.count())
+        return assemble(features, *others)
+
+    monkeypatch.setattr(training_table, "PART_ROWS", -(-whole // 3))
+    monkeypatch.setattr(training_table, "assemble_rows", watched)
+    assert_same(write_training_table(store, None, f"{tmp_path}/parts"), prepared[1])
+    assert len(sizes) == 3 and max(sizes) < 0.6 * whole
+
+
+def test_parts_leave_no_shuffle_and_appear_together(spark, tmp_path):
+    rows, before = spark.range(50).repartition(3), shuffle_files(spark)
+    storage.publish_parts([rows, rows.where("id < 5")], str(tmp_path))
+    assert shuffle_files(spark) <= before
+    with pytest.raises(Exception, match="made-up fault"):
+        failing = rows.where("assert_true(id < 0, 'made-up fault') IS NULL")
+        storage.publish_parts([rows, failing], str(tmp_path))
+    assert storage.read_latest(spark, str(tmp_path)).count() == 55
