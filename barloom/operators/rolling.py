@@ -1,14 +1,18 @@
 """Rolling statistics, returns and gap filling. Unlike indicators, these accept partial frames."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from barloom.functions.frames import lag, trailing
 from barloom.functions.numbers import relative_change
 from barloom.functions.times import day_of
-from barloom.indicators.smoothing import recent
+from barloom.operators.arrays import floats, in_order, nullable
 from barloom.operators.columns import stack
 from barloom.operators.series import Series
 from barloom.operators.steps import Calculation, Overall, Recurrence, Running, rows_so_far, together
@@ -77,12 +81,11 @@ def rolling(x: str, period: int, names: Mapping[str, str]) -> Calculation:
     the row ``period`` back. Spark would recompute a moment or a median from scratch on every row,
     so a frame that needs one is summarised in Arrow instead of by window functions.
     """
-    if unknown := names.keys() - {*WINDOW_METRICS, *SHAPE_METRICS, "pct_change", "diff"}:
-        raise ValueError(f"unknown rolling metrics {sorted(unknown)}")
+    _check_metrics(names)
     stem, filled = f"_{x}_{period}_", f"_{x}_filled"
     parts = []
     if names.keys() & SHAPE_METRICS:
-        parts.append([_frame_shapes(x, period, stem)])
+        parts.append([_frame_shapes(x, period, stem, names)])
     elif names.keys() & WINDOW_METRICS:
         totals = (trailing(f, x, period, stem + f, partial=True) for f in ("sum", "min", "max"))
         count = trailing("sum", f"int({x} IS NOT NULL)", period, f"{stem}count", partial=True)
@@ -97,43 +100,67 @@ def rolling(x: str, period: int, names: Mapping[str, str]) -> Calculation:
     return [*together(*parts), {name: finished.get(m, stem + m) for m, name in names.items()}]
 
 
-def _frame_shapes(x: str, period: int, stem: str) -> Recurrence:
-    metrics = (*WINDOW_METRICS, *SHAPE_METRICS)
+def _check_metrics(metrics: Collection[str]) -> None:
+    if unknown := set(metrics) - {*WINDOW_METRICS, *SHAPE_METRICS, "pct_change", "diff"}:
+        raise ValueError(f"unknown rolling metrics {sorted(unknown)}")
 
-    def summarise(frames: np.ndarray) -> list[np.ndarray]:
-        ordered = np.sort(frames, axis=1)
-        present, rows = ~np.isnan(ordered), np.arange(len(frames))
-        n, values = present.sum(axis=1).astype(float), np.where(present, ordered, 0.0)
-        last, total = n.astype(int) - 1, values.sum(axis=1)
-        low, high = ordered[:, 0], ordered[rows, last]
-        offsets = (values - np.clip(total / n, low, high)[:, None]) * present
-        squares = offsets * offsets
-        m2, m3, m4 = (np.einsum("ij,ij->i", squares, w) / n for w in (present, offsets, squares))
-        variance = np.where(n > 1, m2 * n / (n - 1), np.nan)
-        skew = m3 / m2**1.5 * np.sqrt(n * (n - 1)) / (n - 2)
-        kurt = ((n + 1) * (m4 / m2**2 - 3) + 6) * (n - 1) / ((n - 2) * (n - 3))
-        statistics = {
-            "count": n,
-            "sum": total,
-            "mean": total / n,
-            "min": low,
-            "max": high,
-            "median": (ordered[rows, last // 2] + ordered[rows, (last + 1) // 2]) / 2,
-            "var": variance,
-            "std": np.sqrt(variance),
-            "skew": np.where(n > 2, np.where(low == high, 0, skew), np.nan),
-            "kurt": np.where(n > 3, np.where(low == high, -3, kurt), np.nan),
-        }
-        return [statistics[metric] for metric in metrics]
 
-    def advance(state: np.ndarray, values: np.ndarray) -> np.ndarray:
-        frames, step = recent(state, values), max(CELLS_AT_ONCE // period, 1)
-        return np.hstack([summarise(frames[at : at + step]) for at in range(0, len(frames), step)])
+def _frame_shapes(x: str, period: int, stem: str, wanted: Collection[str]) -> Recurrence:
+    metrics = [m for m in (*WINDOW_METRICS, *SHAPE_METRICS) if m in wanted or m == "count"]
+
+    def advance(state: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+        statistics = _summarise(state, values, metrics)
+        return [statistics[metric] for metric in metrics]
 
     outputs = [stem + metric for metric in metrics]
     return Recurrence(outputs, [x], advance, [np.nan] * (period - 1), sees_gaps=True)
 
 
+def _summarise(state: np.ndarray, x: np.ndarray, metrics: Collection[str]) -> dict[str, np.ndarray]:
+    """At least these statistics of each row's frame; ``state`` holds the values before ``x``.
+
+    Frames are sorted as the ranks of their values, since small integers sort faster than doubles.
+    """
+    period, joined = len(state) + 1, np.append(state, x)
+    state[:], seen = joined[len(x) :], np.append(0, np.cumsum(~np.isnan(joined)))
+    levels, ranks = np.unique(joined, return_inverse=True)
+    frames = sliding_window_view(ranks.astype("u2" if len(levels) <= 1 << 16 else "u4"), period)
+    counts, terms = seen[period:] - seen[:-period], np.where(np.isnan(levels), 0.0, levels)
+    n, step = counts.astype(float), max(CELLS_AT_ONCE // period, 1)
+    low, high, median, total, m2, m3, m4 = np.zeros((7, len(x)))
+    for run in (slice(at, at + step) for at in range(0, len(x), step)):
+        ordered, last = frames[run].copy(), counts[run] - 1
+        ordered.sort(axis=1)
+        rows, cells = np.arange(len(ordered)), terms.take(ordered)
+        low[run], high[run] = levels[ordered[:, 0]], levels[ordered[rows, last]]
+        if "median" in metrics:
+            below, above = (levels[ordered[rows, place // 2]] for place in (last, last + 1))
+            median[run] = (below + above) / 2
+        total[run] = cells.sum(axis=1)
+        cells -= np.clip(total[run] / n[run], low[run], high[run])[:, None]
+        if np.isnan(levels[-1]):
+            np.copyto(cells, 0.0, where=ordered == len(levels) - 1)
+        squares = cells * cells
+        m2[run] = np.einsum("ij,j->i", squares, np.ones(period))
+        m3[run] = np.einsum("ij,ij->i", squares, cells)
+        if "kurt" in metrics:
+            m4[run] = np.einsum("ij,ij->i", squares, squares)
+
+    m2, m3, m4 = m2 / n, m3 / n, m4 / n
+    variance = np.where(n > 1, m2 * n / (n - 1), np.nan)
+    found = {"count": n, "sum": np.where(n > 0, total, np.nan), "mean": total / n}
+    found |= {"min": low, "max": high, "var": variance, "std": np.sqrt(variance)}
+    if "median" in metrics:
+        found["median"] = median
+    if "skew" in metrics:
+        skew = m3 / m2**1.5 * np.sqrt(n * (n - 1)) / (n - 2)
+        found["skew"] = np.where(n > 2, np.where(low == high, 0, skew), np.nan)
+    if "kurt" in metrics:
+        kurt = ((n + 1) * (m4 / m2**2 - 3) + 6) * (n - 1) / ((n - 2) * (n - 3))
+        found["kurt"] = np.where(n > 3, np.where(low == high, -3, kurt), np.nan)
+    return found
+
+
 def rolling_features(
     series: Series,
     columns: Sequence[str] | Mapping[str, Sequence[str]],
@@ -156,10 +183,53 @@ def rolling_features(
 def rolling_by_period(
     series: Series, x: str, names: Mapping[str, str], periods: Sequence[int] = PERIODS
 ) -> DataFrame:
-    """The statistics of :func:`rolling` with one row per input row and ``period``."""
+    """The statistics of :func:`rolling` with one row per input row and ``period``.
+
+    Series that fit in a task and go through Arrow anyway come back from there as these rows, so
+    that no window has to sort and copy the columns of all periods.
+    """
+    _check_metrics(names)
+    is_double = (x, "double") in series.frame.dtypes
+    if is_double and names.keys() & SHAPE_METRICS and not series.is_split:
+        return _periods_in_one_pass(series, x, names, periods)
     wide = rolling_features(series, [x], periods, list(names))
     variants = (
         {"period": period, **{name: f"{x}_{metric}_{period}" for metric, name in names.items()}}
         for period in periods
     )
     return stack(wide.frame, [*series.keys, *series.order], variants)
+
+
+def _periods_in_one_pass(
+    series: Series, x: str, names: Mapping[str, str], periods: Sequence[int]
+) -> DataFrame:
+    order, kept = series.order, [*series.keys, *series.order]
+
+    def of_period(rows: pa.Table, period: int) -> pa.Table:
+        with np.errstate(all="ignore"):
+            found = _summarise(np.full(period - 1, np.nan), floats(rows[x]), names)
+        columns = {metric: nullable(found[metric]) for metric in names if metric in found}
+        columns["count"] = found["count"].astype(np.int32)
+        if "pct_change" in names:
+            filled = pc.fill_null_forward(rows[x])
+            zero, one, null = pa.array([0, 1, None], pa.float64())
+            base = _earlier(pc.if_else(pc.equal(filled, zero), null, filled), period)
+            columns["pct_change"] = pc.subtract(pc.divide(filled, base), one)
+        if "diff" in names:
+            columns["diff"] = pc.subtract(rows[x], _earlier(rows[x], period))
+        place = {name: rows[name] for name in kept} | {"period": np.full(len(rows), period, "i4")}
+        return pa.table(place | {name: columns[metric] for metric, name in names.items()})
+
+    def summarise(rows: pa.Table) -> pa.Table:
+        rows = in_order(rows, order)
+        return pa.concat_tables(of_period(rows, period) for period in periods).combine_chunks()
+
+    schema = StructType([*series.frame.select(kept).schema]).add("period", "integer")
+    for metric, name in names.items():
+        schema.add(name, "integer" if metric == "count" else "double")
+    narrow = series.clustered().select(*dict.fromkeys([*kept, x]))
+    return narrow.groupBy(*series.keys).applyInArrow(summarise, schema)
+
+
+def _earlier(column: pa.ChunkedArray, rows: int) -> pa.ChunkedArray:
+    return pa.chunked_array([pa.nulls(rows, column.type), *column.chunks])[: len(column)]
