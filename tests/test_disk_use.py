@@ -5,12 +5,15 @@ from urllib.parse import urlparse
 
 import pytest
 
+from barloom.models.inputs import gather_sources
 from barloom.models.linear import Ridge
+from barloom.plans import market as markets
 from barloom.plans import sweep, training_table
 from barloom.plans.market import FeatureStore, RawMarket
 from barloom.plans.training_table import write_training_table
 from barloom.sources import storage
 from tests.tables import assert_same, collected
+from tests.test_growth import checkpoints, physical_plan
 
 
 def stop(*arguments):
@@ -81,3 +84,51 @@ def test_parts_leave_no_shuffle_and_appear_together(spark, tmp_path):
         failing = rows.where("assert_true(id < 0, 'made-up fault') IS NULL")
         storage.publish_parts([rows, failing], str(tmp_path))
     assert storage.read_latest(spark, str(tmp_path)).count() == 55
+
+
+def test_parts_shrink_as_the_table_grows(bars, prepared, tmp_path, monkeypatch):
+    sources = bars.symbols.selectExpr("symbol", "symbol AS source")
+    features = bars.features().materialized()
+    monkeypatch.setattr(training_table, "PART_ROWS", -(-prepared[1].count() // 3))
+    parts = training_table.training_parts(features, sources, bars.splits(), str(tmp_path), 2)
+    first, second, last = (part.count() for part in parts)
+    assert first + second + last == prepared[1].count()
+    assert first > second > 1.9 * last > 0
+
+
+def test_a_built_store_keeps_no_copy_of_the_bars(spark, bars, tmp_path, monkeypatch):
+    make_rows, before, held = markets.feature_rows, checkpoints(spark), []
+
+    def size(folder):
+        return sum(file.stat().st_size for file in folder.iterdir())
+
+    def watched(panel, *extra):
+        # Holding the panel keeps a garbage collection from removing its bars.
+        held.extend([panel, max(checkpoints(spark) - before, key=size)])
+        return make_rows(panel, *extra)
+
+    monkeypatch.setattr(markets, "feature_rows", watched)
+    store = FeatureStore.build(bars.raw, bars.watchlists, str(tmp_path))
+    panel, copy = held
+    assert not copy.exists()
+    assert store.rows.count() == panel.n_coins * panel.length
+
+
+def test_sources_are_gathered_without_python_even_where_rows_are_missing(spark):
+    nan, inf = float("nan"), float("inf")
+    values = [("A", 0, 1.0), ("B", 0, nan), ("C", 0, inf), ("D", 0, 4.0), (None, 0, 9.0)]
+    values += [("B", 1, 2.0), ("B", 1, 2.0), ("D", 1, 5.0), ("A", 2, 3.0), ("C", 3, 6.0)]
+    rows = spark.createDataFrame(values, "symbol string, row_no long, x double")
+    named = [*map(tuple, ["AA", "AD", "AD", "BB", "DA", "DB", "DC", "DD"]), ("A", None)]
+    links = spark.createDataFrame(named, "symbol string, source string")
+    gathered = gather_sources(rows.selectExpr("*", "row_no AS ts"), links, ["x"])
+    assert not any(word in physical_plan(gathered) for word in ("Arrow", "Pandas", "Python"))
+    assert sorted(map(tuple, gathered.drop("ts").collect())) == [
+        ("A", 0, ["A", "D"], [1, 4], 2),
+        ("A", 2, ["A"], [3], 1),
+        ("B", 0, ["B"], [None], 0),
+        ("B", 1, ["B"], [2], 1),
+        ("B", 1, ["B"], [2], 1),
+        ("D", 0, ["A", "B", "C", "D"], [1, None, inf, 4], 3),
+        ("D", 1, ["B", "D"], [2, 5], 2),
+    ]
